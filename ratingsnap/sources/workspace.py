@@ -1,0 +1,57 @@
+"""Working storage that outlives any executor, and running independent Spark jobs side by side."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    active = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or active
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster can reach")
+        folder = tempfile.mkdtemp(prefix="ratingsnap-")
+    if not active:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, keep them in the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, through Parquet, so that later joins are planned by the rows' real size.
+
+    A checkpoint keeps its plan's size estimate, which grows without limit in a loop of self-joins.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Submit one Spark job per item at the same time, so that small ones do not wait for large ones."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        submitted = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in submitted]
