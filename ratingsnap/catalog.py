@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans",)
+PACKAGES = ("plans", "delivery", "quality", "history", "portfolio", "streaming", "models")
 
 Query = Callable[[SparkSession, str], DataFrame]
 

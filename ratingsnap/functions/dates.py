@@ -10,6 +10,16 @@ def month_start(moment: str) -> str:
     return f"trunc(CAST({moment} AS DATE), 'month')"
 
 
+def month_number(moment: str) -> str:
+    """Whole months since the start of year 0, so that neighbouring months differ by 1."""
+    return f"(year({moment}) * 12 + month({moment}) - 1)"
+
+
+def month_from_number(number: str) -> str:
+    """The first day of the month with that :func:`month_number`."""
+    return f"add_months(DATE '2000-01-01', {number} - 2000 * 12)"
+
+
 def hour_number(moment: str) -> str:
     """Whole clock hours since the start of 1970."""
     return f"(unix_date(CAST({moment} AS DATE)) * 24L + hour({moment}))"

@@ -4,8 +4,12 @@ from collections.abc import Iterable
 from datetime import date, datetime
 
 
-def literal(value: str | date | datetime) -> str:
+def literal(value: str | float | date | datetime) -> str:
     """Text is escaped, and a ``datetime`` keeps its clock time in any session time zone."""
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, float):
+        return f"{float(value)!r}D"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(sep=' ')}'"
     if isinstance(value, date):
@@ -14,6 +18,6 @@ def literal(value: str | date | datetime) -> str:
     return f"'{escaped}'"
 
 
-def literals(values: Iterable[str | date | datetime]) -> str:
+def literals(values: Iterable[str | float | date | datetime]) -> str:
     """A comma-separated list, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(literal, values))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratingsnap.operators.reduce import aggregate
+from ratingsnap.operators.reduce import aggregate, stack
 
 
 def compare_editions(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
@@ -24,3 +24,12 @@ def compare_editions(rows: DataFrame, keys: Sequence[str], **measures: str) -> D
     return aggregate(
         matched, keys, "any(_old) AS in_old", "any(_new) AS in_new", *per_edition, "any(_old != _new) AS changed"
     )
+
+
+def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``known`` ones; nulls count as equal.
+
+    Unlike ``subtract``, this combines the copies of a row before they are shuffled.
+    """
+    both = stack(rows, known.selectExpr("*", "true AS _known"))
+    return aggregate(both, rows.columns, "count(_known) AS _known").filter("_known = 0").drop("_known")

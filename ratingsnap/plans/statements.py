@@ -77,15 +77,23 @@ def known_at(statements: DataFrame, moment: datetime) -> DataFrame:
     return greatest_per_key(statements.filter(f"loaded_at <= {literal(moment)}"), ["statement_key"], VERSION_ORDER)
 
 
+def visible_rows(listed: DataFrame, statements: DataFrame) -> DataFrame:
+    """The entity's own rows of each listed statement that were loaded no later than the rating.
+
+    Meant for chosen ratings: with one per entity and report date, a statement row finds few partners.
+    """
+    return skew_join(statements, listed, OWNED_STATEMENT, where="loaded_at <= seen_at")
+
+
 def visible_legacy_rows(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The legacy versions that legacy ratings could see. Amounts are fetched for these headers only."""
-    headers = _visible_rows(listed.filter("generation = 'legacy'"), warehouse["statement_legacy"])
+    headers = visible_rows(listed.filter("generation = 'legacy'"), warehouse["statement_legacy"])
     return with_amounts(headers, warehouse["statement_amount_legacy"])
 
 
 def visible_current_rows(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The current versions that current ratings could see."""
-    return _visible_rows(listed.filter("generation = 'current'"), warehouse["statement_current"])
+    return visible_rows(listed.filter("generation = 'current'"), warehouse["statement_current"])
 
 
 def newest_versions(visible: DataFrame) -> DataFrame:
@@ -98,10 +106,5 @@ def visible_figures(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return newest_versions(stack(visible_legacy_rows(listed, warehouse), visible_current_rows(listed, warehouse)))
 
 
-def _visible_rows(listed: DataFrame, statements: DataFrame) -> DataFrame:
-    # An entity has one chosen rating per report date, so a statement row finds few partners.
-    return skew_join(statements, listed, OWNED_STATEMENT, where="loaded_at <= seen_at")
-
-
 def _union_generations(legacy: DataFrame, current: DataFrame) -> DataFrame:
     return stack(legacy.selectExpr("'legacy' AS generation", "*"), current.selectExpr("'current' AS generation", "*"))

@@ -7,17 +7,14 @@ class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
         """The names of the folder's entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        listing = self._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -37,10 +34,13 @@ class Folder:
         earlier = self.read_text(name) if self._files.exists(self._child(name)) else ""
         self._write(name, f"{earlier}{line}\n")
 
+    def make_subfolder(self, name: str) -> None:
+        """Create a folder below this one, with any that lie between."""
+        self._files.mkdirs(self._child(name))
+
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry another name, which may lie in a subfolder."""
+        """Give an entry a name that is not in use yet."""
         target = self._child(new_name)
-        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise OSError(f"cannot rename {name} to {new_name} in {self._path.toString()}")
 

@@ -1,5 +1,7 @@
 """Parquet tables that jobs can replace, extend and upsert without ever exposing half a write."""
 
+from __future__ import annotations
+
 import json
 from collections.abc import Sequence
 from typing import Any
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.sources.files import Folder
+from ratingsnap.sources.workspace import empty_frame
 
 # An upsert that leaves more live parts than this folds them into one.
 MAX_PARTS = 16
@@ -45,6 +48,8 @@ class StoredTable:
         if not state:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         parts, keys = state["parts"], state["keys"]
+        if not parts:
+            return empty_frame(self.spark, StructType.fromJson(state["schema"]))
         schema = StructType.fromJson(state["schema"]).add("_removed", "boolean").add("part", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/part={part}" for part in parts))
@@ -53,6 +58,12 @@ class StoredTable:
             rows = skew_join(rows, rewritten, keys, "left", nulls_match=True).filter("part = coalesce(_newest, part)")
         return rows.filter("_removed IS NULL").selectExpr(*schema.names[:-2])
 
+    def create(self, schema: StructType) -> StoredTable:
+        """Start the table empty, unless it exists already."""
+        if not self.exists():
+            self._publish(self._next_number(), schema, parts=[], keys=[], progress=None)
+        return self
+
     def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, kept=[], keys=[], progress=progress)
@@ -90,11 +101,17 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, kept: list[int], keys: Sequence[str], progress: Any, partition_by: Sequence[str] = ()
     ) -> None:
-        part = 1 + max(map(_write_number, self._folder.names()), default=-1)
+        part = self._next_number()
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/part={part}")
         schema = StructType([field for field in rows.schema if field.name != "_removed"])
-        state = {"parts": [*kept, part], "keys": list(keys), "progress": progress, "schema": schema.jsonValue()}
-        self._folder.publish_text(f"_state={part}", json.dumps(state))
+        self._publish(part, schema, [*kept, part], keys, progress)
+
+    def _publish(self, number: int, schema: StructType, parts: list[int], keys: Sequence[str], progress: Any) -> None:
+        state = {"parts": parts, "keys": list(keys), "progress": progress, "schema": schema.jsonValue()}
+        self._folder.publish_text(f"_state={number}", json.dumps(state))
+
+    def _next_number(self) -> int:
+        return 1 + max(map(_write_number, self._folder.names()), default=-1)
 
     def _state(self) -> dict[str, Any]:
         published = [name for name in self._folder.names() if name.startswith("_state=") and _write_number(name) >= 0]

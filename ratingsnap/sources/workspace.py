@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +51,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that, unlike one made from an empty list, the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select().to(schema.toNullable())
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit one Spark job per item at the same time, so that small ones do not wait for large ones."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
