@@ -12,7 +12,6 @@ from ratingsnap.operators.reduce import stack
 from ratingsnap.plans import scenarios, statements
 from ratingsnap.plans.report import REPORT_COLUMNS, build_report, build_reports
 from ratingsnap.settings import CUTOVER
-from ratingsnap.sources.schemas import TABLES, TYPED_COLUMNS
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse, conform_types
 from ratingsnap.sources.workspace import materialize, materialize_as_table
@@ -37,17 +36,6 @@ def changes_between(warehouse: Warehouse, old_date: date, new_date: date) -> Dat
     )
 
 
-def split_at_load(warehouse: Warehouse, moment: datetime) -> tuple[Warehouse, dict[str, DataFrame]]:
-    """The warehouse as it stood just before a moment, and by table the rows that were loaded since.
-
-    Rows without a load time, and tables without that column, count as loaded before.
-    """
-    timed = [table for table in TABLES if "loaded_at" in TYPED_COLUMNS[table]]
-    late = f"loaded_at >= {literal(moment)}"
-    before = {table: warehouse.raw(table).filter(f"({late}) IS NOT TRUE") for table in timed}
-    return warehouse.replacing(**before), {table: warehouse.raw(table).filter(late) for table in timed}
-
-
 def store_report(table: StoredTable, warehouse: Warehouse, report_date: date, cutover: datetime = CUTOVER) -> None:
     """Store a whole report as the starting point for :func:`refresh_report`."""
     table.overwrite(build_report(warehouse, report_date, cutover=cutover).selectExpr("*", "'kept' AS merge_action"))

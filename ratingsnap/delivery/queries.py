@@ -111,7 +111,6 @@ def snapshot_incremental_refresh(
     """Store the report as it stood at ``last_refresh``, then merge in what the later loads change."""
     warehouse = Warehouse.from_parquet(spark, source, check=True)
     table = StoredTable(spark, output or new_folder(spark, "report"))
-    earlier, batch = changes.split_at_load(warehouse, last_refresh)
-    changes.store_report(table, earlier, report_date)
-    changes.refresh_report(table, warehouse, batch, report_date)
+    changes.store_report(table, warehouse.before(last_refresh), report_date)
+    changes.refresh_report(table, warehouse, warehouse.loads_since(last_refresh), report_date)
     return table.read()

@@ -1,12 +1,5 @@
-WITH old_rows AS (
-    WITH scenario_current AS (FROM main.scenario_current WHERE (loaded_at >= '2024-04-01') IS NOT TRUE),
-    scenario_legacy AS (FROM main.scenario_legacy WHERE (loaded_at >= '2024-04-01') IS NOT TRUE),
-    entity_current AS (FROM main.entity_current WHERE (loaded_at >= '2024-04-01') IS NOT TRUE),
-    entity_legacy AS (FROM main.entity_legacy WHERE (loaded_at >= '2024-04-01') IS NOT TRUE),
-    statement_current AS (FROM main.statement_current WHERE (loaded_at >= '2024-04-01') IS NOT TRUE),
-    statement_legacy AS (FROM main.statement_legacy WHERE (loaded_at >= '2024-04-01') IS NOT TRUE)
-    SELECT * FROM {{rating_snapshot}}
-), new_rows AS (SELECT * FROM {{rating_snapshot}}),
+WITH old_rows AS (SELECT * FROM {{report_as_known | run_day=DATE '2024-04-01'}}),
+new_rows AS (SELECT * FROM rating_snapshot),
 differing AS ((FROM old_rows EXCEPT FROM new_rows) UNION (FROM new_rows EXCEPT FROM old_rows))
 SELECT *, CASE WHEN entity_id NOT IN (SELECT entity_id FROM old_rows) THEN 'inserted'
                WHEN entity_id IN (SELECT entity_id FROM differing) THEN 'updated' ELSE 'kept' END AS merge_action

@@ -24,7 +24,9 @@ def peer_groups(yearly: DataFrame, count: int, seed: int = 0) -> DataFrame:
         return latest.selectExpr("*", "CAST(NULL AS INT) AS segment")
     size, turnover = standardised(latest, FIGURE_INPUTS)
     points = latest.selectExpr("*", f"{size} AS x", f"{turnover} AS y")
-    model = KMeans(k=count, seed=seed, maxIter=40, tol=0.005).fit(points.selectExpr("array(x, y) AS features"))
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=count, seed=seed, maxIter=40, tol=0.005, solver="row")
+    model = k_means.fit(points.selectExpr("array(x, y) AS features"))
     centres, numbers = _settled(points, [tuple(centre) for centre in model.clusterCenters()], count)
     segment = f"element_at(array({literals(numbers)}), {_nearest(centres)}) AS segment"
     return points.selectExpr(*latest.columns, segment)

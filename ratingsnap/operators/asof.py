@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ratingsnap.functions.dates import hour_number
 from ratingsnap.operators.joins import all_present, skew_join
-from ratingsnap.operators.ordered import along_time, previous
+from ratingsnap.operators.ordered import along_blocks, previous
 from ratingsnap.operators.reduce import aggregate, stack
 
 
@@ -17,11 +18,7 @@ def asof_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: s
     moments, so the work is linear even where a key has very many rows and very many versions.
     """
     moment = [*keys, time]
-    events = stack(rows.selectExpr(*moment, "true AS _asked"), versions.selectExpr(*moment, value))
-    timeline = aggregate(events.filter(all_present(*moment)), moment, f"max({value}) AS _here", "any(_asked) AS _asked")
-    answers = (
-        along_time(timeline, keys, time, _earlier=previous("_here"))
-        .filter("_asked")
-        .selectExpr(*moment, f"coalesce(_here, _earlier) AS {value}")
-    )
-    return skew_join(rows, answers, moment, "left")
+    events = stack(rows.selectExpr(*moment, "true AS _asks"), versions.selectExpr(*moment, "false AS _asks", value))
+    timeline = aggregate(events.filter(all_present(*moment)), [*moment, "_asks"], f"max({value}) AS _offered")
+    answered = along_blocks(timeline, keys, hour_number(time), [time, "_asks"], **{value: previous("_offered")})
+    return skew_join(rows, answered.filter("_asks").selectExpr(*moment, value), moment, "left")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.functions.dates import hour_number
+from ratingsnap.operators.joins import all_present
 from ratingsnap.operators.reduce import aggregate
 from ratingsnap.sources.workspace import materialize
 
@@ -89,7 +90,8 @@ def along_blocks(rows: DataFrame, keys: Sequence[str], block: str, order_by: Seq
         inside = _window(look, look.value, block_keys, order_by)
         results.append(f"{look.combine.format(inside=inside, outside=f'_outside_{name}')} AS {name}")
 
-    blocked = rows.selectExpr("*", f"{block} AS _block")
+    # Stating the filter that the join implies keeps both uses of the input alike, so it is computed once.
+    blocked = rows.selectExpr("*", f"{block} AS _block").filter(all_present(*block_keys))
     carried = aggregate(blocked, block_keys, *summaries).selectExpr(*block_keys, *outside)
     return blocked.join(carried, block_keys).selectExpr(*rows.columns, *results)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate
-from ratingsnap.plans import report, statements
+from ratingsnap.plans import statements
+from ratingsnap.plans.report import ReportPlan
 from ratingsnap.plans.scenarios import RATING_KEY
-from ratingsnap.sources.warehouse import Warehouse
 
 FIGURE_COLUMNS = (
     "entity_id",
@@ -26,70 +26,44 @@ _CANDIDATE = (*RATING_KEY, "statement_id")
 _VISIBLE_ROWS = {"legacy": statements.visible_legacy_rows, "current": statements.visible_current_rows}
 
 
-def ranked_candidates(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Every candidate of every rating with its ``statement_date_key`` and ``statement_rank``."""
-    return statements.with_rank(statements.candidates(statements.listed_statements(ratings), warehouse))
-
-
-def newest_listed(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def newest_listed(plan: ReportPlan) -> DataFrame:
     """Each rating's first candidate (0 if it has none) and the fiscal year on its last loaded header."""
     year = "max(struct(loaded_at, version_id, fiscal_year)).fiscal_year AS fiscal_year"
-    dated = statements.statement_dates(warehouse["statement_legacy"], year)
-    first = aggregate(
-        skew_join(statements.listed_statements(ratings), dated, statements.STATEMENT),
-        RATING_KEY,
-        f"max_by(struct(statement_id, fiscal_year), {statements.PRECEDENCE}) AS newest",
-    )
-    return ratings.join(first, list(RATING_KEY), "left").selectExpr(
+    dated = statements.statement_dates(plan.warehouse["statement_legacy"], year)
+    newest = f"max_by(struct(statement_id, fiscal_year), {statements.PRECEDENCE}) AS newest"
+    first = aggregate(skew_join(plan.listed, dated, statements.STATEMENT), RATING_KEY, newest)
+    return plan.ratings.join(first, list(RATING_KEY), "left").selectExpr(
         "entity_id", "coalesce(newest.statement_id, 0) AS statement_id", "newest.fiscal_year"
     )
 
 
-def candidate_figures(ratings: DataFrame, warehouse: Warehouse, generation: str) -> DataFrame:
+def candidate_figures(plan: ReportPlan, generation: str) -> DataFrame:
     """The figures of all available candidates, for the ratings of one generation."""
-    ratings = ratings.filter(ratings.generation == generation)
-    figures = statements.newest_versions(_VISIBLE_ROWS[generation](statements.listed_statements(ratings), warehouse))
-    reportable = (
-        report.rating_facts(ratings, warehouse, pinned_only=True)
-        .filter("legacy_codes IS NOT NULL AND obstacle IS NULL")
-        .selectExpr(*RATING_KEY, "own_codes.*", "own_review_date AS review_date")
-    )
-    wanted = ranked_candidates(ratings, warehouse).join(reportable, list(RATING_KEY))
+    figures = statements.newest_versions(_VISIBLE_ROWS[generation](plan.listed, plan.warehouse))
+    reportable = plan.facts.filter(
+        f"generation = '{generation}' AND legacy_codes IS NOT NULL AND obstacle IS NULL"
+    ).selectExpr(*RATING_KEY, "own_codes.*", "own_review_date AS review_date")
+    wanted = statements.with_rank(plan.candidates).join(reportable, list(RATING_KEY))
     return skew_join(figures, wanted, _CANDIDATE).selectExpr(*FIGURE_COLUMNS)
 
 
-def financial_lines(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The report lines that carry figures, with all that is known about their ratings."""
-    return report.resolve(ratings, warehouse, pinned_only=True).filter("outcome = 'with_financials'")
-
+def first_available(plan: ReportPlan) -> DataFrame:
+    """The report lines that carry figures, with the ``statement_rank`` at which the fallback stopped."""
+    return _with_chosen_rank(plan.lines.filter("outcome = 'with_financials'"), plan)
 
-def first_available(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """:func:`financial_lines` with the ``statement_rank`` at which the fallback stopped."""
-    return _with_chosen_rank(financial_lines(ratings, warehouse), ratings, warehouse)
 
-
-def chosen_statements(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def chosen_statements(plan: ReportPlan) -> DataFrame:
     """One row per rating with figures, with the rank and date key of the statement that supplies them."""
-    found = _verdicts(ratings, warehouse).filter("outcome = 'with_financials'")
-    return _with_chosen_rank(found.selectExpr(*RATING_KEY, "chosen.statement_id"), ratings, warehouse)
+    found = plan.verdicts.filter("outcome = 'with_financials'")
+    return _with_chosen_rank(found.selectExpr(*RATING_KEY, "chosen.statement_id"), plan)
 
 
-def missing_figures(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def missing_figures(plan: ReportPlan) -> DataFrame:
     """The ratings that end as placeholders, with their number of ``candidates`` and the ``reason``."""
-    placeholders = _verdicts(ratings, warehouse).filter("outcome = 'placeholder'")
-    return placeholders.selectExpr(
+    return plan.verdicts.filter("outcome = 'placeholder'").selectExpr(
         "entity_id", "generation", "candidates", "coalesce(obstacle, 'no_visible_statement') AS reason"
     )
 
 
-def _verdicts(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    listed = statements.listed_statements(ratings)
-    return report.verdicts(
-        report.rating_facts(ratings, warehouse, pinned_only=True),
-        statements.candidates(listed, warehouse),
-        statements.visible_figures(listed, warehouse),
-    )
-
-
-def _with_chosen_rank(chosen: DataFrame, ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return skew_join(chosen, ranked_candidates(ratings, warehouse), _CANDIDATE, nulls_match=True)
+def _with_chosen_rank(chosen: DataFrame, plan: ReportPlan) -> DataFrame:
+    return skew_join(chosen, statements.with_rank(plan.candidates), _CANDIDATE, nulls_match=True)

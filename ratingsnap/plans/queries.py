@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingsnap.functions import context, formats
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.plans import figures, identity, report, scenarios, statements
-from ratingsnap.settings import CUTOVER, REPORT_DATE
+from ratingsnap.settings import CUTOVER, REPORT_DATE, RUN_DAY
 from ratingsnap.sources.warehouse import Warehouse
 
 END_OF_REPORT_DATE = datetime.combine(REPORT_DATE, time.max)
@@ -30,6 +30,14 @@ def rating_snapshot_all_models(
     return rows.selectExpr("*", f"{formats.approval_time_text('approved_at', 'kind')} AS approveddate")
 
 
+def report_as_known(
+    spark: SparkSession, source: str, report_date: date = REPORT_DATE, run_day: date = RUN_DAY
+) -> DataFrame:
+    """The report from only the rows loaded before a past run day, to retrace what was delivered then."""
+    warehouse = Warehouse.from_parquet(spark, source).before(datetime.combine(run_day, time.min))
+    return report.build_report(warehouse, report_date)
+
+
 def conform_scenarios(spark: SparkSession, source: str) -> DataFrame:
     """The scenarios of both generations as one typed table."""
     return scenarios.both_generations(Warehouse.from_parquet(spark, source))
@@ -103,15 +111,13 @@ def candidate_statements(spark: SparkSession, source: str) -> DataFrame:
 
 def ranked_statements(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The statements that each entity's latest rating lists, in the order in which they are tried."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    ranked = figures.ranked_candidates(scenarios.latest_ratings(warehouse, report_date), warehouse)
+    ranked = statements.with_rank(_plan(spark, source, report_date).candidates)
     return ranked.selectExpr(*statements.OWNED_STATEMENT, "statement_date_key", "statement_rank")
 
 
 def latest_statement_year(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The newest statement that each latest rating lists (0 if none) and its fiscal year, visible or not."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    return figures.newest_listed(scenarios.latest_ratings(warehouse, report_date), warehouse)
+    return figures.newest_listed(_plan(spark, source, report_date))
 
 
 def latest_statement_version(spark: SparkSession, source: str, moment: datetime = END_OF_REPORT_DATE) -> DataFrame:
@@ -122,24 +128,23 @@ def latest_statement_version(spark: SparkSession, source: str, moment: datetime
 
 def legacy_financials_asof(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """For ratings up to the cut-over, the legacy figures of every candidate as the rating saw them."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    return figures.candidate_figures(scenarios.latest_ratings(warehouse, report_date), warehouse, "legacy")
+    return figures.candidate_figures(_plan(spark, source, report_date), "legacy")
 
 
 def current_financials_asof(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """For ratings after the cut-over, the current figures of every candidate as the rating saw them."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    return figures.candidate_figures(scenarios.latest_ratings(warehouse, report_date), warehouse, "current")
+    return figures.candidate_figures(_plan(spark, source, report_date), "current")
 
 
 def first_available_statement(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each entity's figures from its best-ranked candidate that is really available."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    chosen = figures.first_available(scenarios.latest_ratings(warehouse, report_date), warehouse)
-    return chosen.selectExpr("generation", *figures.FIGURE_COLUMNS)
+    return figures.first_available(_plan(spark, source, report_date)).selectExpr("generation", *figures.FIGURE_COLUMNS)
 
 
 def entities_without_statement(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The entities that are reported without figures, each with the reason."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    return figures.missing_figures(scenarios.latest_ratings(warehouse, report_date), warehouse)
+    return figures.missing_figures(_plan(spark, source, report_date))
+
+
+def _plan(spark: SparkSession, source: str, report_date: date) -> report.ReportPlan:
+    return report.ReportPlan.for_date(Warehouse.from_parquet(spark, source), report_date)

@@ -10,8 +10,12 @@ Ratings and figures are each used more than once, but always with the same colum
 below their shuffle, so Spark computes them once without caching.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -54,8 +58,7 @@ def build_report(
     ``kind`` is ``with_financials`` (one row per key under which the statement is stored),
     ``placeholder`` (no listed statement was available) or ``other_model`` (rated without statements).
     """
-    ratings = scenarios.latest_ratings(warehouse, report_date, cutover, models)
-    return reported(resolve(ratings, warehouse, pinned_only=_needs_statements(models)))
+    return reported(ReportPlan.for_date(warehouse, report_date, cutover, models).lines)
 
 
 def build_reports(
@@ -63,50 +66,84 @@ def build_reports(
 ) -> DataFrame:
     """The reports of several dates, marked by ``report_date``, from a single pass over the warehouse."""
     ratings = scenarios.ratings_in_force(warehouse, report_dates, cutover, models)
-    lines = resolve(ratings, warehouse, pinned_only=_needs_statements(models))
-    return reported(lines, "explode(report_dates) AS report_date")
+    plan = ReportPlan(ratings, warehouse, cutover, pinned_only=_needs_statements(models))
+    return reported(plan.lines, "explode(report_dates) AS report_date")
 
 
 def entity_outcomes(
     warehouse: Warehouse, report_date: date, *, cutover: datetime = CUTOVER, models: Models = None
 ) -> DataFrame:
     """One row per selected entity, reported or not, with its ``outcome`` and number of ``report_rows``."""
-    lines = resolve(scenarios.latest_ratings(warehouse, report_date, cutover, models), warehouse)
+    ratings = scenarios.latest_ratings(warehouse, report_date, cutover, models)
+    lines = ReportPlan(ratings, warehouse, cutover, pinned_only=False).lines
     return aggregate(lines, ["entity_id", "approval_id", "model_id", "outcome"], "count(kind) AS report_rows")
 
 
-def resolve(ratings: DataFrame, warehouse: Warehouse, *, pinned_only: bool = False) -> DataFrame:
-    """Follow chosen ratings through the warehouse to their :func:`report_lines`."""
-    listed = statements.listed_statements(ratings)
-    figures = statements.visible_figures(listed, warehouse)
-    facts = rating_facts(ratings, warehouse, pinned_only=pinned_only)
-    return report_lines(ratings, verdicts(facts, statements.candidates(listed, warehouse), figures), figures)
-
-
-def rating_facts(ratings: DataFrame, warehouse: Warehouse, *, pinned_only: bool = False) -> DataFrame:
-    """Add all that is known about a rating before any statement is read.
+@dataclass(frozen=True)
+class ReportPlan:
+    """The stages that lead from chosen ratings to report lines, each as a lazy DataFrame.
 
-    Figures are reported only if the rating's own generation holds both the scenario and the entity
-    version. Those copies supply ``own_review_date`` and ``own_codes``; ``obstacle`` names a missing one.
+    ``cutover`` is the one that the ratings were routed by, and keeps the search of each generation to
+    its own side of it; None searches both in full. ``pinned_only`` leaves the ratings with a blank
+    context unidentified, which is cheaper and loses nothing where only listed statements count.
     """
-    copy_key = [*RATING_KEY, "context"]
-    copies = aggregate(
-        scenarios.eligible(scenarios.both_generations(warehouse)),
-        copy_key,
-        "CAST(max(next_review_at) AS DATE) AS own_review_date",
-        "count(*) AS scenario_copies",
-    )
-    identified = identity.with_identity(ratings, warehouse, pinned_only=pinned_only)
-    graded = scenarios.with_grade(identified.join(copies, copy_key, "left"), scenarios.final_grades(warehouse))
-    return graded.selectExpr(
-        "*",
-        "IF(generation = 'legacy', legacy_codes, current_codes) AS own_codes",
-        """CASE WHEN scenario_copies IS NULL THEN 'no_scenario_copy'
-                WHEN generation = 'current' AND current_codes IS NULL THEN 'no_entity_copy' END AS obstacle""",
-    )
-
 
-def verdicts(facts: DataFrame, candidates: DataFrame, figures: DataFrame) -> DataFrame:
+    ratings: DataFrame
+    warehouse: Warehouse
+    cutover: datetime | None
+    pinned_only: bool = True
+
+    @classmethod
+    def for_date(
+        cls, warehouse: Warehouse, report_date: date, cutover: datetime = CUTOVER, models: Models = FINANCIAL_ONLY
+    ) -> ReportPlan:
+        """The plan for each entity's latest rating on one date."""
+        ratings = scenarios.latest_ratings(warehouse, report_date, cutover, models)
+        return cls(ratings, warehouse, cutover, pinned_only=_needs_statements(models))
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """One row per rating, with all that is known about it before any statement is read.
+
+        Figures are reported only if the rating's own generation holds both the scenario and the entity
+        version. Those copies supply ``own_review_date`` and ``own_codes``; ``obstacle`` names a missing one.
+        """
+        identified = identity.with_identity(self.ratings, self.warehouse, pinned_only=self.pinned_only)
+        confirmed = scenarios.with_own_copies(identified, self.warehouse, self.cutover)
+        return scenarios.with_grade(confirmed, scenarios.final_grades(self.warehouse)).selectExpr(
+            "*",
+            "IF(generation = 'legacy', legacy_codes, current_codes) AS own_codes",
+            """CASE WHEN own_copies IS NULL THEN 'no_scenario_copy'
+                    WHEN generation = 'current' AND current_codes IS NULL THEN 'no_entity_copy' END AS obstacle""",
+        )
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        """One row per rating and statement in its context."""
+        return statements.listed_statements(self.ratings)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The listed statements that exist, with the dates by which they rank."""
+        return statements.candidates(self.listed, self.warehouse)
+
+    @cached_property
+    def figures(self) -> DataFrame:
+        """The newest visible version of every listed statement, under each of its keys."""
+        return statements.newest_versions(statements.visible_versions(self.listed, self.warehouse))
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """One row per rating; see :func:`decide`."""
+        return decide(self.facts, self.candidates, self.figures)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """One or more rows per rating; see :func:`report_lines`."""
+        return report_lines(self.ratings, self.verdicts, self.figures)
+
+
+def decide(facts: DataFrame, candidates: DataFrame, figures: DataFrame) -> DataFrame:
     """Add each rating's number of ``candidates``, its ``outcome`` and the ``chosen`` statement.
 
     This is the ranked fallback: the first candidate with a visible version is chosen.

@@ -93,6 +93,20 @@ def ratings_in_force(
     return route_by_cutover(ratings, cutover)
 
 
+def with_own_copies(ratings: DataFrame, warehouse: Warehouse, cutover: datetime | None) -> DataFrame:
+    """Add the number of ``own_copies`` of each rating in its generation's table, and their ``own_review_date``.
+
+    With a ``cutover``, each generation is read only on its own side of it.
+    """
+    copies = eligible(both_generations(warehouse))
+    if cutover is not None:
+        last_legacy = literal(cutover)
+        copies = copies.filter(f"IF(generation = 'legacy', approved_at <= {last_legacy}, approved_at > {last_legacy})")
+    same_scenario = [*RATING_KEY, "context"]
+    review_date = "CAST(max(next_review_at) AS DATE) AS own_review_date"
+    return ratings.join(aggregate(copies, same_scenario, "count(*) AS own_copies", review_date), same_scenario, "left")
+
+
 def labelled_grades(warehouse: Warehouse) -> DataFrame:
     """Every recorded grade with its label. Spark broadcasts the scale as long as it finds it small."""
     return skew_join(warehouse["entity_rating"], warehouse["rating_scale"], ["grade_key"], "left")

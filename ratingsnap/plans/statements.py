@@ -77,23 +77,31 @@ def known_at(statements: DataFrame, moment: datetime) -> DataFrame:
     return greatest_per_key(statements.filter(f"loaded_at <= {literal(moment)}"), ["statement_key"], VERSION_ORDER)
 
 
-def visible_rows(listed: DataFrame, statements: DataFrame) -> DataFrame:
+def visible_rows(listed: DataFrame, statements: DataFrame, generation: str | None = None) -> DataFrame:
     """The entity's own rows of each listed statement that were loaded no later than the rating.
 
-    Meant for chosen ratings: with one per entity and report date, a statement row finds few partners.
+    ``generation`` keeps to the ratings routed there. Meant for chosen ratings: with one per entity
+    and report date, a statement row finds few partners.
     """
+    if generation is not None:
+        listed = listed.filter(f"generation = {literal(generation)}")
     return skew_join(statements, listed, OWNED_STATEMENT, where="loaded_at <= seen_at")
 
 
 def visible_legacy_rows(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The legacy versions that legacy ratings could see. Amounts are fetched for these headers only."""
-    headers = visible_rows(listed.filter("generation = 'legacy'"), warehouse["statement_legacy"])
+    headers = visible_rows(listed, warehouse["statement_legacy"], "legacy")
     return with_amounts(headers, warehouse["statement_amount_legacy"])
 
 
 def visible_current_rows(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The current versions that current ratings could see."""
-    return visible_rows(listed.filter("generation = 'current'"), warehouse["statement_current"])
+    return visible_rows(listed, warehouse["statement_current"], "current")
+
+
+def visible_versions(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The visible versions of every listed statement, each from its rating's own generation."""
+    return stack(visible_legacy_rows(listed, warehouse), visible_current_rows(listed, warehouse))
 
 
 def newest_versions(visible: DataFrame) -> DataFrame:
@@ -101,10 +109,5 @@ def newest_versions(visible: DataFrame) -> DataFrame:
     return greatest_per_key(visible, [*RATING_KEY, "statement_id", "statement_key"], VERSION_ORDER)
 
 
-def visible_figures(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """:func:`newest_versions` of every listed statement, each from its rating's own generation."""
-    return newest_versions(stack(visible_legacy_rows(listed, warehouse), visible_current_rows(listed, warehouse)))
-
-
 def _union_generations(legacy: DataFrame, current: DataFrame) -> DataFrame:
     return stack(legacy.selectExpr("'legacy' AS generation", "*"), current.selectExpr("'current' AS generation", "*"))

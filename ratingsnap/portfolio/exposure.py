@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingsnap.functions.grades import grade_level
 from ratingsnap.operators.ordered import along_order, total, total_before
-from ratingsnap.operators.reduce import greatest_per_key
+from ratingsnap.operators.reduce import aggregate, greatest_per_key
 
 
 def one_row_per_entity(report: DataFrame, *columns: str) -> DataFrame:
@@ -37,6 +38,20 @@ def largest_by_grade(report: DataFrame, count: int) -> DataFrame:
     return ranked.filter(f"size_rank <= {count:d}")
 
 
+def by_firm(report: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per cluster with several reported entities. The report must carry the ``grade_label``."""
+    members = one_row_per_entity(report, "grade_label", "assets").join(clusters.filter("cluster_size > 1"), "entity_id")
+    firms = aggregate(
+        members.selectExpr("*", f"{grade_level('grade_label')} AS grade_level"),
+        ["cluster_id", "cluster_size"],
+        "count(*) AS reported_entities",
+        "sum(assets) AS assets",
+        "min(grade_level) AS best_level",
+        "max(grade_level) AS worst_level",
+    )
+    return firms.filter("reported_entities > 1")
+
+
 def concentration(report: DataFrame) -> DataFrame:
     """All entities with positive assets, largest first, with the running sum and share of assets."""
     placed = along_order(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingsnap.history.approvals import levelled_approvals
 from ratingsnap.plans import figures, scenarios, statements
 from ratingsnap.plans.queries import END_OF_REPORT_DATE, rating_snapshot
+from ratingsnap.plans.report import ReportPlan, reported
 from ratingsnap.portfolio import estimates, exposure, financials, linkage, migration, oversight
 from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources.warehouse import Warehouse
@@ -66,8 +67,8 @@ def review_backlog(
 
 def statement_staleness(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """How often the report falls back to older statements, and how old its figures were at approval."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    return oversight.staleness(figures.chosen_statements(scenarios.latest_ratings(warehouse, report_date), warehouse))
+    plan = ReportPlan.for_date(Warehouse.from_parquet(spark, source), report_date)
+    return oversight.staleness(figures.chosen_statements(plan))
 
 
 def audit_sample(spark: SparkSession, source: str, report_date: date = REPORT_DATE, percent: int = 5) -> DataFrame:
@@ -91,6 +92,13 @@ def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     return linkage.clusters(Warehouse.from_parquet(spark, source)["entity_legacy"])
 
 
+def firm_exposure(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The firms that the report shows as several entities, with their joint assets and the spread of their grades."""
+    warehouse = Warehouse.from_parquet(spark, source)
+    report = reported(ReportPlan.for_date(warehouse, report_date).lines, "grade_label")
+    return exposure.by_firm(report, linkage.clusters(warehouse["entity_legacy"]))
+
+
 def distress_link_distance(spark: SparkSession, source: str) -> DataFrame:
     """How closely each entity is tied, through shared codes, to one with one of the two worst grades."""
     warehouse = Warehouse.from_parquet(spark, source)

@@ -10,7 +10,8 @@ from ratingsnap.functions.literals import literal
 from ratingsnap.operators.joins import all_present
 from ratingsnap.operators.quantiles import day_percentiles
 from ratingsnap.operators.reduce import aggregate
-from ratingsnap.plans import figures, scenarios, statements
+from ratingsnap.plans import scenarios, statements
+from ratingsnap.plans.report import ReportPlan
 from ratingsnap.settings import APPROVED_STATUS
 from ratingsnap.sources.warehouse import Warehouse
 
@@ -41,20 +42,19 @@ def backdating_gaps(warehouse: Warehouse, report_date: date) -> DataFrame:
     )
 
 
-def lookahead(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def lookahead(plan: ReportPlan) -> DataFrame:
     """The ratings whose first candidate would differ if ranked only by the headers they could see."""
-    listed = statements.listed_statements(ratings)
-    visible = statements.visible_rows(listed, warehouse["statement_legacy"])
+    visible = statements.visible_rows(plan.listed, plan.warehouse["statement_legacy"])
     known = aggregate(visible, ["entity_id", "statement_id"], "max(statement_date_key) AS statement_date_key")
     first = f"max({statements.PRECEDENCE}).statement_id"
-    as_ranked = aggregate(statements.candidates(listed, warehouse), ["entity_id"], f"{first} AS ranked_statement_id")
+    as_ranked = aggregate(plan.candidates, ["entity_id"], f"{first} AS ranked_statement_id")
     as_known = aggregate(known, ["entity_id"], f"{first} AS known_statement_id")
     return as_ranked.join(as_known, "entity_id", "left").filter("NOT ranked_statement_id <=> known_statement_id")
 
 
-def version_drift(ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def version_drift(plan: ReportPlan) -> DataFrame:
     """Every reported statement version beside the version that the rating's context names."""
-    versions = figures.financial_lines(ratings, warehouse).selectExpr(
+    versions = plan.lines.filter("outcome = 'with_financials'").selectExpr(
         "entity_id",
         "statement_key",
         "statement_id",

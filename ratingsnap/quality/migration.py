@@ -86,6 +86,6 @@ def cutover_impact(warehouse: Warehouse, report_date: date, cutover: datetime =
         .filter("generation = 'legacy'")
         .selectExpr("* EXCEPT (generation)", "explode(array('legacy', 'current')) AS generation")
     )
-    rows = report.reported(report.resolve(twins, warehouse, pinned_only=True), "generation = 'current' AS is_new")
+    rows = report.reported(report.ReportPlan(twins, warehouse, cutover=None).lines, "generation = 'current' AS is_new")
     compared = compare_editions(rows, ["entity_id"], kind="max(kind)", sales="sum(sales)", assets="sum(assets)")
     return compared.drop("in_old", "in_new")

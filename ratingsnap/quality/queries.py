@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsnap.plans.scenarios import latest_ratings
-from ratingsnap.quality import hindsight, integrity, migration, old_export, validation
+from ratingsnap.plans.report import ReportPlan
+from ratingsnap.quality import hindsight, integrity, migration, old_export, provenance, validation
 from ratingsnap.settings import REPORT_DATE
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
@@ -60,14 +60,22 @@ def backdated_rating_gaps(spark: SparkSession, source: str, report_date: date =
 
 def ranking_lookahead(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The ratings whose first candidate is decided by rows loaded later or filed under another entity."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    return hindsight.lookahead(latest_ratings(warehouse, report_date), warehouse)
+    return hindsight.lookahead(ReportPlan.for_date(Warehouse.from_parquet(spark, source), report_date))
 
 
 def pinned_version_drift(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Whether each reported statement version is the one that the rating's context names."""
-    warehouse = Warehouse.from_parquet(spark, source)
-    return hindsight.version_drift(latest_ratings(warehouse, report_date), warehouse)
+    return hindsight.version_drift(ReportPlan.for_date(Warehouse.from_parquet(spark, source), report_date))
+
+
+def fallback_trace(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Every statement that a latest rating lists, with why it was reported or passed over."""
+    return provenance.fallback_trace(ReportPlan.for_date(Warehouse.from_parquet(spark, source), report_date))
+
+
+def tie_break_exposure(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The reported entities whose rows hang on a tie, which another program may well break another way."""
+    return provenance.decisive_ties(ReportPlan.for_date(Warehouse.from_parquet(spark, source), report_date))
 
 
 def load_lag_profile(spark: SparkSession, source: str) -> DataFrame:

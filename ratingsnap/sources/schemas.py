@@ -40,6 +40,7 @@ TYPED_COLUMNS = {
     "statement_current": {**_HEADER, **_AMOUNTS},
 }
 TABLES = tuple(TYPED_COLUMNS)
+TIMED_TABLES = tuple(table for table in TABLES if "loaded_at" in TYPED_COLUMNS[table])
 
 # The columns that the current generation delivers as text, each with the rule that reads it.
 CONVERSIONS = {

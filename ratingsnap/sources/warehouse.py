@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsnap.sources.schemas import CONVERSIONS, TABLES, raw_columns, raw_schema
+from ratingsnap.functions.literals import literal
+from ratingsnap.sources.schemas import CONVERSIONS, TABLES, TIMED_TABLES, raw_columns, raw_schema
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.workspace import in_parallel
 
@@ -56,6 +58,15 @@ class Warehouse:
         """This warehouse with some of its tables exchanged."""
         return Warehouse(lambda table: tables[table] if table in tables else self.raw(table))
 
+    def before(self, moment: datetime) -> Warehouse:
+        """This warehouse without the rows loaded at or after the moment. Rows without a load time stay."""
+        in_time = f"loaded_at < {literal(moment)} OR loaded_at IS NULL"
+        return self.replacing(**{table: self.raw(table).filter(in_time) for table in TIMED_TABLES})
+
+    def loads_since(self, moment: datetime) -> dict[str, DataFrame]:
+        """By table, the rows that :meth:`before` leaves out."""
+        return {table: self.raw(table).filter(f"loaded_at >= {literal(moment)}") for table in TIMED_TABLES}
+
 
 def conform_types(rows: DataFrame, table: str) -> DataFrame:
     """Convert the table's ids and flags where they are still text. Works on streams as well."""

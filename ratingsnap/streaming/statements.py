@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from ratingsnap.operators.joins import all_present, skew_join
 from ratingsnap.operators.reduce import aggregate, stack
-from ratingsnap.plans import report, scenarios, statements
+from ratingsnap.plans import report, statements
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.stored_table import StoredTable
-from ratingsnap.sources.warehouse import Warehouse, conform_types
+from ratingsnap.sources.warehouse import Warehouse
 from ratingsnap.sources.workspace import materialize_as_table
 from ratingsnap.streaming.runner import StreamJob, is_pending, stored_once
 
@@ -55,22 +55,17 @@ def live_report(
     def table(name: str) -> StoredTable:
         return StoredTable(arrivals.sparkSession, f"{output}/{name}")
 
-    ratings = scenarios.latest_ratings(warehouse, report_date, cutover)
-    facts = stored_once(table("facts"), lambda: report.rating_facts(ratings, warehouse, pinned_only=True))
+    facts = stored_once(table("facts"), lambda: report.ReportPlan.for_date(warehouse, report_date, cutover).facts)
     listed = statements.listed_statements(facts)
     candidates = stored_once(table("candidates"), lambda: statements.candidates(listed, warehouse))
     legacy_figures = statements.newest_versions(statements.visible_legacy_rows(candidates, warehouse))
     result = table("report")
     stored_once(result, lambda: _report_rows(facts, candidates, legacy_figures))
-
-    def figures_in(rows: DataFrame) -> DataFrame:
-        current = candidates.filter("generation = 'current'")
-        return statements.newest_versions(statements.visible_rows(current, conform_types(rows, "statement_current")))
-
     received = table("figures").create(legacy_figures.schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize_as_table(figures_in(batch))
+        visible = statements.visible_current_rows(candidates, warehouse.replacing(statement_current=batch))
+        arrived = materialize_as_table(statements.newest_versions(visible))
         if is_pending(received, batch_id):
             received.append(arrived, progress=batch_id)
         touched = arrived.select("entity_id").distinct()
@@ -97,7 +92,7 @@ def load_bursts(headers: DataFrame, output: str) -> StreamJob:
 
 
 def _report_rows(facts: DataFrame, candidates: DataFrame, figures: DataFrame) -> DataFrame:
-    return report.reported(report.report_lines(facts, report.verdicts(facts, candidates, figures), figures))
+    return report.reported(report.report_lines(facts, report.decide(facts, candidates, figures), figures))
 
 
 def _daily_spans(loads: DataFrame) -> DataFrame:

@@ -44,3 +44,14 @@ def write_warehouse(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> st
     for table in TABLES:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """A frame's rows as tuples, in ascending order with nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the frame and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
