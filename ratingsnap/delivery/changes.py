@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from ratingsnap.functions.literals import literal
 from ratingsnap.operators.compare import compare_editions
-from ratingsnap.operators.joins import skew_join
+from ratingsnap.operators.joins import matching, skew_join
 from ratingsnap.operators.reduce import stack
 from ratingsnap.plans import scenarios, statements
-from ratingsnap.plans.report import REPORT_COLUMNS, build_report, build_reports
+from ratingsnap.plans.report import REPORT_COLUMNS, ReportPlan, build_report, build_reports, reported
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse, conform_types
@@ -54,10 +54,8 @@ def refresh_report(
     changed are written, with ``merge_action`` ``inserted`` or ``updated``. A rerun changes nothing.
     """
     affected = materialize_as_table(affected_entities(warehouse, batch, report_date))
-    their_scenarios = skew_join(warehouse.raw("scenario_current"), affected, ["entity_id"], "semi")
-    narrowed = warehouse.replacing(scenario_current=their_scenarios)
-    fresh = materialize(build_report(narrowed, report_date, cutover=cutover))
-    stored = skew_join(table.read(), affected, ["entity_id"], "semi")
+    fresh = materialize(_report_for(affected, warehouse, report_date, cutover))
+    stored = matching(table.read(), affected, "entity_id")
 
     editions = stack(stored.selectExpr(*REPORT_COLUMNS, "false AS is_new"), fresh.selectExpr("*", "true AS is_new"))
     changed = materialize(compare_editions(editions, ["entity_id"]).filter("changed"))
@@ -72,19 +70,33 @@ def affected_entities(warehouse: Warehouse, batch: Mapping[str, DataFrame], repo
     new = {table: conform_types(rows, table) for table, rows in batch.items()}
     touched = [warehouse.raw("scenario_current").limit(0)]
     touched += [rows for rows in new.values() if "entity_id" in rows.columns]
-
-    def sharing(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-        return skew_join(rows, others.select(*keys).distinct(), keys, "semi")
-
     if "statement_legacy" in new:
         # A header dates its statement for every rating that lists it, whichever entity it is filed under.
         listed = statements.listed_statements(scenarios.latest_ratings(warehouse, report_date))
-        touched.append(sharing(listed, new["statement_legacy"], *statements.STATEMENT))
+        touched.append(matching(listed, new["statement_legacy"], *statements.STATEMENT))
     if "statement_amount_legacy" in new:
-        touched.append(sharing(warehouse["statement_legacy"], new["statement_amount_legacy"], "statement_key"))
+        touched.append(matching(warehouse["statement_legacy"], new["statement_amount_legacy"], "statement_key"))
     if "entity_rating" in new:
-        touched.append(sharing(warehouse["scenario_current"], new["entity_rating"], "approval_id"))
+        touched.append(matching(warehouse["scenario_current"], new["entity_rating"], "approval_id"))
     if "rating_scale" in new:
-        relabelled = sharing(warehouse["entity_rating"], new["rating_scale"], "grade_key")
-        touched.append(sharing(warehouse["scenario_current"], relabelled, "approval_id"))
+        relabelled = matching(warehouse["entity_rating"], new["rating_scale"], "grade_key")
+        touched.append(matching(warehouse["scenario_current"], relabelled, "approval_id"))
     return stack(*(rows.select("entity_id") for rows in touched)).distinct()
+
+
+def _report_for(entities: DataFrame, warehouse: Warehouse, report_date: date, cutover: datetime) -> DataFrame:
+    """The report rows of some entities, from a warehouse that is first cut down to what they need.
+
+    The key lists are stored, so Spark knows their size. If they are small, no whole table is shuffled.
+    """
+    by_entity = ("scenario_current", "scenario_legacy", "entity_legacy", "entity_current", "statement_current")
+    narrowed = warehouse.replacing(**{table: matching(warehouse[table], entities, "entity_id") for table in by_entity})
+    ratings = materialize_as_table(scenarios.latest_ratings(narrowed, report_date, cutover))
+    listed = statements.listed_statements(ratings)
+    headers = materialize_as_table(matching(warehouse["statement_legacy"], listed, *statements.STATEMENT))
+    narrowed = narrowed.replacing(
+        entity_rating=matching(warehouse["entity_rating"], ratings, "approval_id"),
+        statement_legacy=headers,
+        statement_amount_legacy=matching(warehouse["statement_amount_legacy"], headers, "statement_key"),
+    )
+    return reported(ReportPlan(ratings, narrowed, cutover).lines)

@@ -75,7 +75,9 @@ def _with_past_and_outcome(levelled: DataFrame) -> DataFrame:
 
     Carrying the next time above each of the levels backwards spares a join of approvals with approvals.
     """
-    next_above = {f"above_{level}": following(f"IF(grade_level > {level}, approved_at, NULL)") for level in GRADE_LEVELS}
+    next_above = {
+        f"above_{level}": following(f"IF(grade_level > {level}, approved_at, NULL)") for level in GRADE_LEVELS
+    }
     looked = along_time(
         levelled,
         ["entity_id"],

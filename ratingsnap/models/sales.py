@@ -31,8 +31,9 @@ def _plane(rows: DataFrame, x: str, y: str, target: str) -> str:
         f"covar_pop({x}, {target}) AS xt",
         f"covar_pop({y}, {target}) AS yt",
     ).selectExpr("*", "xx * yy - xy * xy AS determinant")
-    unique = moments.filter(f"least(xx, yy) > {literal(_NO_VARIANCE)} AND determinant > {literal(_COLLINEAR)} * xx * yy")
-    solution = unique.selectExpr("means", "(yy * xt - xy * yt) / determinant", "(xx * yt - xy * xt) / determinant").first()
+    is_unique = f"least(xx, yy) > {literal(_NO_VARIANCE)} AND determinant > {literal(_COLLINEAR)} * xx * yy"
+    slopes = ("(yy * xt - xy * yt) / determinant", "(xx * yt - xy * xt) / determinant")
+    solution = moments.filter(is_unique).selectExpr("means", *slopes).first()
     if solution is None:
         return "CAST(NULL AS DOUBLE)"
     x_mean, y_mean, target_mean, x_slope, y_slope = map(literal, [*solution[0], *solution[1:]])

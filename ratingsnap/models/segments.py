@@ -19,7 +19,8 @@ _MAX_PASSES = 100
 
 def peer_groups(yearly: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """Each entity's latest usable figures and its k-means ``segment``, numbered from 1 by rising size."""
-    latest = materialize(greatest_per_key(yearly.filter(HAS_FIGURES), ["entity_id"], ["fiscal_year", "sales", "assets"]))
+    usable = yearly.filter(HAS_FIGURES)
+    latest = materialize(greatest_per_key(usable, ["entity_id"], ["fiscal_year", "sales", "assets"]))
     if latest.isEmpty():
         return latest.selectExpr("*", "CAST(NULL AS INT) AS segment")
     size, turnover = standardised(latest, FIGURE_INPUTS)

@@ -32,6 +32,11 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
+def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``, however often they do on either side."""
+    return skew_join(rows, wanted.selectExpr(*keys).distinct(), keys, "semi")
+
+
 def all_present(*columns: str) -> str:
     """The condition that none of the columns is null."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"

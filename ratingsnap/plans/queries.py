@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.functions import context, formats
-from ratingsnap.operators.joins import skew_join
+from ratingsnap.operators.joins import matching
 from ratingsnap.plans import figures, identity, report, scenarios, statements
 from ratingsnap.settings import CUTOVER, REPORT_DATE, RUN_DAY
 from ratingsnap.sources.warehouse import Warehouse
@@ -105,8 +105,8 @@ def statement_dates(spark: SparkSession, source: str) -> DataFrame:
 def candidate_statements(spark: SparkSession, source: str) -> DataFrame:
     """The legacy statement versions that any scenario lists."""
     warehouse = Warehouse.from_parquet(spark, source)
-    listed = statements.listed_statements(warehouse["scenario_current"], keep=()).distinct()
-    return skew_join(warehouse["statement_legacy"], listed, statements.STATEMENT, "semi")
+    listed = statements.listed_statements(warehouse["scenario_current"], keep=())
+    return matching(warehouse["statement_legacy"], listed, *statements.STATEMENT)
 
 
 def ranked_statements(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -9,6 +9,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # Hadoop keeps checksums beside local files, and would refuse one that a scheduler has since emptied.
+        self._texts = self._files.getRaw() if self._files.getUri().getScheme() == "file" else self._files
 
     def names(self) -> list[str]:
         """The names of the folder's entries in ascending order; none if the folder does not exist."""
@@ -16,9 +18,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name, which may lie in a subfolder."""
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
-        stream = self._files.open(self._child(name))
+        stream = self._texts.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -31,7 +37,7 @@ class Folder:
 
     def append_line(self, name: str, line: str) -> None:
         """Add a line to a short file. It is written anew, since object stores cannot append."""
-        earlier = self.read_text(name) if self._files.exists(self._child(name)) else ""
+        earlier = self.read_text(name) if self.holds(name) else ""
         self._write(name, f"{earlier}{line}\n")
 
     def make_subfolder(self, name: str) -> None:
@@ -40,12 +46,11 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not in use yet."""
-        target = self._child(new_name)
-        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self._path.toString()}")
 
     def _write(self, name: str, text: str) -> None:
-        stream = self._files.create(self._child(name), True)
+        stream = self._texts.create(self._child(name), True)
         try:
             stream.write(text.encode())
         finally:

@@ -4,6 +4,7 @@ Files are UTF-8 without a byte order mark. Each starts with the header, records
 order of the file names is the order of the records.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -31,10 +32,13 @@ RECORD_END = "\r\n"
 
 HEADER = SEPARATOR.join(FIELDS)
 
+# Like every name that starts with an underscore, this folder is skipped by readers of the archive.
+SUPERSEDED = "_superseded"
+
 
 def dated_folder(archive: str, report_date: date) -> str:
     """Where the archive keeps the report of one date."""
-    return f"{archive}/report_date={report_date:%Y%m%d}"
+    return f"{archive}/{_folder_name(report_date)}"
 
 
 def csv_record(fields: Sequence[str] = FIELDS) -> str:
@@ -49,23 +53,23 @@ def csv_record(fields: Sequence[str] = FIELDS) -> str:
 def write_report(rendered: DataFrame, order_by: Sequence[str], archive: str, report_date: date) -> None:
     """Write the :data:`FIELDS` as the report of one date, in place of an earlier one of that date.
 
-    Rows are sorted into ranges and every range is written by its own task. Records are formed in
-    SQL because Spark's CSV writer, told to end records in CRLF, also rewrites line breaks inside values.
+    The date's folder changes only once the new files are complete. What was delivered before is kept
+    under :data:`SUPERSEDED`, as a record of what recipients may have seen.
     """
-    spark = rendered.sparkSession
-    records = rendered.selectExpr(*order_by, f"{csv_record()} AS record")
-    # This row sorts first and prints nothing but the header, which an empty report needs too.
-    opener = spark.sql("SELECT CAST(NULL AS STRING) AS record")
-    starts_file = "monotonically_increasing_id() = shiftleft(CAST(spark_partition_id() AS BIGINT), 33)"
-    text = rf"concat_ws('\r\n', IF({starts_file}, '{HEADER}', NULL), record)"
-
-    path = dated_folder(archive, report_date)
-    writer = stack(records, opener).orderBy(*order_by).selectExpr(text).write
-    writer.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=RECORD_END)
-    folder = Folder(spark, path)
-    parts = sorted((name for name in folder.names() if name.startswith("part-")), key=lambda name: (len(name), name))
+    spark, edition = rendered.sparkSession, f"{report_date:%Y%m%d}-{uuid.uuid4().hex}"
+    draft = f"_draft-{edition}"
+    writer = _file_lines(rendered, order_by).write.option("maxRecordsPerFile", 0)
+    writer.text(f"{archive}/{draft}", compression="none", lineSep=RECORD_END)
+    files = Folder(spark, f"{archive}/{draft}")
+    parts = sorted((name for name in files.names() if name.startswith("part-")), key=lambda name: (len(name), name))
     for number, name in enumerate(parts):
-        folder.rename(name, f"{report_date:%Y%m%d}-{number:07d}.csv")
+        files.rename(name, f"{report_date:%Y%m%d}-{number:07d}.csv")
+
+    dates = Folder(spark, archive)
+    if dates.holds(_folder_name(report_date)):
+        dates.make_subfolder(SUPERSEDED)
+        dates.rename(_folder_name(report_date), f"{SUPERSEDED}/{edition}")
+    dates.rename(draft, _folder_name(report_date))
 
 
 def read_archive(spark: SparkSession, archive: str, report_date: date | None = None) -> DataFrame:
@@ -107,3 +111,22 @@ def read_records(spark: SparkSession, archive: str, report_date: date) -> DataFr
     return placed.filter("record_no > 0 OR records_before = 0").selectExpr(
         "IF(record_no > 0, rows_before + 1, 0) AS line_no", "line"
     )
+
+
+def _folder_name(report_date: date) -> str:
+    return f"report_date={report_date:%Y%m%d}"
+
+
+def _file_lines(rendered: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The records sorted into ranges, one per file, each with the header before its first record.
+
+    Records are formed in SQL because Spark's CSV writer, told to end them in CRLF, also rewrites the
+    line breaks inside values.
+    """
+    records = rendered.selectExpr(*order_by, f"{csv_record()} AS record")
+    # This row sorts first and prints nothing but the header, which an empty report needs too.
+    opener = rendered.sparkSession.sql("SELECT CAST(NULL AS STRING) AS record")
+    # The lower 33 bits of this id count the rows of a partition from 0.
+    starts_file = f"(monotonically_increasing_id() & {2**33 - 1}) = 0"
+    text = rf"concat_ws('\r\n', IF({starts_file}, '{HEADER}', NULL), record)"
+    return stack(records, opener).orderBy(*order_by).selectExpr(text)

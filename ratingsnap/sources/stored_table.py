@@ -47,16 +47,15 @@ class StoredTable:
         state = self._state()
         if not state:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        parts, keys = state["parts"], state["keys"]
+        parts, keys, schema = state["parts"], state["keys"], StructType.fromJson(state["schema"])
         if not parts:
-            return empty_frame(self.spark, StructType.fromJson(state["schema"]))
-        schema = StructType.fromJson(state["schema"]).add("_removed", "boolean").add("part", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/part={part}" for part in parts))
+            return empty_frame(self.spark, schema)
+        rows = self._read_parts(parts, schema)
         if keys and len(parts) > 1:
-            rewritten = aggregate(rows.filter(f"part > {parts[0]}"), keys, "max(part) AS _newest")
+            # Read on their own, the upserts show Spark their size; while it is small, nothing else is shuffled.
+            rewritten = aggregate(self._read_parts(parts[1:], schema), keys, "max(part) AS _newest")
             rows = skew_join(rows, rewritten, keys, "left", nulls_match=True).filter("part = coalesce(_newest, part)")
-        return rows.filter("_removed IS NULL").selectExpr(*schema.names[:-2])
+        return rows.filter("_removed IS NULL").selectExpr(*schema.names)
 
     def create(self, schema: StructType) -> StoredTable:
         """Start the table empty, unless it exists already."""
@@ -98,6 +97,11 @@ class StoredTable:
         older = (name for name in self._folder.names() if 0 <= _write_number(name) < parts[-1])
         return [f"{self.path}/{name}" for name in older if name not in live]
 
+    def _read_parts(self, parts: Sequence[int], schema: StructType) -> DataFrame:
+        stored = StructType(list(schema)).add("_removed", "boolean").add("part", "long")
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/part={part}" for part in parts))
+
     def _commit(
         self, rows: DataFrame, kept: list[int], keys: Sequence[str], progress: Any, partition_by: Sequence[str] = ()
     ) -> None:

@@ -27,7 +27,7 @@ def replay(
     job = make_job(*(read_arrivals(spark, f"{root}/arrived/{table}", table) for table in tables), f"{root}/output")
     for lot in (f"lot={number}" for number in range(deliveries)):
         for table in tables:
-            if lot in Folder(spark, f"{root}/waiting/{table}").names():
+            if files.holds(f"waiting/{table}/{lot}"):
                 files.rename(f"waiting/{table}/{lot}", f"arrived/{table}/{lot}")
         job.catch_up()
     return job.result.read()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ratingsnap.functions.literals import literal, literals
 from ratingsnap.history.approvals import APPROVAL_KEY, labelled_approvals, one_per_moment
 from ratingsnap.operators.compare import unseen
-from ratingsnap.operators.joins import all_present, skew_join
+from ratingsnap.operators.joins import all_present, matching
 from ratingsnap.operators.ordered import along_time, previous
 from ratingsnap.operators.reduce import aggregate, greatest_per_key
 from ratingsnap.plans import scenarios
@@ -37,7 +37,8 @@ def ingest(arrivals: DataFrame, output: str) -> StreamJob:
         accepted = typed(batch)
         years = accepted.selectExpr("collect_set(load_year)").first()[0]
         if years and is_pending(landed, batch_id):
-            known = landed.read().filter(f"load_year IN ({literals(years)})")
+            same_years = landed.read().filter(f"load_year IN ({literals(years)})")
+            known = matching(same_years, accepted, "entity_id", "loaded_at")
             landed.append(unseen(accepted, known), partition_by=["load_year"], progress=batch_id)
 
     return StreamJob(arrivals, apply_batch, landed, output)
@@ -98,7 +99,7 @@ def downgrade_alerts(arrivals: DataFrame, output: str, warehouse: Warehouse) ->
         if is_pending(received, batch_id):
             received.append(approvals_in(batch), progress=batch_id)
         touched = scenarios.approved(conform_types(batch, "scenario_current")).select("entity_id").distinct()
-        theirs = one_per_moment(skew_join(received.read(), touched, ["entity_id"], "semi"))
+        theirs = one_per_moment(matching(received.read(), touched, "entity_id"))
         alerts.upsert(sharp_downgrades(theirs), ["entity_id"], cleared=touched, progress=batch_id)
 
     return StreamJob(arrivals, apply_batch, alerts, output)

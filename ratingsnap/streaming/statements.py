@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from ratingsnap.operators.joins import all_present, skew_join
+from ratingsnap.operators.joins import all_present, matching, skew_join
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.plans import report, statements
 from ratingsnap.settings import CUTOVER
@@ -68,9 +68,8 @@ def live_report(
         arrived = materialize_as_table(statements.newest_versions(visible))
         if is_pending(received, batch_id):
             received.append(arrived, progress=batch_id)
-        touched = arrived.select("entity_id").distinct()
         their_facts, their_candidates, their_figures = (
-            skew_join(rows, touched, ["entity_id"], "semi") for rows in (facts, candidates, received.read())
+            matching(rows, arrived, "entity_id") for rows in (facts, candidates, received.read())
         )
         renewed = _report_rows(their_facts, their_candidates, statements.newest_versions(their_figures))
         result.upsert(renewed, ["entity_id"], progress=batch_id)
@@ -85,7 +84,7 @@ def load_bursts(headers: DataFrame, output: str) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if is_pending(table, batch_id):
-            known = skew_join(table.read(), batch.select("entity_id").distinct(), ["entity_id"], "semi")
+            known = matching(table.read(), batch, "entity_id")
             table.upsert(_merged_spans(stack(known, _daily_spans(batch))), ["entity_id"], progress=batch_id)
 
     return StreamJob(loads, apply_batch, table, output)

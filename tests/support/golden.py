@@ -63,7 +63,7 @@ entity_id,version_id,loaded_at,cdi,afm
 
 # The first column says where a row is held: L legacy header, A legacy amounts, C current.
 STATEMENTS = """\
-tables,statement_key,version_id,entity_id,financial_id,statement_id,statement_date_key,fiscal_year,loaded_at,sales,assets
+held,statement_key,version_id,entity_id,financial_id,statement_id,statement_date_key,fiscal_year,loaded_at,sales,assets
 LAC,s11,1,1,1,11,20221231,2022,2023-03-01,1.000,1.000
 LAC,s12,1,1,1,12,20231231,2023,2024-02-01,2.000,2.000
 LAC,s12,2,1,1,12,20231231,2023,2024-07-01,1234.567,-99.999
@@ -118,9 +118,9 @@ def golden_tables() -> dict[str, list[dict]]:
         "rating_scale": _rows(SCALE),
         "entity_legacy": entities,
         "entity_current": [_with_text_id(row) for row in entities if row["entity_id"] != 11],
-        "statement_legacy": [row for row in statements if "L" in row["tables"]],
-        "statement_amount_legacy": [row for row in statements if "A" in row["tables"]],
-        "statement_current": [_with_text_id(row) for row in statements if "C" in row["tables"]],
+        "statement_legacy": [row for row in statements if "L" in row["held"]],
+        "statement_amount_legacy": [row for row in statements if "A" in row["held"]],
+        "statement_current": [_with_text_id(row) for row in statements if "C" in row["held"]],
     }
 
 

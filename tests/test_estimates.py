@@ -21,7 +21,7 @@ def headers(request, spark):
     # One entity holds a third of the rows, a few dozen lie around the threshold, and the rest come once.
     return spark.range(0, 240_000, 1, 6).selectExpr(
         "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 - floor(sqrt(pmod(xxhash64(id), 6400))) ELSE id END AS entity_id",
-        "TIMESTAMP_NTZ '2020-01-01' + make_ym_interval(0, element_at(array(0, 11, 12, 12), int(id % 4) + 1)) AS loaded_at",
+        "TIMESTAMP_NTZ '2020-01-01' + make_ym_interval(0, array(0, 11, 12, 12)[id % 4]) AS loaded_at",
     )
 
 
@@ -64,7 +64,8 @@ def assert_close_percentiles(result, statements: list[dict]) -> None:
             if None not in (row["fiscal_year"], row[measure]):
                 bisect.insort(values[row["fiscal_year"], measure], row[measure])
     found = rows_of(result)
-    assert [row[:3] for row in found] == [(*group, share) for group in sorted(values) for share in BENCHMARK_PERCENTILES]
+    wanted = [(*group, percentile) for group in sorted(values) for percentile in BENCHMARK_PERCENTILES]
+    assert [row[:3] for row in found] == wanted
     assert found == sorted(found, key=lambda row: (*row[:2], row[4]))
     for year, measure, percentile, value_count, amount in found:
         ordered = values[year, measure]

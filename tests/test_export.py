@@ -33,13 +33,16 @@ def test_a_rerun_replaces_its_own_date_and_an_empty_report_has_a_header(spark, g
     export_report(spark, "2016/12/31", golden_source, str(tmp_path))
     other_date = {path: path.stat().st_mtime_ns for path in tmp_path.glob("report_date=20161231/*")}
     export_report(spark, "20240630", golden_source, str(tmp_path))
-    assert b"15-01-2025" not in files_of(tmp_path)[0]
+    first_edition = files_of(tmp_path)
+    assert b"15-01-2025" not in first_edition[0]
 
     export_report(spark, DAY, golden_source, str(tmp_path), run_day=date(2024, 7, 1))
     assert files_of(tmp_path) == ["".join(f"{line}\r\n" for line in EXPECTED_LINES).encode()]
     assert files_of(tmp_path, "20161231") == [f"{HEADER}\r\n".encode()]
     assert other_date == {path: path.stat().st_mtime_ns for path in tmp_path.glob("report_date=20161231/*")}
     assert statuses(tmp_path) == ["0|SUCCESS"] * 3
+    assert report_files.read_archive(spark, str(tmp_path)).count() == len(EXPECTED_LINES) - 1
+    assert [path.read_bytes() for path in tmp_path.glob("_superseded/20240630-*/*.csv")] == first_edition
 
 
 def test_awkward_values_survive_in_order_across_several_files(spread_spark, tmp_path):
@@ -67,6 +70,7 @@ def test_failures_are_marked_and_raised_and_leave_the_last_report_alone(spark, g
     archive = tmp_path / "archive"
     export_report(spark, DAY, golden_source, str(archive))
     delivered = files_of(archive)
+    (archive / STATUS_FILE).write_text("seen by the scheduler\n")
 
     with pytest.raises(ValueError, match="30/06/2024"):
         export_report(spark, "30/06/2024", golden_source, str(archive))
@@ -89,7 +93,7 @@ def test_failures_are_marked_and_raised_and_leave_the_last_report_alone(spark, g
         export_report(spark, DAY, spoiled, str(archive))
 
     assert files_of(archive) == delivered
-    assert statuses(archive) == ["0|SUCCESS", *["1|FAILURE"] * 4]
+    assert statuses(archive) == ["seen by the scheduler", *["1|FAILURE"] * 4]
 
 
 @pytest.mark.parametrize("text", ["", "2024-02-30", "2024-06/30", "240630", "2024-6-30", "2024-06-30; DROP"])

@@ -43,7 +43,8 @@ def test_greatest_row_has_nulls_lowest_and_text_by_code_point(spark):
 def test_null_keys_match_only_on_request(spark):
     left = frame(spark, "key INT, mine INT", [(None, 1), (1, 2), (1, 9)])
     right = frame(spark, "key INT, theirs INT", [(None, 3), (1, 4)])
-    assert rows_of(skew_join(left, right, ["key"], "left", where="mine < 5")) == [(None, 1, None), (1, 2, 4), (1, 9, None)]
+    bounded = skew_join(left, right, ["key"], "left", where="mine < 5")
+    assert rows_of(bounded) == [(None, 1, None), (1, 2, 4), (1, 9, None)]
     assert rows_of(skew_join(left, right, ["key"], nulls_match=True)) == [(None, 1, 3), (1, 2, 4), (1, 9, 4)]
 
 

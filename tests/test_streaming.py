@@ -74,7 +74,8 @@ def scenario(approval_id: int, day: int = 0, **changes) -> dict:
 
 
 def header(hours: int = 0, **changes) -> dict:
-    return {"statement_key": "s", "version_id": 1, "entity_id": 1, "loaded_at": START + timedelta(hours=hours), **changes}
+    row = {"statement_key": "s", "version_id": 1, "entity_id": 1, "loaded_at": START + timedelta(hours=hours)}
+    return {**row, **changes}
 
 
 def test_scenarios_land_once_and_rejects_are_quarantined(spark, feed, tmp_path):
@@ -89,7 +90,8 @@ def test_scenarios_land_once_and_rejects_are_quarantined(spark, feed, tmp_path):
 def test_a_late_older_approval_does_not_replace_the_latest(feed, graded):
     latest = feed(partial(scenarios.latest_ratings, warehouse=graded), "scenario_current")
     latest.deliver([scenario(4, day=5), scenario(2, entity_id=2)], crash=True)
-    table = latest.deliver([scenario(9, day=-900), scenario(4, day=5, is_deleted=True), scenario(3, day=1, entity_id=2)])
+    no_news = [scenario(9, day=-900), scenario(4, day=5, is_deleted=True)]
+    table = latest.deliver([*no_news, scenario(3, day=1, entity_id=2)])
     assert rows_of(table.select("entity_id", "grade")) == [(1, "4"), (2, "3")]
 
 
@@ -125,7 +127,8 @@ def test_a_late_load_joins_two_bursts(feed):
 
 
 def test_the_live_report_is_right_after_every_batch(spark, feed, golden_source, tmp_path):
-    job = partial(statements.live_report, warehouse=Warehouse.from_parquet(spark, golden_source), report_date=REPORT_DATE)
+    warehouse = Warehouse.from_parquet(spark, golden_source)
+    job = partial(statements.live_report, warehouse=warehouse, report_date=REPORT_DATE)
     live, tables, received = feed(job, "statement_current"), golden_tables(), []
     for fallbacks_only in (True, False):
         rows = [row for row in tables["statement_current"] if (row["statement_id"] in (11, 92)) == fallbacks_only]
