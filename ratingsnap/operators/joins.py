@@ -24,12 +24,12 @@ def skew_join(
 
     ``where`` is a further condition on the pair; only the keys may be named alike on both sides.
     """
-    renamed = {key: f"_other_{key}" for key in keys}
+    aliases = {key: f"_other_{key}" for key in keys}
+    conditions = [*(f"{key} <=> {alias}" for key, alias in aliases.items()), f"({where})"]
     if not nulls_match:
-        other = other.filter(all_present(*keys))
-    equal = " AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items())
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(f"{equal} AND ({where})"), how)
-    return joined.drop(*renamed.values())
+        conditions.append(all_present(*aliases.values()))
+    renamed = other.toDF(*(aliases.get(column, column) for column in other.columns))
+    return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:

@@ -15,7 +15,10 @@ _YEAR_ORDER = ("statement_date_key", "loaded_at", "version_id", "statement_key",
 
 
 def yearly_figures(statements: DataFrame) -> DataFrame:
-    """One row per entity and fiscal year, with the sales of the year before, growth and asset turnover."""
+    """One row per entity and fiscal year, with the sales of the year before, growth and asset turnover.
+
+    Versions are reduced first, so the window holds one row for each year of an entity.
+    """
     year = ["entity_id", "fiscal_year"]
     chosen = greatest_per_key(statements.filter(all_present(*year)), year, _YEAR_ORDER)
     earlier = "lag(struct(fiscal_year, sales)) OVER (PARTITION BY entity_id ORDER BY fiscal_year) AS earlier"

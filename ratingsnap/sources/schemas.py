@@ -26,7 +26,8 @@ _HEADER = {
     "fiscal_year": "INT",
     "loaded_at": "TIMESTAMP_NTZ",
 }
-_AMOUNTS = {"sales": "DECIMAL(21,3)", "assets": "DECIMAL(21,3)"}
+AMOUNT_DECIMALS = 3
+_AMOUNTS = dict.fromkeys(["sales", "assets"], f"DECIMAL(21,{AMOUNT_DECIMALS})")
 
 TYPED_COLUMNS = {
     "scenario_current": _SCENARIO,

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster can reach")
         folder = tempfile.mkdtemp(prefix="ratingsnap-")
-    if not active:
+    if not (active and urlparse(active).path.startswith(urlparse(folder).path)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

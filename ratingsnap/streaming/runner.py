@@ -1,6 +1,7 @@
 """What all streaming jobs share: their source, their exactly-once sink and how they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from ratingsnap.sources.schemas import raw_schema
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.workspace import empty_frame
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,17 +46,11 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
-        spark = self.stream.sparkSession
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        # State grows with the number of entities and approvals, so by default it is kept off the heap.
-        spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _state_defaults(self.stream.sparkSession):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> None:
         """Work off everything that has arrived, then stop."""
@@ -65,3 +59,25 @@ class StreamJob:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         # The union moves the batch to the job's own session; the stream's copy of it cannot split hot keys.
         self.apply_batch(empty_frame(self.stream.sparkSession, batch.schema).union(batch), batch_id)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just long enough for a stream to copy them.
+
+    State grows with the number of entities, so it is kept off the heap and only its changes are saved.
+    Spark never merges state partitions, so there is one per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in open_settings:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
