@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 
 from ratingsnap.functions.grades import grade_level
 from ratingsnap.operators.asof import asof_join
+from ratingsnap.operators.hot_keys import HotKeys
 from ratingsnap.operators.joins import skew_join
-from ratingsnap.operators.ordered import along_time, following, previous, total_after, total_before
+from ratingsnap.operators.ordered import Along, following, per_history, previous, total_after, total_before
 from ratingsnap.operators.reduce import aggregate, greatest_per_key
 from ratingsnap.plans import scenarios, statements
 from ratingsnap.plans.scenarios import RATING_KEY
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.warehouse import Warehouse
+from ratingsnap.sources.workspace import materialize_as_table
 
 APPROVAL_KEY = ("entity_id", "approved_at")
 
@@ -35,7 +37,7 @@ def one_per_moment(labelled: DataFrame, details: Sequence[str] = ()) -> DataFram
 
 def all_approvals(warehouse: Warehouse, details: Sequence[str] = ()) -> DataFrame:
     """The warehouse's approvals. Only the ``details`` asked for are shuffled, since contexts are wide."""
-    return one_per_moment(labelled_approvals(warehouse["scenario_current"], scenarios.final_grades(warehouse)), details)
+    return one_per_moment(_labelled(warehouse), details)
 
 
 def levelled_approvals(warehouse: Warehouse) -> DataFrame:
@@ -43,21 +45,27 @@ def levelled_approvals(warehouse: Warehouse) -> DataFrame:
     return all_approvals(warehouse).filter("grade_level IS NOT NULL").selectExpr(*APPROVAL_KEY, "grade_level")
 
 
-def in_sequence(approvals: DataFrame) -> DataFrame:
-    """Add ``approval_no``, counted from 1 per entity, and the last known ``previous_level``."""
-    looked = along_time(
-        approvals, ["entity_id"], "approved_at", previous_level=previous("grade_level"), earlier=total_before("1")
-    )
-    return looked.selectExpr("* EXCEPT (earlier)", "CAST(earlier + 1 AS INT) AS approval_no")
+def in_sequence(warehouse: Warehouse) -> DataFrame:
+    """Every approval with its ``approval_no``, counted from 1 per entity, and the last known ``previous_level``."""
+
+    def numbered(rows: DataFrame, along: Along) -> DataFrame:
+        looks = {"previous_level": previous("grade_level"), "earlier": total_before("1")}
+        looked = along(one_per_moment(rows, STATEMENT_LINK), ["entity_id"], "approved_at", **looks)
+        return looked.selectExpr("* EXCEPT (earlier)", "CAST(earlier + 1 AS INT) AS approval_no")
+
+    return per_history(_labelled(warehouse), _hot_entities(warehouse, "scenario_current"), numbered)
 
 
-def spells(levelled: DataFrame) -> DataFrame:
+def spells(warehouse: Warehouse) -> DataFrame:
     """Condense each entity's approvals into gapless periods of one grade level."""
-    starts = along_time(
-        levelled, ["entity_id"], "approved_at", previous_level=previous("grade_level"), later=total_after("1")
-    ).filter("NOT grade_level <=> previous_level")
-    chained = along_time(starts, ["entity_id"], "approved_at", successor=following("struct(approved_at, later)"))
-    return chained.selectExpr(
+
+    def spell_starts(rows: DataFrame, along: Along) -> DataFrame:
+        levelled = one_per_moment(rows).filter("grade_level IS NOT NULL")
+        looks = {"previous_level": previous("grade_level"), "later": total_after("1")}
+        starts = along(levelled, ["entity_id"], "approved_at", **looks).filter("NOT grade_level <=> previous_level")
+        return along(starts, ["entity_id"], "approved_at", successor=following("struct(approved_at, later)"))
+
+    return per_history(_labelled(warehouse), _hot_entities(warehouse, "scenario_current"), spell_starts).selectExpr(
         "entity_id",
         "approved_at AS valid_from",
         "successor.approved_at AS valid_to",
@@ -74,12 +82,13 @@ def with_financials(warehouse: Warehouse, cutover: datetime = CUTOVER) -> DataFr
     An entity can have very many approvals and very many versions of one statement, so versions are
     found along a timeline and not, as in the report, by a join.
     """
-    approvals = scenarios.route_by_cutover(all_approvals(warehouse, STATEMENT_LINK), cutover)
+    approvals = materialize_as_table(scenarios.route_by_cutover(all_approvals(warehouse, STATEMENT_LINK), cutover))
     listed = statements.listed_statements(approvals)
     versions = statements.versions(warehouse).selectExpr(
         "*", "loaded_at AS seen_at", "struct(version_id, statement_key, fiscal_year, sales, assets) AS figures"
     )
-    seen = asof_join(listed, versions, ["generation", *statements.OWNED_STATEMENT], "seen_at", "figures")
+    hot = _hot_entities(warehouse, "scenario_current", "statement_legacy", "statement_current")
+    seen = asof_join(listed, versions, [*statements.OWNED_STATEMENT, "generation"], "seen_at", "figures", hot)
     available = statements.with_rank(statements.candidates(seen, warehouse)).filter("figures IS NOT NULL")
     best = aggregate(available, RATING_KEY, "min(struct(statement_rank, figures)) AS best")
     return approvals.join(best, list(RATING_KEY), "left").selectExpr(
@@ -90,3 +99,11 @@ def with_financials(warehouse: Warehouse, cutover: datetime = CUTOVER) -> DataFr
         "best.statement_rank",
         *(f"best.figures.{field}" for field in ("statement_key", "fiscal_year", "sales", "assets")),
     )
+
+
+def _labelled(warehouse: Warehouse) -> DataFrame:
+    return labelled_approvals(warehouse["scenario_current"], scenarios.final_grades(warehouse))
+
+
+def _hot_entities(warehouse: Warehouse, *tables: str) -> HotKeys:
+    return HotKeys.of(["entity_id"], *(warehouse[table] for table in tables))

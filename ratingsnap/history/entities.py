@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.functions.text import to_bigint
+from ratingsnap.operators.hot_keys import HotKeys
 from ratingsnap.operators.joins import all_present
-from ratingsnap.operators.ordered import along_time, following, previous
+from ratingsnap.operators.ordered import Along, following, per_history, previous
 from ratingsnap.operators.reduce import greatest_per_key
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import conform_types
@@ -17,11 +18,15 @@ ENTITY_ORDER = ("loaded_at", "version_id", "cdi", "afm")
 def identity_periods(entities: DataFrame) -> DataFrame:
     """One row per period in which an entity's customer code and tax id stayed the same."""
     load = ["entity_id", "loaded_at"]
-    loads = greatest_per_key(entities.filter(all_present(*load)), load, ENTITY_ORDER[1:])
-    changes = along_time(loads, ["entity_id"], "loaded_at", earlier=previous("struct(cdi, afm)")).filter(
-        "NOT earlier <=> struct(cdi, afm)"
-    )
-    periods = along_time(changes, ["entity_id"], "loaded_at", valid_to=following("loaded_at"))
+
+    def changes(rows: DataFrame, along: Along) -> DataFrame:
+        loads = greatest_per_key(rows, load, ENTITY_ORDER[1:])
+        compared = along(loads, ["entity_id"], "loaded_at", earlier=previous("struct(cdi, afm)"))
+        openings = compared.filter("NOT earlier <=> struct(cdi, afm)")
+        return along(openings, ["entity_id"], "loaded_at", valid_to=following("loaded_at"))
+
+    dated = entities.filter(all_present(*load))
+    periods = per_history(dated, HotKeys.of(["entity_id"], dated), changes)
     return periods.selectExpr("entity_id", "loaded_at AS valid_from", "valid_to", "version_id", "cdi", "afm")
 
 

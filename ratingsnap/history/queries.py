@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.history import approvals, entities, statements
-from ratingsnap.plans.statements import statement_bridge, with_amounts
+from ratingsnap.plans.statements import with_amounts
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
 from ratingsnap.sources.workspace import new_folder
@@ -18,9 +18,9 @@ LOAD_BATCHES = {
 
 def approval_history(spark: SparkSession, source: str) -> DataFrame:
     """Every entity's full sequence of approved ratings, with the grade level and the level before it."""
-    rows = approvals.all_approvals(Warehouse.from_parquet(spark, source), approvals.STATEMENT_LINK)
+    rows = approvals.in_sequence(Warehouse.from_parquet(spark, source))
     details = ("approval_id", "context", "loaded_at", "grade_label", "grade_level", "previous_level")
-    return approvals.in_sequence(rows).selectExpr(*approvals.APPROVAL_KEY, "approval_no", *details)
+    return rows.selectExpr(*approvals.APPROVAL_KEY, "approval_no", *details)
 
 
 def rating_financials_history(spark: SparkSession, source: str) -> DataFrame:
@@ -30,7 +30,7 @@ def rating_financials_history(spark: SparkSession, source: str) -> DataFrame:
 
 def rating_spells(spark: SparkSession, source: str) -> DataFrame:
     """Each entity's ratings condensed into periods of unchanged grade level."""
-    return approvals.spells(approvals.levelled_approvals(Warehouse.from_parquet(spark, source)))
+    return approvals.spells(Warehouse.from_parquet(spark, source))
 
 
 def identity_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def statement_restatements(spark: SparkSession, source: str) -> DataFrame:
 def statement_version_retention(spark: SparkSession, source: str) -> DataFrame:
     """Which statement loads any rating can still see, so that the rest can be archived."""
     warehouse = Warehouse.from_parquet(spark, source)
-    return statements.retention(warehouse["statement_current"], statement_bridge(warehouse["scenario_current"]))
+    return statements.retention(warehouse["statement_current"], warehouse["scenario_current"])
 
 
 def statement_store_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from ratingsnap.operators.joins import all_present, skew_join
-from ratingsnap.operators.ordered import along_time, following, previous, total_after
+from ratingsnap.operators.hot_keys import HotKeys
+from ratingsnap.operators.joins import all_present
+from ratingsnap.operators.ordered import Along, following, per_history, previous, total_after
 from ratingsnap.operators.reduce import aggregate, greatest_per_key, stack
-from ratingsnap.plans.statements import OWNED_STATEMENT, STATEMENT_VERSION, VERSION_ORDER
+from ratingsnap.plans.statements import OWNED_STATEMENT, STATEMENT_VERSION, VERSION_ORDER, statement_bridge
 from ratingsnap.sources.stored_table import StoredTable
 
 STORED_VALUES = ("entity_id", "loaded_at", "fiscal_year", "sales", "assets")
@@ -13,9 +14,13 @@ STORED_VALUES = ("entity_id", "loaded_at", "fiscal_year", "sales", "assets")
 
 def restatements(statements: DataFrame) -> DataFrame:
     """Every load that changed a statement's sales or assets, with the size of the change."""
+
+    def with_earlier_load(rows: DataFrame, along: Along) -> DataFrame:
+        loads = greatest_per_key(rows, ["statement_key", "loaded_at"], VERSION_ORDER[1:])
+        return along(loads, ["statement_key"], "loaded_at", earlier=previous("struct(loaded_at, sales, assets)"))
+
     dated = statements.filter("loaded_at IS NOT NULL")
-    loads = greatest_per_key(dated, ["statement_key", "loaded_at"], VERSION_ORDER[1:])
-    paired = along_time(loads, ["statement_key"], "loaded_at", earlier=previous("struct(loaded_at, sales, assets)"))
+    paired = per_history(dated, HotKeys.of(["statement_key"], dated), with_earlier_load)
     changed = paired.filter("earlier IS NOT NULL AND NOT (sales <=> earlier.sales AND assets <=> earlier.assets)")
     return changed.selectExpr(
         "statement_key",
@@ -29,21 +34,27 @@ def restatements(statements: DataFrame) -> DataFrame:
     )
 
 
-def retention(statements: DataFrame, bridge: DataFrame) -> DataFrame:
+def retention(statements: DataFrame, scenarios: DataFrame) -> DataFrame:
     """For every load of a statement, how many scenario loads saw it as the newest, and whether to keep it.
 
     A load's readers are those from its own time on, minus those from its successor's time on. Two
     running counts thus replace a range join between a statement's loads and its readers.
     """
     moment = [*OWNED_STATEMENT, "loaded_at"]
-    loads = statements.selectExpr("statement_key", *moment).filter(all_present("statement_key", *moment)).distinct()
-    events = stack(statements.selectExpr(*moment), bridge.selectExpr(*moment, "true AS is_reader"))
-    timeline = aggregate(events.filter(all_present(*moment)), moment, "count(is_reader) AS readers_now")
-    remaining = along_time(timeline, OWNED_STATEMENT, "loaded_at", readers_later=total_after("readers_now"))
-    counted = skew_join(loads, remaining.selectExpr(*moment, "readers_now + readers_later AS remaining"), moment)
-    chained = along_time(
-        counted, ["statement_key", *OWNED_STATEMENT], "loaded_at", successor=following("struct(loaded_at, remaining)")
+
+    def with_remaining_readers(rows: DataFrame, along: Along) -> DataFrame:
+        timeline = aggregate(rows, [*moment, "is_reader", "statement_key"], "count_if(is_reader) AS readers")
+        order = ("loaded_at", "is_reader", "statement_key")
+        loads = along(timeline, OWNED_STATEMENT, *order, remaining=total_after("readers")).filter("NOT is_reader")
+        successor = following("struct(loaded_at, remaining)")
+        return along(loads, [*OWNED_STATEMENT, "statement_key"], "loaded_at", successor=successor)
+
+    events = stack(
+        statements.selectExpr(*moment, "false AS is_reader", "statement_key"),
+        statement_bridge(scenarios).selectExpr(*moment, "true AS is_reader"),
     )
+    hot = HotKeys.of(["entity_id"], statements, scenarios)
+    chained = per_history(events.filter(all_present(*moment)), hot, with_remaining_readers)
     return chained.selectExpr(
         "statement_key",
         *moment,

@@ -4,21 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratingsnap.functions.dates import hour_number
+from ratingsnap.operators.hot_keys import HotKeys
 from ratingsnap.operators.joins import all_present, skew_join
-from ratingsnap.operators.ordered import along_blocks, previous
+from ratingsnap.operators.ordered import along_time, along_whole_key, previous
 from ratingsnap.operators.reduce import aggregate, stack
 
 
-def asof_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def asof_join(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, value: str, hot: HotKeys
+) -> DataFrame:
     """Add to every row the ``value`` column of its key's newest version at or before its ``time``.
 
     Of several versions at one moment the greatest value wins. Null keys, times and values match
-    nothing, and a row without a match gets null. Both sides are merged into one timeline of distinct
-    moments, so the work is linear even where a key has very many rows and very many versions.
+    nothing, and a row without a match gets null. ``hot`` must be counted on some or all of the keys.
+
+    Both sides are merged into one timeline, so the work is linear, and for an ordinary key it takes
+    one shuffle. A hot key is first reduced to its distinct moments, which are then taken in blocks.
     """
-    moment = [*keys, time]
-    events = stack(rows.selectExpr(*moment, "true AS _asks"), versions.selectExpr(*moment, "false AS _asks", value))
-    timeline = aggregate(events.filter(all_present(*moment)), [*moment, "_asks"], f"max({value}) AS _offered")
-    answered = along_blocks(timeline, keys, hour_number(time), [time, "_asks"], **{value: previous("_offered")})
-    return skew_join(rows, answered.filter("_asks").selectExpr(*moment, value), moment, "left")
+    moment, answer = [*keys, time], {value: previous("_offered")}
+    offers = versions.filter(all_present(*moment)).selectExpr(*moment, "false AS _asks", f"{value} AS _offered")
+    events = stack(rows.selectExpr("*", "true AS _asks"), offers)
+
+    together = hot.ordinary_rows(events).repartition(*hot.keys)
+    ordinary = along_whole_key(together, keys, time, "_asks", "_offered", **answer).filter("_asks")
+    results = [ordinary.drop("_asks", "_offered")]
+    if hot.hashes:
+        hot_events = hot.hot_rows(events).filter(all_present(*moment))
+        timeline = aggregate(hot_events, [*moment, "_asks"], "max(_offered) AS _offered")
+        answers = along_time(timeline, keys, time, "_asks", **answer).filter("_asks").selectExpr(*moment, value)
+        results.append(skew_join(hot.hot_rows(rows), answers, moment, "left"))
+    return stack(*results)

@@ -2,20 +2,25 @@
 
 A window partitioned by key sends all of a hot key's rows to one task. Here each key's rows are cut
 into consecutive blocks. A window runs inside each block, a second one runs over one summary row per
-block, and the two results are combined. The outcome is exactly that of the plain window.
+block, and the two results are combined. The outcome is exactly that of the plain window, but it takes
+more shuffles, so :func:`per_history` spends them on the hot keys only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.functions.dates import hour_number
+from ratingsnap.operators.hot_keys import HotKeys
 from ratingsnap.operators.joins import all_present
-from ratingsnap.operators.reduce import aggregate
+from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.sources.workspace import materialize
 
+# Either along_time or along_whole_key.
+Along = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Look:
@@ -56,16 +61,35 @@ def total_after(value: str) -> Look:
 def total(value: str) -> Look:
     """The sum of ``value`` over all rows of the key."""
     everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return Look(value, False, "sum({value})", "sum({value})", "{outside}", everything)
+    return Look(value, False, "sum({value})", "sum({value})", "coalesce({outside}, {inside})", everything)
 
 
-def along_time(rows: DataFrame, keys: Sequence[str], time: str, **looks: Look) -> DataFrame:
-    """Add one column per look, taking each key's rows in order of the timestamp ``time``.
+def per_history(rows: DataFrame, hot: HotKeys, job: Callable[[DataFrame, Along], DataFrame]) -> DataFrame:
+    """Run a ``job`` that treats each key's rows on their own, handing it the way to look along them.
 
-    The rows must be unique in keys and time, and have no nulls there. A block is one clock hour, so
-    no task holds more than one hour of a key's distinct moments, or one summary for each of its hours.
+    Ordinary keys are shuffled once, and the job's aggregates and windows all reuse that partitioning.
+    Hot keys go through the same job in blocks.
     """
-    return along_blocks(rows, keys, hour_number(time), [time], **looks)
+    ordinary = job(hot.ordinary_rows(rows).repartition(*hot.keys), along_whole_key)
+    return stack(ordinary, job(hot.hot_rows(rows), along_time)) if hot.hashes else ordinary
+
+
+def along_time(rows: DataFrame, keys: Sequence[str], time: str, *then_by: str, **looks: Look) -> DataFrame:
+    """Add one column per look, taking each key's rows in order of the timestamp ``time`` and ``then_by``.
+
+    Keys and time must not be null, and the order must have no ties. A block is one clock hour, so no
+    task holds more than one hour of a key's distinct moments, or one summary for each of its hours.
+    """
+    return along_blocks(rows, keys, hour_number(time), [time, *then_by], **looks)
+
+
+def along_whole_key(rows: DataFrame, keys: Sequence[str], time: str, *then_by: str, **looks: Look) -> DataFrame:
+    """As :func:`along_time`, with a plain window, for keys that are known not to be hot."""
+    results = (
+        f"{look.combine.format(inside=_window(look, look.value, keys, [time, *then_by]), outside='NULL')} AS {name}"
+        for name, look in looks.items()
+    )
+    return rows.selectExpr("*", *results)
 
 
 def along_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **looks: Look) -> DataFrame:

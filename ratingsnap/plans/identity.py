@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ratingsnap.functions import context
 from ratingsnap.operators.asof import asof_join
+from ratingsnap.operators.hot_keys import HotKeys
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.plans.scenarios import RATING_KEY
@@ -46,8 +47,8 @@ def unpinned_versions(scenarios: DataFrame, entities: DataFrame) -> DataFrame:
     """For every load of a scenario with a blank context, the entity version that was newest then, or 0."""
     loads = scenarios.filter(f"entity_id IS NOT NULL AND {context.is_blank('context')}")
     versions = entities.selectExpr("entity_id", "loaded_at", "struct(version_id, loaded_at) AS newest")
-    found = asof_join(loads.select("entity_id", "loaded_at").distinct(), versions, ["entity_id"], "loaded_at", "newest")
-    return found.selectExpr(
+    asks, hot = loads.select("entity_id", "loaded_at").distinct(), HotKeys.of(["entity_id"], loads, entities)
+    return asof_join(asks, versions, ["entity_id"], "loaded_at", "newest", hot).selectExpr(
         "entity_id",
         "loaded_at",
         "coalesce(newest.version_id, 0) AS entity_version",

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ratingsnap import build_session
+from ratingsnap.operators.hot_keys import HOT_ROWS_SETTING
 from tests.support.golden import golden_tables
 from tests.support.hostile import hostile_tables
 from tests.support.tables import write_warehouse
@@ -15,13 +16,17 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in which Spark and the JVM keep two different zones, both with daylight saving."""
+    """A session in which Spark and the JVM keep two different zones, both with daylight saving.
+
+    Keys turn hot early here, so that the test data takes both ways through the history jobs.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Athens",
         "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York {QUICK_START}",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        HOT_ROWS_SETTING: "30",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from ratingsnap.operators import ordered
+from ratingsnap.operators import hot_keys, ordered
 from ratingsnap.operators.asof import asof_join
 from ratingsnap.operators.compare import compare_editions, unseen
+from ratingsnap.operators.hot_keys import HOT_ROWS_SETTING, HotKeys
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.quantiles import day_percentiles, exact_median
 from ratingsnap.operators.reduce import aggregate, greatest_per_key
@@ -62,7 +63,23 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spread_spark
     assert "skew=true" not in plan(rows.join(sizes, "key", "left"))
 
 
-@pytest.mark.parametrize("along, order", [(ordered.along_time, "time"), (ordered.along_order, ["time"])])
+def test_the_hottest_keys_are_set_apart_and_no_row_is_lost(spread_spark, monkeypatch):
+    spread_spark.conf.set(HOT_ROWS_SETTING, "2")
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 2)
+    rows = frame(spread_spark, "key STRING", [(key,) for key in [*"aaaaabbbcc", None, None, None, None]])
+    hot = HotKeys.of(["key"], rows)
+    assert [key for (key,) in rows_of(hot.hot_rows(rows))] == [None] * 4 + ["a"] * 5
+    assert [key for (key,) in rows_of(hot.ordinary_rows(rows))] == list("bbbcc")
+
+
+def along_either_way(rows, keys, time, **looks):
+    hot = HotKeys.of(keys, rows.filter("key != 2"))
+    return ordered.per_history(rows, hot, lambda part, along: along(part, keys, time, **looks))
+
+
+@pytest.mark.parametrize(
+    "along, order", [(ordered.along_time, "time"), (along_either_way, "time"), (ordered.along_order, ["time"])]
+)
 def test_blocked_windows_equal_plain_windows(spread_spark, along, order):
     rng = random.Random(1)
     values = {1: [None, 1, 2, 3], 2: [None] * 30 + [5], 3: [None]}
@@ -75,7 +92,9 @@ def test_blocked_windows_equal_plain_windows(spread_spark, along, order):
     assert rows_of(along(table, ["key"], order, **LOOKS)) == rows_of(table.selectExpr("*", *PLAIN_WINDOWS))
 
 
-def test_asof_join_equals_brute_force(spread_spark):
+@pytest.mark.parametrize("hot_rows", [0, 100, 1000], ids=["all keys hot", "one key hot", "no key hot"])
+def test_asof_join_equals_brute_force(spread_spark, hot_rows):
+    spread_spark.conf.set(HOT_ROWS_SETTING, hot_rows)
     rng = random.Random(2)
     keys, times = [None, 1, 1, 1, 2, 3], [None, *(START + timedelta(minutes=17 * step) for step in range(40))]
     asks = [(number, rng.choice(keys), rng.choice(times)) for number in range(300)]
@@ -87,13 +106,9 @@ def test_asof_join_equals_brute_force(spread_spark):
         visible = [(at, value) for owner, at, value in versions if owner == key and at is not None and at <= time]
         return max(visible, default=(None, None))[1]
 
-    joined = asof_join(
-        frame(spread_spark, "number INT, key INT, time TIMESTAMP_NTZ", asks),
-        frame(spread_spark, "key INT, time TIMESTAMP_NTZ, value INT", versions),
-        ["key"],
-        "time",
-        "value",
-    )
+    left = frame(spread_spark, "number INT, key INT, time TIMESTAMP_NTZ", asks)
+    right = frame(spread_spark, "key INT, time TIMESTAMP_NTZ, value INT", versions)
+    joined = asof_join(left, right, ["key"], "time", "value", HotKeys.of(["key"], left, right))
     assert rows_of(joined) == [(*ask, newest(*ask[1:])) for ask in asks]
 
 

@@ -6,8 +6,11 @@ from collections import Counter
 import pytest
 
 from ratingsnap.catalog import all_queries
+from ratingsnap.operators.hot_keys import DEFAULT_HOT_ROWS, HOT_ROWS_SETTING
 from tests.support.tables import final_plan
 
+SCANNED_TABLE = r"FileScan parquet .*?/(\w+)\.parquet"
+
 REPORT_SCANS = {
     "scenario_current": 2,
     "scenario_legacy": 1,
@@ -28,27 +31,38 @@ SCANS = {
     "approval_history": APPROVAL_SCANS,
     "audit_sample": APPROVAL_SCANS,
     "statement_restatements": {"statement_current": 1},
-    "rating_financials_history": {
-        **APPROVAL_SCANS,
-        "statement_legacy": 2,
-        "statement_amount_legacy": 1,
-        "statement_current": 1,
-    },
+    "rating_financials_history": {"statement_legacy": 2, "statement_amount_legacy": 1, "statement_current": 1},
 }
 
 
-@pytest.mark.parametrize("name", SCANS)
-def test_nothing_is_computed_twice_or_in_one_place(spread_spark, hostile_source, name):
+@pytest.fixture
+def plan_of(spread_spark, hostile_source):
     spread_spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    plan = final_plan(all_queries()[name](spread_spark, hostile_source))
-    assert Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan)) == SCANS[name]
+
+    def run(name: str, hot_rows: int = DEFAULT_HOT_ROWS) -> str:
+        spread_spark.conf.set(HOT_ROWS_SETTING, hot_rows)
+        return final_plan(all_queries()[name](spread_spark, hostile_source))
+
+    return run
+
+
+@pytest.mark.parametrize("name", SCANS)
+def test_nothing_is_computed_twice_or_in_one_place(plan_of, name):
+    plan = plan_of(name)
+    assert Counter(re.findall(SCANNED_TABLE, plan)) == SCANS[name]
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Pandas|collect_", plan)
 
 
-def test_filters_and_column_choice_reach_the_scans(spread_spark, hostile_source):
-    spread_spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    plan = final_plan(all_queries()["ranked_statements"](spread_spark, hostile_source))
-    scans = {table: line for line in plan.splitlines() for table in re.findall(r"FileScan .*?/(\w+)\.parquet", line)}
+def test_ordinary_histories_take_one_shuffle_and_hot_ones_are_cut_into_blocks(plan_of):
+    assert plan_of("statement_restatements").count("Exchange") == 1
+    with_hot_keys = plan_of("statement_restatements", hot_rows=8)
+    assert re.search(r"Exchange hashpartitioning\(statement_key#\d+, _block", with_hot_keys)
+    assert len(re.findall(SCANNED_TABLE, with_hot_keys)) == 2
+
+
+def test_filters_and_column_choice_reach_the_scans(plan_of):
+    lines = plan_of("ranked_statements").splitlines()
+    scans = {table: line for line in lines for table in re.findall(SCANNED_TABLE, line)}
     for pushed in ("EqualTo(approval_status,2)", "EqualTo(model_id,FA_FIN)", "LessThan(approved_at,2024-07-01T00:00)"):
         assert pushed in scans["scenario_current"]
     assert "struct<financial_id:bigint,statement_id:bigint,statement_date_key:int>" in scans["statement_legacy"]
