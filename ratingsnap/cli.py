@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import os
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -26,13 +27,15 @@ from ratingsnap.sources.warehouse import Warehouse
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ratingsnap").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the CSV report of one date into an archive, and add to its status marker."""
     options = {"run_day": args.run_day, "cutover": args.cutover, "models": None if args.all_models else FINANCIAL_ONLY}
-    print(export_report(spark, args.report_date, lambda: _warehouse(spark, args), args.output, **options))
+    export_report(spark, args.report_date, lambda: _warehouse(spark, args), args.output, **options)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -43,8 +46,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the reports of all month ends in a range; a second run resumes the first."""
     report_dates, table = backfill.month_ends(args.first, args.last), StoredTable(spark, args.output)
-    for day in backfill.backfill(_warehouse(spark, args), report_dates, table, cutover=args.cutover):
-        print(day)
+    backfill.backfill(_warehouse(spark, args), report_dates, table, cutover=args.cutover)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:

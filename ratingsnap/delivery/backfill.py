@@ -1,6 +1,7 @@
 """Rebuilding the reports of many dates into one stored table, in a way that survives a stop."""
 
 import calendar
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -9,6 +10,8 @@ from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def month_ends(first: date, last: date) -> list[date]:
     """Every last day of a month from ``first`` to ``last``, both included."""
@@ -44,4 +47,5 @@ def backfill(
         complete = sorted([*complete, *days])
         reports = build_reports(warehouse, days, cutover=cutover)
         table.append(reports, partition_by=["report_date"], progress=[day.isoformat() for day in complete])
+        logger.info("stored %d reports from %s to %s in %s", len(days), days[0], days[-1], table.path)
     return pending

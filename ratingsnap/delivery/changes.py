@@ -14,7 +14,7 @@ from ratingsnap.plans.report import REPORT_COLUMNS, ReportPlan, build_report, bu
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse, conform_types
-from ratingsnap.sources.workspace import materialize, materialize_as_table
+from ratingsnap.workspace import materialize, materialize_as_table
 
 
 def changes_between(warehouse: Warehouse, old_date: date, new_date: date) -> DataFrame:

@@ -1,5 +1,6 @@
 """The daily job: build the report for a date, deliver it as CSV and tell the scheduler how it went."""
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from ratingsnap.sources import report_files
 from ratingsnap.sources.files import Folder
 from ratingsnap.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The status marker in the archive, and the entry that each run adds to it.
 STATUS_FILE = "_status"
 SUCCESS = "0|SUCCESS"
@@ -38,10 +41,13 @@ def export_report(
     """
     with _status_marker(Folder(spark, archive)):
         day = parse_date(report_date) if isinstance(report_date, str) else report_date
+        logger.info("building the report of %s", day)
         warehouse = source() if callable(source) else Warehouse.from_parquet(spark, source, check=True)
         report = build_report(warehouse, day, cutover=cutover, models=models)
         report_files.write_report(render_report(report, run_day or date.today()), REPORT_ORDER, archive, day)
-    return report_files.dated_folder(archive, day)
+    folder = report_files.dated_folder(archive, day)
+    logger.info("delivered the report to %s", folder)
+    return folder
 
 
 def parse_date(text: str) -> date:

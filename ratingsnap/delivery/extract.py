@@ -6,7 +6,7 @@ from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.sources.schemas import CONVERSIONS, TABLES, TYPED_COLUMNS
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.sources.workspace import in_parallel
+from ratingsnap.workspace import in_parallel
 
 _COUNTS = ("row_count", "null_count", "distinct_count", "unreadable_count")
 

@@ -14,7 +14,7 @@ from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources import report_files
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.sources.workspace import new_folder
+from ratingsnap.workspace import new_folder
 
 YEAR_END = date(2023, 12, 31)
 FIRST_BACKFILL_DATE = date(2023, 7, 31)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from ratingsnap.functions.amounts import cut_decimals
 from ratingsnap.functions.literals import literal
 
 
@@ -29,11 +30,6 @@ def approval_time_text(approved_at: str, kind: str) -> str:
     )
 
 
-def cut_decimals(amount: str, places: int) -> str:
-    """A decimal cut toward zero after so many places. A cast would go to the nearest value instead."""
-    return f"IF({amount} < 0, ceil({amount}, {places}), floor({amount}, {places}))"
-
-
 def amount_two_decimals(amount: str) -> str:
     """A decimal cut toward zero and printed with exactly two decimals; never ``-0.00``."""
     return f"CAST(CAST({cut_decimals(amount, 2)} AS DECIMAL(38, 2)) AS STRING)"

@@ -15,7 +15,7 @@ from ratingsnap.plans import scenarios, statements
 from ratingsnap.plans.scenarios import RATING_KEY
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.sources.workspace import materialize_as_table
+from ratingsnap.workspace import materialize_as_table
 
 APPROVAL_KEY = ("entity_id", "approved_at")
 

@@ -6,7 +6,7 @@ from ratingsnap.history import approvals, entities, statements
 from ratingsnap.plans.statements import with_amounts
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.sources.workspace import new_folder
+from ratingsnap.workspace import new_folder
 
 # Batches of entity versions by load time. Together they hold every row.
 LOAD_BATCHES = {

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingsnap.functions.amounts import ratio
 from ratingsnap.functions.literals import literal
 
 HAS_FIGURES = "sales > 0 AND assets > 0"
@@ -13,7 +14,7 @@ HAS_FIGURES = "sales > 0 AND assets > 0"
 # Size and asset turnover on a log scale; null without usable figures.
 FIGURE_INPUTS = (
     f"IF({HAS_FIGURES}, ln(assets), NULL)",
-    f"IF({HAS_FIGURES}, ln(CAST(sales * 1000 AS DOUBLE) / CAST(assets * 1000 AS DOUBLE)), NULL)",
+    f"IF({HAS_FIGURES}, ln({ratio('sales', 'assets')}), NULL)",
 )
 
 # Amounts in the wrong unit are off by a factor of a thousand and would otherwise tilt a linear fit.

@@ -14,7 +14,7 @@ from ratingsnap.history.approvals import APPROVAL_KEY
 from ratingsnap.models.features import FIGURE_INPUTS, HAS_FIGURES, with_features
 from ratingsnap.operators.ordered import along_time, following, previous, total_before
 from ratingsnap.settings import GRADE_LEVELS
-from ratingsnap.sources.workspace import materialize
+from ratingsnap.workspace import materialize
 
 DOWNGRADE_HORIZON_DAYS = 540
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ratingsnap.functions.literals import literal
-from ratingsnap.sources.workspace import materialize
+from ratingsnap.workspace import materialize
 
 # Below these, a variance is noise on a constant and two inputs are one and the same.
 _NO_VARIANCE = 1e-24

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ratingsnap.functions.literals import literal, literals
 from ratingsnap.models.features import FIGURE_INPUTS, HAS_FIGURES, standardised
 from ratingsnap.operators.reduce import aggregate, greatest_per_key
-from ratingsnap.sources.workspace import materialize
+from ratingsnap.workspace import materialize
 
 Point = tuple[float, float]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate, stack
-from ratingsnap.sources.workspace import materialize_as_table
+from ratingsnap.workspace import materialize_as_table
 
 # A walk around a ring could double for ever; this many doublings cover any chain and cannot overflow.
 _MAX_DOUBLINGS = 48

@@ -16,7 +16,7 @@ from ratingsnap.functions.dates import hour_number
 from ratingsnap.operators.hot_keys import HotKeys
 from ratingsnap.operators.joins import all_present
 from ratingsnap.operators.reduce import aggregate, stack
-from ratingsnap.sources.workspace import materialize
+from ratingsnap.workspace import materialize
 
 # Either along_time or along_whole_key.
 Along = Callable[..., DataFrame]

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from ratingsnap.functions.amounts import ratio
 from ratingsnap.operators.joins import all_present, skew_join
 from ratingsnap.operators.quantiles import exact_median
 from ratingsnap.operators.reduce import greatest_per_key
-from ratingsnap.sources.workspace import materialize
+from ratingsnap.workspace import materialize
 
 # The modified z-score of Iglewicz and Hoaglin, with its usual cut-off.
 Z_SCORE_FACTOR = 0.6745
@@ -27,8 +28,8 @@ def yearly_figures(statements: DataFrame) -> DataFrame:
     )
     return series.selectExpr(
         "*",
-        f"{_ratio('sales - prior_sales', 'prior_sales')} AS sales_growth",
-        f"{_ratio('sales', 'assets')} AS turnover",
+        f"{ratio('sales - prior_sales', 'prior_sales')} AS sales_growth",
+        f"{ratio('sales', 'assets')} AS turnover",
     )
 
 
@@ -46,8 +47,3 @@ def outliers(yearly: DataFrame) -> DataFrame:
         "entity_id", "fiscal_year", "sales", "assets", f"try_divide({Z_SCORE_FACTOR}D * deviation, spread) AS score"
     )
     return scored.filter(f"abs(score) > {OUTLIER_SCORE}")
-
-
-def _ratio(amount: str, base: str) -> str:
-    """``amount / base`` for a positive base. Dividing whole thousandths gives equal ratios equal bits."""
-    return f"IF({base} > 0, CAST(({amount}) * 1000 AS DOUBLE) / CAST({base} * 1000 AS DOUBLE), NULL)"

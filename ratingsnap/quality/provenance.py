@@ -12,7 +12,7 @@ from ratingsnap.plans.report import ReportPlan
 from ratingsnap.plans.scenarios import RATING_KEY
 from ratingsnap.plans.statements import OWNED_STATEMENT, STATEMENT_VERSION
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.sources.workspace import materialize
+from ratingsnap.workspace import materialize
 
 _HEADER_TABLES = {"legacy": "statement_legacy", "current": "statement_current"}
 
@@ -79,9 +79,10 @@ def decisive_ties(plan: ReportPlan) -> DataFrame:
     identified = decided.selectExpr(
         "entity_id", "entity_version AS version_id", "IF(outcome = 'placeholder', 'legacy', generation) AS supplier"
     )
+    eligible = scenarios.eligible(warehouse["scenario_current"])
     scenario = "struct(approval_id, loaded_at, context, next_review_at)"
     ties = {
-        "scenario": _tied(decided, scenarios.eligible(warehouse["scenario_current"]), RATING_KEY[:2], scenario),
+        "scenario": _tied(decided, eligible, ["entity_id", "approved_at"], scenario),
         "grade": _tied(decided, scenarios.labelled_grades(warehouse), ["approval_id"], grade_bucket("grade_label")),
         "identity": _tied(identified, codes, ["supplier", "entity_id", "version_id"], "struct(cdi, afm)"),
     }
@@ -110,9 +111,9 @@ def _figure_ties(decided: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     visible = stack(skew_join(legacy, extremes, STATEMENT_VERSION), current)
 
-    statement = ["entity_id", "statement_id = chosen.statement_id AS is_chosen", "statement_key", "loaded_at"]
-    figures = "struct(fiscal_year, sales, assets)"
-    loads = aggregate(visible, statement, f"min({figures}) != max({figures}) AS is_contested")
-    newest = aggregate(loads, loads.columns[:3], "max_by(is_contested, loaded_at) AS is_contested")
+    stored, figures = ["entity_id", "is_chosen", "statement_key"], "struct(fiscal_year, sales, assets)"
+    marked = visible.selectExpr("*", "statement_id = chosen.statement_id AS is_chosen")
+    loads = aggregate(marked, [*stored, "loaded_at"], f"min({figures}) != max({figures}) AS is_contested")
+    newest = aggregate(loads, stored, "max_by(is_contested, loaded_at) AS is_contested")
     found = "array(IF(any(NOT is_chosen), 'statement', NULL), IF(any(is_chosen AND is_contested), 'version', NULL))"
     return aggregate(newest, ["entity_id"], f"explode(array_compact({found})) AS tie")

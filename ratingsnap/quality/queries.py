@@ -9,7 +9,7 @@ from ratingsnap.quality import hindsight, integrity, migration, old_export, prov
 from ratingsnap.settings import REPORT_DATE
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.sources.workspace import new_folder
+from ratingsnap.workspace import new_folder
 
 PAST_REPORT_DATE = date(2022, 12, 31)
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.sources.files import Folder
-from ratingsnap.sources.workspace import empty_frame
+from ratingsnap.workspace import empty_frame
 
 # An upsert that leaves more live parts than this folds them into one.
 MAX_PARTS = 16
@@ -42,14 +42,16 @@ class StoredTable:
         recorded = self._state().get("progress")
         return default if recorded is None else recorded
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+    def read(self, *, last_write_only: bool = False) -> DataFrame:
+        """The table as it is now, or just the rows written last. Later writes do not change the returned frame."""
         state = self._state()
         if not state:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         parts, keys, schema = state["parts"], state["keys"], StructType.fromJson(state["schema"])
         if not parts:
             return empty_frame(self.spark, schema)
+        if last_write_only:
+            parts = parts[-1:]
         rows = self._read_parts(parts, schema)
         if keys and len(parts) > 1:
             # Read on their own, the upserts show Spark their size; while it is small, nothing else is shuffled.
@@ -60,7 +62,7 @@ class StoredTable:
     def create(self, schema: StructType) -> StoredTable:
         """Start the table empty, unless it exists already."""
         if not self.exists():
-            self._publish(self._next_number(), schema, parts=[], keys=[], progress=None)
+            self._publish(self._next_number(), schema, parts=[], keys=[], partition_by=[], progress=None)
         return self
 
     def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
@@ -84,9 +86,14 @@ class StoredTable:
             raise ValueError(f"{self.path} has parts that were not written by the keys {list(keys)}")
         if cleared is not None:
             rows = stack(rows, cleared.selectExpr(*keys, "true AS _removed"))
-        self._commit(rows, kept=kept, keys=keys, progress=progress)
+        self._commit(rows, kept=kept, keys=keys, progress=progress, partition_by=state.get("partition_by", ()))
         if len(kept) >= MAX_PARTS:
-            self.overwrite(self.read(), progress)
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all parts into one. Upserts see to this themselves; for many appends, call it between runs."""
+        state = self._state()
+        self._commit(self.read(), kept=[], keys=[], progress=state["progress"], partition_by=state["partition_by"])
 
     def obsolete_paths(self) -> list[str]:
         """Replaced and unfinished writes, which housekeeping may delete once no reader uses them."""
@@ -108,11 +115,10 @@ class StoredTable:
         part = self._next_number()
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/part={part}")
         schema = StructType([field for field in rows.schema if field.name != "_removed"])
-        self._publish(part, schema, [*kept, part], keys, progress)
+        self._publish(part, schema, parts=[*kept, part], keys=keys, partition_by=partition_by, progress=progress)
 
-    def _publish(self, number: int, schema: StructType, parts: list[int], keys: Sequence[str], progress: Any) -> None:
-        state = {"parts": parts, "keys": list(keys), "progress": progress, "schema": schema.jsonValue()}
-        self._folder.publish_text(f"_state={number}", json.dumps(state))
+    def _publish(self, number: int, schema: StructType, **state: Any) -> None:
+        self._folder.publish_text(f"_state={number}", json.dumps({**state, "schema": schema.jsonValue()}))
 
     def _next_number(self) -> int:
         return 1 + max(map(_write_number, self._folder.names()), default=-1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratingsnap.functions.literals import literal
 from ratingsnap.sources.schemas import CONVERSIONS, TABLES, TIMED_TABLES, raw_columns, raw_schema
 from ratingsnap.sources.stored_table import StoredTable
-from ratingsnap.sources.workspace import in_parallel
+from ratingsnap.workspace import in_parallel
 
 
 class WarehouseError(ValueError):

@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.sources.files import Folder
-from ratingsnap.sources.workspace import new_folder
 from ratingsnap.streaming.runner import StreamJob, read_arrivals
+from ratingsnap.workspace import new_folder
 
 
 def replay(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingsnap.sources.schemas import raw_schema
 from ratingsnap.sources.stored_table import StoredTable
-from ratingsnap.sources.workspace import empty_frame
+from ratingsnap.workspace import empty_frame
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,10 +25,12 @@ def is_pending(table: StoredTable, batch_id: int) -> bool:
     return table.progress(default=-1) < batch_id
 
 
-def stored_once(table: StoredTable, build: Callable[[], DataFrame]) -> DataFrame:
-    """The rows of a table that is built on the first start and only read after a restart."""
+def stored_once(table: StoredTable, build: Callable[[], DataFrame], purpose: str | None = None) -> DataFrame:
+    """The rows of a table that is built on the first start and only read after a restart for the same purpose."""
     if not table.exists():
-        table.overwrite(build())
+        table.overwrite(build(), progress=purpose)
+    elif table.progress() != purpose:
+        raise ValueError(f"{table.path} was built for {table.progress()}, not for {purpose}")
     return table.read()
 
 

@@ -61,23 +61,32 @@ def latest_ratings(arrivals: DataFrame, output: str, warehouse: Warehouse) -> St
 
 
 def daily_approvals(arrivals: DataFrame, output: str) -> StreamJob:
-    """Keep the exact number of approvals per day and model, and of those that were loaded late."""
+    """Keep the exact number of approvals per day and model, and of those that were loaded late.
+
+    The state holds one bit per approval, in words of 64 neighbouring ids. Setting a bit again changes
+    nothing, repeats are combined before the shuffle, and a busy day is spread over its words.
+    """
     identified = arrivals.filter(all_present("approval_id", "approved_at"))
     approvals = identified.filter(f"approval_status = {literal(APPROVED_STATUS)} AND NOT is_deleted")
+    bit = "shiftleft(1L, CAST(approval_id & 63 AS INT))"
     is_late = f"loaded_at - approved_at > INTERVAL {LATE_AFTER_HOURS} HOURS"
-    # An approval enters each tally once, however often and in whatever order its rows arrive.
-    entries = approvals.selectExpr(
-        "CAST(approved_at AS DATE) AS approval_day",
-        "model_id",
-        "approval_id",
-        f"explode(IF({is_late}, array('all', 'late'), array('all'))) AS tally",
-    ).dropDuplicates()
-    keys = ["approval_day", "model_id"]
-    counts = aggregate(
-        entries, keys, "count_if(tally = 'all') AS approvals", "count_if(tally = 'late') AS late_approvals"
+    per_word = aggregate(
+        approvals,
+        ["CAST(approved_at AS DATE) AS approval_day", "model_id", "shiftright(approval_id, 6) AS word"],
+        f"CAST(bit_count(bit_or({bit})) AS BIGINT) AS approvals",
+        f"CAST(bit_count(bit_or(IF({is_late}, {bit}, 0))) AS BIGINT) AS late_approvals",
     )
-    table = StoredTable(arrivals.sparkSession, f"{output}/counts").create(counts.schema)
-    return StreamJob(counts, lambda changed, batch_id: table.upsert(changed, keys, progress=batch_id), table, output)
+    spark, keys = arrivals.sparkSession, ["approval_day", "model_id"]
+    words = StoredTable(spark, f"{output}/words").create(per_word.schema)
+    counts = StoredTable(spark, f"{output}/counts").create(per_word.drop("word").schema)
+
+    def apply_batch(changed: DataFrame, batch_id: int) -> None:
+        words.upsert(changed, [*keys, "word"], progress=batch_id)
+        of_changed_days = matching(words.read(), words.read(last_write_only=True), "approval_day")
+        sums = ("sum(approvals) AS approvals", "sum(late_approvals) AS late_approvals")
+        counts.upsert(aggregate(of_changed_days, keys, *sums), keys, progress=batch_id)
+
+    return StreamJob(per_word, apply_batch, counts, output)
 
 
 def downgrade_alerts(arrivals: DataFrame, output: str, warehouse: Warehouse) -> StreamJob:
@@ -98,7 +107,7 @@ def downgrade_alerts(arrivals: DataFrame, output: str, warehouse: Warehouse) ->
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if is_pending(received, batch_id):
             received.append(approvals_in(batch), progress=batch_id)
-        touched = scenarios.approved(conform_types(batch, "scenario_current")).select("entity_id").distinct()
+        touched = received.read(last_write_only=True).select("entity_id").distinct()
         theirs = one_per_moment(matching(received.read(), touched, "entity_id"))
         alerts.upsert(sharp_downgrades(theirs), ["entity_id"], cleared=touched, progress=batch_id)
 

@@ -10,7 +10,6 @@ from ratingsnap.plans import report, statements
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.sources.workspace import materialize_as_table
 from ratingsnap.streaming.runner import StreamJob, is_pending, stored_once
 
 # A longer pause between two loads starts a new burst. It must be at least a day; see _daily_spans.
@@ -55,19 +54,21 @@ def live_report(
     def table(name: str) -> StoredTable:
         return StoredTable(arrivals.sparkSession, f"{output}/{name}")
 
-    facts = stored_once(table("facts"), lambda: report.ReportPlan.for_date(warehouse, report_date, cutover).facts)
+    plan = report.ReportPlan.for_date(warehouse, report_date, cutover)
+    facts = stored_once(table("facts"), lambda: plan.facts, f"report date {report_date} with cut-over {cutover}")
     listed = statements.listed_statements(facts)
     candidates = stored_once(table("candidates"), lambda: statements.candidates(listed, warehouse))
     legacy_figures = statements.newest_versions(statements.visible_legacy_rows(candidates, warehouse))
     result = table("report")
-    stored_once(result, lambda: _report_rows(facts, candidates, legacy_figures))
+    if not result.exists():
+        result.overwrite(_report_rows(facts, candidates, legacy_figures))
     received = table("figures").create(legacy_figures.schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        visible = statements.visible_current_rows(candidates, warehouse.replacing(statement_current=batch))
-        arrived = materialize_as_table(statements.newest_versions(visible))
         if is_pending(received, batch_id):
-            received.append(arrived, progress=batch_id)
+            visible = statements.visible_current_rows(candidates, warehouse.replacing(statement_current=batch))
+            received.append(statements.newest_versions(visible), progress=batch_id)
+        arrived = received.read(last_write_only=True)
         their_facts, their_candidates, their_figures = (
             matching(rows, arrived, "entity_id") for rows in (facts, candidates, received.read())
         )

@@ -101,6 +101,8 @@ def test_an_approval_counts_once_and_turns_late_when_a_late_copy_arrives(feed):
     assert rows_of(first) == [(START.date(), None, 2, 0)]
     second = counts.deliver([scenario(1, model_id=None, loaded_at=week_later + TICK)] * 2)
     assert rows_of(second) == [(START.date(), None, 2, 1)]
+    third = counts.deliver([scenario(number) for number in [*range(-130, 130), -(2**63), 2**63 - 1]])
+    assert rows_of(third) == [*rows_of(second), (START.date(), "FA_FIN", 262, 0)]
 
 
 def test_a_late_approval_withdraws_an_alert(feed, graded):
@@ -135,3 +137,6 @@ def test_the_live_report_is_right_after_every_batch(spark, feed, golden_source,
         received += rows
         so_far = write_warehouse(tmp_path / f"after-{len(received)}", {**tables, "statement_current": received})
         assert_same_table(live.deliver(rows).toArrow(), run_sql(so_far, definition("rating_snapshot")))
+
+    with pytest.raises(ValueError, match="was built for report date 2024-06-30"):
+        feed(partial(job, report_date=START.date()), "statement_current").job()
