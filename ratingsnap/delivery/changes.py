@@ -16,6 +16,9 @@ from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse, conform_types
 from ratingsnap.workspace import materialize, materialize_as_table
 
+# The tables in which any row may matter to its own entity, and to no other.
+_ENTITY_TABLES = ("scenario_current", "scenario_legacy", "entity_current", "entity_legacy")
+
 
 def changes_between(warehouse: Warehouse, old_date: date, new_date: date) -> DataFrame:
     """One row per entity that was added, removed, regraded or otherwise refreshed between two reports."""
@@ -68,11 +71,12 @@ def refresh_report(
 def affected_entities(warehouse: Warehouse, batch: Mapping[str, DataFrame], report_date: date) -> DataFrame:
     """Every ``entity_id`` whose report rows the new rows can change."""
     new = {table: conform_types(rows, table) for table, rows in batch.items()}
-    touched = [warehouse.raw("scenario_current").limit(0)]
-    touched += [rows for rows in new.values() if "entity_id" in rows.columns]
+    listed = statements.listed_statements(scenarios.latest_ratings(warehouse, report_date))
+    touched = [listed.limit(0), *(new[table] for table in _ENTITY_TABLES if table in new)]
+    if "statement_current" in new:
+        touched.append(statements.visible_rows(listed, new["statement_current"]))
     if "statement_legacy" in new:
-        # A header dates its statement for every rating that lists it, whichever entity it is filed under.
-        listed = statements.listed_statements(scenarios.latest_ratings(warehouse, report_date))
+        # A header dates its statement for every rating that lists it, whenever and for whomever it was loaded.
         touched.append(matching(listed, new["statement_legacy"], *statements.STATEMENT))
     if "statement_amount_legacy" in new:
         touched.append(matching(warehouse["statement_legacy"], new["statement_amount_legacy"], "statement_key"))
@@ -89,7 +93,7 @@ def _report_for(entities: DataFrame, warehouse: Warehouse, report_date: date, cu
 
     The key lists are stored, so Spark knows their size. If they are small, no whole table is shuffled.
     """
-    by_entity = ("scenario_current", "scenario_legacy", "entity_legacy", "entity_current", "statement_current")
+    by_entity = (*_ENTITY_TABLES, "statement_current")
     narrowed = warehouse.replacing(**{table: matching(warehouse[table], entities, "entity_id") for table in by_entity})
     ratings = materialize_as_table(scenarios.latest_ratings(narrowed, report_date, cutover))
     listed = statements.listed_statements(ratings)

@@ -63,15 +63,21 @@ def test_a_refresh_follows_every_kind_of_new_row_and_can_be_repeated(spark, gold
             {"statement_key": "x", "entity_id": 99, "financial_id": 9, "statement_id": 91, "statement_date_key": 1}
         ],
         "statement_amount_legacy": [{"statement_key": "s21", "version_id": 2, "sales": Decimal(5)}],
+        "statement_current": [{**tables["statement_current"][3], "statement_key": "loaded too late for entity 1"}],
     }
     grown = write_warehouse(tmp_path / "grown", {name: rows + new_rows.get(name, []) for name, rows in tables.items()})
     loads = Warehouse.from_parquet(spark, write_warehouse(tmp_path / "loads", new_rows))
     table = StoredTable(spark, str(tmp_path / "report"))
     changes.store_report(table, Warehouse.from_parquet(spark, golden_source), REPORT_DATE)
 
+    warehouse, batch = Warehouse.from_parquet(spark, grown), {name: loads.raw(name) for name in new_rows}
+    invisible = {"statement_current": batch["statement_current"]}
+    assert changes.affected_entities(warehouse, invisible, REPORT_DATE).isEmpty()
+    resent = {"statement_current": warehouse.raw("statement_current").filter("statement_key = 's12'")}
+    assert rows_of(changes.affected_entities(warehouse, resent, REPORT_DATE)) == [(1,)]
+
     for _ in range(2):
-        batch = {name: loads.raw(name) for name in new_rows}
-        changes.refresh_report(table, Warehouse.from_parquet(spark, grown), batch, REPORT_DATE)
+        changes.refresh_report(table, warehouse, batch, REPORT_DATE)
         stored = table.read().toArrow()
         assert_same_table(stored.drop_columns("merge_action"), run_sql(grown, definition("rating_snapshot")))
         actions = {row["entity_id"]: row["merge_action"] for row in stored.to_pylist()}
