@@ -40,22 +40,23 @@ def changes_between(warehouse: Warehouse, old_date: date, new_date: date) -> Dat
 
 
 def store_report(table: StoredTable, warehouse: Warehouse, report_date: date, cutover: datetime = CUTOVER) -> None:
-    """Store a whole report as the starting point for :func:`refresh_report`."""
-    table.overwrite(build_report(warehouse, report_date, cutover=cutover).selectExpr("*", "'kept' AS merge_action"))
+    """Store a whole report, and what it was built for, as the starting point for :func:`refresh_report`."""
+    report = build_report(warehouse, report_date, cutover=cutover)
+    built_for = {"report_date": report_date.isoformat(), "cutover": cutover.isoformat()}
+    table.overwrite(report.selectExpr("*", "'kept' AS merge_action"), progress=built_for)
 
 
-def refresh_report(
-    table: StoredTable,
-    warehouse: Warehouse,
-    batch: Mapping[str, DataFrame],
-    report_date: date,
-    cutover: datetime = CUTOVER,
-) -> None:
+def refresh_report(table: StoredTable, warehouse: Warehouse, batch: Mapping[str, DataFrame]) -> None:
     """Bring a stored report up to date with a ``batch`` of new rows that ``warehouse`` already includes.
 
     Only the entities that the batch can affect are worked out again, and only those that really
     changed are written, with ``merge_action`` ``inserted`` or ``updated``. A rerun changes nothing.
     """
+    built_for = table.progress()
+    if built_for is None:
+        raise FileNotFoundError(f"no report has been stored in {table.path}")
+    report_date, cutover = date.fromisoformat(built_for["report_date"]), datetime.fromisoformat(built_for["cutover"])
+
     affected = materialize_as_table(affected_entities(warehouse, batch, report_date))
     fresh = materialize(_report_for(affected, warehouse, report_date, cutover))
     stored = matching(table.read(), affected, "entity_id")
@@ -65,7 +66,7 @@ def refresh_report(
     replacements = skew_join(fresh, changed, ["entity_id"]).selectExpr(
         *REPORT_COLUMNS, "IF(in_old, 'updated', 'inserted') AS merge_action"
     )
-    table.upsert(replacements, ["entity_id"], cleared=changed.filter("NOT in_new"))
+    table.upsert(replacements, ["entity_id"], cleared=changed.filter("NOT in_new"), progress=built_for)
 
 
 def affected_entities(warehouse: Warehouse, batch: Mapping[str, DataFrame], report_date: date) -> DataFrame:

@@ -12,7 +12,10 @@ _COUNTS = ("row_count", "null_count", "distinct_count", "unreadable_count")
 
 
 def write_extract(spark: SparkSession, warehouse: Warehouse, output: str) -> Warehouse:
-    """Store every row of the nine tables with ids and flags typed, in place of an earlier extract."""
+    """Store every row of the nine tables with ids and flags typed, in place of an earlier extract.
+
+    Each table is replaced whole, but on its own: after a failure, run it again before using the extract.
+    """
     # Opening all tables first means that a missing one stops the run before any is replaced.
     typed = {table: warehouse[table] for table in TABLES}
     in_parallel(spark, lambda table: StoredTable(spark, f"{output}/{table}").overwrite(typed[table]), TABLES)

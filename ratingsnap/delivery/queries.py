@@ -112,5 +112,5 @@ def snapshot_incremental_refresh(
     warehouse = Warehouse.from_parquet(spark, source, check=True)
     table = StoredTable(spark, output or new_folder(spark, "report"))
     changes.store_report(table, warehouse.before(last_refresh), report_date)
-    changes.refresh_report(table, warehouse, warehouse.loads_since(last_refresh), report_date)
+    changes.refresh_report(table, warehouse, warehouse.loads_since(last_refresh))
     return table.read()

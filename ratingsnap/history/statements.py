@@ -69,12 +69,20 @@ def fill_store(store: StoredTable, legacy: DataFrame) -> None:
 
 
 def merge_into_store(store: StoredTable, current: DataFrame) -> None:
-    """Let current versions replace or join the stored ones. Nothing is deleted, and a rerun is harmless."""
+    """Let current versions replace or join the stored ones. No version is dropped, and a rerun is harmless.
+
+    Nearly every row is touched, so the store is written anew and not upserted.
+    """
     values = f"struct({', '.join(STORED_VALUES)})"
-    known = store.read().selectExpr(*STATEMENT_VERSION, f"{values} AS known")
-    merged = _one_per_version(current).join(known, list(STATEMENT_VERSION), "left")
-    action = f"CASE WHEN known IS NULL THEN 'inserted' WHEN known <=> {values} THEN 'unchanged' ELSE 'updated' END"
-    store.upsert(merged.selectExpr("* EXCEPT (known)", f"{action} AS merge_action"), STATEMENT_VERSION)
+    known = store.read().selectExpr(*STATEMENT_VERSION, f"{values} AS known", "merge_action")
+    incoming = _one_per_version(current).selectExpr(*STATEMENT_VERSION, f"{values} AS incoming")
+    merged = known.join(incoming, list(STATEMENT_VERSION), "full").selectExpr(
+        *STATEMENT_VERSION,
+        "coalesce(incoming, known) AS winner",
+        """CASE WHEN incoming IS NULL THEN merge_action WHEN known IS NULL THEN 'inserted'
+                WHEN incoming <=> known THEN 'unchanged' ELSE 'updated' END AS merge_action""",
+    )
+    store.overwrite(merged.selectExpr(*STATEMENT_VERSION, "winner.*", "merge_action"))
 
 
 def _one_per_version(statements: DataFrame) -> DataFrame:

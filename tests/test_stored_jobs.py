@@ -77,7 +77,7 @@ def test_a_refresh_follows_every_kind_of_new_row_and_can_be_repeated(spark, gold
     assert rows_of(changes.affected_entities(warehouse, resent, REPORT_DATE)) == [(1,)]
 
     for _ in range(2):
-        changes.refresh_report(table, warehouse, batch, REPORT_DATE)
+        changes.refresh_report(table, warehouse, batch)
         stored = table.read().toArrow()
         assert_same_table(stored.drop_columns("merge_action"), run_sql(grown, definition("rating_snapshot")))
         actions = {row["entity_id"]: row["merge_action"] for row in stored.to_pylist()}
