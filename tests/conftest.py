@@ -10,9 +10,6 @@ from tests.support.golden import golden_tables
 from tests.support.hostile import hostile_tables
 from tests.support.tables import write_warehouse
 
-# On data this small, the JVM's optimising compiler costs more time than it wins.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,7 +20,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Athens",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York {QUICK_START}",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         HOT_ROWS_SETTING: "30",

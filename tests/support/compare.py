@@ -19,18 +19,23 @@ def run_sql(source: str, sql: str) -> pa.Table:
 
 
 def sorted_rows(table: pa.Table) -> list[tuple]:
-    """The rows in an order that does not depend on the last digits of their floats."""
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+    """The rows as tuples, in a fixed order."""
+    return list(zip(*(column.to_pylist() for column in _in_order(table).columns)))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns and types, and the same rows as often, in any order."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    actual_rows, expected_rows = sorted_rows(actual), sorted_rows(expected)
-    for got, wanted in zip(actual_rows, expected_rows):
+    if _in_order(actual).columns == _in_order(expected).columns:
+        return
+    for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by all columns but the floats, whose last digits may differ."""
+    return table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)])
 
 
 def _same_value(got, wanted) -> bool:
