@@ -22,7 +22,7 @@ def month_ends(first: date, last: date) -> list[date]:
 
 def complete_dates(table: StoredTable) -> list[date]:
     """The dates whose reports the table holds in full, including those whose report is empty."""
-    return [date.fromisoformat(day) for day in table.progress(default=[])]
+    return [date.fromisoformat(day) for day in table.progress(default={}).get("dates", [])]
 
 
 def backfill(
@@ -40,12 +40,16 @@ def backfill(
     are published together, so whatever a stopped run left unfinished is never read and is built
     again. ``stop_after`` ends this run after so many dates and leaves the others to the next.
     """
+    started_with = table.progress(default={}).get("cutover", str(cutover))
+    if started_with != str(cutover):
+        raise ValueError(f"{table.path} holds reports with the cut-over {started_with}, not {cutover}")
+
     complete = complete_dates(table)
     pending = sorted(set(report_dates) - set(complete))[:stop_after]
     for start in range(0, len(pending), dates_per_pass):
         days = pending[start : start + dates_per_pass]
         complete = sorted([*complete, *days])
-        reports = build_reports(warehouse, days, cutover=cutover)
-        table.append(reports, partition_by=["report_date"], progress=[day.isoformat() for day in complete])
+        progress = {"cutover": str(cutover), "dates": [day.isoformat() for day in complete]}
+        table.append(build_reports(warehouse, days, cutover=cutover), partition_by=["report_date"], progress=progress)
         logger.info("stored %d reports from %s to %s in %s", len(days), days[0], days[-1], table.path)
     return pending

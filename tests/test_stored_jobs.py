@@ -1,7 +1,7 @@
 """The jobs that maintain tables: what they write besides their result, and how they bear stops and replays."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -42,6 +42,8 @@ def test_a_restarted_backfill_keeps_complete_dates_and_redoes_unfinished_ones(sp
     with stopping_before_publication(), pytest.raises(InterruptedError):
         backfill.backfill(warehouse, days, table, dates_per_pass=2)
     assert backfill.complete_dates(table) == days[:6]
+    with pytest.raises(ValueError, match="cut-over"):
+        backfill.backfill(warehouse, days, table, cutover=datetime(2020, 1, 1))
 
     assert backfill.backfill(warehouse, days, table) == days[6:]
     assert backfill.backfill(warehouse, days, table) == []
