@@ -7,7 +7,8 @@ class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         # Hadoop keeps checksums beside local files, and would refuse one that a scheduler has since emptied.
         self._texts = self._files.getRaw() if self._files.getUri().getScheme() == "file" else self._files
@@ -16,7 +17,10 @@ class Folder:
         """The names of the folder's entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # A long-running stream leaves thousands of entries, so they cross from the JVM as one text.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def holds(self, name: str) -> bool:
         """Whether there is an entry of this name, which may lie in a subfolder."""
