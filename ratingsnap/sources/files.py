@@ -13,6 +13,11 @@ class Folder:
         # Hadoop keeps checksums beside local files, and would refuse one that a scheduler has since emptied.
         self._texts = self._files.getRaw() if self._files.getUri().getScheme() == "file" else self._files
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, however its path was given."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):
