@@ -1,13 +1,17 @@
 """The corpus operators over a folder that holds ``documents.parquet`` and ``labels.parquet``."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsnap.llm import bpe, mixing, quality, simhash
+from ratingsnap.functions.literals import literals
+from ratingsnap.llm import bpe, mixing, pii, quality, simhash
 from ratingsnap.llm.documents import read_table
 from ratingsnap.llm.exact_dedup import DigestIndex, text_digests
+from ratingsnap.llm.license_scan import find_licenses
 from ratingsnap.llm.line_dedup import deduplicate_lines
+from ratingsnap.llm.secret_scan import GENERIC_RULES, find_secrets
 from ratingsnap.workspace import new_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -28,6 +32,18 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     return deduplicate_lines(read_table(spark, source))
 
 
+def license_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's licences, how restrictive they are, and the sentences that tell; lists are comma-joined."""
+    return find_licenses(read_table(spark, source)).selectExpr(
+        "doc_id", "array_join(licenses, ',') AS licenses", "category", "array_join(sentences, ',') AS sentences"
+    )
+
+
+def secret_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the generic kinds, and the spans of all kinds."""
+    return span_report(find_secrets(read_table(spark, source)), [rule.kind for rule in GENERIC_RULES])
+
+
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text decoded from them."""
     encoded = bpe.encode(read_table(spark, source), tokenizer_file or default_tokenizer(), round_trip=True)
@@ -41,6 +57,11 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return quality.score_documents(read_table(spark, source), read_table(spark, source, "labels"))
 
 
+def pii_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the seed kinds, and all spans, discovered ones too."""
+    return span_report(pii.find_personal_data(read_table(spark, source)), list(pii.SEED_FORMS))
+
+
 def exact_dedup(spark: SparkSession, source: str, index_path: str | None = None) -> DataFrame:
     """For every document, the one with the largest id that has the same text, apart from the case of A-Z.
 
@@ -57,3 +78,14 @@ def exact_dedup(spark: SparkSession, source: str, index_path: str | None = None)
 def simhash_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SimHash over three-word shingles, and its group among fingerprints at most two bits apart."""
     return simhash.near_duplicate_groups(read_table(spark, source))
+
+
+def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Per row, the number of ``spans`` of each base kind, a digest of those, and all spans as ``kind:start:end``."""
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in base_kinds)
+    base = joined(f"filter(spans, span -> span.kind IN ({literals(base_kinds)}))")
+    return found.selectExpr("doc_id", *counts, f"sha2({base}, 256) AS base_sha256", f"{joined('spans')} AS spans")
