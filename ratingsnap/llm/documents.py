@@ -7,6 +7,8 @@ by id, with null ids last. Further columns never meet an operator's own, whateve
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingsnap.operators.joins import skew_join
+
 TEXT = "coalesce(text, '')"
 DOC = f"named_struct('unnamed', doc_id IS NULL, 'doc_id', CAST(doc_id AS BIGINT), 'content', xxhash64({TEXT}))"
 DOC_TYPE = "struct<unnamed: boolean, doc_id: bigint, content: bigint>"
@@ -27,6 +29,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{DOC} AS doc", "struct(*) AS row")
 
 
+def with_findings(keyed: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to keyed rows the columns of at most one short row of ``findings`` per ``doc``.
+
+    Findings grow with the corpus, so they are never broadcast. Each partition hashes its own, and no text is sorted.
+    """
+    return skew_join(keyed, findings.hint("shuffle_hash"), ["doc"], "left")
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once. As a column, it could be inlined into a lambda and run for every element."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -12,10 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ratingsnap.llm.batches import flat_map_rows
-from ratingsnap.llm.documents import keyed_texts
+from ratingsnap.llm.documents import keyed_texts, with_findings
 from ratingsnap.llm.trigram_index import build_index, query_for, search
-from ratingsnap.operators.joins import skew_join
-from ratingsnap.workspace import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -68,8 +66,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     if queries:
         if index is None:
             index = build_index(docs, {trigram for query in queries.values() for trigram in query.trigrams})
-        candidates = materialize_as_table(search(index, queries))
-        marked = skew_join(keyed_texts(docs), candidates, ["doc"], "left")
+        marked = with_findings(keyed_texts(docs), search(index, queries))
     else:
         marked = keyed_texts(docs).selectExpr("*", "CAST(NULL AS array<string>) AS satisfies")
     verify = partial(_verify, rules, [rule.kind for rule in rules if rule.kind not in queries])
