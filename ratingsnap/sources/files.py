@@ -1,5 +1,7 @@
 """Small control files on any file system that Spark can write to."""
 
+from __future__ import annotations
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,7 @@ class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         # Hadoop keeps checksums beside local files, and would refuse one that a scheduler has since emptied.
@@ -39,24 +41,38 @@ class Folder:
         finally:
             stream.close()
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def publish_text(self, name: str, text: str) -> None:
-        """Create a new file so that readers see either all of it or nothing."""
+        """Create or replace a file by one rename, so that readers and crashes never meet half of it."""
         self._write(f"{name}.pending", text)
-        self.rename(f"{name}.pending", name)
+        pending, target = self._child(f"{name}.pending"), self._child(name)
+        if self._texts is not self._files:
+            if not self._texts.rename(pending, target):
+                raise OSError(f"cannot replace {name} in {self.uri}")
+            return
+        # Beyond local disks, only this interface lets a rename replace its target.
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf()).rename(pending, target, options)
 
     def append_line(self, name: str, line: str) -> None:
-        """Add a line to a short file. It is written anew, since object stores cannot append."""
+        """Add a line to a short file. It is published anew, since object stores cannot append."""
         earlier = self.read_text(name) if self.holds(name) else ""
-        self._write(name, f"{earlier}{line}\n")
+        self.publish_text(name, f"{earlier}{line}\n")
 
     def make_subfolder(self, name: str) -> None:
         """Create a folder below this one, with any that lie between."""
         self._files.mkdirs(self._child(name))
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not in use yet."""
-        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"cannot rename {name} to {new_name} in {self._path.toString()}")
+    def rename(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Give an entry a name that is not in use yet, here or in another folder of the same file system."""
+        into = into or self
+        if into.holds(new_name) or not self._files.rename(self._child(name), into._child(new_name)):
+            raise OSError(f"cannot rename {self.uri}/{name} to {into.uri}/{new_name}")
 
     def _write(self, name: str, text: str) -> None:
         stream = self._texts.create(self._child(name), True)

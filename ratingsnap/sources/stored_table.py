@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +15,25 @@ from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.sources.files import Folder
 from ratingsnap.workspace import empty_frame
 
-# An upsert that leaves more live parts than this folds them into one.
+# No table keeps more live parts than this; writes fold them as needed.
 MAX_PARTS = 16
 
 
 class StoredTable:
     """A table made of immutable Parquet folders, ``part=<n>``, for one writer at a time.
 
-    Each write adds a part and then publishes a small file that names the live ones. A write that
+    Each write adds a part and then replaces the small file that names the live ones. A write that
     stops midway is therefore never read, and can simply be run again. An upsert writes only the rows
     of changed keys. Nothing is deleted, so running readers are safe; see :meth:`obsolete_paths`.
 
-    Every write can record ``progress``, any JSON value, in the same step as its rows.
+    Every write can record ``progress``, any JSON value, in the same step as its rows. Rows are
+    written in the order of ``sort_by`` within each file.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self._sort_by = sort_by
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -62,7 +65,7 @@ class StoredTable:
     def create(self, schema: StructType) -> StoredTable:
         """Start the table empty, unless it exists already."""
         if not self.exists():
-            self._publish(self._next_number(), schema, parts=[], keys=[], partition_by=[], progress=None)
+            self._publish(schema, parts=[], keys=[], partition_by=[], progress=None)
         return self
 
     def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
@@ -74,10 +77,17 @@ class StoredTable:
         state = self._state()
         if state.get("keys"):
             raise ValueError(f"{self.path} is upserted by {state['keys']} and cannot be appended to")
-        self._commit(rows, kept=state.get("parts", []), keys=[], progress=progress, partition_by=partition_by)
+        if len(state.get("parts", [])) >= MAX_PARTS:
+            self._fold_small_parts(state)
+        self._commit(rows, kept=self._state().get("parts", []), keys=[], progress=progress, partition_by=partition_by)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None, progress: Any = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        cleared: DataFrame | None = None,
+        progress: Any = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Replace all stored rows of every key in ``rows`` or ``cleared`` by that key's ``rows``, if any."""
         state = self._state()
@@ -86,12 +96,13 @@ class StoredTable:
             raise ValueError(f"{self.path} has parts that were not written by the keys {list(keys)}")
         if cleared is not None:
             rows = stack(rows, cleared.selectExpr(*keys, "true AS _removed"))
-        self._commit(rows, kept=kept, keys=keys, progress=progress, partition_by=state.get("partition_by", ()))
+        partition_by = partition_by or state.get("partition_by", ())
+        self._commit(rows, kept=kept, keys=keys, progress=progress, partition_by=partition_by)
         if len(kept) >= MAX_PARTS:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all parts into one. Upserts see to this themselves; for many appends, call it between runs."""
+        """Fold all parts into one."""
         state = self._state()
         self._commit(self.read(), kept=[], keys=[], progress=state["progress"], partition_by=state["partition_by"])
 
@@ -100,9 +111,16 @@ class StoredTable:
         parts = self._state().get("parts")
         if not parts:
             return []
-        live = {f"part={part}" for part in parts}
-        older = (name for name in self._folder.names() if 0 <= _write_number(name) < parts[-1])
-        return [f"{self.path}/{name}" for name in older if name not in live]
+        written = (int(name.removeprefix("part=")) for name in self._folder.names() if name.startswith("part="))
+        return [f"{self.path}/part={part}" for part in sorted(written) if part < parts[-1] and part not in parts]
+
+    def _fold_small_parts(self, state: dict[str, Any]) -> None:
+        """Fold from the first part that is no larger than all later ones together, so a row is rarely rewritten."""
+        parts, schema = state["parts"], StructType.fromJson(state["schema"])
+        sizes = [self._folder.size(f"part={part}") for part in parts]
+        first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(parts) - 2)
+        rows = self._read_parts(parts[first:], schema).selectExpr(*schema.names)
+        self._commit(rows, kept=parts[:first], keys=[], progress=state["progress"], partition_by=state["partition_by"])
 
     def _read_parts(self, parts: Sequence[int], schema: StructType) -> DataFrame:
         stored = StructType(list(schema)).add("_removed", "boolean").add("part", "long")
@@ -112,23 +130,15 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, kept: list[int], keys: Sequence[str], progress: Any, partition_by: Sequence[str] = ()
     ) -> None:
-        part = self._next_number()
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/part={part}")
+        numbers = count(1 + max(self._state().get("parts", []), default=-1))
+        part = next(number for number in numbers if not self._folder.holds(f"part={number}"))
+        ordered = rows.sortWithinPartitions(*partition_by, *self._sort_by) if self._sort_by else rows
+        ordered.write.partitionBy(*partition_by).parquet(f"{self.path}/part={part}")
         schema = StructType([field for field in rows.schema if field.name != "_removed"])
-        self._publish(part, schema, parts=[*kept, part], keys=keys, partition_by=partition_by, progress=progress)
-
-    def _publish(self, number: int, schema: StructType, **state: Any) -> None:
-        self._folder.publish_text(f"_state={number}", json.dumps({**state, "schema": schema.jsonValue()}))
+        self._publish(schema, parts=[*kept, part], keys=keys, partition_by=partition_by, progress=progress)
 
-    def _next_number(self) -> int:
-        return 1 + max(map(_write_number, self._folder.names()), default=-1)
+    def _publish(self, schema: StructType, **state: Any) -> None:
+        self._folder.publish_text("_state", json.dumps({**state, "schema": schema.jsonValue()}))
 
     def _state(self) -> dict[str, Any]:
-        published = [name for name in self._folder.names() if name.startswith("_state=") and _write_number(name) >= 0]
-        return json.loads(self._folder.read_text(max(published, key=_write_number))) if published else {}
-
-
-def _write_number(name: str) -> int:
-    """The number in ``part=<n>`` or ``_state=<n>``; -1 for any other name."""
-    prefix, _, number = name.partition("=")
-    return int(number) if prefix in ("part", "_state") and number.isdecimal() else -1
+        return json.loads(self._folder.read_text("_state")) if self._folder.holds("_state") else {}
