@@ -6,6 +6,7 @@ order of the file names is the order of the records.
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,9 @@ RECORD_END = "\r\n"
 
 HEADER = SEPARATOR.join(FIELDS)
 
-# Like every name that starts with an underscore, this folder is skipped by readers of the archive.
-SUPERSEDED = "_superseded"
+# Drafts and replaced editions are kept beside the archive, in a folder of its name with this ending.
+EDITIONS_SUFFIX = "-editions"
+_RENAMES_AT_ONCE = 32
 
 
 def dated_folder(archive: str, report_date: date) -> str:
@@ -53,23 +55,26 @@ def csv_record(fields: Sequence[str] = FIELDS) -> str:
 def write_report(rendered: DataFrame, order_by: Sequence[str], archive: str, report_date: date) -> None:
     """Write the :data:`FIELDS` as the report of one date, in place of an earlier one of that date.
 
-    The date's folder changes only once the new files are complete. What was delivered before is kept
-    under :data:`SUPERSEDED`, as a record of what recipients may have seen.
+    The archive only ever holds one complete edition per date. A replaced one moves out of it, as a
+    record of what recipients may have seen, and moves back if the new one cannot take its place.
     """
     spark, edition = rendered.sparkSession, f"{report_date:%Y%m%d}-{uuid.uuid4().hex}"
-    draft = f"_draft-{edition}"
+    name, draft, superseded = _folder_name(report_date), f"draft-{edition}", f"superseded-{edition}"
+    dates = Folder(spark, archive)
+    editions = Folder(spark, dates.uri + EDITIONS_SUFFIX)
     writer = _file_lines(rendered, order_by).write.option("maxRecordsPerFile", 0)
-    writer.text(f"{archive}/{draft}", compression="none", lineSep=RECORD_END)
-    files = Folder(spark, f"{archive}/{draft}")
-    parts = sorted((name for name in files.names() if name.startswith("part-")), key=lambda name: (len(name), name))
-    for number, name in enumerate(parts):
-        files.rename(name, f"{report_date:%Y%m%d}-{number:07d}.csv")
+    writer.text(f"{editions.uri}/{draft}", compression="none", lineSep=RECORD_END)
+    _name_files(Folder(spark, f"{editions.uri}/{draft}"), report_date)
 
-    dates = Folder(spark, archive)
-    if dates.holds(_folder_name(report_date)):
-        dates.make_subfolder(SUPERSEDED)
-        dates.rename(_folder_name(report_date), f"{SUPERSEDED}/{edition}")
-    dates.rename(draft, _folder_name(report_date))
+    dates.make_subfolder(".")
+    if dates.holds(name):
+        dates.rename(name, superseded, into=editions)
+    try:
+        editions.rename(draft, name, into=dates)
+    except BaseException:
+        if editions.holds(superseded):
+            editions.rename(superseded, name, into=dates)
+        raise
 
 
 def read_archive(spark: SparkSession, archive: str, report_date: date | None = None) -> DataFrame:
@@ -113,6 +118,12 @@ def read_records(spark: SparkSession, archive: str, report_date: date) -> DataFr
     )
 
 
+def _name_files(files: Folder, report_date: date) -> None:
+    parts = sorted((name for name in files.names() if name.startswith("part-")), key=lambda name: (len(name), name))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(files.rename, parts, (f"{report_date:%Y%m%d}-{number:07d}.csv" for number in range(len(parts)))))
+
+
 def _folder_name(report_date: date) -> str:
     return f"report_date={report_date:%Y%m%d}"
 

@@ -42,7 +42,26 @@ def test_a_rerun_replaces_its_own_date_and_an_empty_report_has_a_header(spark, g
     assert other_date == {path: path.stat().st_mtime_ns for path in tmp_path.glob("report_date=20161231/*")}
     assert statuses(tmp_path) == ["0|SUCCESS"] * 3
     assert report_files.read_archive(spark, str(tmp_path)).count() == len(EXPECTED_LINES) - 1
-    assert [path.read_bytes() for path in tmp_path.glob("_superseded/20240630-*/*.csv")] == first_edition
+    assert sorted(path.name for path in tmp_path.rglob("*.csv")) == ["20161231-0000000.csv", "20240630-0000000.csv"]
+    kept = Path(f"{tmp_path}{report_files.EDITIONS_SUFFIX}").glob("superseded-20240630-*/*.csv")
+    assert [path.read_bytes() for path in kept] == first_edition
+
+
+def test_a_failure_during_the_swap_leaves_the_earlier_report_in_place(spark, tmp_path, monkeypatch):
+    def write(value: str) -> None:
+        rendered = frame(spark, ", ".join(f"{field} STRING" for field in FIELDS), [[value] * len(FIELDS)])
+        report_files.write_report(rendered, ["entityid"], str(tmp_path / "archive"), DAY)
+
+    def refuse_drafts(folder, name, new_name, into=None, rename=report_files.Folder.rename):
+        if name.startswith("draft-"):
+            raise OSError("made-up failure")
+        rename(folder, name, new_name, into)
+
+    write("first")
+    monkeypatch.setattr(report_files.Folder, "rename", refuse_drafts)
+    with pytest.raises(OSError, match="made-up failure"):
+        write("second")
+    assert rows_of(report_files.read_archive(spark, str(tmp_path / "archive")).select("cdi")) == [("first",)]
 
 
 def test_awkward_values_survive_in_order_across_several_files(spread_spark, tmp_path):
