@@ -28,7 +28,7 @@ def asof_join(
     together = hot.ordinary_rows(events).repartition(*hot.keys)
     ordinary = along_whole_key(together, keys, time, "_asks", "_offered", **answer).filter("_asks")
     results = [ordinary.drop("_asks", "_offered")]
-    if hot.hashes:
+    if hot.any:
         hot_events = hot.hot_rows(events).filter(all_present(*moment))
         timeline = aggregate(hot_events, [*moment, "_asks"], "max(_offered) AS _offered")
         answers = along_time(timeline, keys, time, "_asks", **answer).filter("_asks").selectExpr(*moment, value)

@@ -6,46 +6,47 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ratingsnap.functions.literals import literals
 from ratingsnap.operators.reduce import aggregate, stack
+from ratingsnap.workspace import materialize_as_table
 
 # A key with more rows than this session setting says is hot.
 HOT_ROWS_SETTING = "spark.ratingsnap.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# Any key beyond the hottest so many holds under 0.01% of the rows, which is an ordinary task's share.
-MAX_HOT_KEYS = 10_000
-
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of ``keys``.
+    """The ``hashes`` of all hot values of ``keys``, and whether ``any`` value is hot.
 
-    They only decide which of two exact methods a row goes through, so no result depends on them.
+    They only decide which of two exact methods a row goes through, so no result depends on them. They are
+    stored, so Spark knows their size and broadcasts them while they are few.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    hashes: DataFrame
+    any: bool
 
     @classmethod
     def of(cls, keys: Sequence[str], *tables: DataFrame) -> HotKeys:
         """Count the keys over all the tables. This runs at once, and reads the key columns only."""
-        hashed = stack(*(table.selectExpr(f"{_hash(keys)} AS hash") for table in tables))
+        hashed = stack(*(table.selectExpr(f"{_hash(keys)} AS _hot_hash") for table in tables))
         hot_rows = int(hashed.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        sizes = aggregate(hashed, ["hash"], "count(*) AS size").filter(f"size > {hot_rows}")
-        return cls(keys, [row.hash for row in sizes.orderBy("size", ascending=False).take(MAX_HOT_KEYS)])
+        sizes = aggregate(hashed, ["_hot_hash"], "count(*) AS size")
+        hashes = materialize_as_table(sizes.filter(f"size > {hot_rows}").drop("size"))
+        return cls(keys, hashes, not hashes.isEmpty())
 
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.filter(f"NOT {self._is_hot()}")
+        return self._join(rows, "left_anti") if self.any else rows
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
-        return rows.filter(self._is_hot())
+        return self._join(rows, "left_semi")
 
-    def _is_hot(self) -> str:
-        return f"({_hash(self.keys)} IN ({literals(self.hashes)}))" if self.hashes else "false"
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.hashes, F.expr(f"{_hash(self.keys)} = _hot_hash"), how)
 
 
 def _hash(keys: Sequence[str]) -> str:

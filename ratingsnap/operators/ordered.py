@@ -71,7 +71,7 @@ def per_history(rows: DataFrame, hot: HotKeys, job: Callable[[DataFrame, Along],
     Hot keys go through the same job in blocks.
     """
     ordinary = job(hot.ordinary_rows(rows).repartition(*hot.keys), along_whole_key)
-    return stack(ordinary, job(hot.hot_rows(rows), along_time)) if hot.hashes else ordinary
+    return stack(ordinary, job(hot.hot_rows(rows), along_time)) if hot.any else ordinary
 
 
 def along_time(rows: DataFrame, keys: Sequence[str], time: str, *then_by: str, **looks: Look) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from ratingsnap.operators import hot_keys, ordered
+from ratingsnap.operators import ordered
 from ratingsnap.operators.asof import asof_join
 from ratingsnap.operators.compare import compare_editions, unseen
 from ratingsnap.operators.hot_keys import HOT_ROWS_SETTING, HotKeys
@@ -63,13 +63,14 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spread_spark
     assert "skew=true" not in plan(rows.join(sizes, "key", "left"))
 
 
-def test_the_hottest_keys_are_set_apart_and_no_row_is_lost(spread_spark, monkeypatch):
+def test_all_hot_keys_are_set_apart_and_no_row_is_lost(spread_spark):
     spread_spark.conf.set(HOT_ROWS_SETTING, "2")
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 2)
     rows = frame(spread_spark, "key STRING", [(key,) for key in [*"aaaaabbbcc", None, None, None, None]])
     hot = HotKeys.of(["key"], rows)
-    assert [key for (key,) in rows_of(hot.hot_rows(rows))] == [None] * 4 + ["a"] * 5
-    assert [key for (key,) in rows_of(hot.ordinary_rows(rows))] == list("bbbcc")
+    assert [key for (key,) in rows_of(hot.hot_rows(rows))] == [None] * 4 + list("aaaaabbb")
+    assert [key for (key,) in rows_of(hot.ordinary_rows(rows))] == list("cc")
+    many = spread_spark.range(60_000).selectExpr("id DIV 3 AS key")
+    assert HotKeys.of(["key"], many).ordinary_rows(many).isEmpty()
 
 
 def along_either_way(rows, keys, time, **looks):
