@@ -13,6 +13,21 @@ def new_database(spark: SparkSession, log_folder: Path) -> str:
 
 
 def write_database_table(rows: DataFrame, url: str, name: str) -> None:
-    """Store the rows, with timestamps as text because Derby keeps its own in the JVM's time zone."""
-    columns = [f"CAST({name} AS STRING) AS {name}" if kind == "timestamp_ntz" else name for name, kind in rows.dtypes]
-    rows.selectExpr(*columns).coalesce(1).write.jdbc(url, name)
+    """Store the rows, with timestamps as text because Derby keeps its own in the JVM's time zone.
+
+    Spark writes text as CLOB, which Derby cannot compare, so ``name`` is a view that casts it.
+    """
+    texts = {column for column, kind in rows.dtypes if kind in ("string", "timestamp_ntz")}
+    as_text = rows.withColumns({column: rows[column].cast("string") for column in texts})
+    as_text.coalesce(1).write.jdbc(url, f"{name}_raw")
+    columns = (f'CAST("{c}" AS VARCHAR(8000)) AS "{c}"' if c in texts else f'"{c}"' for c in rows.columns)
+    execute(rows.sparkSession, url, f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM {name}_raw")
+
+
+def execute(spark: SparkSession, url: str, statement: str) -> None:
+    """Run one SQL statement in the database."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        connection.createStatement().execute(statement)
+    finally:
+        connection.close()
