@@ -43,6 +43,9 @@ TYPED_COLUMNS = {
 TABLES = tuple(TYPED_COLUMNS)
 TIMED_TABLES = tuple(table for table in TABLES if "loaded_at" in TYPED_COLUMNS[table])
 
+# The lines that the old program delivered, without their record ends. They are no part of the warehouse.
+OLD_EXPORT_COLUMNS = {"line_id": "BIGINT", "report_date": "DATE", "run_day": "DATE", "line": "STRING"}
+
 # The columns that the current generation delivers as text, each with the rule that reads it.
 CONVERSIONS = {
     "scenario_current": {"is_latest_approved": to_flag, "is_primary": to_flag},

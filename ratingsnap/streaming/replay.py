@@ -25,9 +25,10 @@ def replay(
         files.make_subfolder(f"arrived/{table}")
 
     job = make_job(*(read_arrivals(spark, f"{root}/arrived/{table}", table) for table in tables), f"{root}/output")
+    state_partitions = max(spark.sparkContext.defaultParallelism, *(len(rows.inputFiles()) for rows in tables.values()))
     for lot in (f"lot={number}" for number in range(deliveries)):
         for table in tables:
             if files.holds(f"waiting/{table}/{lot}"):
                 files.rename(f"waiting/{table}/{lot}", f"arrived/{table}/{lot}")
-        job.catch_up()
+        job.catch_up(state_partitions)
     return job.result.read()

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, their exactly-once sink and how they are started."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,13 @@ from ratingsnap.sources.schemas import raw_schema
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.workspace import empty_frame
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of entities, so by default it is kept off the heap and only its changes are saved.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
@@ -46,40 +52,36 @@ class StreamJob:
     result: StoredTable
     folder: str
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start the job with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the job with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``.
+
+        The first start fixes ``state_partitions`` for good; they default to the session's shuffle partitions.
+        """
+        writer = _in_own_session(self.stream, state_partitions).writeStream.outputMode("update")
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_defaults(self.stream.sparkSession):
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        return writer.foreachBatch(self._apply).start(checkpointLocation=f"{self.folder}/progress")
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Work off everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         # The union moves the batch to the job's own session; the stream's copy of it cannot split hot keys.
         self.apply_batch(empty_frame(self.stream.sparkSession, batch.schema).union(batch), batch_id)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just long enough for a stream to copy them.
-
-    State grows with the number of entities, so it is kept off the heap and only its changes are saved.
-    Spark never merges state partitions, so there is one per core.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+def _in_own_session(stream: DataFrame, state_partitions: int | None) -> DataFrame:
+    """The stream in a copy of its session, whose state settings cannot disturb other jobs."""
+    shared, own = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in {**_STATE_DEFAULTS, **shared.conf.getAll}.items():
+        if name.startswith("spark.sql.streaming.stateStore") or own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    if state_partitions:
+        own.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        for name in open_settings:
-            spark.conf.set(name, defaults[name])
-        yield
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        shared.catalog.dropGlobalTempView(view)

@@ -1,9 +1,9 @@
 """Jobs on the stream of arriving scenarios."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.functions.literals import literal, literals
-from ratingsnap.history.approvals import APPROVAL_KEY, labelled_approvals, one_per_moment
+from ratingsnap.history.approvals import APPROVAL_KEY, one_per_moment
 from ratingsnap.operators.compare import unseen
 from ratingsnap.operators.joins import all_present, matching
 from ratingsnap.operators.ordered import along_time, previous
@@ -12,7 +12,9 @@ from ratingsnap.plans import scenarios
 from ratingsnap.settings import APPROVED_STATUS
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse, conform_types
-from ratingsnap.streaming.runner import StreamJob, is_pending, stored_once
+from ratingsnap.streaming.keyed_table import KeyedTable
+from ratingsnap.streaming.runner import StreamJob, is_pending
+from ratingsnap.workspace import empty_frame
 
 LATE_AFTER_HOURS = 168
 SHARP_DOWNGRADE_LEVELS = 2
@@ -47,15 +49,16 @@ def ingest(arrivals: DataFrame, output: str) -> StreamJob:
 def latest_ratings(arrivals: DataFrame, output: str, warehouse: Warehouse) -> StreamJob:
     """Keep each entity's latest approved grade. The state holds one scenario per entity."""
     spark = arrivals.sparkSession
-    grades = _stored_grades(warehouse, StoredTable(spark, f"{output}/grades"))
+    grades = _stored_grades(spark, warehouse, output)
     counting = scenarios.eligible(conform_types(arrivals, "scenario_current")).filter("entity_id IS NOT NULL")
     winners = greatest_per_key(counting, ["entity_id"], scenarios.SCENARIO_ORDER).selectExpr(
         "entity_id", "approval_id", "approved_at", "next_review_at"
     )
-    table = StoredTable(spark, f"{output}/ratings").create(scenarios.with_grade(winners, grades).schema)
+    table = StoredTable(spark, f"{output}/ratings").create(scenarios.with_grade(winners, grades.last_batch()).schema)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(scenarios.with_grade(changed, grades), ["entity_id"], progress=batch_id)
+        staged = _staged(changed, output)
+        table.upsert(scenarios.with_grade(staged, grades.matching(staged)), ["entity_id"], progress=batch_id)
 
     return StreamJob(winners, apply_batch, table, output)
 
@@ -96,22 +99,21 @@ def downgrade_alerts(arrivals: DataFrame, output: str, warehouse: Warehouse) ->
     are therefore kept, and each batch renews the alerts of the entities that it touches.
     """
     spark = arrivals.sparkSession
-    grades = _stored_grades(warehouse, StoredTable(spark, f"{output}/grades"))
-
-    def approvals_in(rows: DataFrame) -> DataFrame:
-        return one_per_moment(labelled_approvals(conform_types(rows, "scenario_current"), grades))
-
-    received = StoredTable(spark, f"{output}/approvals").create(approvals_in(arrivals).schema)
-    alerts = StoredTable(spark, f"{output}/alerts").create(sharp_downgrades(received.read()).schema)
+    grades = _stored_grades(spark, warehouse, output)
+    received = KeyedTable(spark, f"{output}/approvals", "entity_id")
+    approved = scenarios.approved(conform_types(arrivals, "scenario_current")).filter("entity_id IS NOT NULL")
+    approvals = approved.select(*APPROVAL_KEY, "approval_id")
+    graded = scenarios.with_grade(empty_frame(spark, approvals.schema), grades.last_batch())
+    alerts = StoredTable(spark, f"{output}/alerts").create(sharp_downgrades(one_per_moment(graded)).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(received, batch_id):
-            received.append(approvals_in(batch), progress=batch_id)
-        touched = received.read(last_write_only=True).select("entity_id").distinct()
-        theirs = one_per_moment(matching(received.read(), touched, "entity_id"))
+        staged = _staged(batch, output)
+        received.add(one_per_moment(scenarios.with_grade(staged, grades.matching(staged))), batch_id)
+        touched = staged.select("entity_id").distinct()
+        theirs = one_per_moment(received.matching(touched))
         alerts.upsert(sharp_downgrades(theirs), ["entity_id"], cleared=touched, progress=batch_id)
 
-    return StreamJob(arrivals, apply_batch, alerts, output)
+    return StreamJob(approvals, apply_batch, alerts, output)
 
 
 def sharp_downgrades(approvals: DataFrame) -> DataFrame:
@@ -121,5 +123,12 @@ def sharp_downgrades(approvals: DataFrame) -> DataFrame:
     return sharp.selectExpr(*APPROVAL_KEY, "approval_id", "previous_level", "grade_level")
 
 
-def _stored_grades(warehouse: Warehouse, table: StoredTable) -> DataFrame:
-    return stored_once(table, lambda: scenarios.final_grades(warehouse))
+def _stored_grades(spark: SparkSession, warehouse: Warehouse, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/grades", "approval_id").add(scenarios.final_grades(warehouse))
+
+
+def _staged(batch: DataFrame, output: str) -> DataFrame:
+    """The batch read back from storage, so that joins with it are planned by its real size."""
+    table = StoredTable(batch.sparkSession, f"{output}/last-batch")
+    table.overwrite(batch)
+    return table.read()

@@ -10,7 +10,9 @@ from ratingsnap.plans import report, statements
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
+from ratingsnap.streaming.keyed_table import KeyedTable
 from ratingsnap.streaming.runner import StreamJob, is_pending, stored_once
+from ratingsnap.workspace import empty_frame
 
 # A longer pause between two loads starts a new burst. It must be at least a day; see _daily_spans.
 BURST_GAP_HOURS = 72
@@ -29,15 +31,15 @@ def pair_amounts(headers: DataFrame, amounts: DataFrame, output: str) -> StreamJ
         amount_rows = with_amounts.filter("side = 'amount'").selectExpr(*amounts.columns)
         return skew_join(header_rows, amount_rows, statements.STATEMENT_VERSION)
 
-    received = StoredTable(spark, f"{output}/received").create(arrivals.schema)
-    paired = StoredTable(spark, f"{output}/pairs").create(pairs(received.read(), received.read()).schema)
+    received, nothing = KeyedTable(spark, f"{output}/received", "statement_key"), empty_frame(spark, arrivals.schema)
+    paired = StoredTable(spark, f"{output}/pairs").create(pairs(nothing, nothing).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = received.add(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id).last_batch()
         if is_pending(paired, batch_id):
-            earlier = received.read()
-            paired.append(stack(pairs(batch, stack(earlier, batch)), pairs(earlier, batch)), progress=batch_id)
-        if is_pending(received, batch_id):
-            received.append(batch, partition_by=["side"], progress=batch_id)
+            related = received.matching(arrived)
+            earlier = related.filter(f"batch_id < {batch_id}")
+            paired.append(stack(pairs(arrived, related), pairs(earlier, arrived)), progress=batch_id)
 
     return StreamJob(arrivals.filter("version_id IS NOT NULL"), apply_batch, paired, output)
 
@@ -62,16 +64,13 @@ def live_report(
     result = table("report")
     if not result.exists():
         result.overwrite(_report_rows(facts, candidates, legacy_figures))
-    received = table("figures").create(legacy_figures.schema)
+    received = KeyedTable(arrivals.sparkSession, f"{output}/figures", "entity_id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(received, batch_id):
-            visible = statements.visible_current_rows(candidates, warehouse.replacing(statement_current=batch))
-            received.append(statements.newest_versions(visible), progress=batch_id)
-        arrived = received.read(last_write_only=True)
-        their_facts, their_candidates, their_figures = (
-            matching(rows, arrived, "entity_id") for rows in (facts, candidates, received.read())
-        )
+        visible = statements.visible_current_rows(candidates, warehouse.replacing(statement_current=batch))
+        arrived = received.add(statements.newest_versions(visible), batch_id).last_batch()
+        their_facts, their_candidates = (matching(rows, arrived, "entity_id") for rows in (facts, candidates))
+        their_figures = received.matching(arrived)
         renewed = _report_rows(their_facts, their_candidates, statements.newest_versions(their_figures))
         result.upsert(renewed, ["entity_id"], progress=batch_id)
 

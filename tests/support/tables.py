@@ -1,13 +1,13 @@
 """Writing small warehouses and frames from Python values."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsnap.sources.schemas import TABLES, raw_columns
+from ratingsnap.sources.schemas import OLD_EXPORT_COLUMNS, TABLES, raw_columns
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -40,9 +40,10 @@ def write_table(path: Path, table: str, rows: Sequence[Mapping]) -> None:
 
 
 def write_warehouse(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write all nine tables; those not given are empty."""
+    """Write all nine tables and the old exports; those not given are empty."""
     for table in TABLES:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
+    pq.write_table(arrow_table(OLD_EXPORT_COLUMNS, tables.get("old_export", [])), folder / "old_export.parquet")
     return str(folder)
 
 
@@ -55,3 +56,20 @@ def final_plan(rows: DataFrame) -> str:
     """Run the frame and return the physical plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of rows that all stages write to shuffles while ``work`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        probe = spark.sparkContext._jvm.java.util.ArrayList([0])
+        job = spark.sparkContext._jsc.parallelize(probe, 1).countAsync()
+        job.get()
+        context.listenerBus().waitUntilEmpty()
+        return spark.sparkContext.statusTracker().getJobInfo(job.jobIds()[0]).stageIds[0]
+
+    first = next_stage()
+    work()
+    stages = [stage for stage in range(first, next_stage()) if spark.sparkContext.statusTracker().getStageInfo(stage)]
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -4,6 +4,7 @@ import dataclasses
 import itertools
 from datetime import datetime, timedelta
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from ratingsnap.streaming import scenarios, statements
 from ratingsnap.streaming.runner import read_arrivals
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.golden import golden_tables
-from tests.support.tables import rows_of, write_table, write_warehouse
+from tests.support.tables import rows_of, shuffled_rows, write_table, write_warehouse
 
 # Three days from here on include the start of daylight saving in the session's zone.
 START = datetime(2024, 3, 29, 3, 30)
@@ -140,3 +141,30 @@ def test_the_live_report_is_right_after_every_batch(spark, feed, golden_source,
 
     with pytest.raises(ValueError, match="was built for report date 2024-06-30"):
         feed(partial(job, report_date=START.date()), "statement_current").job()
+
+
+def test_starting_a_job_leaves_the_shared_session_alone(spark, feed, tmp_path):
+    counts = feed(scenarios.daily_approvals, "scenario_current")
+    write_table(tmp_path / "scenario_current" / "first.parquet", "scenario_current", [scenario(1)])
+    with mock.patch.object(type(spark.conf), "set", autospec=True, side_effect=type(spark.conf).set) as changes:
+        counts.job().catch_up(state_partitions=3)
+    assert all(call.args[0] is not spark.conf for call in changes.call_args_list)
+    partitions = (tmp_path / "output/progress/state/0").glob("*/*.changelog")
+    assert sorted(path.parent.name for path in partitions) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize("job", [scenarios.latest_ratings, scenarios.downgrade_alerts, statements.pair_amounts])
+def test_a_small_batch_shuffles_neither_the_history_nor_the_grades(spread_spark, tmp_path, job):
+    spread_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    numbers = range(30_000)
+    if job is statements.pair_amounts:
+        stream = Feed(spread_spark, tmp_path, job, "statement_legacy", "statement_amount_legacy")
+        history = [[header(statement_key=f"s{number}") for number in numbers]] * 2
+    else:
+        grades = [{"approval_id": number, "grade_key": f"k{number}"} for number in numbers]
+        warehouse = Warehouse.from_parquet(spread_spark, write_warehouse(tmp_path / "still", {"entity_rating": grades}))
+        stream = Feed(spread_spark, tmp_path, partial(job, warehouse=warehouse), "scenario_current")
+        history = [[scenario(number, entity_id=number) for number in numbers]]
+
+    assert shuffled_rows(spread_spark, lambda: stream.deliver(*history)) >= len(numbers)
+    assert shuffled_rows(spread_spark, lambda: stream.deliver(*(rows[:3] for rows in history))) < 200
