@@ -33,8 +33,8 @@ def rating_snapshot_all_models(
 def report_as_known(
     spark: SparkSession, source: str, report_date: date = REPORT_DATE, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """The report from only the rows loaded before a past run day, to retrace what was delivered then."""
-    warehouse = Warehouse.from_parquet(spark, source).before(datetime.combine(run_day, time.min))
+    """The report from the rows and latest flags as they stood before a past run day, to retrace its delivery."""
+    warehouse = scenarios.as_known_before(Warehouse.from_parquet(spark, source), datetime.combine(run_day, time.min))
     return report.build_report(warehouse, report_date)
 
 

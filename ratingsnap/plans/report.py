@@ -161,7 +161,7 @@ def decide(facts: DataFrame, candidates: DataFrame, figures: DataFrame) -> DataF
         "count(*) AS candidates",
         "max(precedence) FILTER (WHERE visible_load IS NOT NULL) AS chosen",
     )
-    return skew_join(facts, choices, RATING_KEY, "left", nulls_match=True).selectExpr("*", f"{_OUTCOME} AS outcome")
+    return facts.join(choices, list(RATING_KEY), "left").selectExpr("*", f"{_OUTCOME} AS outcome")
 
 
 def report_lines(ratings: DataFrame, decided: DataFrame, figures: DataFrame) -> DataFrame:

@@ -96,15 +96,38 @@ def ratings_in_force(
 def with_own_copies(ratings: DataFrame, warehouse: Warehouse, cutover: datetime | None) -> DataFrame:
     """Add the number of ``own_copies`` of each rating in its generation's table, and their ``own_review_date``.
 
-    With a ``cutover``, each generation is read only on its own side of it.
+    With a ``cutover``, each generation is read only on its own side of it. Contexts can be long, so
+    the copies are grouped and matched by a digest of theirs.
     """
     copies = eligible(both_generations(warehouse))
     if cutover is not None:
         last_legacy = literal(cutover)
         copies = copies.filter(f"IF(generation = 'legacy', approved_at <= {last_legacy}, approved_at > {last_legacy})")
-    same_scenario = [*RATING_KEY, "context"]
-    review_date = "CAST(max(next_review_at) AS DATE) AS own_review_date"
-    return ratings.join(aggregate(copies, same_scenario, "count(*) AS own_copies", review_date), same_scenario, "left")
+    digest, review_date = "unhex(md5(context)) AS digest", "CAST(max(next_review_at) AS DATE) AS own_review_date"
+    counted = aggregate(copies, [*RATING_KEY, digest], "count(*) AS own_copies", review_date)
+    return ratings.selectExpr("*", digest).join(counted, [*RATING_KEY, "digest"], "left").drop("digest")
+
+
+def as_known_before(warehouse: Warehouse, moment: datetime) -> Warehouse:
+    """The warehouse before a moment, with the latest flags that approvals loaded since then have cleared.
+
+    Grades and legacy amounts have no load time and cannot be rewound.
+    """
+    is_new = f"loaded_at >= {literal(moment)}"
+    newest = aggregate(
+        approved(warehouse["scenario_current"], models=None),
+        ["entity_id"],
+        f"max(IF({is_new}, NULL, approved_at)) AS approved_at",
+        f"max(IF({is_new}, approved_at, NULL)) AS approved_again_at",
+    )
+    outdated, known = newest.filter("approved_again_at > approved_at"), warehouse.before(moment)
+
+    def flagged_again(table: str) -> DataFrame:
+        marked = skew_join(known[table], outdated, ["entity_id", "approved_at"], "left")
+        flag = "is_latest_approved OR approved_again_at IS NOT NULL AS is_latest_approved"
+        return marked.selectExpr("* EXCEPT (is_latest_approved, approved_again_at)", flag)
+
+    return known.replacing(**{table: flagged_again(table) for table in ("scenario_current", "scenario_legacy")})
 
 
 def labelled_grades(warehouse: Warehouse) -> DataFrame:

@@ -42,7 +42,10 @@ def statement_dates(headers: DataFrame, *measures: str) -> DataFrame:
 
 def candidates(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The listed statements that exist, with their dates. The legacy headers decide, in both generations."""
-    return skew_join(listed, statement_dates(warehouse["statement_legacy"]), STATEMENT)
+    headers = warehouse["statement_legacy"].selectExpr(*STATEMENT, "statement_date_key", "true AS is_header")
+    asked = stack(headers, listed.selectExpr(*STATEMENT, "false AS is_header"))
+    dates = statement_dates(asked, "any(is_header) AND NOT every(is_header) AS is_wanted")
+    return skew_join(listed, dates.filter("is_wanted").drop("is_wanted"), STATEMENT)
 
 
 def with_rank(dated: DataFrame) -> DataFrame:
@@ -89,9 +92,14 @@ def visible_rows(listed: DataFrame, statements: DataFrame, generation: str | Non
 
 
 def visible_legacy_rows(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The legacy versions that legacy ratings could see. Amounts are fetched for these headers only."""
-    headers = visible_rows(listed, warehouse["statement_legacy"], "legacy")
-    return with_amounts(headers, warehouse["statement_amount_legacy"])
+    """The legacy versions that legacy ratings could see, each with every amount row that it has.
+
+    A version's visible headers are first reduced to the newest, so repeated keys do not multiply and
+    the amounts are shuffled just once, as they are.
+    """
+    visible = visible_rows(listed, warehouse["statement_legacy"], "legacy")
+    headers = greatest_per_key(visible, [*RATING_KEY, "statement_id", *STATEMENT_VERSION], ["loaded_at", "fiscal_year"])
+    return skew_join(warehouse["statement_amount_legacy"], headers, STATEMENT_VERSION)
 
 
 def visible_current_rows(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -106,7 +114,9 @@ def visible_versions(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def newest_versions(visible: DataFrame) -> DataFrame:
     """Per rating, listed statement and ``statement_key``, the newest of the visible versions."""
-    return greatest_per_key(visible, [*RATING_KEY, "statement_id", "statement_key"], VERSION_ORDER)
+    # Stating the filter that a later join implies keeps all uses of the result alike, so it is computed once.
+    keyed = visible.filter(all_present(*RATING_KEY))
+    return greatest_per_key(keyed, [*RATING_KEY, "statement_id", "statement_key"], VERSION_ORDER)
 
 
 def _union_generations(legacy: DataFrame, current: DataFrame) -> DataFrame:
