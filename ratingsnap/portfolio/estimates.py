@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ratingsnap.functions.dates import month_from_number, month_number
 from ratingsnap.operators.joins import all_present, skew_join
 from ratingsnap.operators.reduce import aggregate
+from ratingsnap.workspace import materialize_as_table
 
 # A sketch keeps the 2^14 smallest hashes: a standard error of 0.8%, and exact below that many entities.
 DISTINCT_SKETCH_BITS = 14
@@ -22,6 +23,8 @@ HEAVY_MARGIN = 0.0005
 # Sketches are merged in two stages, so that no task merges those of all input partitions.
 _SHARD = "pmod(spark_partition_id(), 64) AS shard"
 
+_MEASURED = ("fiscal_year", "measure")
+
 
 def active_entities(headers: DataFrame) -> DataFrame:
     """Per load month, the estimated distinct entities of that month and of the twelve months up to it."""
@@ -57,35 +60,36 @@ def heavy_entities(headers: DataFrame) -> DataFrame:
 
 
 def amount_percentiles(statements: DataFrame, percentiles: Sequence[int]) -> DataFrame:
-    """Per fiscal year, estimated percentiles of sales and of assets. Each one is an amount that occurs."""
-    group = ["fiscal_year", "measure"]
-    values = statements.selectExpr("fiscal_year", "stack(2, 'sales', sales, 'assets', assets) AS (measure, amount)")
+    """Per fiscal year, estimated percentiles of sales and of assets. Each one is an amount that occurs.
+
+    The amounts are read twice and never shuffled: the estimates are stored, so Spark sees that it can broadcast them.
+    """
+    stored = materialize_as_table(statements.select("fiscal_year", "sales", "assets"))
+    values = stored.selectExpr("fiscal_year", "stack(2, 'sales', sales, 'assets', assets) AS (measure, amount)")
     values = values.filter(all_present("fiscal_year", "amount")).selectExpr("*", "CAST(amount AS DOUBLE) AS rough")
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    estimates = aggregate(
-        values,
-        group,
-        "count(*) AS value_count",
-        f"percentile_approx(rough, array({shares}), {PERCENTILE_ACCURACY}) AS estimates",
-    ).selectExpr(
+    sketched = f"percentile_approx(rough, array({shares}), {PERCENTILE_ACCURACY}) AS estimates"
+    estimates = materialize_as_table(aggregate(values, _MEASURED, "count(*) AS value_count", sketched))
+    wanted = estimates.selectExpr(
         "* EXCEPT (estimates)",
-        f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), estimates)) AS (percentile, estimate)",
+        f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), estimates)) AS (percentile, rough)",
     )
-    return _exact_amounts(skew_join(values, estimates, group, where="rough <= estimate"))
+    nearest = "coalesce(min(amount) FILTER (WHERE 100 * reached >= percentile * value_count), max(amount)) AS amount"
+    candidates = _amounts_behind(values, estimates).join(wanted, [*_MEASURED, "rough"])
+    return aggregate(candidates, [*_MEASURED, "percentile", "value_count"], nearest)
 
 
-def _exact_amounts(up_to_estimate: DataFrame) -> DataFrame:
-    """Turn each estimate, a double, back into a decimal.
+def _amounts_behind(values: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The decimals that equal an estimate as doubles, each with the rank that it has ``reached``.
 
-    Large amounts have more digits than a double, so several can hide behind one estimate. Of those,
-    the one nearest to the wanted rank is taken.
+    Large amounts have more digits than a double, so several can hide behind one estimate.
     """
-    target = ["fiscal_year", "measure", "percentile", "value_count"]
-    hidden = "IF(rough = estimate, amount, NULL) AS amount"
-    counts = aggregate(up_to_estimate, [*target, hidden], "count(*) AS copies")
-    ranked = counts.selectExpr("*", f"sum(copies) OVER (PARTITION BY {', '.join(target)} ORDER BY amount) AS reached")
-    nearest = "coalesce(min(amount) FILTER (WHERE 100 * reached >= percentile * value_count), max(amount)) AS amount"
-    return aggregate(ranked, target, nearest)
+    place = "size(filter(estimates, estimate -> estimate < rough)) AS place"
+    hidden = "IF(array_contains(estimates, rough), amount, NULL) AS amount"
+    placed = skew_join(values, estimates, _MEASURED).selectExpr(*_MEASURED, place, hidden)
+    counts = aggregate(placed, placed.columns, "count(*) AS copies")
+    reached = f"sum(copies) OVER (PARTITION BY {', '.join(_MEASURED)} ORDER BY place, amount) AS reached"
+    return counts.selectExpr(*_MEASURED, "amount", "CAST(amount AS DOUBLE) AS rough", reached)
 
 
 def _entity_loads(headers: DataFrame) -> DataFrame:

@@ -53,6 +53,19 @@ def test_nothing_is_computed_twice_or_in_one_place(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Pandas|collect_", plan)
 
 
+def test_the_report_shuffles_sparingly(plan_of):
+    plan = plan_of("rating_snapshot")
+    exchanges = re.findall(r"- Exchange hashpartitioning\((.*)", plan)
+    assert len(exchanges) <= 27
+    assert not [keys for keys in exchanges if "context#" in keys]
+    assert not re.search(r"Aggregate\(key=\[statement_key#\d+, version_id#\d+\]", plan)
+
+
+def test_percentiles_shuffle_no_amounts_by_year(spark, hostile_source):
+    plan = final_plan(all_queries()["approx_amount_quantiles"](spark, hostile_source))
+    assert "BroadcastHashJoin [coalesce(fiscal_year" in plan and "hashpartitioning(coalesce(fiscal_year" not in plan
+
+
 def test_ordinary_histories_take_one_shuffle_and_hot_ones_are_cut_into_blocks(plan_of):
     assert plan_of("statement_restatements").count("Exchange") == 1
     with_hot_keys = plan_of("statement_restatements", hot_rows=8)
