@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from ratingsnap.functions.literals import literal
 from ratingsnap.operators.compare import compare_editions
 from ratingsnap.operators.joins import matching, skew_join
-from ratingsnap.operators.reduce import stack
+from ratingsnap.operators.reduce import greatest_per_key, stack
 from ratingsnap.plans import scenarios, statements
-from ratingsnap.plans.report import REPORT_COLUMNS, ReportPlan, build_report, build_reports, reported
+from ratingsnap.plans.report import REPORT_COLUMNS, ReportPlan, build_reports, reported
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse, conform_types
-from ratingsnap.workspace import materialize, materialize_as_table
+from ratingsnap.workspace import materialize_as_table
 
 # The tables in which any row may matter to its own entity, and to no other.
 _ENTITY_TABLES = ("scenario_current", "scenario_legacy", "entity_current", "entity_legacy")
@@ -40,12 +40,19 @@ def changes_between(warehouse: Warehouse, old_date: date, new_date: date) -> Dat
 
 
 def store_report(table: StoredTable, warehouse: Warehouse, report_date: date, cutover: datetime = CUTOVER) -> None:
-    """Store a whole report, and what it was built for, as the starting point for :func:`refresh_report`."""
-    report = build_report(warehouse, report_date, cutover=cutover)
+    """Store a whole report, what it was built for and its chosen ratings, as the start for :func:`refresh_report`."""
+    ratings = chosen_ratings(table)
+    ratings.overwrite(scenarios.latest_ratings(warehouse, report_date, cutover))
+    report = reported(ReportPlan(ratings.read(), warehouse, cutover).lines)
     built_for = {"report_date": report_date.isoformat(), "cutover": cutover.isoformat()}
     table.overwrite(report.selectExpr("*", "'kept' AS merge_action"), progress=built_for)
 
 
+def chosen_ratings(report: StoredTable) -> StoredTable:
+    """The table, kept with a stored report, of every entity's latest rating, reported or not."""
+    return StoredTable(report.spark, f"{report.path}/ratings")
+
+
 def refresh_report(table: StoredTable, warehouse: Warehouse, batch: Mapping[str, DataFrame]) -> None:
     """Bring a stored report up to date with a ``batch`` of new rows that ``warehouse`` already includes.
 
@@ -57,22 +64,29 @@ def refresh_report(table: StoredTable, warehouse: Warehouse, batch: Mapping[str,
         raise FileNotFoundError(f"no report has been stored in {table.path}")
     report_date, cutover = date.fromisoformat(built_for["report_date"]), datetime.fromisoformat(built_for["cutover"])
 
-    affected = materialize_as_table(affected_entities(warehouse, batch, report_date))
-    fresh = materialize(_report_for(affected, warehouse, report_date, cutover))
-    stored = matching(table.read(), affected, "entity_id")
-
-    editions = stack(stored.selectExpr(*REPORT_COLUMNS, "false AS is_new"), fresh.selectExpr("*", "true AS is_new"))
-    changed = materialize(compare_editions(editions, ["entity_id"]).filter("changed"))
-    replacements = skew_join(fresh, changed, ["entity_id"]).selectExpr(
+    chosen = chosen_ratings(table)
+    affected = materialize_as_table(affected_entities(chosen.read(), warehouse, batch))
+    contenders = matching(chosen.read(), affected, "entity_id")
+    if "scenario_current" in batch:
+        contenders = stack(contenders, scenarios.latest_ratings(Warehouse.from_frames(batch), report_date, cutover))
+    winners = greatest_per_key(contenders, ["entity_id"], [*scenarios.SCENARIO_ORDER, "generation"])
+    ratings = materialize_as_table(winners)
+    chosen.upsert(ratings, ["entity_id"])
+
+    fresh = reported(ReportPlan(ratings, _narrowed(warehouse, ratings), cutover).lines, "true AS is_new")
+    stored = matching(table.read(), ratings, "entity_id").selectExpr(*REPORT_COLUMNS, "false AS is_new")
+    editions = materialize_as_table(stack(stored, fresh))
+    changed = compare_editions(editions, ["entity_id"]).filter("changed")
+    replacements = skew_join(editions.filter("is_new"), changed, ["entity_id"]).selectExpr(
         *REPORT_COLUMNS, "IF(in_old, 'updated', 'inserted') AS merge_action"
     )
     table.upsert(replacements, ["entity_id"], cleared=changed.filter("NOT in_new"), progress=built_for)
 
 
-def affected_entities(warehouse: Warehouse, batch: Mapping[str, DataFrame], report_date: date) -> DataFrame:
-    """Every ``entity_id`` whose report rows the new rows can change."""
+def affected_entities(ratings: DataFrame, warehouse: Warehouse, batch: Mapping[str, DataFrame]) -> DataFrame:
+    """Every ``entity_id`` whose report rows the new rows can change, given the ``ratings`` chosen so far."""
     new = {table: conform_types(rows, table) for table, rows in batch.items()}
-    listed = statements.listed_statements(scenarios.latest_ratings(warehouse, report_date))
+    listed = statements.listed_statements(ratings)
     touched = [listed.limit(0), *(new[table] for table in _ENTITY_TABLES if table in new)]
     if "statement_current" in new:
         touched.append(statements.visible_rows(listed, new["statement_current"]))
@@ -82,26 +96,20 @@ def affected_entities(warehouse: Warehouse, batch: Mapping[str, DataFrame], repo
     if "statement_amount_legacy" in new:
         touched.append(matching(warehouse["statement_legacy"], new["statement_amount_legacy"], "statement_key"))
     if "entity_rating" in new:
-        touched.append(matching(warehouse["scenario_current"], new["entity_rating"], "approval_id"))
+        touched.append(matching(ratings, new["entity_rating"], "approval_id"))
     if "rating_scale" in new:
         relabelled = matching(warehouse["entity_rating"], new["rating_scale"], "grade_key")
-        touched.append(matching(warehouse["scenario_current"], relabelled, "approval_id"))
+        touched.append(matching(ratings, relabelled, "approval_id"))
     return stack(*(rows.select("entity_id") for rows in touched)).distinct()
 
 
-def _report_for(entities: DataFrame, warehouse: Warehouse, report_date: date, cutover: datetime) -> DataFrame:
-    """The report rows of some entities, from a warehouse that is first cut down to what they need.
-
-    The key lists are stored, so Spark knows their size. If they are small, no whole table is shuffled.
-    """
-    by_entity = (*_ENTITY_TABLES, "statement_current")
-    narrowed = warehouse.replacing(**{table: matching(warehouse[table], entities, "entity_id") for table in by_entity})
-    ratings = materialize_as_table(scenarios.latest_ratings(narrowed, report_date, cutover))
+def _narrowed(warehouse: Warehouse, ratings: DataFrame) -> Warehouse:
+    """The warehouse cut down to what some stored ratings need. While they are few, no whole table is shuffled."""
     listed = statements.listed_statements(ratings)
     headers = materialize_as_table(matching(warehouse["statement_legacy"], listed, *statements.STATEMENT))
-    narrowed = narrowed.replacing(
+    return warehouse.replacing(
+        **{table: matching(warehouse[table], ratings, "entity_id") for table in (*_ENTITY_TABLES, "statement_current")},
         entity_rating=matching(warehouse["entity_rating"], ratings, "approval_id"),
         statement_legacy=headers,
         statement_amount_legacy=matching(warehouse["statement_amount_legacy"], headers, "statement_key"),
     )
-    return reported(ReportPlan(ratings, narrowed, cutover).lines)

@@ -74,9 +74,9 @@ def test_a_refresh_follows_every_kind_of_new_row_and_can_be_repeated(spark, gold
 
     warehouse, batch = Warehouse.from_parquet(spark, grown), {name: loads.raw(name) for name in new_rows}
     invisible = {"statement_current": batch["statement_current"]}
-    assert changes.affected_entities(warehouse, invisible, REPORT_DATE).isEmpty()
+    assert changes.affected_entities(changes.chosen_ratings(table).read(), warehouse, invisible).isEmpty()
     resent = {"statement_current": warehouse.raw("statement_current").filter("statement_key = 's12'")}
-    assert rows_of(changes.affected_entities(warehouse, resent, REPORT_DATE)) == [(1,)]
+    assert rows_of(changes.affected_entities(changes.chosen_ratings(table).read(), warehouse, resent)) == [(1,)]
 
     for _ in range(2):
         changes.refresh_report(table, warehouse, batch)
