@@ -40,10 +40,10 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
     backwards = edges.selectExpr("neighbour AS node", "node AS neighbour", "length")
     steps = walks = materialize_as_table(_first_steps(stack(edges, backwards)))
-    known = origins.selectExpr("node", "struct(0L AS distance, origin) AS best")
+    known = origins.selectExpr("node", "struct(0L AS distance, origin) AS best", "true AS improved")
     growing = True
     for doublings in count():
-        known = materialize_as_table(_spread(known, stack(steps, walks)))
+        known = materialize_as_table(_spread(known, steps, walks))
         if known.filter("improved").isEmpty():
             return known.selectExpr("node", "best.*")
         if growing and doublings < _MAX_DOUBLINGS:
@@ -97,9 +97,12 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
-def _spread(known: DataFrame, walks: DataFrame) -> DataFrame:
-    """Offer each node what is known at the end of each of its walks, and keep the best."""
-    reached = skew_join(walks, known.selectExpr("node AS target", "best.*"), ["target"])
+def _spread(known: DataFrame, steps: DataFrame, walks: DataFrame) -> DataFrame:
+    """Offer each node what is known at the end of its walks and what is new one step away, and keep the best."""
+    reached = stack(
+        skew_join(walks, known.selectExpr("node AS target", "best.*"), ["target"]),
+        skew_join(steps, known.filter("improved").selectExpr("node AS target", "best.*"), ["target"]),
+    )
     offers = stack(
         reached.selectExpr("node", "struct(distance + length AS distance, origin) AS offer"),
         known.selectExpr("node", "best AS offer", "best AS held"),
