@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from ratingsnap.catalog import all_queries
 from ratingsnap.delivery import audit, backfill, extract
 from ratingsnap.delivery.export import export_report, parse_date
-from ratingsnap.plans.report import build_report
+from ratingsnap.plans.report import build_reports
 from ratingsnap.plans.scenarios import FINANCIAL_ONLY
 from ratingsnap.quality import old_export
 from ratingsnap.session import build_session
@@ -35,18 +35,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the CSV report of one date into an archive, and add to its status marker."""
     options = {"run_day": args.run_day, "cutover": args.cutover, "models": None if args.all_models else FINANCIAL_ONLY}
-    export_report(spark, args.report_date, lambda: _warehouse(spark, args), args.output, **options)
+    day = args.report_date
+    export_report(spark, day, lambda: _warehouse(spark, args, parse_date(day)), args.output, **options)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store what became of every selected entity on one date, with a summary."""
-    audit.write_audit(_warehouse(spark, args), args.report_date, args.output, cutover=args.cutover)
+    audit.write_audit(_warehouse(spark, args, args.report_date), args.report_date, args.output, cutover=args.cutover)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the reports of all month ends in a range; a second run resumes the first."""
     report_dates, table = backfill.month_ends(args.first, args.last), StoredTable(spark, args.output)
-    backfill.backfill(_warehouse(spark, args), report_dates, table, cutover=args.cutover)
+    backfill.backfill(_warehouse(spark, args, args.last), report_dates, table, cutover=args.cutover)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,8 +57,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Explain every line in which an old export differs from the report."""
-    report = build_report(_warehouse(spark, args), args.report_date, cutover=args.cutover)
-    old_lines = old_export.read_old_export(spark, args.old_files)
+    report = build_reports(_warehouse(spark, args, args.report_date), [args.report_date], cutover=args.cutover)
+    old_lines = old_export.read_old_export(spark, args.old_files, args.report_date, args.old_run_day)
     old_export.reconcile(old_lines, report, args.run_day or date.today()).write.parquet(args.output)
 
 
@@ -70,7 +71,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, args: argparse.Namespace, last_date: date | None = None) -> Warehouse:
     if args.source:
         return Warehouse.from_parquet(spark, args.source, check=True)
     if args.from_extract:
@@ -78,7 +79,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     settings = json.loads(Path(args.database).read_text(encoding="utf-8"))
     options = {name: Template(value).substitute(os.environ) for name, value in settings.pop("options", {}).items()}
     sources = {table: jdbc.SourceTable(**source) for table, source in settings.pop("tables", {}).items()}
-    return jdbc.open_warehouse(spark, jdbc.Database(options=options, **settings), sources)
+    return jdbc.open_warehouse(spark, jdbc.Database(options=options, **settings), sources, approved_until=last_date)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile = command("reconcile", _reconcile, places, routing, printing)
     reconcile.add_argument("report_date", type=parse_date)
     reconcile.add_argument("old_files", help="an old CSV file, or a folder of them")
+    reconcile.add_argument("--old-run-day", type=parse_date, required=True, help="the day on which they were written")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--source", metavar="FOLDER", required=True)

@@ -36,7 +36,7 @@ def rating_spells(spark: SparkSession, source: str) -> DataFrame:
 def identity_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the validity periods of every entity's customer code and tax id, replacing an earlier run."""
     table = StoredTable(spark, output or new_folder(spark, "identity-history"))
-    table.overwrite(entities.identity_periods(Warehouse.from_parquet(spark, source)["entity_legacy"]))
+    table.overwrite(entities.identity_periods(Warehouse.from_parquet(spark, source, check=True)["entity_legacy"]))
     return table.read()
 
 
@@ -44,7 +44,7 @@ def entity_master_upsert(spark: SparkSession, source: str, output: str | None =
     """Build the entity master table from batches, of which one arrives late and then a second time."""
     output = output or new_folder(spark, "entity-master")
     master, quarantine = StoredTable(spark, f"{output}/master"), StoredTable(spark, f"{output}/quarantine")
-    versions = Warehouse.from_parquet(spark, source).raw("entity_current")
+    versions = Warehouse.from_parquet(spark, source, check=True).raw("entity_current")
     for batch in ("before_2023", "after_2023", "in_2023", "in_2023"):
         entities.upsert_master(versions.filter(LOAD_BATCHES[batch]), master, quarantine, batch)
     return master.read()
@@ -63,7 +63,7 @@ def statement_version_retention(spark: SparkSession, source: str) -> DataFrame:
 
 def statement_store_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fill a store from the legacy statements and merge the current ones into it, so one table serves both."""
-    warehouse = Warehouse.from_parquet(spark, source)
+    warehouse = Warehouse.from_parquet(spark, source, check=True)
     store = StoredTable(spark, output or new_folder(spark, "statement-store"))
     if not store.exists():
         statements.fill_store(store, with_amounts(warehouse["statement_legacy"], warehouse["statement_amount_legacy"]))

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.delivery.render import render_report
 from ratingsnap.functions.formats import amount_old_text, amount_plain_text, amount_two_decimals, day_text
+from ratingsnap.functions.literals import literal
 from ratingsnap.functions.text import to_bigint
 from ratingsnap.operators.ordered import along_order, total_before
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.sources.report_files import FIELDS, HEADER, RECORD_END, csv_record
 
-_OLD_VALUE = """r'(?s)("[^;]*;.*?"|[^;]*);'"""
+# A field that opens with a quote runs to the next quote that a separator follows.
+_OLD_FIELD = r"""r'(?s)\G(?:".*?"|(?!")[^;]*);'"""
 
 
 def _differs(*fields: str) -> str:
@@ -25,7 +27,8 @@ def _differs(*fields: str) -> str:
 _BY_AMOUNT_RULE = {
     field: f"({_differs(field)} AND old.{field} = new.old_{field})" for field in ("salesrevenues", "totalassets")
 }
-_BY_RUN_DAY = f"({_differs('nextreviewdate')} AND old.nextreviewdate IN ('', new.review_day))"
+_REVIEW_ON_OLD_RUN_DAY = f"IF(new.day > old.day, {day_text('new.day')}, '')"
+_BY_RUN_DAY = f"({_differs('nextreviewdate')} AND old.nextreviewdate = {_REVIEW_ON_OLD_RUN_DAY})"
 _BROKEN_IN_TWO = r"contains(concat_ws(';', new.cdi, new.afm, new.grade), '\r\n')"
 
 # Differences in how the same facts are printed.
@@ -67,34 +70,44 @@ def amount_texts(statements: DataFrame) -> DataFrame:
     )
 
 
-def read_old_export(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of old files, as ``line`` and the report's fields; these are null if there are not ten."""
-    lines = spark.read.text(path, lineSep=RECORD_END).selectExpr("value AS line").filter(f"line != '{HEADER}'")
-    unquoted = "part -> IF(contains(part, ';'), substr(part, 2, length(part) - 2), part)"
-    parted = lines.selectExpr("line", f"transform(regexp_extract_all(line || ';', {_OLD_VALUE}), {unquoted}) AS parts")
-    fields = (f"IF(size(parts) = {len(FIELDS)}, parts[{n}], NULL) AS {field}" for n, field in enumerate(FIELDS))
-    return parted.selectExpr("line", *fields)
+def read_old_export(spark: SparkSession, path: str, report_date: date, run_day: date) -> DataFrame:
+    """Each ``line`` of the files that the old program wrote for one ``report_date`` on its ``run_day``."""
+    return spark.read.text(path, lineSep=RECORD_END).selectExpr(
+        f"{literal(report_date)} AS report_date", f"{literal(run_day)} AS run_day", "value AS line"
+    )
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is no header, with the report's fields; these are null unless it has ten closed ones."""
+    data = lines.filter(f"NOT line <=> '{HEADER}'")
+    parted = data.selectExpr("*", f"regexp_extract_all(line || ';', {_OLD_FIELD}, 0) AS parts")
+    whole = f"size(parts) = {len(FIELDS)} AND array_join(parts, '') = line || ';'"
+    bare = """IF(startswith(part, '"'), substr(part, 2, length(part) - 3), left(part, length(part) - 1))"""
+    values = parted.selectExpr(*lines.columns, f"IF({whole}, transform(parts, part -> {bare}), NULL) AS parts")
+    return values.selectExpr(*lines.columns, *(f"parts[{n}] AS {field}" for n, field in enumerate(FIELDS)))
 
 
-def reconcile(old_lines: DataFrame, report: DataFrame, run_day: date) -> DataFrame:
+def reconcile(old_lines: DataFrame, reports: DataFrame, run_day: date) -> DataFrame:
     """One row per differing line: ``old_line``, ``new_line``, the ``reasons``, and whether it ``needs_review``.
 
-    Equal lines cancel out one for one. The lines that remain for an entity are paired off in order of
-    their figures. A line needs review unless all its reasons are :data:`FORMAT_REASONS`.
+    ``old_lines`` has each ``line`` with its ``report_date`` and the old program's ``run_day``, and ``reports`` are
+    printed as on our ``run_day``. Equal lines of a date cancel out one for one. Those that remain for an entity are
+    paired off in order of their figures. A line needs review unless all its reasons are :data:`FORMAT_REASONS`.
     """
-    old = _comparable(old_lines, "salesrevenues", "totalassets", "nextreviewdate").selectExpr("*", "1 AS surplus")
-    new_lines = render_report(report, run_day, "sales", "assets", "review_date")
+    old = _comparable(split_lines(old_lines), "salesrevenues", "totalassets", "run_day").selectExpr("*", "1 AS surplus")
+    new_lines = render_report(reports, run_day, "report_date", "sales", "assets", "review_date")
     new = _comparable(
         new_lines.selectExpr("*", f"{csv_record()} AS line"),
         amount_old_text(amount_plain_text("sales")),
         amount_old_text(amount_plain_text("assets")),
-        day_text("review_date"),
+        "review_date",
     ).selectExpr("*", "-1 AS surplus")
 
     reasons = {**FORMAT_REASONS, **CONTENT_REASONS}
     listed = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in reasons.items())
     any_content = " OR ".join(f"({condition}) IS TRUE" for condition in CONTENT_REASONS.values())
     return _paired_leftovers(stack(old, new)).selectExpr(
+        "report_date",
         "entity_id",
         "old.line AS old_line",
         "new.line AS new_line",
@@ -103,36 +116,39 @@ def reconcile(old_lines: DataFrame, report: DataFrame, run_day: date) -> DataFra
     )
 
 
-def _comparable(lines: DataFrame, old_sales: str, old_assets: str, review_day: str) -> DataFrame:
-    """Pack each line into a ``record`` that sorts by its figures as an old export would print them."""
+def _comparable(lines: DataFrame, old_sales: str, old_assets: str, day: str) -> DataFrame:
+    """Pack each line into a ``record`` that sorts by its figures as an old export would print them.
+
+    Its ``day`` is the run day of an old line, and the review date of a new one.
+    """
     record = (
         "fiscalyear",
         f"coalesce({old_sales}, '') AS old_salesrevenues",
         f"coalesce({old_assets}, '') AS old_totalassets",
         "line",
-        f"coalesce({review_day}, '') AS review_day",
+        f"{day} AS day",
         "coalesce(CAST(try_cast(approveddate AS TIMESTAMP_NTZ) AS STRING), approveddate) AS approval_time",
         *(field for field in FIELDS if field != "fiscalyear"),
     )
-    return lines.selectExpr("line", f"struct({', '.join(record)}) AS record")
+    return lines.selectExpr("report_date", "line", f"struct({', '.join(record)}) AS record")
 
 
 def _paired_leftovers(lines: DataFrame) -> DataFrame:
     """Cancel equal lines, then put each entity's n-th remaining ``old`` record beside its n-th ``new`` one."""
     balance = aggregate(
         lines,
-        ["line"],
+        ["report_date", "line"],
         "sum(surplus) AS surplus",
         "IF(sum(surplus) > 0, max(IF(surplus > 0, record, NULL)), max(IF(surplus < 0, record, NULL))) AS record",
     )
     leftovers = balance.filter("surplus != 0").selectExpr(
+        "report_date",
         "surplus > 0 AS is_old",
         "coalesce(record.entityid, '') AS entity",
         "record",
         "explode(sequence(1, abs(surplus))) AS copy",
     )
-    placed = along_order(leftovers, ["entity", "is_old"], ["record", "copy"], place=total_before("1"))
-    pairs = aggregate(
-        placed, ["entity", "place"], "max(IF(is_old, record, NULL)) AS old", "max(IF(is_old, NULL, record)) AS new"
-    )
-    return pairs.selectExpr(f"{to_bigint('entity')} AS entity_id", "old", "new")
+    placed = along_order(leftovers, ["report_date", "entity", "is_old"], ["record", "copy"], place=total_before("1"))
+    sides = "max(IF(is_old, record, NULL)) AS old", "max(IF(is_old, NULL, record)) AS new"
+    pairs = aggregate(placed, ["report_date", "entity", "place"], *sides)
+    return pairs.selectExpr("report_date", f"{to_bigint('entity')} AS entity_id", "old", "new")

@@ -8,11 +8,11 @@ from ratingsnap.functions.grades import grade_bucket
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.plans import scenarios, statements
-from ratingsnap.plans.report import ReportPlan
+from ratingsnap.plans.report import REPORT_COLUMNS, ReportPlan, decide, report_lines
 from ratingsnap.plans.scenarios import RATING_KEY
 from ratingsnap.plans.statements import OWNED_STATEMENT, STATEMENT_VERSION
 from ratingsnap.sources.warehouse import Warehouse
-from ratingsnap.workspace import materialize
+from ratingsnap.workspace import materialize, materialize_as_table
 
 _HEADER_TABLES = {"legacy": "statement_legacy", "current": "statement_current"}
 
@@ -63,7 +63,8 @@ def fallback_trace(plan: ReportPlan) -> DataFrame:
 def decisive_ties(plan: ReportPlan) -> DataFrame:
     """One row per reported entity and ``tie`` between differing rows that only a tie-break settles.
 
-    * ``scenario``: eligible scenarios approved at the same moment
+    * ``scenario``: eligible scenarios of the same moment that lead to other rows, or copies of one in
+      its generation that give other review days
     * ``grade``: reported grades of one approval
     * ``identity``: codes of one entity version, in the table that supplied them
     * ``statement``: available statements with the same date
@@ -79,10 +80,8 @@ def decisive_ties(plan: ReportPlan) -> DataFrame:
     identified = decided.selectExpr(
         "entity_id", "entity_version AS version_id", "IF(outcome = 'placeholder', 'legacy', generation) AS supplier"
     )
-    eligible = scenarios.eligible(warehouse["scenario_current"])
-    scenario = "struct(approval_id, loaded_at, context, next_review_at)"
     ties = {
-        "scenario": _tied(decided, eligible, ["entity_id", "approved_at"], scenario),
+        "scenario": _scenario_ties(decided, plan),
         "grade": _tied(decided, scenarios.labelled_grades(warehouse), ["approval_id"], grade_bucket("grade_label")),
         "identity": _tied(identified, codes, ["supplier", "entity_id", "version_id"], "struct(cdi, afm)"),
     }
@@ -98,6 +97,31 @@ def _tied(chosen: DataFrame, rivals: DataFrame, keys: Sequence[str], value: str)
     return skew_join(chosen, contested, keys, "semi")
 
 
+def _scenario_ties(decided: DataFrame, plan: ReportPlan) -> DataFrame:
+    """Work out the report rows of every scenario that ties with a chosen one, and compare them."""
+    warehouse, moment = plan.warehouse, ["entity_id", "approved_at"]
+    rival = f"struct({', '.join(scenarios.SCENARIO_ORDER)})"
+    eligible = scenarios.eligible(warehouse["scenario_current"]).select("entity_id", *scenarios.SCENARIO_ORDER)
+    contested = _tied(decided, eligible, moment, rival).select(*RATING_KEY)
+    rivals = materialize_as_table(skew_join(eligible, contested, moment).distinct())
+    # From here on the moment only serves as a key, so widening it lets each rival pass as a rating of its own.
+    facts = ReportPlan(rivals, warehouse, plan.cutover).facts
+    apart = materialize_as_table(facts.selectExpr("* EXCEPT (approved_at)", f"{rival} AS approved_at"))
+    search = ReportPlan(apart, warehouse, plan.cutover)
+    lines = report_lines(apart, decide(apart, search.candidates, search.figures), search.figures)
+
+    values = ", ".join(column for column in REPORT_COLUMNS if column != "approved_at")
+    digest = f"sum(IF(kind IS NULL, 0, CAST(xxhash64(to_json(struct({values}))) AS DECIMAL(28)))) AS digest"
+    results = materialize_as_table(aggregate(lines, [*RATING_KEY, "outcome"], digest))
+    possible = stack(decided, results.select("entity_id", "generation", "outcome", "approved_at.*"))
+    copies, review_day = scenarios.eligible(scenarios.both_generations(warehouse)), "struct(date(next_review_at))"
+    tied = (
+        _tied(decided, results, ["entity_id"], "digest"),
+        _tied(possible.filter("outcome = 'with_financials'"), copies, [*RATING_KEY, "context"], review_day),
+    )
+    return stack(*(rows.select("entity_id") for rows in tied)).distinct()
+
+
 def _figure_ties(decided: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The ``statement`` and ``version`` ties, from the visible rows of all candidates with the chosen date."""
     listed = statements.listed_statements(decided, [*RATING_KEY, "loaded_at AS seen_at", "chosen"])

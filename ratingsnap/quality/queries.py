@@ -1,12 +1,13 @@
 """The data-quality checks, read from a folder of Parquet tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsnap.plans.report import ReportPlan
-from ratingsnap.quality import hindsight, integrity, migration, old_export, provenance, validation
+from ratingsnap.plans.report import ReportPlan, build_reports
+from ratingsnap.quality import hindsight, integrity, migration, old_export, old_history, provenance, validation
 from ratingsnap.settings import REPORT_DATE
+from ratingsnap.sources.schemas import OLD_EXPORT_COLUMNS
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
 from ratingsnap.workspace import new_folder
@@ -18,7 +19,7 @@ def scenario_quarantine(spark: SparkSession, source: str, output: str | None = N
     """Split the scenarios into an accepted and a quarantine table, and list the quarantined ones."""
     output = output or new_folder(spark, "validation")
     quarantine = StoredTable(spark, f"{output}/quarantine")
-    scenarios = Warehouse.from_parquet(spark, source).raw("scenario_current")
+    scenarios = Warehouse.from_parquet(spark, source, check=True).raw("scenario_current")
     validation.quarantine_scenarios(scenarios, StoredTable(spark, f"{output}/accepted"), quarantine)
     return quarantine.read().selectExpr("approval_id", "entity_id", "context", "approved_at", "loaded_at", "faults")
 
@@ -86,3 +87,27 @@ def load_lag_profile(spark: SparkSession, source: str) -> DataFrame:
 def amount_text_compat(spark: SparkSession, source: str) -> DataFrame:
     """Every amount as old exports print it and as the report does, to show where they part."""
     return old_export.amount_texts(Warehouse.from_parquet(spark, source)["statement_current"])
+
+
+def old_export_reconciliation(spark: SparkSession, source: str, run_day: date | None = None) -> DataFrame:
+    """Explain each line in which the old program's deliveries differ from the reports of their dates.
+
+    Our reports are printed as on ``run_day``, by default the day after the last of those dates.
+    """
+    lines = _old_lines(spark, source)
+    report_dates = lines.selectExpr("collect_set(report_date)").first()[0]
+    reports = build_reports(Warehouse.from_parquet(spark, source), report_dates or [REPORT_DATE])
+    run_day = run_day or max(report_dates, default=REPORT_DATE) + timedelta(days=1)
+    return old_export.reconcile(lines, reports if report_dates else reports.limit(0), run_day)
+
+
+def old_export_import(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load the old program's deliveries into a typed history, and quarantine the lines that cannot be read."""
+    output = output or new_folder(spark, "old-reports")
+    history, quarantine = StoredTable(spark, f"{output}/history"), StoredTable(spark, f"{output}/quarantine")
+    return old_history.import_lines(_old_lines(spark, source), history, quarantine)
+
+
+def _old_lines(spark: SparkSession, source: str) -> DataFrame:
+    lines = spark.read.parquet(f"{source}/old_export.parquet")
+    return lines.selectExpr(*(f"CAST({column} AS {sql_type})" for column, sql_type in OLD_EXPORT_COLUMNS.items()))

@@ -11,9 +11,23 @@ WITH ratings AS (
 ), reported AS (
     SELECT a.* FROM available a SEMI JOIN first_available_statement f USING (entity_id, statement_id)
 )
-SELECT s.entity_id, 'scenario' AS tie
-FROM ratings s JOIN eligible_scenarios e USING (entity_id, approved_at)
-GROUP BY s.entity_id HAVING count(DISTINCT e) > 1
+SELECT r.entity_id, 'scenario' AS tie
+FROM rival_scenarios r
+SEMI JOIN ratings s ON s.entity_id = r.entity_id
+LEFT JOIN (SELECT entity_id AS rival,
+                  list((statement_key, kind, cdi, afm, grade, review_date, fiscal_year, sales, assets)
+                       ORDER BY statement_key) AS lines
+           FROM rival_reports GROUP BY entity_id) l ON l.rival = r.rival
+GROUP BY r.entity_id HAVING count(DISTINCT [l.lines]) > 1
+UNION
+SELECT r.entity_id, 'scenario'
+FROM rival_scenarios r
+SEMI JOIN ratings s ON s.entity_id = r.entity_id
+SEMI JOIN rival_reports l ON l.entity_id = r.rival AND l.kind = 'with_financials'
+JOIN conform_scenarios c ON c.entity_id = r.entity_id AND c.approved_at = r.approved_at
+                        AND c.generation = r.generation AND c.context = r.context
+WHERE NOT c.is_deleted AND c.is_latest_approved AND c.is_primary AND c.approval_status = '2' AND c.model_id = 'FA_FIN'
+GROUP BY r.entity_id, r.rival HAVING count(DISTINCT [CAST(c.next_review_at AS DATE)]) > 1
 UNION
 SELECT s.entity_id, 'grade'
 FROM ratings s JOIN grade_lookup g USING (entity_id, approval_id)

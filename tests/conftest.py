@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -31,17 +32,21 @@ def spark():
 
 
 @pytest.fixture
-def spread_spark(spark) -> SparkSession:
+def spread_spark(spark) -> Iterator[SparkSession]:
     """A session that treats small data as if it were large: no broadcasts, and no merging of partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
-    return session
+    yield session
+    # Making a frame activates its session, and the command line works in the active one.
+    spark.createDataFrame([], "id long")
 
 
 @pytest.fixture(scope="session")
 def sample_source() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

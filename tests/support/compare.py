@@ -6,15 +6,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from ratingsnap.sources.schemas import TABLES
-
 
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for table in TABLES:
-            path = Path(source, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -33,7 +33,7 @@ DELAYS = [timedelta(hours=hours) + extra for hours in (0, 72, 144, 168) for extr
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all nine tables."""
+    """The rows of all nine tables and of the old exports."""
     maker = _Maker(seed)
     scenarios = [row for entity in ENTITIES for row in maker.scenarios(entity)]
     entities = [row for entity in ENTITIES for row in maker.entities(entity)]
@@ -51,6 +51,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "statement_legacy": maker.spoil(statements),
         "statement_amount_legacy": maker.spoil(statements[::2]),
         "statement_current": maker.spoil(map(maker.with_text_id, statements)),
+        "old_export": [maker.old_line(number) for number in range(1500)],
     }
 
 
@@ -126,6 +127,20 @@ class _Maker(random.Random):
                     "loaded_at": self.choice([start, start, self.moment()]) + self.choice(DELAYS),
                 }
 
+    def old_line(self, number: int) -> dict:
+        moments = ["2019-02-29 00:00:00", "2019-01-01 24:00:00", "2019-01-01 10:00", "0000-01-01 00:00:00", ""]
+        fields = [
+            *(self.mostly("C", *CODES, '"a;b"', '"a"', '""', '"', '"a', '"a"b"') for _ in range(3)),
+            self.mostly(str(self.moment()), *moments),
+            self.mostly("29-02-2020", "29-02-2019", "1-2-2020", ""),
+            "FA_FIN",
+            self.mostly("2018", "-0", "2147483648", " 1", ""),
+            *(self.mostly(self.choice(AMOUNTS), "1,5", "1e3", "1.2345", "5.", "9" * 19, "") for _ in range(2)),
+            self.mostly(str(self.choice(ENTITIES)), "7.0", "7\n", "7;", '"7"', "9" * 19, ""),
+        ]
+        day = self.choice(EDGES[:3]).date()
+        return {"line_id": number, "report_date": day, "run_day": day, "line": self.mostly(";".join(fields), "", None)}
+
     def with_text_flags(self, row: dict) -> dict:
         spellings = {True: ["true", "T", " yes ", "On", "1", "y"], False: ["false", "F", " no", "OFF", "0", "", "t\t"]}
         return {**row, **{flag: self.choice(spellings[row[flag]]) for flag in ("is_latest_approved", "is_primary")}}

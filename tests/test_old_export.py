@@ -3,12 +3,14 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from ratingsnap.quality import old_export
-from ratingsnap.settings import RUN_DAY
+from ratingsnap import StoredTable
+from ratingsnap.quality import old_export, old_history
+from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources.report_files import HEADER
 from tests.support.tables import frame, rows_of
 
 REPORT_ROW = {
+    "report_date DATE": REPORT_DATE,
     "statement_key STRING": "s",
     "kind STRING": "with_financials",
     "cdi STRING": "C",
@@ -46,6 +48,8 @@ CASES = {
         [{"sales": Decimal(1000)}, {"sales": Decimal(50)}],
         [("amount_rule", False)] * 2,
     ),
+    17: ([{}], [{"review_date": date(2025, 3, 17)}], [("other_review_date", True)]),
+    18: ([{"nextreviewdate": "01-06-2024"}], [{"review_date": date(2024, 6, 1)}], [("other_review_date", True)]),
 }
 
 
@@ -61,7 +65,36 @@ def test_each_difference_gets_its_reason(spread_spark, tmp_path):
     ]
     report = frame(spread_spark, ", ".join(["entity_id BIGINT", *REPORT_ROW]), rows)
 
-    found = rows_of(old_export.reconcile(old_export.read_old_export(spread_spark, str(tmp_path)), report, RUN_DAY))
+    old_lines = old_export.read_old_export(spread_spark, str(tmp_path), REPORT_DATE, run_day=REPORT_DATE)
+    found = rows_of(old_export.reconcile(old_lines, report, RUN_DAY).drop("report_date"))
     assert found[0] == (None, "a", None, "unreadable_line", True)
     expected = [(entity, *finding) for entity in CASES for finding in CASES[entity][2]]
     assert [(entity, reasons, needs_review) for entity, _, _, reasons, needs_review in found[1:]] == expected
+
+
+def test_a_later_old_run_explains_a_blank_review_date_within_its_own_report_date(spark):
+    line, due = ";".join([*OLD_LINE.values(), "1"]), date(2024, 7, 3)
+    days = [(date(2024, 5, 31), date(2024, 7, 2)), (REPORT_DATE, due)]
+    old_lines = frame(spark, "report_date DATE, run_day DATE, line STRING", [(*pair, line) for pair in days])
+    rows = [(1, *{**REPORT_ROW, "report_date DATE": day, "review_date DATE": due}.values()) for day, _ in days]
+    found = old_export.reconcile(old_lines, frame(spark, ", ".join(["entity_id BIGINT", *REPORT_ROW]), rows), RUN_DAY)
+    reasons = rows_of(found.select("report_date", "reasons"))
+    assert reasons == [(days[0][0], "other_review_date"), (REPORT_DATE, "run_day")]
+
+
+def test_an_import_types_good_lines_quarantines_the_rest_and_replaces_only_its_dates(spark, tmp_path):
+    history, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("history", "quarantine"))
+    may, good = date(2024, 5, 31), '"a;"b";"T";;2024-03-31 03:30:00.5;29-02-2024;FA_FIN;-7;001.5;;12'
+    lines = [HEADER, good, good.replace("29-02", "30-02"), f"{good}.0", f"{good};", good.replace('"T"', '"T'), None]
+
+    def load(rows) -> list[tuple]:
+        delivered = frame(spark, "line_id BIGINT, report_date DATE, line STRING", rows)
+        return rows_of(old_history.import_lines(delivered, history, quarantine))
+
+    stored = load([*((number, may, line) for number, line in enumerate(lines)), (9, REPORT_DATE, good)])
+    in_clock_gap = datetime(2024, 3, 31, 3, 30, 0, 500000)
+    values = ('a;"b', "T", None, in_clock_gap, date(2024, 2, 29), "FA_FIN", -7, 1.5, None, 12)
+    faults = enumerate(["bad_value", "bad_value", "bad_shape", "bad_shape", "bad_shape"], 2)
+    assert stored[:-1] == [(1, may, *values, None), *((number, may, *[None] * 10, fault) for number, fault in faults)]
+    assert rows_of(quarantine.read().select("line_id", "line")) == list(enumerate(lines))[2:]
+    assert load([(20, may, good)]) == [stored[-1], (20, may, *values, None)]
