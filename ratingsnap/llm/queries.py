@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,13 @@ from ratingsnap.workspace import new_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 
+# What :func:`exact_dedup` returns, in DuckDB's SQL.
+EXACT_DEDUP_SQL = f"""
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept, text_sha256
+FROM (SELECT doc_id, sha256(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')) AS text_sha256
+      FROM documents)
+WINDOW same AS (PARTITION BY text_sha256)"""
+
 
 def default_tokenizer() -> str:
     """The path of the word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -28,8 +36,9 @@ def source_mixing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's text without the runs of lines that occur earlier in the corpus."""
-    return deduplicate_lines(read_table(spark, source))
+    """Every document's text without the runs of lines that occur earlier in the corpus, and those as ``start:end``."""
+    runs = "array_join(transform(removed_runs, run -> run.start || ':' || run.end), ',') AS removed_runs"
+    return deduplicate_lines(read_table(spark, source)).selectExpr("* EXCEPT (removed_runs)", runs)
 
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
