@@ -1,8 +1,11 @@
 """Grouping documents whose fingerprints are linked, directly or through others.
 
-Equal fingerprints become one node first. Nodes are compared only where they share a cell, and a crowded cell is cut
-into tiles of bounded size that spread over the cluster. A tile returns a spanning forest and not its pairs, so it
-emits fewer links than it has members while losing no connection.
+Equal fingerprints become one node first, and nodes are compared only where they share a cell. A cell is cut into
+strips of bounded size that spread over the cluster. A strip returns a spanning forest and not its pairs, so it emits
+fewer links than it has members while losing no connection.
+
+Comparing within strips is enough to connect most of a large group of near copies. Only the nodes that are then still
+outside their cell's largest component are compared with the rest of the cell, one tile of two strips at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from ratingsnap.llm.batches import slices
 from ratingsnap.operators.graph import connected_components
 from ratingsnap.operators.joins import skew_join
-from ratingsnap.operators.reduce import aggregate
+from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.workspace import materialize_as_table
 
 TILE_SIDE = 256
@@ -37,29 +40,62 @@ def with_leaders(
     """
     distinct = aggregate(fingerprinted, ["fingerprint"], "min(doc) AS first_doc")
     nodes = materialize_as_table(describe(distinct).selectExpr("*", "monotonically_increasing_id() AS node"))
-    links = _links(_tiles(nodes.drop("first_doc"), cells, tile_side), pair_test)
+    components = _components(nodes.drop("first_doc"), cells, pair_test, tile_side)
 
     named = nodes.select("node", "fingerprint", "first_doc")
-    linked = named.join(connected_components(links), "node")
+    linked = named.join(components, "node")
     leaders = skew_join(linked, aggregate(linked, ["component"], "min(first_doc) AS leader"), ["component"])
     led = named.join(leaders.select("node", "leader"), "node", "left")
     by_fingerprint = led.selectExpr("fingerprint", "coalesce(leader, first_doc) AS leader")
     return skew_join(fingerprinted, by_fingerprint, ["fingerprint"])
 
 
-def _tiles(nodes: DataFrame, cells: str, tile_side: int) -> DataFrame:
-    """Deal each cell's nodes into strips of about ``tile_side``, and gather the ``members`` of every two strips."""
+def _components(
+    nodes: DataFrame, cells: str, pair_test: Callable[[pa.StructArray], PairTest], tile_side: int
+) -> DataFrame:
     placed = nodes.selectExpr("node", f"explode({cells}) AS cell")
     sizes = aggregate(placed, ["cell"], "count(*) AS size").filter("size > 1")
-    shared = skew_join(placed, sizes.selectExpr("cell", f"ceil(size / {tile_side}) AS strips"), ["cell"])
-    striped = shared.join(nodes, "node").selectExpr("*", "pmod(xxhash64(node), strips) AS strip")
-    dealt = striped.selectExpr("*", "explode(sequence(0, strips - 1)) AS facing")
+    shared = materialize_as_table(skew_join(placed, sizes, ["cell"]))
+    strip = _strip(f"ceil(size / {tile_side})")
+    within_strips = shared.selectExpr("node", "cell", f"{strip} AS strip", f"{strip} AS facing")
+    components = connected_components(_links(within_strips, nodes, pair_test))
+
+    crowded = shared.filter(f"size > {tile_side}")
+    if crowded.isEmpty():
+        return components
+    further = _links(_across_strips(crowded, components, tile_side), nodes, pair_test)
+    return connected_components(stack(components.toDF("node", "neighbour"), further))
+
+
+def _across_strips(crowded: DataFrame, components: DataFrame, tile_side: int) -> DataFrame:
+    """Deal a cell's strays into strips that face all others, and its largest component into strips facing those."""
+    joined = crowded.join(components, "node", "left")
+    labelled = joined.selectExpr("node", "cell", "coalesce(component, node) AS component")
+    layouts = aggregate(
+        aggregate(labelled, ["cell", "component"], "count(*) AS size"),
+        ["cell"],
+        "max(struct(size, component)).component AS largest",
+        f"ceil((sum(size) - max(size)) / {tile_side}) AS stray_strips",
+        f"ceil(max(size) / {tile_side}) AS main_strips",
+    )
+    return skew_join(labelled, layouts.filter("stray_strips > 0"), ["cell"]).selectExpr(
+        "node",
+        "cell",
+        f"IF(component = largest, stray_strips + {_strip('main_strips')}, {_strip('stray_strips')}) AS strip",
+        "explode(sequence(0, stray_strips + IF(component = largest, 0, main_strips) - 1)) AS facing",
+    )
+
+
+def _strip(strips: str) -> str:
+    return f"pmod(xxhash64(cell, node), {strips})"
+
+
+def _links(dealt: DataFrame, nodes: DataFrame, pair_test: Callable[[pa.StructArray], PairTest]) -> DataFrame:
+    """Links that connect all that is linked between each ``node``'s ``strip`` and the one that it is ``facing``."""
     tile = ["cell", "least(strip, facing) AS low", "greatest(strip, facing) AS high"]
-    member = f"struct(strip, facing, {', '.join(nodes.columns)})"
-    return aggregate(dealt, tile, f"collect_list({member}) AS members").select("members")
-
+    gathered = f"collect_list(struct(strip, facing, {', '.join(nodes.columns)})) AS members"
+    tiles = aggregate(dealt.join(nodes, "node"), tile, gathered).select("members")
 
-def _links(tiles: DataFrame, pair_test: Callable[[pa.StructArray], PairTest]) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch["members"], 4 << 20) if len(part)):
             members = part.flatten()

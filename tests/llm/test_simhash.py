@@ -6,6 +6,7 @@ import xxhash
 
 from ratingsnap.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash
 from tests.llm.corpus import ODD_ROWS, components, corpus, prose, unordered
+from tests.support.tables import shuffled_rows
 
 
 def plain_simhash(text: str | None) -> int:
@@ -43,6 +44,18 @@ def test_the_pivot_search_equals_comparing_all_pairs(spread_spark, max_distance,
     assert unordered(found) == unordered(enumerate(expected))
 
 
+def test_the_work_on_a_large_group_of_near_copies_grows_with_its_size_and_not_its_square(spread_spark):
+    # All these fingerprints differ only in bits of the first group of pivots, and so share several cells.
+    spread = " + ".join(f"shiftleft(id >> {2 * pair} & 3, {10 * pair})" for pair in range(6))
+    rows, leaders = spread_spark.range(4096).selectExpr("id AS doc", f"{spread} AS fingerprint"), set()
+
+    def search() -> None:
+        leaders.update(row.leader for row in link_fingerprints(rows, 2, tile_side=32).collect())
+
+    assert shuffled_rows(spread_spark, search) < 4096 * 4096 / 32
+    assert leaders == {0}
+
+
 def test_groups_of_texts_with_odd_rows_equal_brute_force(spark):
     rows = sorted(near_copies() + ODD_ROWS, key=lambda row: (row[0] is None, row[0] or 0))
     prints = [plain_simhash(text) for _, text in rows]
