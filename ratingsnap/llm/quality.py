@@ -142,7 +142,9 @@ class QualityModel:
         return F.arrow_udf(apply, "double")(statistics)
 
 
-def fit(described: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE) -> QualityModel:
+def fit(
+    described: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
+) -> QualityModel:
     """Learn from every row of ``doc_id`` and ``statistics`` that has a ``quality`` label and is not held out.
 
     Labels other than 0 and 1 are ignored, and so is an id that has both.
@@ -181,9 +183,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, for which :func:`score_documents` predicts 1. No text is shuffled."""
-    return docs.filter(fit(describe(docs), labels).score(_statistics()) >= threshold)
+def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, with all their columns, that score at least ``threshold`` as in :func:`score_documents`."""
+    return docs.filter(model.score(_statistics()) >= threshold)
 
 
 def _statistics() -> Column:

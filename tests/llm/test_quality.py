@@ -4,7 +4,8 @@ import zlib
 import numpy as np
 import pytest
 
-from ratingsnap.llm.quality import POOLING, SHRINKAGE, keep_good_documents, score_documents, text_statistics
+from ratingsnap.llm import quality
+from ratingsnap.llm.quality import POOLING, SHRINKAGE, score_documents, text_statistics
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 
 # Ways of corrupting a text on purpose, made up for the test.
@@ -57,7 +58,8 @@ def test_scores_equal_the_textbook_formula_and_ignore_unusable_labels(spark, exa
 
 def test_the_filter_keeps_clean_rows_whole_and_drops_spoiled_ones(spark, examples):
     docs = corpus(spark, [row[:2] for row in examples])
-    kept = keep_good_documents(docs, labels_of(spark, [(n, label) for n, _, label in examples[:150]]))
+    model = quality.fit(quality.describe(docs), labels_of(spark, [(n, label) for n, _, label in examples[:150]]))
+    kept = quality.keep_good_documents(docs, model)
     assert unordered(kept.collect()) == unordered(docs.filter("doc_id % 4 != 0").collect())
 
 
