@@ -120,7 +120,7 @@ def sampling_schedule(seed: int) -> Iterator[tuple[int, int, np.ndarray]]:
 
 
 def fingerprints(texts: Iterable[str], seed: int = 0) -> np.ndarray:
-    """One row of numbers per text. All walks advance together, longest texts first, so finished ones drop off the end."""
+    """One row of numbers per text. All walks advance together, longest texts first, so finished ones drop off."""
     encoded = [symbols_of(text) for text in texts]
     sizes = np.array([len(symbols) for symbols in encoded], np.int64)
     order = np.argsort(-sizes)

@@ -5,7 +5,7 @@ word "version", and no ".0" at the end of a number. Licences go by their SPDX na
 """
 
 # What a licence allows, from the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_derivatives", "non_commercial", "reserved")
+CATEGORIES = "public_domain permissive weak_copyleft copyleft no_derivatives non_commercial reserved".split()
 
 RESERVED = "All-Rights-Reserved"
 
@@ -61,10 +61,10 @@ SENTENCES = {
     **{f"grants {name}": f"{_GRANT} (?:{spelling})" for name, (_, spelling) in LICENSES.items()},
     "any later version": "or (?:at your option )?(?:any )?later",
     "copyright": "copyright (?:c |copyright )?[12][0-9]{3}",
-    "rights reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    "rights reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados",
     "mit permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit notice": "copyright notice and this permission notice (?:[a-z]+ ){0,4}shall be included in all copies",
-    "isc permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "isc permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with",
     "zlib permission": "permission is granted to anyone to use this software for any purpose including commercial",
     "zlib origin": "the origin of this software must not be misrepresented",
     "bsd permission": "redistribution and use in source and binary forms with or without modification are permitted",
@@ -99,7 +99,5 @@ RULES = (
 )
 
 # Every known sentence holds one of these in lower case. No other sentence, and no text without one, is looked at.
-LEGAL_WORDS = (
-    *("licen", "copyright", "©", "under", "subject", "governed", "permission", "redistribut", "warranty", "liable"),
-    *("advertising", "misrepresented", "unencumbered", "reserv", "réserv", "vorbehalten"),
-)
+LEGAL_WORDS = """licen copyright © under subject governed permission redistribut warranty liable advertising
+    misrepresented unencumbered reserv réserv vorbehalten""".split()

@@ -37,7 +37,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     # A generator computes each of these once per row, however often later columns use it.
     identified = docs.selectExpr("doc_id", f"explode(array({_sentence_identifiers()})) AS sentences")
-    matched = identified.selectExpr("*", f"explode(array(IF(size(sentences) = 0, array(), {_rule_matches()}))) AS found")
+    found = f"IF(size(sentences) = 0, array(), {_rule_matches()})"
+    matched = identified.selectExpr("*", f"explode(array({found})) AS found")
     licenses = f"IF(size(found) > 1, array_remove(found, '{catalog.RESERVED}'), found) AS licenses"
     licensed = matched.selectExpr("doc_id", licenses, "sentences")
     return licensed.selectExpr("doc_id", "licenses", f"{_category()} AS category", "sentences")

@@ -22,7 +22,7 @@ PASSES = 3
 
 @dataclass(frozen=True)
 class Form:
-    """A ``pattern``, a quick ``hint`` that any text with a match satisfies, and a ``check`` of the matched ``value``."""
+    """A ``pattern``, a quick ``hint`` that any text with a match satisfies, and a ``check`` of the ``value``."""
 
     pattern: str
     hint: str
@@ -87,7 +87,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     seed_before = "max(IF(is_seed, end, NULL)) OVER (PARTITION BY doc ORDER BY start) > start"
     seed_after = "min(IF(is_seed, start, NULL)) OVER (PARTITION BY doc ORDER BY start DESC) < end"
-    apart = valid.selectExpr("*", f"{seed_before} OR {seed_after} AS overlaps").filter("is_seed OR overlaps IS NOT TRUE")
+    compared = valid.selectExpr("*", f"{seed_before} OR {seed_after} AS overlaps")
+    apart = compared.filter("is_seed OR overlaps IS NOT TRUE")
     instance = "unhex(md5(lower(value))) AS instance"
     return materialize_as_table(apart.selectExpr("doc", "kind", "start", "end", "is_seed", instance, _patterns()))
 
@@ -116,7 +117,7 @@ def bootstrap(
 
 
 def _matches(kind: str) -> str:
-    """SQL for a form's matches in ``text``, each with the length ``skipped`` since the last one and its surroundings."""
+    """SQL for a form's matches in ``text``, each with its surroundings and the length ``skipped`` before it."""
     form = _FORMS[kind]
     match = f"""struct('{kind}' AS kind, number, value, length(gaps[number]) AS skipped,
         right(gaps[number], {_CONTEXT_CHARS}) AS before, left(gaps[number + 1], {_CONTEXT_CHARS}) AS after)"""

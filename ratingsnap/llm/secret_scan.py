@@ -35,7 +35,7 @@ GENERIC_RULES = (
 
 # The published formats of widely used keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----(?:[\sA-Za-z0-9+/=]+-----END [A-Z ]+-----)?"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----(?:[\s\w+/=]+-----END [A-Z ]+-----)?"),
     Rule("github_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{50,})"),
     Rule("gitlab_token", r"\bglpat-[\w-]{20,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),

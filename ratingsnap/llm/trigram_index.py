@@ -61,7 +61,7 @@ def build_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> Dat
 
 
 def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Intersect and unite postings, for all queries in one pass: each ``doc`` with the names of those it ``satisfies``."""
+    """Intersect and unite postings for all queries at once: each ``doc`` with the names of those it ``satisfies``."""
     asked = sorted({trigram for query in queries.values() for trigram in query.trigrams})
     postings = index.filter(f"trigram IN ({literals(asked)})").selectExpr("trigram", "explode(docs) AS doc")
     answers = ", ".join(f"IF({query.sql}, {literal(name)}, NULL)" for name, query in queries.items())

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from math import prod
 
 import pytest
 
@@ -35,7 +36,7 @@ def test_raking_keeps_the_odds_ratio_of_the_corpus():
     cells = {("a", "en", "t"): 400, ("a", "de", "t"): 100, ("b", "en", "t"): 100, ("b", "de", "t"): 100}
     targets = {"source": {"a": 1, "b": 1, "absent": 5}, "lang": {"en": 1, "de": 1}, "topic": {"t": 1}}
     factors = rake(cells, targets, Recipe(token_share=6 / 700)).factors
-    raked = [n * factors["source"][s] * factors["lang"][lang] * factors["topic"][t] for (s, lang, t), n in cells.items()]
+    raked = [n * prod(factors[name][level] for name, level in zip(targets, cell)) for cell, n in cells.items()]
     assert raked == pytest.approx([2, 1, 1, 2], rel=1e-5)
 
 

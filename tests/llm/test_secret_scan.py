@@ -36,7 +36,7 @@ def plain_report(doc_id: int | None, text: str | None) -> tuple:
 def test_the_indexed_scan_equals_searching_every_text(spread_spark):
     chance = random.Random(6)
     texts = ["".join(chance.choices(PIECES, k=chance.randint(1, 40))) for _ in range(800)]
-    texts += ["token=abc token=abcdef", "AKIA" + "A" * 15, "AKIA" + "1" * 24, prose(chance, 300_000) + " secret:made-up"]
+    texts += ["token=abc token=abcdef", "AKIA" + "A" * 15, "AKIA" + "1" * 24, prose(chance, 300_000) + " secret:madeup"]
     rows = [*enumerate(texts), (5, texts[5]), (None, texts[-2]), *ODD_ROWS]
     expected = [plain_report(*row) for row in rows]
     found = span_report(find_secrets(corpus(spread_spark, rows)), list(PLAIN))
