@@ -10,9 +10,9 @@ shared coins: it is uniform over the whole walk however long the text, and walks
 
 import heapq
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from hashlib import shake_128
-from itertools import count
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,8 @@ from ratingsnap.workspace import materialize_as_table
 WALKS = 8
 BITS = 64 * WALKS
 BAND_BITS = 32
-MIN_LIKENESS = 0.8
+# Unrelated texts stay far below this. A copy with one word in fifty changed is above it.
+MIN_LIKENESS = 0.5
 
 # Characters are folded into the symbols 1 to 255. Symbol 0 ends a text, and no walk leaves it.
 _SYMBOLS = 256
@@ -64,16 +65,15 @@ def link_fingerprints(
     """Add to stored rows of ``doc`` and ``fingerprint`` the ``leader``, the smallest ``doc`` that each reaches.
 
     Fingerprints that agree in a whole band of sampled bits are candidates, and link if all their bits verify it.
-    Narrower bands miss fewer links and cost more comparisons.
+    A band is any choice of so many bits from the four quarters of one walk. Wider bands miss more links, and spare a
+    corpus of billions the comparisons that come about by chance.
     """
-    if not 1 <= band_bits <= 63:
-        raise ValueError("a band holds 1 to 63 bits")
-    bands = ", ".join(
-        f"xxhash64({walk}, {shift}, shiftright(fingerprint[{walk}], {shift}) & {(1 << band_bits) - 1}L)"
-        for walk in range(WALKS)
-        for shift in range(0, 64 - band_bits + 1, band_bits)
-    )
-    return with_leaders(fingerprinted, lambda rows: rows, f"array({bands})", partial(_alike, min_likeness))
+    if band_bits not in (16, 32, 48):
+        raise ValueError("a band holds 16, 32 or 48 bits")
+    choices = list(combinations(range(0, 64, 16), band_bits // 16))
+    bands = ", ".join(_band(f"walk * {len(choices)}L + {number}", shifts) for number, shifts in enumerate(choices))
+    cells = f"flatten(transform(fingerprint, (bits, walk) -> array({bands})))"
+    return with_leaders(fingerprinted, lambda rows: rows, cells, partial(_alike, min_likeness))
 
 
 def near_copies(docs: DataFrame, min_likeness: float = MIN_LIKENESS, max_edits: int = 100, seed: int = 0) -> DataFrame:
@@ -144,6 +144,11 @@ def fingerprints(texts: Iterable[str], seed: int = 0) -> np.ndarray:
         places += (coins[step % _COIN_PERIOD].take(emitted) & own_coin) != 0
 
 
+def _band(number: str, shifts: Iterable[int]) -> str:
+    """SQL for a band's number followed by its quarters of a walk's ``bits``."""
+    return reduce(lambda band, shift: f"shiftleft({band}, 16) | shiftright(bits, {shift}) & 65535", shifts, number)
+
+
 def _alike(min_likeness: float, members: pa.StructArray) -> PairTest:
     table = members.field("fingerprint").flatten().to_numpy().view(np.uint64).reshape(-1, WALKS)
     return lambda left, right: 1 - 2 * np.bitwise_count(table[left] ^ table[right]).sum(axis=1) / BITS >= min_likeness

@@ -38,16 +38,16 @@ def with_leaders(
     ``describe`` adds the columns that it derives from ``fingerprint``, ``cells`` is SQL over them for an array of
     cell numbers, and ``pair_test`` makes the test for a batch of members with those columns.
     """
-    distinct = aggregate(fingerprinted, ["fingerprint"], "min(doc) AS first_doc")
+    distinct = aggregate(fingerprinted, ["fingerprint"], "min(doc) AS first_doc", "count(*) > 1 AS repeats")
     nodes = materialize_as_table(describe(distinct).selectExpr("*", "monotonically_increasing_id() AS node"))
-    components = _components(nodes.drop("first_doc"), cells, pair_test, tile_side)
+    components = _components(nodes.drop("first_doc", "repeats"), cells, pair_test, tile_side)
 
-    named = nodes.select("node", "fingerprint", "first_doc")
-    linked = named.join(components, "node")
+    linked = nodes.select("node", "first_doc").join(components, "node")
     leaders = skew_join(linked, aggregate(linked, ["component"], "min(first_doc) AS leader"), ["component"])
-    led = named.join(leaders.select("node", "leader"), "node", "left")
+    led = nodes.join(leaders.select("node", "leader"), "node", "left").filter("repeats OR leader IS NOT NULL")
     by_fingerprint = led.selectExpr("fingerprint", "coalesce(leader, first_doc) AS leader")
-    return skew_join(fingerprinted, by_fingerprint, ["fingerprint"])
+    joined = skew_join(fingerprinted, by_fingerprint, ["fingerprint"], "left")
+    return joined.selectExpr("* EXCEPT (leader)", "coalesce(leader, doc) AS leader")
 
 
 def _components(
