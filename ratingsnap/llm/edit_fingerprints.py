@@ -12,7 +12,7 @@ import heapq
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from hashlib import shake_128
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,9 @@ MIN_LIKENESS = 0.5
 # Characters are folded into the symbols 1 to 255. Symbol 0 ends a text, and no walk leaves it.
 _SYMBOLS = 256
 _COIN_PERIOD = 4093
-_STEPS_BETWEEN_TRIMS = 64
 _WALKED_AT_ONCE = 48 << 20
+# For so few walks, as over one very long text, a plain loop takes the same steps faster than NumPy does.
+_FEW_WALKS = 32
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -126,22 +127,35 @@ def fingerprints(texts: Iterable[str], seed: int = 0) -> np.ndarray:
     order = np.argsort(-sizes)
     data = np.concatenate([*encoded, symbols_of("")])
     places = np.repeat((np.cumsum(sizes) - sizes)[order], WALKS)
-    own_coin = np.tile(1 << np.arange(WALKS, dtype=np.uint8), len(order))
-
-    coins, schedule, bits = list(walk_coins(seed)), sampling_schedule(seed), np.zeros((BITS, len(order)), np.uint8)
-    due, bit, values = next(schedule)
-    for step in count():
-        if step % _STEPS_BETWEEN_TRIMS == 0:
-            walking = np.flatnonzero(data.take(places))
-            if not len(walking):
-                return np.packbits(bits.T[np.argsort(order)], axis=1).view(">i8").astype(np.int64)
-            places, own_coin = places[: walking[-1] + 1], own_coin[: walking[-1] + 1]
-        emitted = data.take(places)
-        while due == step:
-            sampled = emitted[bit // 64 :: WALKS]
-            np.copyto(bits[bit, : len(sampled)], values.take(sampled), where=sampled != 0)
-            due, bit, values = next(schedule)
-        places += (coins[step % _COIN_PERIOD].take(emitted) & own_coin) != 0
+    coins, bits, step = walk_coins(seed), np.zeros((BITS, len(order)), np.uint8), 0
+    for due, bit, values in sampling_schedule(seed):
+        if due > step:
+            places, step = _advanced(data, places, coins, range(step, due)), due
+        if not len(places):
+            break
+        emitted = data.take(places[bit // 64 :: WALKS])
+        np.copyto(bits[bit, : len(emitted)], values.take(emitted), where=emitted != 0)
+    return np.packbits(bits.T[np.argsort(order)], axis=1).view(">i8").astype(np.int64)
+
+
+def _advanced(data: np.ndarray, places: np.ndarray, coins: np.ndarray, steps: range) -> np.ndarray:
+    """The places of all walks after these steps, up to the last walk that has not finished."""
+    own_coins = np.tile(1 << np.arange(WALKS, dtype=np.uint8), len(places) // WALKS + 1)[: len(places)]
+    if len(places) > _FEW_WALKS:
+        for step in steps:
+            places += (coins[step % _COIN_PERIOD].take(data.take(places)) & own_coins) != 0
+    else:
+        symbols, table = data.data, coins.ravel().data
+        rows = [step % _COIN_PERIOD * _SYMBOLS for step in steps]
+        for walk, (place, own_coin) in enumerate(zip(places.tolist(), own_coins.tolist())):
+            for row in rows:
+                if table[row + symbols[place]] & own_coin:
+                    place += 1
+            places[walk] = place
+    walking = len(places)
+    while walking and not data[places[walking - 1]]:
+        walking -= 1
+    return places[:walking]
 
 
 def _band(number: str, shifts: Iterable[int]) -> str:
