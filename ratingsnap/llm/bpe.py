@@ -35,20 +35,19 @@ def encode(
     tokenizer = read_tokenizer(docs.sparkSession, tokenizer_file)
     texts = keyed_texts(docs)
     occurrences = materialize_as_table(chunk_occurrences(texts, mean_chunk_chars))
+    repeated = aggregate(occurrences, ["digest"], "count(*) AS copies").filter("copies > 1")
+    shared = materialize_as_table(skew_join(occurrences, repeated, ["digest"], "semi").distinct())
     # Both joins below read this one shuffle of the texts.
     packed = texts.select("doc", map_values("text", pack, "binary").alias("packed"))
 
-    counted = aggregate(occurrences, ["digest"], "count(*) AS copies", "min(struct(doc, start, end)) AS holder")
-    shared = counted.filter("copies > 1").select("digest", "holder.*")
-    held = aggregate(shared, ["doc"], "collect_list(struct(start, end, digest)) AS chunks")
-    holders = skew_join(packed, held, ["doc"], nulls_match=True).select("packed", "chunks")
+    firsts = aggregate(shared, ["digest"], "min(struct(doc, start, end)) AS first").select("digest", "first.*")
+    held = aggregate(firsts, ["doc"], "collect_list(struct(start, end, digest)) AS chunks")
+    holders = packed.join(held.hint("merge"), "doc").select("packed", "chunks")
     encoded = flat_map_rows(holders, partial(_encode_chunks, tokenizer), "digest binary, tokens binary")
 
-    placed = skew_join(occurrences, encoded, ["digest"])
-    reusable = aggregate(placed, ["doc"], "sort_array(collect_set(struct(start, end, string(tokens)))) AS chunks")
-    supplied = skew_join(packed, reusable, ["doc"], "left", nulls_match=True).selectExpr(
-        "doc.doc_id", "packed", "CAST(chunks AS array<struct<start: int, end: int, tokens: binary>>)"
-    )
+    placed = skew_join(shared, encoded.hint("merge"), ["digest"])
+    reusable = aggregate(placed, ["doc"], "sort_array(collect_list(struct(start, end, tokens))) AS chunks")
+    supplied = packed.join(reusable.hint("merge"), "doc", "left").select("doc.doc_id", "packed", "chunks")
     schema = "doc_id bigint, n_tokens bigint, token_ids binary, decoded string"
     assembled = flat_map_rows(supplied, partial(_encode_document, tokenizer, round_trip), schema)
     return assembled if round_trip else assembled.drop("decoded")
