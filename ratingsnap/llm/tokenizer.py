@@ -1,8 +1,9 @@
 """A BPE tokenizer of the ``tokenizers`` library that remembers the words it has encoded."""
 
 import re
-from collections.abc import Callable
+from bisect import bisect_left
 from functools import cached_property
+from itertools import accumulate, filterfalse
 
 import numpy as np
 import regex
@@ -19,8 +20,8 @@ _WORD_END = re.compile(f"[^{_SPACE}][{_SPACE}]")
 _LAST_WORD_END = regex.compile(_WORD_END.pattern, regex.REVERSE)
 
 # Bounds on a worker's memory; they change no result.
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
+_MEMO_BYTES = 160 << 20
+_BYTES_PER_WORD, _BYTES_PER_CHAR = 128, 4
 _CHARS_AT_ONCE = 1 << 18
 
 _PROBE = "It's 2024:  a\ttest of the words,\r\n\n don't é 中文 ."
@@ -43,13 +44,17 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, text: str) -> bytes:
         """The tokens of a text, put together from those of its words."""
         parts, start = [], 0
         while start < len(text):
             end = next_word_end(text, start + _CHARS_AT_ONCE, len(text))
-            parts.append(b"".join(map(self._known.__getitem__, _WORD.findall(text, start, end))))
+            words = _WORD.findall(text, start, end)
+            self._learn(words)
+            parts.append(b"".join(map(self._known.__getitem__, words)))
             start = end
         return b"".join(parts)
 
@@ -67,6 +72,19 @@ class WordTokenizer:
             return " ".join(self._spellings[ids].tolist())
         return self._library.decode(ids.tolist(), skip_special_tokens=False)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode the unknown ones among consecutive words in one call, and part their tokens by offset."""
+        if self._known_bytes > _MEMO_BYTES:
+            self._known, self._known_bytes = {}, 0
+        unknown = list(dict.fromkeys(filterfalse(self._known.__contains__, words)))
+        if unknown:
+            joined = "".join(unknown)
+            encoding = self._library.encode(joined, add_special_tokens=False)
+            ids, offsets = np.array(encoding.ids, self._id_type), encoding.offsets
+            cuts = [ids.itemsize * bisect_left(offsets, (end,)) for end in accumulate(map(len, unknown[:-1]))]
+            self._known.update(zip(unknown, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], [*cuts, None]))))
+            self._known_bytes += _BYTES_PER_WORD * len(unknown) + _BYTES_PER_CHAR * len(joined)
+
     @cached_property
     def _library(self) -> Tokenizer:
         library = Tokenizer.from_str(self._definition)
@@ -82,30 +100,12 @@ class WordTokenizer:
     def _id_type(self) -> str:
         return "<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4"
 
-    @cached_property
-    def _known(self) -> dict[str, bytes]:
-        return _Memo(self.encode_afresh)
-
-
-class _Memo(dict):
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        tokens = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = tokens
-        return tokens
-
 
 def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's JSON file to the executors as a :class:`WordTokenizer`. Its size is that of the vocabulary."""
     folder, slash, name = path.rpartition("/")
     definition = Folder(spark, folder + slash or ".").read_text(name)
     trial = WordTokenizer(definition)
-    if trial.encode(_PROBE) != trial.encode_afresh(_PROBE):
+    if b"".join(map(trial.encode_afresh, _WORD.findall(_PROBE))) != trial.encode_afresh(_PROBE):
         raise ValueError(f"the tokens of {path} reach across white space, so its chunks cannot be reused")
     return spark.sparkContext.broadcast(WordTokenizer(definition))

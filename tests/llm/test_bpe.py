@@ -12,7 +12,9 @@ from ratingsnap.llm import bpe
 from ratingsnap.llm.tokenizer import WordTokenizer
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 
-PIECES = [*"aeé'sΣİ1.中😀 \n\t\r\x1c\xa0", "  ", "'ll", "the", "<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", "\N{EM QUAD}"]
+# Characters that normalisation composes, reorders, expands or replaces.
+UNSTABLE = map(chr, [0x301, 0x323, 0x344, 0x958, 0x1100, 0x1161, 0x2001])
+PIECES = [*"aeé'sΣİ1.中😀 \n\t\r\x1c\xa0", "  ", "'ll", "the", "<|endoftext|>", *UNSTABLE]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
