@@ -15,8 +15,8 @@ from ratingsnap.operators.reduce import aggregate
 from ratingsnap.workspace import materialize_as_table
 
 MIN_LINES = 2
-# Any line of over fifty words is at least this long.
-LONG_LINE_CHARS = 100
+# Shorter lines repeat by chance in unrelated texts, so they go only as part of a run.
+LONG_LINE_CHARS = 20
 
 _PADDING = r"' \t\r'"
 
@@ -82,7 +82,8 @@ def _repeated_lines(docs: DataFrame, min_lines: int, long_line_chars: int) -> Da
     repeated = skew_join(lines, frequent, ["symbol"], "semi").distinct()
     cut = repeated.selectExpr("*", "position - row_number() OVER (PARTITION BY doc ORDER BY position) AS stretch")
     stretch = "OVER (PARTITION BY doc, stretch)"
-    measured = cut.selectExpr("*", f"count(*) {stretch} AS length", f"max(position) {stretch} - position + 1 AS remaining")
+    remaining = f"max(position) {stretch} - position + 1 AS remaining"
+    measured = cut.selectExpr("*", f"count(*) {stretch} AS length", remaining)
     ordered = measured.filter(f"length > 1 OR is_long OR {min_lines} = 1").sortWithinPartitions("doc", "position")
     return materialize_as_table(ordered.drop("stretch").withColumn("place", F.monotonically_increasing_id()))
 
@@ -101,7 +102,7 @@ def _later_copies(lines: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _merged(copies: DataFrame) -> DataFrame:
-    """Per document, the ``runs`` that its overlapping and adjacent copies make, and whether they leave it ``emptied``."""
+    """Per document, the ``runs`` that its overlapping and adjacent copies make, and whether it is ``emptied``."""
     order = "PARTITION BY doc ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     marked = copies.selectExpr("*", f"IF(start <= max(end) OVER ({order}), NULL, start) AS opens")
     grouped = marked.selectExpr("* EXCEPT (start)", "max(opens) OVER (PARTITION BY doc ORDER BY start, end) AS first")

@@ -16,7 +16,7 @@ def plain_dedup(rows: list[tuple], min_lines: int) -> list[tuple]:
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
         copied = set()
         for start, (_, first) in enumerate(filled):
-            for width in {min_lines, 1 if len(first) >= 100 else min_lines}:
+            for width in {min_lines, 1 if len(first) >= 20 else min_lines}:
                 window = tuple(line for _, line in filled[start : start + width])
                 if len(window) == width:
                     copied.update(range(start, start + width) if window in seen else ())
@@ -47,7 +47,7 @@ def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spread_spark):
 @pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_the_texts_equal_those_of_remembering_every_window(spark, min_lines):
     chance = random.Random(min_lines)
-    stock = ["", " ", "a", "a\r", *(prose(chance, 3) for _ in range(25)), *(prose(chance, 55) for _ in range(3))]
+    stock = ["", " ", "a", "a\r", *(prose(chance, 2) for _ in range(25)), *(prose(chance, 55) for _ in range(3))]
     documents = [chance.choices(stock, k=chance.randint(1, 5)) for _ in range(30)]
     for _ in range(30):
         documents.append([prose(chance, 4), *chance.choice(documents)[chance.randint(0, 1) : 7], chance.choice(stock)])
