@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left
 from functools import cached_property
 from itertools import accumulate, filterfalse
+from pathlib import Path
 
 import numpy as np
 import regex
@@ -102,9 +103,9 @@ class WordTokenizer:
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors as a :class:`WordTokenizer`. Its size is that of the vocabulary."""
-    folder, slash, name = path.rpartition("/")
-    definition = Folder(spark, folder + slash or ".").read_text(name)
+    """Send a tokenizer's JSON file, given by local path or URI, to the executors. Only its vocabulary sets its size."""
+    folder, _, name = path.rpartition("/")
+    definition = Folder(spark, folder).read_text(name) if ":/" in path else Path(path).read_text(encoding="utf-8")
     trial = WordTokenizer(definition)
     if b"".join(map(trial.encode_afresh, _WORD.findall(_PROBE))) != trial.encode_afresh(_PROBE):
         raise ValueError(f"the tokens of {path} reach across white space, so its chunks cannot be reused")
