@@ -1,8 +1,8 @@
 """Grouping documents whose fingerprints are linked, directly or through others.
 
 Equal fingerprints become one node first, and nodes are compared only where they share a cell. A cell is cut into
-strips of bounded size that spread over the cluster. A strip returns a spanning forest and not its pairs, so it emits
-fewer links than it has members while losing no connection.
+strips of bounded size that spread over the cluster. A strip returns not its pairs but one link per member, to the
+lowest node that it is connected with, which loses no connection and leaves few passes to the component search.
 
 Comparing within strips is enough to connect most of a large group of near copies. Only the nodes that are then still
 outside their cell's largest component are compared with the rest of the cell, one tile of two strips at a time.
@@ -99,15 +99,19 @@ def _links(dealt: DataFrame, nodes: DataFrame, pair_test: Callable[[pa.StructArr
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch["members"], 4 << 20) if len(part)):
             members = part.flatten()
-            ends = np.array(list(_spanning_forest(part, pair_test(members))), np.int64).reshape(-1, 2)
-            nodes = members.field("node").to_numpy()
-            yield pa.record_batch({"node": nodes[ends[:, 0]], "neighbour": nodes[ends[:, 1]]})
+            numbers, trees = members.field("node").to_numpy(), _trees(part, pair_test(members))
+            lowest = numbers.copy()
+            np.minimum.at(lowest, trees, numbers)
+            yield pa.record_batch({"node": numbers, "neighbour": lowest[trees]}).filter(numbers != lowest[trees])
 
     return tiles.mapInArrow(link, "node long, neighbour long")
 
 
-def _spanning_forest(tiles: pa.ListArray, is_link: PairTest) -> Iterator[tuple[int, int]]:
-    """Test the members that lie 1, 2, ... places apart in all tiles at once, skipping those already connected."""
+def _trees(tiles: pa.ListArray, is_link: PairTest) -> np.ndarray:
+    """For each member, the number of one member that stands for all those connected with it in its tile.
+
+    Members that lie 1, 2, ... places apart are tested in all tiles at once, unless they are connected already.
+    """
     members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
     strip, facing = members.field("strip").to_numpy(), members.field("facing").to_numpy()
     tile_end = np.repeat(np.cumsum(sizes), sizes)
@@ -120,4 +124,4 @@ def _spanning_forest(tiles: pa.ListArray, is_link: PairTest) -> Iterator[tuple[i
             if tree[one] != tree[one + gap]:
                 trees = tree[tile_start[one] : tile_end[one]]
                 trees[trees == tree[one + gap]] = tree[one]
-                yield one, one + gap
+    return tree
