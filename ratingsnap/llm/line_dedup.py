@@ -8,7 +8,7 @@ as all its occurrences agree. The earliest occurrence stays and the others go.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingsnap.llm.documents import keyed_rows, keyed_texts, let
+from ratingsnap.llm.documents import keyed_rows, keyed_texts, let, with_findings
 from ratingsnap.llm.suffix_array import SuffixArray
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate
@@ -53,12 +53,12 @@ def _rewritten(docs: DataFrame, min_lines: int, long_line_chars: int) -> DataFra
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
     lines = _repeated_lines(docs, min_lines, long_line_chars)
-    runs = materialize_as_table(_merged(_later_copies(lines, min_lines)))
+    runs = _merged(_later_copies(lines, min_lines))
 
     split = r"split(row.text, '\n')"
     filled = f"array_compact(transform({split}, (line, number) -> IF(btrim(line, {_PADDING}) = '', NULL, number)))"
     numbered = "transform(runs, run -> struct(filled[run.start] AS start, filled[run.end - 1] + 1 AS end))"
-    located = skew_join(keyed_rows(docs), runs, ["doc"], "left").selectExpr(
+    located = with_findings(keyed_rows(docs), runs).selectExpr(
         "row",
         "emptied IS TRUE AS emptied",
         f"IF(runs IS NULL, array(), {let('filled', filled, numbered)}) AS removed_runs",
