@@ -17,7 +17,7 @@ from ratingsnap.settings import REPORT_DATE
 from ratingsnap.sources.files import Folder
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.golden import golden_tables
-from tests.support.tables import rows_of, write_warehouse
+from tests.support.tables import rows_of, shuffled_rows, write_warehouse
 
 
 def stopping_before_publication():
@@ -86,6 +86,15 @@ def test_a_refresh_follows_every_kind_of_new_row_and_can_be_repeated(spark, gold
         assert actions == {1: "kept", 6: "inserted", **dict.fromkeys([2, 3, 8, 9, 11, 12], "updated")}
 
 
+def test_a_small_refresh_shuffles_a_small_part_of_what_the_report_does(spread_spark, sample_source, tmp_path):
+    spread_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    warehouse, table = Warehouse.from_parquet(spread_spark, sample_source), StoredTable(spread_spark, str(tmp_path))
+    whole = shuffled_rows(spread_spark, lambda: changes.store_report(table, warehouse, REPORT_DATE))
+    entity = table.read().selectExpr("max(entity_id)").first()[0]
+    batch = {"scenario_current": warehouse.raw("scenario_current").filter(f"entity_id = {entity}")}
+    assert shuffled_rows(spread_spark, lambda: changes.refresh_report(table, warehouse, batch)) < whole / 50
+
+
 def test_accepted_and_quarantined_scenarios_add_up_to_the_input(spark, hostile_source, tmp_path):
     scenario_quarantine(spark, hostile_source, str(tmp_path))
     accepted, quarantined = (StoredTable(spark, str(tmp_path / name)).read() for name in ("accepted", "quarantine"))
