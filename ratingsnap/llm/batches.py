@@ -1,6 +1,7 @@
 """Python steps over Arrow batches, with memory bounded by bytes and not by rows."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,18 @@ def map_values(column: Column | str, function: Callable, result_type: str) -> Co
 
 def flat_map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that ``function(*row)`` yields for every row."""
+    return flat_map_slices(rows, lambda *columns: chain.from_iterable(map(function, *columns)), schema)
+
+
+def flat_map_slices(
+    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """The tuples that ``function(*columns)`` yields for every slice of the rows, given one list per column."""
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch)):
-            made = [out for row in zip(*(column.to_pylist() for column in part.columns)) for out in function(*row)]
+        for part in (part for batch in batches for part in slices(batch, max_bytes)):
+            made = list(function(*(column.to_pylist() for column in part.columns)))
             yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
 
     return rows.mapInArrow(apply, schema)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from ratingsnap.llm.batches import code_points, flat_map_rows, map_values, pack, unpack
+from ratingsnap.llm.batches import code_points, flat_map_rows, flat_map_slices, map_values, pack, unpack
 from ratingsnap.llm.documents import DOC_TYPE, keyed_texts
 from ratingsnap.llm.tokenizer import WordTokenizer, next_word_end, previous_word_end, read_tokenizer
 from ratingsnap.operators.joins import skew_join
@@ -22,6 +22,8 @@ from ratingsnap.workspace import materialize_as_table
 
 MEAN_CHUNK_CHARS = 1024
 
+_PACKED_AT_ONCE = 2 << 20
+
 
 def encode(
     docs: DataFrame, tokenizer_file: str, *, round_trip: bool = False, mean_chunk_chars: int = MEAN_CHUNK_CHARS
@@ -43,13 +45,14 @@ def encode(
     firsts = aggregate(shared, ["digest"], "min(struct(doc, start, end)) AS first").select("digest", "first.*")
     held = aggregate(firsts, ["doc"], "collect_list(struct(start, end, digest)) AS chunks")
     holders = packed.join(held.hint("merge"), "doc").select("packed", "chunks")
-    encoded = flat_map_rows(holders, partial(_encode_chunks, tokenizer), "digest binary, tokens binary")
+    encode_chunks = partial(_encode_chunks, tokenizer)
+    encoded = flat_map_slices(holders, encode_chunks, "digest binary, tokens binary", _PACKED_AT_ONCE)
 
     placed = skew_join(shared, encoded.hint("merge"), ["digest"])
     reusable = aggregate(placed, ["doc"], "sort_array(collect_list(struct(start, end, tokens))) AS chunks")
     supplied = packed.join(reusable.hint("merge"), "doc", "left").select("doc.doc_id", "packed", "chunks")
     schema = "doc_id bigint, n_tokens bigint, token_ids binary, decoded string"
-    assembled = flat_map_rows(supplied, partial(_encode_document, tokenizer, round_trip), schema)
+    assembled = flat_map_slices(supplied, partial(_encode_documents, tokenizer, round_trip), schema, _PACKED_AT_ONCE)
     return assembled if round_trip else assembled.drop("decoded")
 
 
@@ -85,44 +88,54 @@ def chunk_bounds(text: str, mean_chars: int) -> Iterator[tuple[int, int]]:
     yield start, len(text)
 
 
-def _encode_chunks(tokenizer: Broadcast, packed: bytes, chunks: list[dict]) -> Iterator[tuple]:
-    text = unpack(packed)
-    for chunk in chunks:
-        yield chunk["digest"], tokenizer.value.encode(text[chunk["start"] : chunk["end"]])
-
-
-def _encode_document(
-    tokenizer: Broadcast, round_trip: bool, doc_id: int | None, packed: bytes, chunks: list[dict] | None
-) -> Iterator[tuple]:
-    ids = tokenizer.value.ids(assemble(tokenizer.value, unpack(packed), chunks or []))
-    yield doc_id, len(ids), ids.astype("<u4").tobytes(), tokenizer.value.decode(ids) if round_trip else None
-
-
-def assemble(tokenizer: WordTokenizer, text: str, chunks: list[dict]) -> bytearray:
-    """The tokens of a text, given the ``start``, ``end`` and ``tokens`` of some of its chunks in order."""
-    tokens, done = bytearray(), 0
-    for chunk in [*chunks, {"start": len(text), "end": len(text), "tokens": b""}]:
-        _join(tokenizer, text, tokens, done, chunk["start"], tokenizer.encode(text[done : chunk["start"]]))
-        _join(tokenizer, text, tokens, chunk["start"], chunk["end"], chunk["tokens"])
-        done = chunk["end"]
-    return tokens
+def assemble(tokenizer: WordTokenizer, texts: list[str], chunks: list[list[dict]]) -> Iterator[bytearray]:
+    """The tokens of each text, given the ``start``, ``end`` and ``tokens`` of some of its chunks in order."""
+    gaps = [
+        text[start:end]
+        for text, own in zip(texts, chunks)
+        for start, end in zip([0, *(chunk["end"] for chunk in own)], [*(chunk["start"] for chunk in own), None])
+    ]
+    encoded_gaps = iter(tokenizer.encode_all(gaps))
+    for text, own in zip(texts, chunks):
+        tokens, done = bytearray(), 0
+        for chunk in own:
+            _join(tokenizer, text, tokens, done, chunk["start"], next(encoded_gaps))
+            _join(tokenizer, text, tokens, chunk["start"], chunk["end"], chunk["tokens"])
+            done = chunk["end"]
+        _join(tokenizer, text, tokens, done, len(text), next(encoded_gaps))
+        yield tokens
 
 
 def _join(tokenizer: WordTokenizer, text: str, tokens: bytearray, seam: int, end: int, added: bytes) -> None:
     """Extend the ``tokens`` of ``text[:seam]`` by those ``added`` for ``text[seam:end]``, repairing the join.
 
-    A window around the seam grows by a word on each side until encoding it anew leaves both outer words as they were.
+    A window around the seam grows by a word on each side until, encoded anew, it starts and ends with the very tokens
+    that it replaces. As no token reaches past a word, the result is exactly that of encoding ``text[:end]``.
     """
     if seam in (0, end):
         tokens += added
         return
-    left = right = seam
-    agreed = False
+    left, right, width, agreed = seam, seam, tokenizer.id_type.itemsize, False
     while not agreed:
-        wider_left, wider_right = previous_word_end(text, left), next_word_end(text, right, end)
-        fresh = tokenizer.encode_afresh(text[wider_left:wider_right])
-        first, last = tokenizer.encode(text[wider_left:left]), tokenizer.encode(text[right:wider_right])
-        agreed = fresh.startswith(first) and fresh.endswith(last)
-        left, right = wider_left, wider_right
-    stale_before, stale_after = len(tokenizer.encode(text[left:seam])), len(tokenizer.encode(text[seam:right]))
-    tokens[len(tokens) - stale_before :] = fresh + added[stale_after:]
+        left, right = previous_word_end(text, left), next_word_end(text, right, end)
+        before, after, fresh = map(tokenizer.encode, (text[left:seam], text[seam:right], text[left:right]))
+        agreed = (left == 0 or fresh.startswith(before[:width])) and (right == end or fresh.endswith(after[-width:]))
+    tokens[len(tokens) - len(before) :] = fresh + added[len(after) :]
+
+
+def _encode_chunks(tokenizer: Broadcast, packed: list[bytes], chunks: list[list[dict]]) -> Iterator[tuple]:
+    texts = {
+        chunk["digest"]: text[chunk["start"] : chunk["end"]]
+        for text, own in zip(map(unpack, packed), chunks)
+        for chunk in own
+    }
+    return zip(texts, tokenizer.value.encode_all(list(texts.values())))
+
+
+def _encode_documents(
+    tokenizer: Broadcast, round_trip: bool, doc_ids: list, packed: list[bytes], chunks: list[list[dict] | None]
+) -> Iterator[tuple]:
+    assembled = assemble(tokenizer.value, list(map(unpack, packed)), [own or [] for own in chunks])
+    for doc_id, tokens in zip(doc_ids, assembled):
+        ids = np.frombuffer(tokens, tokenizer.value.id_type)
+        yield doc_id, len(ids), ids.astype("<u4").tobytes(), tokenizer.value.decode(ids) if round_trip else None

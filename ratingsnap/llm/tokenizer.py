@@ -1,29 +1,34 @@
-"""A BPE tokenizer of the ``tokenizers`` library that remembers the words it has encoded."""
+"""A BPE tokenizer of the ``tokenizers`` library that encodes each distinct word only once."""
 
 import re
-from bisect import bisect_left
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import accumulate, filterfalse
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from ratingsnap.llm.batches import slices
 from ratingsnap.sources.files import Folder
 
 # Unicode's white space. A word is a run of other characters, together with the white space before it.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_ASCII_SPACE = "\t\n\v\f\r "
+_WIDE_SPACE = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+_SPACE = _ASCII_SPACE + _WIDE_SPACE
+
+_IS_ASCII_SPACE = bytes(chr(byte) in _ASCII_SPACE for byte in range(256))
+_WIDE_SPACE_BYTES = re.compile("|".join(_WIDE_SPACE).encode())
 _WORD_END = re.compile(f"[^{_SPACE}][{_SPACE}]")
 _LAST_WORD_END = regex.compile(_WORD_END.pattern, regex.REVERSE)
 
 # Bounds on a worker's memory; they change no result.
-_MEMO_BYTES = 160 << 20
-_BYTES_PER_WORD, _BYTES_PER_CHAR = 128, 4
-_CHARS_AT_ONCE = 1 << 18
+_REMEMBERED_BYTES = 48 << 20
+_BYTES_PER_CALL = 4 << 10
 
 _PROBE = "It's 2024:  a\ttest of the words,\r\n\n don't é 中文 ."
 
@@ -41,31 +46,27 @@ def previous_word_end(text: str, end: int) -> int:
 
 
 class WordTokenizer:
-    """Encodes to ``tokens``, which are ids packed into the fewest whole bytes. No token may reach past a word's end."""
+    """Encodes to ``tokens``, which are ids packed as ``id_type``. No token may reach past the end of a word."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.schema({"word": pa.string(), "tokens": pa.binary()}).empty_table()
+
+    @cached_property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(self, text: str) -> bytes:
-        """The tokens of a text, put together from those of its words."""
-        parts, start = [], 0
-        while start < len(text):
-            end = next_word_end(text, start + _CHARS_AT_ONCE, len(text))
-            words = _WORD.findall(text, start, end)
-            self._learn(words)
-            parts.append(b"".join(map(self._known.__getitem__, words)))
-            start = end
-        return b"".join(parts)
-
-    def encode_afresh(self, text: str) -> bytes:
         """The tokens of a text, straight from the library."""
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, self._id_type).tobytes()
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
-    def ids(self, tokens: bytes) -> np.ndarray:
-        """The ids in packed tokens."""
-        return np.frombuffer(tokens, self._id_type)
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The tokens of each text, put together from those of its words."""
+        words = _split_into_words(texts)
+        coded = words.values.dictionary_encode()
+        tokens = self._tokens_of(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, tokens), b"").to_pylist()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of these ids, special tokens included. Without a decoder, that is their spellings with spaces."""
@@ -73,18 +74,28 @@ class WordTokenizer:
             return " ".join(self._spellings[ids].tolist())
         return self._library.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode the unknown ones among consecutive words in one call, and part their tokens by offset."""
-        if self._known_bytes > _MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = list(dict.fromkeys(filterfalse(self._known.__contains__, words)))
-        if unknown:
-            joined = "".join(unknown)
-            encoding = self._library.encode(joined, add_special_tokens=False)
-            ids, offsets = np.array(encoding.ids, self._id_type), encoding.offsets
-            cuts = [ids.itemsize * bisect_left(offsets, (end,)) for end in accumulate(map(len, unknown[:-1]))]
-            self._known.update(zip(unknown, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], [*cuts, None]))))
-            self._known_bytes += _BYTES_PER_WORD * len(unknown) + _BYTES_PER_CHAR * len(joined)
+    def _tokens_of(self, words: pa.Array) -> pa.Array:
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        learned = self._learn(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+        both = pa.concat_tables([known, learned])
+        return both["tokens"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """Words from inside a text stay words when they are strung together, which spares the library many calls."""
+        is_inner = pc.match_substring_regex(words, f"^[{_SPACE}]+[^{_SPACE}]")
+        inner, outer = words.filter(is_inner), words.filter(pc.invert(is_inner))
+        tokens = [self._encode_together(some) for some in slices(inner, _BYTES_PER_CALL)]
+        tokens.append(pa.array(map(self.encode, outer.to_pylist()), pa.binary()))
+        return pa.table({"word": pa.concat_arrays([inner, outer]), "tokens": pa.concat_arrays(tokens)})
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        encoding = self._library.encode("".join(words.to_pylist()), add_special_tokens=False)
+        lengths = pc.utf8_length(words).to_numpy()
+        firsts = np.searchsorted([start for start, _ in encoding.offsets], np.cumsum(lengths) - lengths)
+        bounds = np.append(firsts, len(encoding)) * self.id_type.itemsize
+        return _cut(np.array(encoding.ids, self.id_type).tobytes(), bounds, pa.binary())
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -97,16 +108,30 @@ class WordTokenizer:
     def _spellings(self) -> np.ndarray:
         return np.array([self._library.id_to_token(id_) for id_ in range(self._library.get_vocab_size())], object)
 
-    @cached_property
-    def _id_type(self) -> str:
-        return "<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4"
-
 
 def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's JSON file, given by local path or URI, to the executors. Only its vocabulary sets its size."""
     folder, _, name = path.rpartition("/")
     definition = Folder(spark, folder).read_text(name) if ":/" in path else Path(path).read_text(encoding="utf-8")
-    trial = WordTokenizer(definition)
-    if b"".join(map(trial.encode_afresh, _WORD.findall(_PROBE))) != trial.encode_afresh(_PROBE):
+    trial, (words,) = WordTokenizer(definition), _split_into_words([_PROBE]).to_pylist()
+    if b"".join(map(trial.encode, words)) != trial.encode(_PROBE):
         raise ValueError(f"the tokens of {path} reach across white space, so its chunks cannot be reused")
     return spark.sparkContext.broadcast(WordTokenizer(definition))
+
+
+def _split_into_words(texts: Sequence[str]) -> pa.ListArray:
+    encoded = [text.encode() for text in texts]
+    data, text_bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+    is_space = np.frombuffer(data.translate(_IS_ASCII_SPACE), bool).copy()
+    for space in _WIDE_SPACE_BYTES.finditer(data):
+        is_space[space.start() : space.end()] = True
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound)
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), _cut(data, bounds, pa.string()))
+
+
+def _cut(data: bytes, bounds: np.ndarray, piece_type: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(piece_type, len(bounds) - 1, buffers)

@@ -33,7 +33,8 @@ def test_joins_are_repaired_wherever_the_cuts_fall(tokenizer, pieces, cuts, step
     text = "".join(pieces)
     bounds = sorted({0, len(text), *(cut for cut in cuts if cut < len(text))})
     chunks = [{"start": a, "end": b, "tokens": tokenizer.encode(text[a:b])} for a, b in zip(bounds, bounds[1:])]
-    assert bpe.assemble(tokenizer, text, chunks[::step]) == tokenizer.encode_afresh(text)
+    assembled = bpe.assemble(tokenizer, [text, "", text], [chunks[::step], [], []])
+    assert list(assembled) == [tokenizer.encode(text), b"", tokenizer.encode(text)]
 
 
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
