@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,16 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
+_OWN_BYTES = attrgetter("nbytes")
 
-def slices(batch, max_bytes: int = SLICE_BYTES) -> Iterator:
+
+def slices(batch, max_bytes: int = SLICE_BYTES, weigh: Callable = _OWN_BYTES) -> Iterator:
     """Consecutive parts of an Arrow array or batch, each of at most ``max_bytes`` or of a single row."""
-    if len(batch) <= 1 or batch.nbytes <= max_bytes:
+    if len(batch) <= 1 or weigh(batch) <= max_bytes:
         yield batch
     else:
-        yield from slices(batch.slice(0, len(batch) // 2), max_bytes)
-        yield from slices(batch.slice(len(batch) // 2), max_bytes)
+        yield from slices(batch.slice(0, len(batch) // 2), max_bytes, weigh)
+        yield from slices(batch.slice(len(batch) // 2), max_bytes, weigh)
 
 
 def map_values(column: Column | str, function: Callable, result_type: str) -> Column:
@@ -40,13 +43,17 @@ def flat_map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], sch
 
 
 def flat_map_slices(
-    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, max_bytes: int = SLICE_BYTES
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
+    weigh: Callable = _OWN_BYTES,
 ) -> DataFrame:
     """The tuples that ``function(*columns)`` yields for every slice of the rows, given one list per column."""
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, max_bytes)):
+        for part in (part for batch in batches for part in slices(batch, max_bytes, weigh)):
             made = list(function(*(column.to_pylist() for column in part.columns)))
             yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
 

@@ -5,13 +5,14 @@ the chunks' digests, encodes each repeated chunk once and hands its tokens to al
 fall inside a word, so the text around each join is encoded again until it agrees with the tokens on both sides.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratingsnap.llm.batches import code_points, flat_map_rows, flat_map_slices, map_values, pack, unpack
 from ratingsnap.llm.documents import DOC_TYPE, keyed_texts
@@ -22,7 +23,7 @@ from ratingsnap.workspace import materialize_as_table
 
 MEAN_CHUNK_CHARS = 1024
 
-_PACKED_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 5 << 20
 
 
 def encode(
@@ -40,19 +41,18 @@ def encode(
     repeated = aggregate(occurrences, ["digest"], "count(*) AS copies").filter("copies > 1")
     shared = materialize_as_table(skew_join(occurrences, repeated, ["digest"], "semi").distinct())
     # Both joins below read this one shuffle of the texts.
-    packed = texts.select("doc", map_values("text", pack, "binary").alias("packed"))
+    packed = texts.select("doc", map_values("text", pack, "binary").alias("packed"), F.octet_length("text").alias("bytes"))
 
     firsts = aggregate(shared, ["digest"], "min(struct(doc, start, end)) AS first").select("digest", "first.*")
     held = aggregate(firsts, ["doc"], "collect_list(struct(start, end, digest)) AS chunks")
-    holders = packed.join(held.hint("merge"), "doc").select("packed", "chunks")
-    encode_chunks = partial(_encode_chunks, tokenizer)
-    encoded = flat_map_slices(holders, encode_chunks, "digest binary, tokens binary", _PACKED_AT_ONCE)
+    holders = packed.join(held.hint("merge"), "doc").select("bytes", "packed", "chunks")
+    encoded = _in_lots(holders, partial(_encode_chunks, tokenizer), "digest binary, tokens binary")
 
     placed = skew_join(shared, encoded.hint("merge"), ["digest"])
     reusable = aggregate(placed, ["doc"], "sort_array(collect_list(struct(start, end, tokens))) AS chunks")
-    supplied = packed.join(reusable.hint("merge"), "doc", "left").select("doc.doc_id", "packed", "chunks")
+    supplied = packed.join(reusable.hint("merge"), "doc", "left").select("bytes", "doc.doc_id", "packed", "chunks")
     schema = "doc_id bigint, n_tokens bigint, token_ids binary, decoded string"
-    assembled = flat_map_slices(supplied, partial(_encode_documents, tokenizer, round_trip), schema, _PACKED_AT_ONCE)
+    assembled = _in_lots(supplied, partial(_encode_documents, tokenizer, round_trip), schema)
     return assembled if round_trip else assembled.drop("decoded")
 
 
@@ -123,6 +123,17 @@ def _join(tokenizer: WordTokenizer, text: str, tokens: bytearray, seam: int, end
     tokens[len(tokens) - len(before) :] = fresh + added[len(after) :]
 
 
+def _in_lots(rows: DataFrame, function: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply a function to the columns after ``bytes``, in lots that stay small however well their texts pack."""
+    return flat_map_slices(
+        rows,
+        lambda _, *columns: function(*columns),
+        schema,
+        _TEXT_BYTES_AT_ONCE,
+        weigh=lambda lot: lot["bytes"].to_numpy().sum(dtype=np.int64),
+    )
+
+
 def _encode_chunks(tokenizer: Broadcast, packed: list[bytes], chunks: list[list[dict]]) -> Iterator[tuple]:
     texts = {
         chunk["digest"]: text[chunk["start"] : chunk["end"]]
