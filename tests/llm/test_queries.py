@@ -30,8 +30,8 @@ def test_line_dedup_equals_remembering_every_window(spark, sample_source, texts)
 
 @pytest.mark.parametrize(("query", "plain"), [(queries.secret_scan, test_secret_scan), (queries.pii_scan, test_pii)])
 def test_a_scan_equals_its_plain_patterns(spark, sample_source, texts, query, plain):
-    found = query(spark, sample_source).drop("spans").collect()
-    assert unordered(found) == unordered(plain.plain_report(*row) for row in texts)
+    expected = unordered(plain.plain_report(*row) for row in texts)
+    assert unordered(row[: len(expected[0])] for row in query(spark, sample_source).collect()) == expected
 
 
 def test_token_digests_equal_those_of_the_library(spark, sample_source, texts):
