@@ -10,13 +10,12 @@ from functools import partial
 from hashlib import blake2b
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.llm.batches import code_points, flat_map_rows, flat_map_slices, map_values, pack, unpack
 from ratingsnap.llm.documents import DOC_TYPE, keyed_texts
-from ratingsnap.llm.tokenizer import WordTokenizer, next_word_end, previous_word_end, read_tokenizer
+from ratingsnap.llm.tokenizer import SharedTokenizer, WordTokenizer, next_word_end, previous_word_end, read_tokenizer
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate
 from ratingsnap.workspace import materialize_as_table
@@ -59,7 +58,7 @@ def encode(
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each row's ``doc_id`` and the text ``decoded`` from its ``token_ids``, special tokens included; null is empty."""
     tokenizer = read_tokenizer(encoded.sparkSession, tokenizer_file)
-    decoded = map_values("token_ids", lambda ids: tokenizer.value.decode(np.frombuffer(ids or b"", "<u4")), "string")
+    decoded = map_values("token_ids", lambda ids: tokenizer.local.decode(np.frombuffer(ids or b"", "<u4")), "string")
     return encoded.select("doc_id", decoded.alias("decoded"))
 
 
@@ -134,19 +133,19 @@ def _in_lots(rows: DataFrame, function: Callable[..., Iterator[tuple]], schema:
     )
 
 
-def _encode_chunks(tokenizer: Broadcast, packed: list[bytes], chunks: list[list[dict]]) -> Iterator[tuple]:
+def _encode_chunks(tokenizer: SharedTokenizer, packed: list[bytes], chunks: list[list[dict]]) -> Iterator[tuple]:
     texts = {
         chunk["digest"]: text[chunk["start"] : chunk["end"]]
         for text, own in zip(map(unpack, packed), chunks)
         for chunk in own
     }
-    return zip(texts, tokenizer.value.encode_all(list(texts.values())))
+    return zip(texts, tokenizer.local.encode_all(list(texts.values())))
 
 
 def _encode_documents(
-    tokenizer: Broadcast, round_trip: bool, doc_ids: list, packed: list[bytes], chunks: list[list[dict] | None]
+    tokenizer: SharedTokenizer, round_trip: bool, doc_ids: list, packed: list[bytes], chunks: list[list[dict] | None]
 ) -> Iterator[tuple]:
-    assembled = assemble(tokenizer.value, list(map(unpack, packed)), [own or [] for own in chunks])
+    assembled = assemble(tokenizer.local, list(map(unpack, packed)), [own or [] for own in chunks])
     for doc_id, tokens in zip(doc_ids, assembled):
-        ids = np.frombuffer(tokens, tokenizer.value.id_type)
-        yield doc_id, len(ids), ids.astype("<u4").tobytes(), tokenizer.value.decode(ids) if round_trip else None
+        ids = np.frombuffer(tokens, tokenizer.local.id_type)
+        yield doc_id, len(ids), ids.astype("<u4").tobytes(), tokenizer.local.decode(ids) if round_trip else None

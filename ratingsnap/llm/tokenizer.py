@@ -2,14 +2,12 @@
 
 import re
 from collections.abc import Sequence
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -49,13 +47,12 @@ class WordTokenizer:
     """Encodes to ``tokens``, which are ids packed as ``id_type``. No token may reach past the end of a word."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        self._spellings = np.array(list(map(self._library.id_to_token, range(self._library.get_vocab_size()))), object)
         self._known = pa.schema({"word": pa.string(), "tokens": pa.binary()}).empty_table()
-
-    @cached_property
-    def id_type(self) -> np.dtype:
-        """The narrowest type that holds every id."""
-        return np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
+        self.id_type = np.dtype("<u2" if len(self._spellings) <= 1 << 16 else "<u4")
 
     def encode(self, text: str) -> bytes:
         """The tokens of a text, straight from the library."""
@@ -97,26 +94,30 @@ class WordTokenizer:
         bounds = np.append(firsts, len(encoding)) * self.id_type.itemsize
         return _cut(np.array(encoding.ids, self.id_type).tobytes(), bounds, pa.binary())
 
-    @cached_property
-    def _library(self) -> Tokenizer:
-        library = Tokenizer.from_str(self._definition)
-        library.no_truncation()
-        library.no_padding()
-        return library
 
-    @cached_property
-    def _spellings(self) -> np.ndarray:
-        return np.array([self._library.id_to_token(id_) for id_ in range(self._library.get_vocab_size())], object)
+class SharedTokenizer:
+    """A tokenizer as tasks carry it. Only its definition is broadcast, so workers need no code to receive it."""
+
+    def __init__(self, spark: SparkSession, definition: str):
+        self._broadcast = spark.sparkContext.broadcast({"definition": definition})
+
+    @property
+    def local(self) -> WordTokenizer:
+        """This worker's instance. It lives in the broadcast value, and so remembers words from task to task."""
+        kept = self._broadcast.value
+        if "instance" not in kept:
+            kept["instance"] = WordTokenizer(kept["definition"])
+        return kept["instance"]
 
 
-def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+def read_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
     """Send a tokenizer's JSON file, given by local path or URI, to the executors. Only its vocabulary sets its size."""
     folder, _, name = path.rpartition("/")
     definition = Folder(spark, folder).read_text(name) if ":/" in path else Path(path).read_text(encoding="utf-8")
     trial, (words,) = WordTokenizer(definition), _split_into_words([_PROBE]).to_pylist()
     if b"".join(map(trial.encode, words)) != trial.encode(_PROBE):
         raise ValueError(f"the tokens of {path} reach across white space, so its chunks cannot be reused")
-    return spark.sparkContext.broadcast(WordTokenizer(definition))
+    return SharedTokenizer(spark, definition)
 
 
 def _split_into_words(texts: Sequence[str]) -> pa.ListArray:
