@@ -40,7 +40,9 @@ def encode(
     repeated = aggregate(occurrences, ["digest"], "count(*) AS copies").filter("copies > 1")
     shared = materialize_as_table(skew_join(occurrences, repeated, ["digest"], "semi").distinct())
     # Both joins below read this one shuffle of the texts.
-    packed = texts.select("doc", map_values("text", pack, "binary").alias("packed"), F.octet_length("text").alias("bytes"))
+    packed = texts.select(
+        "doc", map_values("text", pack, "binary").alias("packed"), F.octet_length("text").alias("bytes")
+    )
 
     firsts = aggregate(shared, ["digest"], "min(struct(doc, start, end)) AS first").select("digest", "first.*")
     held = aggregate(firsts, ["doc"], "collect_list(struct(start, end, digest)) AS chunks")

@@ -18,7 +18,8 @@ PLAIN = {
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
-PIECES = ["PassWord", "passwd", "ſecret", "TOKEN", "api_key", "ApiKey", "AKIA", "MADEUP00", "0123abcd" * 2, *"=: \"'é😀\n"]
+PIECES = ["PassWord", "passwd", "ſecret", "TOKEN", "api_key", "ApiKey", "AKIA", "MADEUP00", "0123abcd" * 2]
+PIECES += "=: \"'é😀\n"
 
 
 def plain_report(doc_id: int | None, text: str | None) -> tuple:
@@ -70,7 +71,7 @@ def test_only_the_rule_without_fixed_text_scans_everything():
 
 def test_no_query_loses_a_text_that_its_pattern_matches():
     chance = random.Random(7)
-    parts = ["ab", "B", "é", "a?", "(?:ab|c)", "(ba)+", "[ab]", "[^a]", "[a-c]", ".", "c*", "b{2,}", r"\b", "(?!a)", "|"]
+    parts = r"ab B é a? (?:ab|c) (ba)+ [ab] [^a] [a-c] . c* b{2,} \b (?!a) |".split()
     texts = ["".join(chance.choices("aabbBcé ", k=9)) for _ in range(300)]
     folded = [text.encode().lower() for text in texts]
     trigrams = [[int.from_bytes(text[at : at + 3], "big") for at in range(len(text) - 2)] for text in folded]
