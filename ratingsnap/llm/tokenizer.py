@@ -53,6 +53,8 @@ class WordTokenizer:
         self._spellings = np.array(list(map(self._library.id_to_token, range(self._library.get_vocab_size()))), object)
         self._known = pa.schema({"word": pa.string(), "tokens": pa.binary()}).empty_table()
         self.id_type = np.dtype("<u2" if len(self._spellings) <= 1 << 16 else "<u4")
+        if b"".join(map(self.encode, _split_into_words([_PROBE]).values.to_pylist())) != self.encode(_PROBE):
+            raise ValueError("this tokenizer's tokens reach across white space, so its chunks cannot be reused")
 
     def encode(self, text: str) -> bytes:
         """The tokens of a text, straight from the library."""
@@ -114,9 +116,6 @@ def read_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
     """Send a tokenizer's JSON file, given by local path or URI, to the executors. Only its vocabulary sets its size."""
     folder, _, name = path.rpartition("/")
     definition = Folder(spark, folder).read_text(name) if ":/" in path else Path(path).read_text(encoding="utf-8")
-    trial, (words,) = WordTokenizer(definition), _split_into_words([_PROBE]).to_pylist()
-    if b"".join(map(trial.encode, words)) != trial.encode(_PROBE):
-        raise ValueError(f"the tokens of {path} reach across white space, so its chunks cannot be reused")
     return SharedTokenizer(spark, definition)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ratingsnap.llm import bpe
@@ -64,8 +65,8 @@ def test_a_tokenizer_that_cannot_be_cut_between_words_is_refused(spark, tmp_path
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     library.save(str(tmp_path / "prefixed.json"))
-    with pytest.raises(ValueError, match="across white space"):
-        bpe.encode(corpus(spark, []), str(tmp_path / "prefixed.json"))
+    with pytest.raises(PythonException, match="ValueError: .* across white space"):
+        bpe.encode(corpus(spark, [(1, "a text")]), str(tmp_path / "prefixed.json")).collect()
 
 
 def test_no_rows_give_no_rows(spark, tokenizer_file):
