@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingsnap.functions.literals import literals
 from ratingsnap.llm.batches import map_values
-from ratingsnap.llm.documents import keyed_rows, keyed_texts
+from ratingsnap.llm.documents import keyed_rows, keyed_texts, let
 from ratingsnap.llm.linking import TILE_SIDE, PairTest, with_leaders
 from ratingsnap.workspace import materialize_as_table
 
@@ -95,17 +96,18 @@ def link_fingerprints(fingerprinted: DataFrame, max_distance: int, tile_side: in
 
 
 def _with_pivot_distances(fingerprints: DataFrame) -> DataFrame:
-    signed = np.array(PIVOTS, np.uint64).view(np.int64)
-    distances = ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in signed)
-    return fingerprints.selectExpr("*", f"array({distances}) AS distances")
+    pivots = literals(np.array(PIVOTS, np.uint64).view(np.int64).tolist())
+    distances = f"transform(array({pivots}), pivot -> tinyint(bit_count(fingerprint ^ pivot)))"
+    return fingerprints.selectExpr("*", f"{distances} AS distances")
 
 
 def _cells(max_distance: int) -> str:
-    coordinates = [f"distances[{1 + number}] - distances[0]" for number in range(len(_CELL_PIVOTS))]
     count = max_distance + _AGREEING_GROUPS
-    groups = [f"xxhash64({first}, {', '.join(coordinates[first::count])})" for first in range(count)]
-    cells = (f"xxhash64({', '.join(chosen)})" for chosen in combinations(groups, _AGREEING_GROUPS))
-    return f"array({', '.join(cells)})"
+    coordinates = f"transform(sequence(first, {len(_CELL_PIVOTS)}, {count}), pivot -> distances[pivot] - distances[0])"
+    groups = f"transform(sequence(1, {count}), first -> xxhash64(first, {coordinates}))"
+    choices = combinations((f"groups[{group}]" for group in range(count)), _AGREEING_GROUPS)
+    cells = ", ".join(f"xxhash64({', '.join(chosen)})" for chosen in choices)
+    return let("groups", groups, f"array({cells})")
 
 
 def _within_distance(max_distance: int, members: pa.StructArray) -> PairTest:
