@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratingsnap.functions.literals import literals
 from ratingsnap.llm.batches import map_values
-from ratingsnap.llm.documents import keyed_rows, keyed_texts, let
+from ratingsnap.llm.documents import DOC_TYPE, keyed_rows, keyed_texts, let
 from ratingsnap.llm.linking import TILE_SIDE, PairTest, with_leaders
 from ratingsnap.workspace import materialize_as_table
 
@@ -74,9 +74,11 @@ def drop_near_duplicates(
     It is the one with the smallest id. Ties go by a hash of the text and then by the other columns.
     """
     leaders = _grouped(docs, shingle_words, max_distance, TILE_SIDE).filter("doc = leader").select("doc").distinct()
-    rows = keyed_rows(docs).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
+    # With the very type of the stored keys, the join can reuse the window's shuffle of the texts.
+    keyed = keyed_rows(docs).withColumn("doc", F.col("doc").cast(DOC_TYPE))
+    rows = keyed.withColumn("rest", F.to_json(F.col("row").dropFields("text")))
     once = rows.selectExpr("*", "row_number() OVER (PARTITION BY doc ORDER BY rest) AS copy").filter("copy = 1")
-    return once.join(leaders, "doc", "left_semi").select("row.*")
+    return once.join(leaders, "doc").select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_side: int) -> DataFrame:

@@ -6,7 +6,7 @@ import xxhash
 
 from ratingsnap.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash
 from tests.llm.corpus import ODD_ROWS, components, corpus, prose, unordered
-from tests.support.tables import shuffled_rows
+from tests.support.tables import final_plan, shuffled_rows
 
 
 def plain_simhash(text: str | None) -> int:
@@ -70,5 +70,10 @@ def test_groups_of_texts_with_odd_rows_equal_brute_force(spark):
     assert len(set(first)) < len(set(prints))
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spread_spark):
+    docs = spread_spark.range(20).selectExpr("id AS doc_id", "string(id % 7) AS text")
+    assert final_plan(drop_near_duplicates(docs)).split("Range (")[0].count("Exchange") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
