@@ -54,12 +54,13 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that these :func:`text_digests` would add: each new text with its largest ``doc_id``."""
-        distinct = aggregate(digests, ["digest"], "max(doc_id) AS keep_id").repartition(self._buckets, "digest")
+        # Unless this is stored, Spark may join before it aggregates, and so send all copies of a text to one task.
+        distinct = materialize_as_table(aggregate(digests, ["digest"], "max(doc_id) AS keep_id"))
         return distinct.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append the unseen texts, as one file per bucket. After a failure, adding the same lot again completes it."""
-        self.unseen(digests).write.insertInto(self._table)
+        self.unseen(digests).repartition(self._buckets, "digest").write.insertInto(self._table)
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """For each row of digests that were added: ``doc_id, keep_id, group_size, kept, text_sha256``.
