@@ -6,6 +6,9 @@ So walks over similar texts, thrown out of step by an edit, soon fall back into
 
 Each bit of a fingerprint hashes what one walk emitted at one step. That step is drawn by reservoir sampling, also with
 shared coins: it is uniform over the whole walk however long the text, and walks of like length mostly draw the same.
+
+Walks fall further out of step as edits add up, so they lose long copies however small the share that was edited. Those
+are found by a sample of short segments, chosen by their content, and verified by the edit distance of the whole texts.
 """
 
 import heapq
@@ -19,17 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingsnap.llm.batches import code_points, slices
+from ratingsnap.llm.batches import code_points, map_values, slices
 from ratingsnap.llm.documents import keyed_texts
+from ratingsnap.llm.edit_distance import within_edits
 from ratingsnap.llm.linking import PairTest, with_leaders
 from ratingsnap.operators.joins import skew_join
+from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.workspace import materialize_as_table
 
 WALKS = 8
 BITS = 64 * WALKS
 BAND_BITS = 32
-# Unrelated texts stay far below this. A copy with one word in fifty changed is above it.
+# Unrelated texts stay far below this. A copy with a few edits is above it.
 MIN_LIKENESS = 0.5
+# Edits per character of the longer text. One word in fifty changed makes about 0.02.
+MAX_EDIT_SHARE = 0.1
+SEGMENTS = 64
 
 # Characters are folded into the symbols 1 to 255. Symbol 0 ends a text, and no walk leaves it.
 _SYMBOLS = 256
@@ -37,6 +45,10 @@ _COIN_PERIOD = 4093
 _WALKED_AT_ONCE = 48 << 20
 # For so few walks, as over one very long text, a plain loop takes the same steps faster than NumPy does.
 _FEW_WALKS = 32
+_SEGMENT_CHARS = 16
+# At any length, a copy with one word in fifty changed agrees in about seven of eight sampled segments.
+_MIN_SHARED_SEGMENTS = SEGMENTS // 2
+_KEY_BUCKETS = 1 << 22
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -49,6 +61,12 @@ def fingerprint(text: Column | str, seed: int = 0) -> Column:
     return F.arrow_udf(apply, "array<bigint>")(text)
 
 
+def segment_sample(text: Column | str, seed: int = 0) -> Column:
+    """One byte for each of a text's sampled segments, eight to a number. A null text counts as empty."""
+    probes = np.frombuffer(shake_128(f"segments {seed}".encode()).digest(8 * SEGMENTS), "<u8") | 1
+    return map_values(text, lambda value: _sampled_segments(value or "", probes), "array<bigint>")
+
+
 def likeness(one: str, other: str) -> str:
     """SQL for the share of steps in which two fingerprints' walks agree, from 0 for unrelated texts to 1."""
     differing = " + ".join(f"bit_count({one}[{walk}] ^ {other}[{walk}])" for walk in range(WALKS))
@@ -61,32 +79,50 @@ def as_hex(column: str) -> str:
 
 
 def link_fingerprints(
-    fingerprinted: DataFrame, min_likeness: float = MIN_LIKENESS, band_bits: int = BAND_BITS
+    fingerprinted: DataFrame,
+    texts: DataFrame,
+    min_likeness: float = MIN_LIKENESS,
+    band_bits: int = BAND_BITS,
+    max_edit_share: float = MAX_EDIT_SHARE,
 ) -> DataFrame:
-    """Add to stored rows of ``doc`` and ``fingerprint`` the ``leader``, the smallest ``doc`` that each reaches.
+    """Add to stored rows of ``doc``, ``fingerprint`` and ``segments`` the ``leader``, the smallest ``doc`` in reach.
 
-    Fingerprints that agree in a whole band of sampled bits are candidates, and link if all their bits verify it.
-    A band is any choice of so many bits from the four quarters of one walk. Wider bands miss more links, and spare a
-    corpus of billions the comparisons that come about by chance.
+    A band is any choice of ``band_bits`` from the four quarters of one walk, or four sampled segments. Documents that
+    agree in a whole band, and are alike in all their bits or in half their segments, form groups of candidates. Within
+    a group, two link if their fingerprints are alike, or if their segments are and their keyed ``texts`` lie at most
+    ``max_edit_share`` edits per character apart.
     """
     if band_bits not in (16, 32, 48):
         raise ValueError("a band holds 16, 32 or 48 bits")
-    choices = list(combinations(range(0, 64, 16), band_bits // 16))
-    bands = ", ".join(_band(f"walk * {len(choices)}L + {number}", shifts) for number, shifts in enumerate(choices))
-    cells = f"flatten(transform(fingerprint, (bits, walk) -> array({bands})))"
-    return with_leaders(fingerprinted, lambda rows: rows, cells, partial(_alike, min_likeness))
-
-
-def near_copies(docs: DataFrame, min_likeness: float = MIN_LIKENESS, max_edits: int = 100, seed: int = 0) -> DataFrame:
+    grouped = materialize_as_table(_candidate_groups(fingerprinted, min_likeness, band_bits))
+    kinds = aggregate(grouped, ["leader"], "min(doc.content) != max(doc.content) AS varied").filter("varied")
+    marked = skew_join(grouped, kinds, ["leader"], "left")
+    described = "struct(fingerprint AS walks, segments, doc.content, xxhash64(leader) AS cell) AS fingerprint"
+    members = skew_join(fingerprinted, marked.filter("varied"), ["doc"]).selectExpr("doc", described)
+    verify = partial(_verified, min_likeness, max_edit_share)
+    checked = with_leaders(materialize_as_table(members), partial(_with_text, texts), "array(fingerprint.cell)", verify)
+    leaders = stack(marked.filter("varied IS NULL"), checked).filter("doc != leader").select("doc", "leader").distinct()
+    joined = skew_join(fingerprinted, leaders, ["doc"], "left")
+    return joined.selectExpr("* EXCEPT (leader)", "coalesce(leader, doc) AS leader")
+
+
+def near_copies(
+    docs: DataFrame,
+    min_likeness: float = MIN_LIKENESS,
+    max_edits: int = 100,
+    seed: int = 0,
+    max_edit_share: float = MAX_EDIT_SHARE,
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint``, ``class_id`` and the exact ``edits`` from that document.
 
-    ``class_id`` is the smallest id among linked fingerprints, and ``edits`` is null beyond ``max_edits``. Equal texts,
+    ``class_id`` is the smallest id among linked documents, and ``edits`` is null beyond ``max_edits``. Equal texts,
     null and empty ones among them, have equal fingerprints, and long texts are walked whole. Repeated rows get equal
     results, and null ids come last. Other columns are ignored; no rows give no rows.
     """
     texts = keyed_texts(docs)
-    fingerprinted = materialize_as_table(texts.select("doc", fingerprint("text", seed).alias("fingerprint")))
-    linked = materialize_as_table(link_fingerprints(fingerprinted, min_likeness))
+    sampled = fingerprint("text", seed).alias("fingerprint"), segment_sample("text", seed).alias("segments")
+    fingerprinted = materialize_as_table(texts.select("doc", *sampled))
+    linked = materialize_as_table(link_fingerprints(fingerprinted, texts, min_likeness, max_edit_share=max_edit_share))
     pairs = linked.filter("doc != leader").select("doc", "leader").distinct()
     distinct = texts.dropDuplicates(["doc"])
     both = skew_join(pairs.join(distinct, "doc"), distinct.toDF("leader", "leader_text"), ["leader"])
@@ -158,11 +194,71 @@ def _advanced(data: np.ndarray, places: np.ndarray, coins: np.ndarray, steps: ra
     return places[:walking]
 
 
+def _sampled_segments(text: str, probes: np.ndarray) -> list[int]:
+    """A segment starts at every character, and each probe takes the one whose hash comes next after it.
+
+    Two texts thus agree in a probe as often as a segment of either is common to both, wherever it stands.
+    """
+    symbols = symbols_of(text).tobytes().ljust(_SEGMENT_CHARS, b"\0")
+    halves = np.ndarray(len(symbols) - 7, "<u8", symbols, strides=1) * probes[0]
+    halves ^= halves >> 32
+    hashes = np.sort(halves[:-8] * probes[1] + halves[8:] * probes[2])
+    taken = hashes.take(hashes.searchsorted(probes), mode="wrap")
+    return (taken * probes >> 56).astype(np.uint8).view("<i8").tolist()
+
+
+def _candidate_groups(fingerprinted: DataFrame, min_likeness: float, band_bits: int) -> DataFrame:
+    """Every ``doc`` once, with the ``leader`` of its group."""
+    choices = list(combinations(range(0, 64, 16), band_bits // 16))
+    bands = ", ".join(_band(f"walk * {len(choices)}L + {number}", shifts) for number, shifts in enumerate(choices))
+    halves = f"{_band('-2L * part - 1', (0, 16))}, {_band('-2L * part - 2', (32, 48))}"
+    cells = f"""flatten(transform(fingerprint.walks, (bits, walk) -> array({bands}))
+        || transform(fingerprint.segments, (bits, part) -> array({halves})))"""
+    both = fingerprinted.selectExpr("doc", "struct(fingerprint AS walks, segments) AS fingerprint")
+    grouped = with_leaders(both, lambda rows: rows, cells, partial(_promising, min_likeness))
+    return grouped.select("doc", "leader").distinct()
+
+
+def _with_text(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``text`` of each node's ``first_doc``. A bounded set of hashes keeps other texts out of the shuffle."""
+    bucket = F.expr(f"pmod(xxhash64(first_doc), {_KEY_BUCKETS})").alias("bucket")
+    wanted = F.broadcast(nodes.select(bucket).distinct())
+    offered = texts.toDF("first_doc", "text").select("*", bucket).join(wanted, "bucket", "semi").drop("bucket")
+    return nodes.join(offered.dropDuplicates(["first_doc"]), "first_doc")
+
+
 def _band(number: str, shifts: Iterable[int]) -> str:
     """SQL for a band's number followed by its quarters of a walk's ``bits``."""
     return reduce(lambda band, shift: f"shiftleft({band}, 16) | shiftright(bits, {shift}) & 65535", shifts, number)
 
 
+def _numbers(members: pa.StructArray, name: str) -> np.ndarray:
+    return members.field("fingerprint").field(name).flatten().to_numpy()
+
+
 def _alike(min_likeness: float, members: pa.StructArray) -> PairTest:
-    table = members.field("fingerprint").flatten().to_numpy().view(np.uint64).reshape(-1, WALKS)
+    table = _numbers(members, "walks").view(np.uint64).reshape(-1, WALKS)
     return lambda left, right: 1 - 2 * np.bitwise_count(table[left] ^ table[right]).sum(axis=1) / BITS >= min_likeness
+
+
+def _overlapping(members: pa.StructArray) -> PairTest:
+    table = _numbers(members, "segments").view(np.uint8).reshape(-1, SEGMENTS)
+    return lambda left, right: (table[left] == table[right]).sum(axis=1) >= _MIN_SHARED_SEGMENTS
+
+
+def _promising(min_likeness: float, members: pa.StructArray) -> PairTest:
+    alike, overlapping = _alike(min_likeness, members), _overlapping(members)
+    return lambda left, right: alike(left, right) | overlapping(left, right)
+
+
+def _verified(min_likeness: float, max_edit_share: float, members: pa.StructArray) -> PairTest:
+    alike, overlapping, texts = _alike(min_likeness, members), _overlapping(members), members.field("text")
+
+    def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        linked = alike(left, right)
+        for pair in np.flatnonzero(overlapping(left, right) & ~linked):
+            one, other = texts[left[pair]].as_py(), texts[right[pair]].as_py()
+            linked[pair] = within_edits(one, other, int(max_edit_share * max(len(one), len(other))))
+        return linked
+
+    return test

@@ -31,6 +31,14 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return text
 
 
+def reworded(chance: random.Random, text: str) -> str:
+    """The text with one word in fifty changed."""
+    words = text.split(" ")
+    for place in chance.sample(range(len(words)), len(words) // 50):
+        words[place] = prose(chance, 1)[:-1].lower()
+    return " ".join(words)
+
+
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return 1 - 2 * np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1) / edit.BITS
 
@@ -71,5 +79,27 @@ def test_banding_finds_the_classes_of_comparing_all_pairs(spread_spark):
     assert unordered(odd) == unordered((doc_id, doc_id if text else 9001) for doc_id, text in ODD_ROWS)
 
 
+def test_copies_with_one_word_in_fifty_changed_link_at_every_length(spark):
+    chance, counts = random.Random(12), {500: 30, 1500: 30, 5000: 30, 15_000: 30, 100_000: 10, 300_000: 1}
+    lengths = np.repeat(list(counts), list(counts.values()))
+    originals = [prose(chance, length // 5)[:length] for length in lengths]
+    texts = originals + [reworded(chance, text) for text in originals]
+    found = edit.near_copies(corpus(spark, list(enumerate(texts)))).select("doc_id", "class_id")
+    classes = np.array([row.class_id for row in sorted(found.collect())]).reshape(2, -1)
+
+    recall = {length: float(np.mean((classes[0] == classes[1])[lengths == length])) for length in counts}
+    assert min(recall.values()) >= 0.9, recall
+    assert classes[0].tolist() == list(range(len(originals)))
+
+
+def test_shared_segments_link_only_within_the_edit_distance(spark):
+    chance = random.Random(13)
+    passages = [prose(chance, 300) for _ in range(8)]
+    texts = [" ".join(passages), " ".join(passages[::-1]), " ".join([prose(chance, 150), *passages])]
+    rows = [*enumerate(texts), (2, texts[2]), (3, texts[1])]
+    found = edit.near_copies(corpus(spark, rows)).select("doc_id", "class_id")
+    assert unordered(found.collect()) == [(0, 0), (1, 1), (2, 0), (2, 0), (3, 1)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert edit.near_copies(corpus(spark, [])).collect() == []
