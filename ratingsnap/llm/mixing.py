@@ -2,25 +2,28 @@
 
 Spark sums the tokens of every combination of levels. Iterative proportional fitting, or raking, then finds one factor
 per level such that the weighted tokens meet all targets. A document's sampling rate is the product of its levels'
-factors, so drawing the sample needs no join and no shuffle.
+factors, joined to it from the table of combinations.
 
-Levels that the targets do not name, null among them, are pooled as ``OTHER``. The table that is raked is therefore
-bounded by the targets and does not grow with the corpus.
+Every level has its own target and factor, however small it is. Only where targets are given are the levels that they do
+not name pooled as ``OTHER``, which also stands for null. A small table is raked on the driver and its rates are
+broadcast; a large one takes the same steps in Spark.
 """
 
 import zlib
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from math import prod
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.functions.literals import literal, literals
 from ratingsnap.llm.batches import map_values
 from ratingsnap.llm.documents import DOC, TEXT
+from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate
 from ratingsnap.workspace import materialize_as_table
 
@@ -35,6 +38,8 @@ _KEY_TERM_BYTES = 7
 _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
 _MAX_FACTOR = 1e12
+_DRIVER_CELLS = 50_000
+_LEVELS = [f"{name}_level" for name in DIMENSIONS]
 
 
 @dataclass(frozen=True)
@@ -42,8 +47,8 @@ class Recipe:
     """What the mixture should be.
 
     ``targets`` need not sum to 1, and a level without weight is left out. A dimension without targets aims at its
-    present shares to the power ``smoothing``, with the levels under ``min_share`` pooled. The mixture holds
-    ``token_share`` times the corpus's tokens, and no document more than ``max_epochs`` times.
+    present shares to the power ``smoothing``; what a level is too small to give, the others make up. The mixture
+    holds ``token_share`` times the corpus's tokens, and no document more than ``max_epochs`` times.
 
     ``topic`` and ``tokens`` name columns. Without them, a token is a word, and documents share a topic when their most
     frequent long words hash alike.
@@ -53,14 +58,13 @@ class Recipe:
     token_share: float = 0.5
     max_epochs: int = 1
     smoothing: float = 0.5
-    min_share: float = 0.01
     topic: str | None = None
     tokens: str | None = None
     seed: int = 0
 
     def __post_init__(self):
-        if self.token_share <= 0 or self.max_epochs < 1 or self.min_share <= 0:
-            raise ValueError("token_share, max_epochs and min_share must be positive")
+        if self.token_share <= 0 or self.max_epochs < 1:
+            raise ValueError("token_share and max_epochs must be positive")
         for dimension, weights in (self.targets or {}).items():
             if dimension not in DIMENSIONS or min(weights.values(), default=-1) < 0:
                 raise ValueError(f"targets need one of {DIMENSIONS} and weights of 0 or more; check {dimension!r}")
@@ -95,12 +99,17 @@ def sample_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def calibrate(docs: DataFrame, recipe: Recipe = Recipe()) -> Calibration:
-    """Count all tokens and rake them. The weight of a level that the corpus lacks goes to the others."""
-    counts = materialize_as_table(aggregate(_profiled(docs, recipe), DIMENSIONS, "sum(n_tokens) AS tokens"))
-    targets = {**_smoothed_shares(counts, recipe), **(recipe.targets or {})}
-    pooled = [f"{_pooled(dimension, targets[dimension])} AS {dimension}" for dimension in DIMENSIONS]
-    cells = aggregate(counts.selectExpr(*pooled, "tokens"), DIMENSIONS, "sum(tokens)").collect()
-    return rake({tuple(levels): tokens for *levels, tokens in sorted(cells)}, targets, recipe)
+    """Count all tokens, rake them and collect every level's figures. An absent level's weight goes to the others."""
+    cells = _cells(docs, recipe)
+    if cells.count() <= _DRIVER_CELLS:
+        return rake(_collected(cells), recipe.targets or {}, recipe)
+    raked, figures = _raked_in_spark(cells, recipe), {"factors": {}, "wanted": {}, "expected": {}}
+    for name in DIMENSIONS:
+        measures = f"max({name}_factor) AS factors", f"max({name}_wanted) AS wanted", "sum(tokens * rate) AS expected"
+        levels = aggregate(raked, [f"{name}_level AS level"], *measures).collect()
+        for figure, by_name in figures.items():
+            by_name[name] = {row.level: row[figure] for row in levels}
+    return Calibration(**figures)
 
 
 def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe) -> Calibration:
@@ -109,9 +118,13 @@ def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe)
     levels, level_of, wanted, factors = {}, {}, {}, {}
     for axis, name in enumerate(DIMENSIONS):
         levels[name], level_of[name] = np.unique(np.array([cell[axis] for cell in cells], object), return_inverse=True)
-        weights = np.array([targets[name].get(level, 0.0) for level in levels[name]], float)
-        present = weights * (np.bincount(level_of[name], tokens) > 0)
-        wanted[name] = recipe.token_share * tokens.sum() * present / (present.sum() or 1)
+        sizes, budget = np.bincount(level_of[name], tokens), recipe.token_share * tokens.sum()
+        if name in targets:
+            weights = np.array([targets[name].get(level, 0.0) for level in levels[name]], float)
+        else:
+            weights = np.maximum(sizes, 1.0) ** recipe.smoothing
+        present, room = weights * (sizes > 0), recipe.max_epochs * sizes
+        wanted[name] = present * _tokens_per_weight(budget, partial(_split, present, room), name not in targets)
         factors[name] = (weights > 0) * recipe.token_share ** (1 / len(DIMENSIONS))
 
     def rates() -> np.ndarray:
@@ -136,10 +149,9 @@ def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe)
 
 
 def _drawn(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    factors = calibrate(docs, recipe).factors
-    rate = F.least(F.lit(float(recipe.max_epochs)), prod(_factor(name, factors[name]) for name in DIMENSIONS))
+    levelled = _profiled(docs, recipe).selectExpr("*", *_levels(recipe))
+    rated = skew_join(levelled, _rates(_cells(docs, recipe), recipe), _LEVELS, "left", nulls_match=True)
     chance = f"shiftrightunsigned(xxhash64(doc, {recipe.seed}L), 11) / pow(2, 53)"
-    rated = _profiled(docs, recipe).withColumn("rate", rate)
     return rated.selectExpr("*", f"int(ceil(rate - {chance})) AS copies")
 
 
@@ -160,25 +172,87 @@ def _words_and_topic(text: bytes) -> tuple[int, str]:
     return len(words), f"topic{zlib.crc32(max(counts, key=counts.get, default=b'')) % TOPICS}"
 
 
-def _smoothed_shares(counts: DataFrame, recipe: Recipe) -> Weights:
-    """At most ``1 / min_share`` levels of each dimension are large enough to be named."""
-    total = counts.selectExpr("greatest(sum(tokens), 1)").first()[0]
-    margins = aggregate(counts.unpivot("tokens", DIMENSIONS, "name", "level"), ["name", "level"], "sum(tokens) AS size")
-    large = margins.filter(f"level != {literal(OTHER)} AND size >= {recipe.min_share * total}").collect()
-    shares = {}
-    for name in DIMENSIONS:
-        sizes = {row.level: row.size for row in large if row.name == name}
-        shares[name] = {level: (size / total) ** recipe.smoothing for level, size in sizes.items()}
-        # A tiny pool is boosted no more than the smallest named level could be.
-        rest = max(total - sum(sizes.values()), 1) / total
-        shares[name][OTHER] = rest * max(rest, recipe.min_share) ** (recipe.smoothing - 1)
-    return shares
+def _levels(recipe: Recipe) -> list[str]:
+    levels = {name: name for name in DIMENSIONS}
+    for name, weights in (recipe.targets or {}).items():
+        levels[name] = f"IF({name} IN ({literals(list(weights))}), {name}, NULL)"
+    return [f"coalesce({level}, {literal(OTHER)}) AS {name}_level" for name, level in levels.items()]
+
+
+def _cells(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    return materialize_as_table(aggregate(_profiled(docs, recipe), _levels(recipe), "sum(n_tokens) AS tokens"))
+
+
+def _collected(cells: DataFrame) -> dict[tuple[str, ...], int]:
+    return {tuple(levels): tokens for *levels, tokens in sorted(cells.collect())}
+
 
+def _rates(cells: DataFrame, recipe: Recipe) -> DataFrame:
+    """Every cell's levels and ``rate``."""
+    if cells.count() > _DRIVER_CELLS:
+        return _raked_in_spark(cells, recipe).select(*_LEVELS, "rate")
+    counts = _collected(cells)
+    factors = rake(counts, recipe.targets or {}, recipe).factors
+    products = (prod(factors[name][level] for name, level in zip(DIMENSIONS, cell)) for cell in counts)
+    rows = [(*cell, min(float(recipe.max_epochs), product)) for cell, product in zip(counts, products)]
+    schema = ", ".join([*(f"{level} string" for level in _LEVELS), "rate double"])
+    return F.broadcast(cells.sparkSession.createDataFrame(rows, schema).coalesce(1))
 
-def _pooled(dimension: str, levels: Mapping[str, float]) -> str:
-    return f"IF({dimension} IN ({literals([*levels, OTHER])}), {dimension}, {literal(OTHER)})"
 
+def _tokens_per_weight(budget: float, split: Callable[[float], tuple[float, float]], make_up: bool) -> float:
+    """The scale that turns weights into tokens. With ``make_up``, it rises until other levels cover what some lack.
 
-def _factor(dimension: str, factors: Mapping[str, float]) -> Column:
-    entries = ", ".join(map(literals, {OTHER: 0.0, **factors}.items()))
-    return F.expr(f"map({entries})[{_pooled(dimension, factors)}]")
+    ``split`` gives for a scale the tokens of the levels that it exhausts, and the weight of the rest.
+    """
+    scale = 0.0
+    while True:
+        exhausted, weight = split(scale)
+        raised = (budget - exhausted) / weight if weight else scale
+        if not make_up or raised <= scale * (1 + _TOLERANCE):
+            return raised
+        scale = raised
+
+
+def _split(weights: np.ndarray, room: np.ndarray, scale: float) -> tuple[float, float]:
+    exhausted = scale * weights > room
+    return room[exhausted].sum(), weights[~exhausted].sum()
+
+
+def _split_in_spark(levels: DataFrame, scale: float) -> tuple[float, float]:
+    exhausted = f"{scale}D * present > room"
+    return levels.selectExpr(f"sum(IF({exhausted}, room, 0))", f"sum(IF({exhausted}, 0, present))").first()
+
+
+def _targets_in_spark(cells: DataFrame, name: str, budget: float, recipe: Recipe) -> DataFrame:
+    """Every level of a dimension, with the tokens wanted of it and its first factor."""
+    given = (recipe.targets or {}).get(name)
+    weight = f"pow(greatest(size, 1), {recipe.smoothing}D)"
+    if given:
+        entries = ", ".join(f"{literal(level)}, {float(value)}D" for level, value in given.items())
+        weight = f"coalesce(map({entries})[{name}_level], 0D)"
+    levels = aggregate(cells, [f"{name}_level"], "sum(tokens) AS size").selectExpr("*", f"{weight} AS weight")
+    levels = levels.selectExpr("*", "IF(size > 0, weight, 0) AS present", f"{recipe.max_epochs}D * size AS room")
+    return levels.selectExpr(
+        f"{name}_level",
+        f"present * {_tokens_per_weight(budget, partial(_split_in_spark, levels), not given)}D AS {name}_wanted",
+        f"IF(weight > 0, {recipe.token_share ** (1 / len(DIMENSIONS))}D, 0) AS {name}_factor",
+    )
+
+
+def _raked_in_spark(cells: DataFrame, recipe: Recipe) -> DataFrame:
+    """The steps of :func:`rake` as aggregates and joins. A cell carries its levels' figures and its ``rate``."""
+    rate = F.least(F.lit(float(recipe.max_epochs)), prod(F.col(f"{name}_factor") for name in DIMENSIONS))
+    raked, budget = cells, recipe.token_share * cells.selectExpr("sum(tokens)").first()[0]
+    for name in DIMENSIONS:
+        raked = skew_join(raked, _targets_in_spark(cells, name, budget, recipe), [f"{name}_level"])
+    raked = materialize_as_table(raked.withColumn("rate", rate))
+    for _ in range(_MAX_SWEEPS):
+        raked = raked.withColumn("before", F.col("rate"))
+        for name, level in zip(DIMENSIONS, _LEVELS):
+            summed = skew_join(raked, aggregate(raked, [level], "sum(tokens * rate) AS drawn"), [level])
+            factor = F.expr(f"least({name}_factor * IF(drawn > 0, {name}_wanted / drawn, 1), {_MAX_FACTOR}D)")
+            scaled = summed.withColumn(f"{name}_factor", factor).withColumn("rate", rate)
+            raked = materialize_as_table(scaled.drop("drawn"))
+        if raked.filter(f"abs(rate - before) > {_TOLERANCE}D").isEmpty():
+            break
+    return raked

@@ -4,6 +4,7 @@ from math import prod
 
 import pytest
 
+from ratingsnap.llm import mixing
 from ratingsnap.llm.mixing import OTHER, Recipe, calibrate, plan_mixture, rake, sample_mixture
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 
@@ -63,6 +64,32 @@ def test_default_targets_flatten_the_shares(docs):
     assert len({row.topic for row in plan}) == 8
 
 
+def long_tail(spark, hot_words: int, small_words: list[int]):
+    rows = list(enumerate("word " * words for words in [hot_words, *small_words]))
+    return corpus(spark, rows, source=[f"source{number}" for number, _ in rows])
+
+
+def test_every_source_of_a_long_tail_gets_its_own_flattened_share(spark):
+    plan = plan_mixture(long_tail(spark, 1500, [16, 24] * 75)).collect()
+    scale = 0.5 * 4500 / sum(row.n_tokens**0.5 for row in plan)
+    assert [row.rate for row in plan] == pytest.approx([scale / row.n_tokens**0.5 for row in plan])
+
+
+@pytest.mark.parametrize("sources", [200, 60_000])
+def test_a_hot_source_makes_up_for_a_tail_that_is_used_up(spark, sources):
+    hot, *small = sorted(plan_mixture(long_tail(spark, 9 * sources, [1] * sources)).collect())
+    assert [row.rate for row in small] == [1] * sources
+    assert hot.rate == pytest.approx(4 / 9)
+
+
+def test_raking_in_spark_equals_raking_on_the_driver(docs, monkeypatch):
+    recipe = Recipe({"source": {"web": 3, "wiki": 0, "absent": 1, OTHER: 2}}, token_share=0.3, topic="subject")
+    on_driver = calibrate(docs, recipe)
+    monkeypatch.setattr(mixing, "_DRIVER_CELLS", 0)
+    for figure, by_name in vars(calibrate(docs, recipe)).items():
+        assert by_name == {name: pytest.approx(levels) for name, levels in getattr(on_driver, figure).items()}
+
+
 def test_odd_rows_are_all_planned_and_repeated_rows_draw_alike(spark):
     rows = [*ODD_ROWS, (1, "word " * 500_000)]
     plan = plan_mixture(corpus(spark, rows, source=[None] * len(rows), lang=[None] * len(rows))).collect()
