@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -11,12 +12,13 @@ from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 def plain_dedup(rows: list[tuple], min_lines: int) -> list[tuple]:
     """Read the corpus in order and remember every window of lines."""
     seen, results = set(), []
+    copies = Counter(line.strip(" \t\r") for _, text in rows for line in text.split("\n"))
     for doc_id, text in rows:
         lines = text.split("\n")
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
         copied = set()
         for start, (_, first) in enumerate(filled):
-            for width in {min_lines, 1 if len(first) >= 20 else min_lines}:
+            for width in {min_lines, 1 if len(first) >= 20 or copies[first] >= 10 else min_lines}:
                 window = tuple(line for _, line in filled[start : start + width])
                 if len(window) == width:
                     copied.update(range(start, start + width) if window in seen else ())
@@ -75,5 +77,13 @@ def test_runs_are_maximal_and_odd_rows_stay(spark):
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(expected)
 
 
+def test_a_short_lone_line_goes_once_it_is_frequent(spark):
+    frequent = [(number, f"own {number}\nShare this") for number in range(10)]
+    rare = [(number, f"own {number}\nYes.") for number in [*range(10, 19), 18]]
+    found = deduplicate_lines(corpus(spark, frequent + rare)).select("doc_id", "text")
+    shortened = [(number, f"own {number}") for number in range(1, 10)]
+    assert unordered(found.collect()) == unordered([frequent[0], *shortened, *rare])
+
+
 def test_no_rows_give_no_rows(spark):
     assert deduplicate_lines(corpus(spark, [])).collect() == []
