@@ -1,4 +1,4 @@
-"""The corpus operators over a folder that holds ``documents.parquet`` and ``labels.parquet``."""
+"""The corpus operators over a folder that holds the Parquet tables ``documents``, ``labels`` and ``benchmark``."""
 
 import os
 from collections.abc import Sequence
@@ -7,9 +7,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.functions.literals import literals
-from ratingsnap.llm import bpe, mixing, pii, quality, simhash
+from ratingsnap.llm import bpe, language_id, mixing, pii, quality, simhash
+from ratingsnap.llm.divergence import audit_sources
 from ratingsnap.llm.documents import read_table
 from ratingsnap.llm.exact_dedup import DigestIndex, text_digests
+from ratingsnap.llm.lexical_search import search
 from ratingsnap.llm.license_scan import find_licenses
 from ratingsnap.llm.line_dedup import deduplicate_lines
 from ratingsnap.llm.secret_scan import GENERIC_RULES, find_secrets
@@ -89,6 +91,26 @@ def simhash_dedup(spark: SparkSession, source: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, source))
 
 
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's closest language, learned from the two thirds that are not held out.
+
+    ``language`` is the same, or ``und`` where the ``margin`` over the next language is too narrow to rely on.
+    """
+    docs, held_out = read_table(spark, source), "crc32(string(doc_id)) % 3 <=> 1"
+    judged = language_id.identify_languages(docs, language_id.fit(docs.filter(f"NOT ({held_out})")))
+    return judged.selectExpr("doc_id", f"{held_out} AS held_out", "closest AS lang_pred", "score", "margin", "language")
+
+
+def benchmark_search(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that match each benchmark item best under BM25."""
+    return search(read_table(spark, source), read_table(spark, source, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, source: str) -> DataFrame:
+    """Within each language, how far every two sources differ in vocabulary, and the terms that mark each source."""
+    return audit_sources(read_table(spark, source))
+
+
 def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Per row, the number of ``spans`` of each base kind, a digest of those, and all spans as ``kind:start:end``."""
 
