@@ -1,22 +1,78 @@
-"""Exact edit distances up to a limit, by the bit vectors of Myers (1999) within the band of Ukkonen (1985)."""
+"""Exact edit distances up to a limit, by the bit vectors of Myers (1999) within the band of Ukkonen (1985).
+
+The table costs the length times the limit, so two cheap bounds come first. The difference in length is a lower one. A
+greedy alignment is an upper one, and settles a near copy in about linear time however long it is.
+"""
 
 import numpy as np
 
 from ratingsnap.llm.batches import code_points
 
 _BLOCK = 512
+# So many equal characters are taken as a sign that two texts are back in step.
+_AGREEMENT = 16
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions of characters turn one text into the other.
+    """Whether at most ``limit`` insertions, deletions and substitutions of characters turn one text into the other."""
+    if abs(len(one) - len(other)) > limit:
+        return False
+    return _greedy_edits(one, other, limit) <= limit or _table_edits(one, other, limit) is not None
+
+
+def count_edits(one: str, other: str, limit: int) -> int | None:
+    """The fewest such edits, or None if they are more than ``limit``."""
+    return _table_edits(one, other, min(limit, _greedy_edits(one, other, limit)))
+
+
+def _greedy_edits(one: str, other: str, limit: int) -> int:
+    """The cost of rewriting all that lies between common stretches, counted until it passes the limit."""
+    here = there = edits = 0
+    while edits <= limit and (here < len(one) or there < len(other)):
+        common = _common_length(one, here, other, there)
+        here, there = here + common, there + common
+        ahead, facing = _next_agreement(one, here, other, there)
+        while ahead and facing and one[here + ahead - 1] == other[there + facing - 1]:
+            ahead, facing = ahead - 1, facing - 1
+        here, there, edits = here + ahead, there + facing, edits + max(ahead, facing)
+    return edits
+
+
+def _common_length(one: str, here: int, other: str, there: int) -> int:
+    """For how many characters the texts agree from these places on."""
+    common, stride, most = 0, _AGREEMENT, min(len(one) - here, len(other) - there)
+    while stride := min(stride, most - common):
+        if one.startswith(other[there + common : there + common + stride], here + common):
+            common, stride = common + stride, 2 * stride
+        else:
+            stride //= 2
+    return common
+
+
+def _next_agreement(one: str, here: int, other: str, there: int) -> tuple[int, int]:
+    """How far ahead in each text a nearby common stretch starts, or else the text ends."""
+    reach, rests = 2 * _AGREEMENT, (len(one) - here, len(other) - there)
+    while reach < 2 * max(rests):
+        for ahead in range(0, min(reach, rests[0] - _AGREEMENT + 1), reach // 8):
+            found = other.find(one[here + ahead : here + ahead + _AGREEMENT], there, there + reach + _AGREEMENT)
+            if found >= 0:
+                return ahead, found - there
+        reach *= 2
+    return rests
+
+
+def _table_edits(one: str, other: str, limit: int) -> int | None:
+    """The edit distance between the parts that follow the common start and precede the common end.
 
     A column of the distance table is kept from row ``top`` to row ``bottom``, as the ``score`` at the top and the bits
     of the rows where it ``rises`` or ``falls``. A path outside these rows would cost more than the limit.
     """
-    shorter, longer = sorted((one, other), key=len)
-    surplus = len(longer) - len(shorter)
+    head = _common_length(one, 0, other, 0)
+    tail = _common_length(one[head:][::-1], 0, other[head:][::-1], 0)
+    shorter, longer = sorted((text[head : len(text) - tail] for text in (one, other)), key=len)
+    edits = surplus = len(longer) - len(shorter)
     if surplus > limit:
-        return False
+        return None
     points, slack = code_points(longer), (limit - surplus) // 2
     top = bottom = score = rises = falls = 0
 
@@ -39,9 +95,9 @@ def within_edits(one: str, other: str, limit: int) -> bool:
             rises, falls = ((rises & level) << 1 | ((level | grown) ^ rows)) & rows, grown & level & rows
         score += len(block)
         # Distances never fall along a diagonal, and this one ends in the distance of the whole texts.
-        if value(diagonal) > limit:
-            return False
-    return True
+        if (edits := value(diagonal)) > limit:
+            return None
+    return edits
 
 
 def _as_bits(flags: np.ndarray) -> int:

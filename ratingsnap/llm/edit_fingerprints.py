@@ -1,20 +1,11 @@
-"""Document fingerprints whose Hamming distance follows the edit distance of the texts.
+"""Document fingerprints whose Hamming distance follows the edit distance of the texts, and the near copies they find.
 
-The embedding is that of Chakraborty, Goldenberg and Koucký (2016). At every step a walk emits the character it stands
-on, and a coin that depends only on the step and that character tells it to stay or move on. All texts share the coins.
-So walks over similar texts, thrown out of step by an edit, soon fall back into step and emit the same again.
-
-Each bit of a fingerprint hashes what one walk emitted at one step. That step is drawn by reservoir sampling, also with
-shared coins: it is uniform over the whole walk however long the text, and walks of like length mostly draw the same.
-
-Walks fall further out of step as edits add up, so they lose long copies however small the share that was edited. Those
-are found by a sample of short segments, chosen by their content, and verified by the edit distance of the whole texts.
+The bits come from :mod:`ratingsnap.llm.walks`. A band is a sample of them: some quarters of one whole walk, or four
+anchored walks with the rough places of their anchors. Documents are compared only if they agree in a whole band. They
+link if their whole walks are alike, or if their anchored walks are and their exact edit distance is small.
 """
 
-import heapq
-from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from hashlib import shake_128
 from itertools import combinations
 
 import numpy as np
@@ -22,33 +13,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingsnap.llm.batches import code_points, map_values, slices
+from ratingsnap.llm.batches import slices
 from ratingsnap.llm.documents import keyed_texts
-from ratingsnap.llm.edit_distance import within_edits
-from ratingsnap.llm.linking import PairTest, with_leaders
+from ratingsnap.llm.edit_distance import count_edits, within_edits
+from ratingsnap.llm.verified_linking import LinkRule, compare_texts, with_verified_leaders
+from ratingsnap.llm.walks import ANCHORS, BITS, PLACES, WALKS, anchored_walks, fingerprints
 from ratingsnap.operators.joins import skew_join
-from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.workspace import materialize_as_table
 
-WALKS = 8
-BITS = 64 * WALKS
 BAND_BITS = 32
 # Unrelated texts stay far below this. A copy with a few edits is above it.
 MIN_LIKENESS = 0.5
 # Edits per character of the longer text. One word in fifty changed makes about 0.02.
 MAX_EDIT_SHARE = 0.1
-SEGMENTS = 64
 
-# Characters are folded into the symbols 1 to 255. Symbol 0 ends a text, and no walk leaves it.
-_SYMBOLS = 256
-_COIN_PERIOD = 4093
 _WALKED_AT_ONCE = 48 << 20
-# For so few walks, as over one very long text, a plain loop takes the same steps faster than NumPy does.
-_FEW_WALKS = 32
-_SEGMENT_CHARS = 16
-# At any length, a copy with one word in fifty changed agrees in about seven of eight sampled segments.
-_MIN_SHARED_SEGMENTS = SEGMENTS // 2
-_KEY_BUCKETS = 1 << 22
+_ANCHORED_AT_ONCE = 4 << 20
+_ANCHORS_TYPE = "struct<bands: array<bigint>, places: array<bigint>, n_chars: bigint>"
+# A band tells apart so many zones of a text. Each anchor has its own borders, so a small shift crosses few of them.
+_ZONES = 8
+# At any length, a copy with one word in fifty changed agrees in about seven of eight anchored walks.
+_MIN_AGREEING = ANCHORS // 2
+# An anchor in a repeated passage moves to the next occurrence when the first is edited.
+_MAX_DISPLACED = ANCHORS // 8
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -56,15 +43,19 @@ def fingerprint(text: Column | str, seed: int = 0) -> Column:
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [fingerprints((text.as_py() or "" for text in part), seed) for part in slices(texts, _WALKED_AT_ONCE)]
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * WALKS, np.concatenate(parts).ravel())
+        return _as_lists(np.concatenate(parts))
 
     return F.arrow_udf(apply, "array<bigint>")(text)
 
 
-def segment_sample(text: Column | str, seed: int = 0) -> Column:
-    """One byte for each of a text's sampled segments, eight to a number. A null text counts as empty."""
-    probes = np.frombuffer(shake_128(f"segments {seed}".encode()).digest(8 * SEGMENTS), "<u8") | 1
-    return map_values(text, lambda value: _sampled_segments(value or "", probes), "array<bigint>")
+def anchors(text: Column | str, seed: int = 0) -> Column:
+    """A text's anchored walks as ``bands``, with their ``places`` and its ``n_chars``. A null text counts as empty."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = (part.fill_null("").to_pylist() for part in slices(texts, _ANCHORED_AT_ONCE))
+        return pa.concat_arrays([_banded_anchors(part, seed) for part in parts])
+
+    return F.arrow_udf(apply, _ANCHORS_TYPE)(text)
 
 
 def likeness(one: str, other: str) -> str:
@@ -78,187 +69,115 @@ def as_hex(column: str) -> str:
     return f"lower(array_join(transform({column}, bits -> lpad(hex(bits), 16, '0')), ''))"
 
 
-def link_fingerprints(
-    fingerprinted: DataFrame,
-    texts: DataFrame,
-    min_likeness: float = MIN_LIKENESS,
-    band_bits: int = BAND_BITS,
-    max_edit_share: float = MAX_EDIT_SHARE,
-) -> DataFrame:
-    """Add to stored rows of ``doc``, ``fingerprint`` and ``segments`` the ``leader``, the smallest ``doc`` in reach.
+def link_rule(
+    min_likeness: float = MIN_LIKENESS, band_bits: int = BAND_BITS, max_edit_share: float = MAX_EDIT_SHARE
+) -> LinkRule:
+    """Link at this likeness of the whole walks, or at so many edits per character of the longer text.
 
-    A band is any choice of ``band_bits`` from the four quarters of one walk, or four sampled segments. Documents that
-    agree in a whole band, and are alike in all their bits or in half their segments, form groups of candidates. Within
-    a group, two link if their fingerprints are alike, or if their segments are and their keyed ``texts`` lie at most
-    ``max_edit_share`` edits per character apart.
+    A band of a whole walk is any choice of ``band_bits`` from its four quarters. An edit distance is worked out where
+    half the anchored walks agree, and hardly any of those lie further apart than the allowed edits could move them.
     """
     if band_bits not in (16, 32, 48):
         raise ValueError("a band holds 16, 32 or 48 bits")
-    grouped = materialize_as_table(_candidate_groups(fingerprinted, min_likeness, band_bits))
-    kinds = aggregate(grouped, ["leader"], "min(doc.content) != max(doc.content) AS varied").filter("varied")
-    marked = skew_join(grouped, kinds, ["leader"], "left")
-    described = "struct(fingerprint AS walks, segments, doc.content, xxhash64(leader) AS cell) AS fingerprint"
-    members = skew_join(fingerprinted, marked.filter("varied"), ["doc"]).selectExpr("doc", described)
-    verify = partial(_verified, min_likeness, max_edit_share)
-    checked = with_leaders(materialize_as_table(members), partial(_with_text, texts), "array(fingerprint.cell)", verify)
-    leaders = stack(marked.filter("varied IS NULL"), checked).filter("doc != leader").select("doc", "leader").distinct()
-    joined = skew_join(fingerprinted, leaders, ["doc"], "left")
+    choices = list(combinations(range(0, 64, 16), band_bits // 16))
+    bands = ", ".join(_band(f"walk * {len(choices)}L + {number}", shifts) for number, shifts in enumerate(choices))
+    anchored = "transform(fingerprint.bands, (bits, band) -> xxhash64(band, bits))"
+    return LinkRule(
+        cells=f"flatten(transform(fingerprint.walks, (bits, walk) -> array({bands}))) || {anchored}",
+        hub_cells=anchored,
+        screen=partial(_promises, min_likeness, band_bits // 16, max_edit_share),
+        confirm=lambda one, other: within_edits(one, other, _edit_limit(max_edit_share, one, other)),
+    )
+
+
+def link_fingerprints(fingerprinted: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
+    """Add to stored rows of ``doc``, ``fingerprint`` and ``anchors`` the ``leader``, the smallest ``doc`` in reach."""
+    described = fingerprinted.selectExpr("doc", "struct(doc.content, fingerprint AS walks, anchors.*) AS fingerprint")
+    led = with_verified_leaders(described, texts, rule).filter("doc != leader").select("doc", "leader").distinct()
+    joined = skew_join(fingerprinted, materialize_as_table(led), ["doc"], "left")
     return joined.selectExpr("* EXCEPT (leader)", "coalesce(leader, doc) AS leader")
 
 
 def near_copies(
-    docs: DataFrame,
-    min_likeness: float = MIN_LIKENESS,
-    max_edits: int = 100,
-    seed: int = 0,
-    max_edit_share: float = MAX_EDIT_SHARE,
+    docs: DataFrame, min_likeness: float = MIN_LIKENESS, max_edit_share: float = MAX_EDIT_SHARE, seed: int = 0
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint``, ``class_id`` and the exact ``edits`` from that document.
 
-    ``class_id`` is the smallest id among linked documents, and ``edits`` is null beyond ``max_edits``. Equal texts,
-    null and empty ones among them, have equal fingerprints, and long texts are walked whole. Repeated rows get equal
-    results, and null ids come last. Other columns are ignored; no rows give no rows.
+    ``class_id`` is the smallest id among linked documents. ``edits`` is null where they exceed ``max_edit_share``, as
+    they may for a document linked by likeness or through others. Equal texts, null and empty ones among them, have
+    equal fingerprints, and long texts are walked whole. Repeated rows get equal results, and null ids come last. Other
+    columns are ignored; no rows give no rows.
     """
     texts = keyed_texts(docs)
-    sampled = fingerprint("text", seed).alias("fingerprint"), segment_sample("text", seed).alias("segments")
-    fingerprinted = materialize_as_table(texts.select("doc", *sampled))
-    linked = materialize_as_table(link_fingerprints(fingerprinted, texts, min_likeness, max_edit_share=max_edit_share))
-    pairs = linked.filter("doc != leader").select("doc", "leader").distinct()
-    distinct = texts.dropDuplicates(["doc"])
-    both = skew_join(pairs.join(distinct, "doc"), distinct.toDF("leader", "leader_text"), ["leader"])
-    measured = both.selectExpr("doc", f"nullif(levenshtein(text, leader_text, {max_edits}), -1) AS edits")
-    return skew_join(linked, measured, ["doc"], "left").selectExpr(
+    walked = fingerprint("text", seed).alias("fingerprint"), anchors("text", seed).alias("anchors")
+    fingerprinted = materialize_as_table(texts.select("doc", *walked))
+    linked = link_fingerprints(fingerprinted, texts, link_rule(min_likeness, max_edit_share=max_edit_share))
+    pairs = materialize_as_table(linked.filter("doc != leader").selectExpr("doc", "leader AS other").distinct())
+
+    def edits(one: str, other: str) -> int | None:
+        return count_edits(one, other, _edit_limit(max_edit_share, one, other))
+
+    return skew_join(linked, compare_texts(pairs, texts, edits, "int"), ["doc"], "left").selectExpr(
         "doc.doc_id",
         f"{as_hex('fingerprint')} AS fingerprint",
         "leader.doc_id AS class_id",
-        "IF(doc = leader, 0, edits) AS edits",
+        "IF(doc = leader, 0, result) AS edits",
     )
 
 
-def symbols_of(text: str) -> np.ndarray:
-    """A text's symbols, with the one that ends it."""
-    return np.append((code_points(text) % (_SYMBOLS - 1) + 1).astype(np.uint8), np.uint8(0))
-
-
-def walk_coins(seed: int) -> np.ndarray:
-    """By step, cyclically, and by symbol: a byte whose bits tell each of the walks to move on."""
-    drawn = shake_128(f"walk {seed}".encode()).digest(_COIN_PERIOD * _SYMBOLS)
-    return np.frombuffer(drawn, np.uint8).reshape(_COIN_PERIOD, _SYMBOLS) * (np.arange(_SYMBOLS) > 0)
-
-
-def sampling_schedule(seed: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Without end and in order: a step, the bit that is sampled anew there, and its value for every symbol."""
-    due = [(0, bit) for bit in range(BITS)]
-    while True:
-        step, bit = due[0]
-        drawn = shake_128(f"sample {seed} {bit} {step}".encode()).digest(_SYMBOLS + 8)
-        yield step, bit, np.frombuffer(drawn, np.uint8, _SYMBOLS) & 1
-        heapq.heapreplace(due, (((step + 1) << 64) // (int.from_bytes(drawn[_SYMBOLS:], "big") + 1), bit))
-
-
-def fingerprints(texts: Iterable[str], seed: int = 0) -> np.ndarray:
-    """One row of numbers per text. All walks advance together, longest texts first, so finished ones drop off."""
-    encoded = [symbols_of(text) for text in texts]
-    sizes = np.array([len(symbols) for symbols in encoded], np.int64)
-    order = np.argsort(-sizes)
-    data = np.concatenate([*encoded, symbols_of("")])
-    places = np.repeat((np.cumsum(sizes) - sizes)[order], WALKS)
-    coins, bits, step = walk_coins(seed), np.zeros((BITS, len(order)), np.uint8), 0
-    for due, bit, values in sampling_schedule(seed):
-        if due > step:
-            places, step = _advanced(data, places, coins, range(step, due)), due
-        if not len(places):
-            break
-        emitted = data.take(places[bit // 64 :: WALKS])
-        np.copyto(bits[bit, : len(emitted)], values.take(emitted), where=emitted != 0)
-    return np.packbits(bits.T[np.argsort(order)], axis=1).view(">i8").astype(np.int64)
-
-
-def _advanced(data: np.ndarray, places: np.ndarray, coins: np.ndarray, steps: range) -> np.ndarray:
-    """The places of all walks after these steps, up to the last walk that has not finished."""
-    own_coins = np.tile(1 << np.arange(WALKS, dtype=np.uint8), len(places) // WALKS + 1)[: len(places)]
-    if len(places) > _FEW_WALKS:
-        for step in steps:
-            places += (coins[step % _COIN_PERIOD].take(data.take(places)) & own_coins) != 0
-    else:
-        symbols, table = data.data, coins.ravel().data
-        rows = [step % _COIN_PERIOD * _SYMBOLS for step in steps]
-        for walk, (place, own_coin) in enumerate(zip(places.tolist(), own_coins.tolist())):
-            for row in rows:
-                if table[row + symbols[place]] & own_coin:
-                    place += 1
-            places[walk] = place
-    walking = len(places)
-    while walking and not data[places[walking - 1]]:
-        walking -= 1
-    return places[:walking]
-
-
-def _sampled_segments(text: str, probes: np.ndarray) -> list[int]:
-    """A segment starts at every character, and each probe takes the one whose hash comes next after it.
-
-    Two texts thus agree in a probe as often as a segment of either is common to both, wherever it stands.
-    """
-    symbols = symbols_of(text).tobytes().ljust(_SEGMENT_CHARS, b"\0")
-    halves = np.ndarray(len(symbols) - 7, "<u8", symbols, strides=1) * probes[0]
-    halves ^= halves >> 32
-    hashes = np.sort(halves[:-8] * probes[1] + halves[8:] * probes[2])
-    taken = hashes.take(hashes.searchsorted(probes), mode="wrap")
-    return (taken * probes >> 56).astype(np.uint8).view("<i8").tolist()
+def _as_lists(table: np.ndarray) -> pa.Array:
+    """Each row's bytes as a list of 64-bit numbers."""
+    numbers = table.view("<i8")
+    return pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * numbers.shape[1], numbers.ravel())
 
 
-def _candidate_groups(fingerprinted: DataFrame, min_likeness: float, band_bits: int) -> DataFrame:
-    """Every ``doc`` once, with the ``leader`` of its group."""
-    choices = list(combinations(range(0, 64, 16), band_bits // 16))
-    bands = ", ".join(_band(f"walk * {len(choices)}L + {number}", shifts) for number, shifts in enumerate(choices))
-    halves = f"{_band('-2L * part - 1', (0, 16))}, {_band('-2L * part - 2', (32, 48))}"
-    cells = f"""flatten(transform(fingerprint.walks, (bits, walk) -> array({bands}))
-        || transform(fingerprint.segments, (bits, part) -> array({halves})))"""
-    both = fingerprinted.selectExpr("doc", "struct(fingerprint AS walks, segments) AS fingerprint")
-    grouped = with_leaders(both, lambda rows: rows, cells, partial(_promising, min_likeness))
-    return grouped.select("doc", "leader").distinct()
+def _as_table(described: pa.StructArray, name: str, item_type: str) -> np.ndarray:
+    return described.field(name).flatten().to_numpy().view(item_type).reshape(len(described), -1)
 
 
-def _with_text(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the ``text`` of each node's ``first_doc``. A bounded set of hashes keeps other texts out of the shuffle."""
-    bucket = F.expr(f"pmod(xxhash64(first_doc), {_KEY_BUCKETS})").alias("bucket")
-    wanted = F.broadcast(nodes.select(bucket).distinct())
-    offered = texts.toDF("first_doc", "text").select("*", bucket).join(wanted, "bucket", "semi").drop("bucket")
-    return nodes.join(offered.dropDuplicates(["first_doc"]), "first_doc")
+def _banded_anchors(texts: list[str], seed: int) -> pa.StructArray:
+    """Each anchor takes two bytes of a band: the bits of its walk, and its zone."""
+    bits, places = anchored_walks(texts, seed)
+    width = PLACES // _ZONES
+    zones = (places + np.arange(ANCHORS) * 13 % width) // width
+    lengths = pa.array(map(len, texts), pa.int64())
+    columns = _as_lists((zones << 8 | bits).astype("<u2")), _as_lists(places), lengths
+    return pa.StructArray.from_arrays(columns, ["bands", "places", "n_chars"])
 
 
-def _band(number: str, shifts: Iterable[int]) -> str:
+def _band(number: str, shifts: tuple[int, ...]) -> str:
     """SQL for a band's number followed by its quarters of a walk's ``bits``."""
     return reduce(lambda band, shift: f"shiftleft({band}, 16) | shiftright(bits, {shift}) & 65535", shifts, number)
 
 
-def _numbers(members: pa.StructArray, name: str) -> np.ndarray:
-    return members.field("fingerprint").field(name).flatten().to_numpy()
-
+def _edit_limit(max_edit_share: float, one: str, other: str) -> int:
+    return int(max_edit_share * max(len(one), len(other)))
 
-def _alike(min_likeness: float, members: pa.StructArray) -> PairTest:
-    table = _numbers(members, "walks").view(np.uint64).reshape(-1, WALKS)
-    return lambda left, right: 1 - 2 * np.bitwise_count(table[left] ^ table[right]).sum(axis=1) / BITS >= min_likeness
 
+def _promises(
+    min_likeness: float, quarters: int, max_edit_share: float, described: pa.Array, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """For pairs that share a band: 1 if the whole walks are alike, or else what their anchors promise."""
+    walks, bands = _as_table(described, "walks", "<u8"), _as_table(described, "bands", "<u8")
+    differing = walks[left] ^ walks[right]
+    equal_quarters = np.bitwise_count((differing.view("<u2") == 0).view("<u4"))
+    banded = (equal_quarters >= quarters).any(axis=1) | (bands[left] == bands[right]).any(axis=1)
+    alike = 1 - 2 * np.bitwise_count(differing).sum(axis=1) / BITS >= min_likeness
+    promises, doubtful = (banded & alike).astype(float), banded & ~alike
+    promises[doubtful] = _anchor_promises(max_edit_share, described, left[doubtful], right[doubtful])
+    return promises
 
-def _overlapping(members: pa.StructArray) -> PairTest:
-    table = _numbers(members, "segments").view(np.uint8).reshape(-1, SEGMENTS)
-    return lambda left, right: (table[left] == table[right]).sum(axis=1) >= _MIN_SHARED_SEGMENTS
 
+def _anchor_promises(max_edit_share: float, described: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A little under the share of anchored walks that agree in place, or 0 where that is too few.
 
-def _promising(min_likeness: float, members: pa.StructArray) -> PairTest:
-    alike, overlapping = _alike(min_likeness, members), _overlapping(members)
-    return lambda left, right: alike(left, right) | overlapping(left, right)
-
-
-def _verified(min_likeness: float, max_edit_share: float, members: pa.StructArray) -> PairTest:
-    alike, overlapping, texts = _alike(min_likeness, members), _overlapping(members), members.field("text")
-
-    def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = alike(left, right)
-        for pair in np.flatnonzero(overlapping(left, right) & ~linked):
-            one, other = texts[left[pair]].as_py(), texts[right[pair]].as_py()
-            linked[pair] = within_edits(one, other, int(max_edit_share * max(len(one), len(other))))
-        return linked
-
-    return test
+    Aligning two anchors takes at least as many edits as the lengths before them and those after them differ.
+    """
+    bits, lengths = _as_table(described, "bands", "u1")[:, ::2], described.field("n_chars").to_numpy()[:, None]
+    starts = _as_table(described, "places", "u1") * lengths / PLACES
+    longer, surplus = np.maximum(lengths[left], lengths[right]), lengths[left] - lengths[right]
+    shifts, agreeing = starts[left] - starts[right], bits[left] == bits[right]
+    in_reach = np.abs(shifts) + np.abs(surplus - shifts) <= (max_edit_share + 2 / PLACES) * longer
+    in_place, displaced = (agreeing & in_reach).sum(axis=1), (agreeing & ~in_reach).sum(axis=1)
+    like_length = (np.abs(surplus) <= max_edit_share * longer).ravel()
+    return (like_length & (in_place >= _MIN_AGREEING) & (displaced <= _MAX_DISPLACED)) * in_place / (ANCHORS + 1)

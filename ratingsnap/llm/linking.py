@@ -38,10 +38,20 @@ def with_leaders(
     ``describe`` adds the columns that it derives from ``fingerprint``, ``cells`` is SQL over them for an array of
     cell numbers, and ``pair_test`` makes the test for a batch of members with those columns.
     """
-    distinct = aggregate(fingerprinted, ["fingerprint"], "min(doc) AS first_doc", "count(*) > 1 AS repeats")
-    nodes = materialize_as_table(describe(distinct).selectExpr("*", "monotonically_increasing_id() AS node"))
+    nodes = distinct_nodes(fingerprinted, describe)
     components = _components(nodes.drop("first_doc", "repeats"), cells, pair_test, tile_side)
+    return with_component_leaders(fingerprinted, nodes, components)
+
+
+def distinct_nodes(fingerprinted: DataFrame, describe: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Store each ``fingerprint`` once, with its ``first_doc``, whether it ``repeats``, and a number as ``node``."""
+    distinct = aggregate(fingerprinted, ["fingerprint"], "min(doc) AS first_doc", "count(*) > 1 AS repeats")
+    described = describe(distinct) if describe else distinct
+    return materialize_as_table(described.selectExpr("*", "monotonically_increasing_id() AS node"))
+
 
+def with_component_leaders(fingerprinted: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add to each row the ``leader``: the smallest ``doc`` in the ``component`` of its fingerprint's node."""
     linked = nodes.select("node", "first_doc").join(components, "node")
     leaders = skew_join(linked, aggregate(linked, ["component"], "min(first_doc) AS leader"), ["component"])
     led = nodes.join(leaders.select("node", "leader"), "node", "left").filter("repeats OR leader IS NOT NULL")

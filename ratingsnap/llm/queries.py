@@ -13,6 +13,7 @@ from ratingsnap.llm.documents import read_table
 from ratingsnap.llm.exact_dedup import DigestIndex, text_digests
 from ratingsnap.llm.lexical_search import search
 from ratingsnap.llm.license_scan import find_licenses
+from ratingsnap.llm.likeness_probe import probe_likeness
 from ratingsnap.llm.line_dedup import deduplicate_lines
 from ratingsnap.llm.secret_scan import GENERIC_RULES, find_secrets
 from ratingsnap.workspace import new_folder
@@ -86,6 +87,11 @@ def exact_dedup(spark: SparkSession, source: str, index_path: str | None = None)
     return index.verdicts(digests)
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's fingerprint, its likeness to an edited copy and to the next document, and its class."""
+    return probe_likeness(read_table(spark, source))
+
+
 def simhash_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SimHash over three-word shingles, and its group among fingerprints at most two bits apart."""
     return simhash.near_duplicate_groups(read_table(spark, source))

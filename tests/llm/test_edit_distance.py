@@ -3,6 +3,7 @@ import random
 import pytest
 
 from ratingsnap.llm import edit_distance
+from tests.llm.corpus import prose
 
 
 def plain_distance(one: str, other: str) -> int:
@@ -24,3 +25,23 @@ def test_the_limit_is_met_exactly_at_the_distance_of_the_full_table(monkeypatch,
         distance = plain_distance(one, other)
         for limit in (0, distance // 2, distance - 1, distance, distance + 1, 200):
             assert edit_distance.within_edits(one, other, limit) == (distance <= limit)
+            assert edit_distance.count_edits(one, other, limit) == (distance if distance <= limit else None)
+
+
+def test_bounds_agree_with_the_full_table_on_edited_prose():
+    chance = random.Random(2)
+    for _ in range(40):
+        words = prose(chance, 50).split()
+        one, other = (" ".join(chance.choice([word] * 12 + ["", prose(chance, 3)]) for word in words) for _ in range(2))
+        distance = plain_distance(one, other)
+        assert edit_distance.count_edits(one, other, len(one)) == distance
+        assert [edit_distance.within_edits(one, other, distance + slack) for slack in (-1, 0)] == [False, True]
+
+
+def test_a_very_long_near_copy_needs_no_table(monkeypatch):
+    chance = random.Random(3)
+    words = prose(chance, 300_000).split()
+    copy = [word if number % 50 else "changed" for number, word in enumerate(words)]
+    copy[9000:9000] = prose(chance, 2000).split()
+    monkeypatch.delattr(edit_distance, "_table_edits")
+    assert edit_distance.within_edits(" ".join(words), " ".join(copy), 80_000)

@@ -1,27 +1,32 @@
+import math
 import random
+from dataclasses import replace
 from itertools import takewhile
 
 import numpy as np
 
 from ratingsnap.llm import edit_fingerprints as edit
+from ratingsnap.llm.documents import keyed_texts
+from ratingsnap.llm.walks import BITS, WALKS, fingerprints, sampling_schedule, symbols_of, walk_coins
+from ratingsnap.workspace import materialize_as_table
 from tests.llm.corpus import ODD_ROWS, components, corpus, prose, unordered
 
 
 def plain_fingerprint(text: str) -> str:
     """Write out each walk in full, then read the sampled bits from it."""
-    symbols, coins, walks = edit.symbols_of(text), edit.walk_coins(0), []
-    for walk in range(edit.WALKS):
+    symbols, coins, walks = symbols_of(text), walk_coins(0), []
+    for walk in range(WALKS):
         place, emitted = 0, []
         while place < len(text):
             moves_on = coins[len(emitted) % len(coins), symbols[place]] >> walk & 1
             emitted.append(symbols[place])
             place += int(moves_on)
         walks.append(emitted)
-    bits = ["0"] * edit.BITS
-    for step, bit, values in takewhile(lambda due: due[0] < max(map(len, walks)), edit.sampling_schedule(0)):
+    bits = ["0"] * BITS
+    for step, bit, values in takewhile(lambda due: due[0] < max(map(len, walks)), sampling_schedule(0)):
         if step < len(walks[bit // 64]):
             bits[bit] = str(values[walks[bit // 64][step]])
-    return f"{int(''.join(bits), 2):0{edit.BITS // 4}x}"
+    return f"{int(''.join(bits), 2):0{BITS // 4}x}"
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -40,7 +45,7 @@ def reworded(chance: random.Random, text: str) -> str:
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return 1 - 2 * np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1) / edit.BITS
+    return 1 - 2 * np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1) / BITS
 
 
 def test_fingerprints_equal_those_of_walking_each_text_alone(spark):
@@ -55,7 +60,7 @@ def test_likeness_falls_with_edit_distance_and_sees_the_whole_text():
     texts = [prose(chance, 400) for _ in range(30)]
 
     def mean_likeness(changed) -> float:
-        return likeness(edit.fingerprints(texts), edit.fingerprints(changed)).mean()
+        return likeness(fingerprints(texts), fingerprints(changed)).mean()
 
     few, some, many = (mean_likeness(edited(chance, text, edits) for text in texts) for edits in (1, 10, 100))
     assert few > 0.95 and few > some > many
@@ -71,7 +76,7 @@ def test_banding_finds_the_classes_of_comparing_all_pairs(spread_spark):
     found = edit.near_copies(corpus(spread_spark, [*enumerate(texts), *ODD_ROWS])).collect()
     made = sorted(row for row in found if row.doc_id is not None and row.doc_id < len(texts))
 
-    expected = components(edit.fingerprints(texts), lambda one, other: likeness(one, other) >= edit.MIN_LIKENESS)
+    expected = components(fingerprints(texts), lambda one, other: likeness(one, other) >= edit.MIN_LIKENESS)
     assert [row.class_id for row in made] == expected
     assert np.mean([row.class_id == row.doc_id % 40 for row in made[80:]]) >= 0.95
     assert all(row.edits <= (0, 0, 1, 3)[row.doc_id // 40] for row in made) and made[80].edits == 1
@@ -80,12 +85,13 @@ def test_banding_finds_the_classes_of_comparing_all_pairs(spread_spark):
 
 
 def test_copies_with_one_word_in_fifty_changed_link_at_every_length(spark):
-    chance, counts = random.Random(12), {500: 30, 1500: 30, 5000: 30, 15_000: 30, 100_000: 10, 300_000: 1}
+    chance, counts = random.Random(12), {500: 30, 1500: 30, 5000: 30, 15_000: 30, 100_000: 10, 300_000: 4}
     lengths = np.repeat(list(counts), list(counts.values()))
     originals = [prose(chance, length // 5)[:length] for length in lengths]
     texts = originals + [reworded(chance, text) for text in originals]
-    found = edit.near_copies(corpus(spark, list(enumerate(texts)))).select("doc_id", "class_id")
-    classes = np.array([row.class_id for row in sorted(found.collect())]).reshape(2, -1)
+    found = sorted(edit.near_copies(corpus(spark, list(enumerate(texts)))).collect())
+    classes = np.array([row.class_id for row in found]).reshape(2, -1)
+    assert all(row.edits < 0.04 * len(text) for row, text in zip(found, texts))
 
     recall = {length: float(np.mean((classes[0] == classes[1])[lengths == length])) for length in counts}
     assert min(recall.values()) >= 0.9, recall
@@ -101,5 +107,43 @@ def test_shared_segments_link_only_within_the_edit_distance(spark):
     assert unordered(found.collect()) == [(0, 0), (1, 1), (2, 0), (2, 0), (3, 1)]
 
 
+def linking_work(spark, texts: list[str]) -> tuple[int, int, int]:
+    """The number of classes, of pairs whose fingerprints were compared and of pairs whose texts were."""
+    keyed, rule = keyed_texts(corpus(spark, list(enumerate(texts)))), edit.link_rule()
+    screened, confirmed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    counting = replace(
+        rule,
+        screen=lambda described, left, right: screened.add(len(left)) or rule.screen(described, left, right),
+        confirm=lambda one, other: confirmed.add(1) or rule.confirm(one, other),
+    )
+    walked = keyed.select("doc", edit.fingerprint("text").alias("fingerprint"), edit.anchors("text").alias("anchors"))
+    classes = edit.link_fingerprints(materialize_as_table(walked), keyed, counting).select("leader").distinct().count()
+    return classes, screened.value, confirmed.value
+
+
+def test_a_large_group_of_near_copies_costs_a_few_comparisons_per_document(spark):
+    chance = random.Random(14)
+    original = prose(chance, 1000)
+    classes, screened, confirmed = linking_work(spark, [reworded(chance, original) for _ in range(3000)])
+    assert classes == 1 and screened < 10 * 3000 and confirmed < 1.5 * 3000
+
+
+def test_the_same_passages_in_other_orders_are_hardly_ever_compared(spark):
+    chance = random.Random(15)
+    passages = [prose(chance, 45) for _ in range(12)]
+    texts = [" ".join(chance.sample(passages, len(passages))) for _ in range(1000)]
+    classes, screened, confirmed = linking_work(spark, texts)
+    assert classes > 900 and screened < 0.03 * math.comb(len(texts), 2) and confirmed < 10
+
+
+def test_alike_fingerprints_of_the_sample_share_a_class(spark, sample_source):
+    found = edit.near_copies(spark.read.parquet(f"{sample_source}/documents.parquet")).collect()
+    classes = {row.fingerprint: row.class_id for row in found}
+    table = np.array([np.frombuffer(bytes.fromhex(printed), np.int64) for printed in classes])
+    left, right = np.nonzero(np.triu(likeness(table[:, None], table) >= edit.MIN_LIKENESS, 1))
+    labels = np.array(list(classes.values()))
+    assert len(left) > 20 and np.mean(labels[left] == labels[right]) >= 0.9
+
+
 def test_no_rows_give_no_rows(spark):
     assert edit.near_copies(corpus(spark, [])).collect() == []
