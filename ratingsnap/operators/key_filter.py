@@ -18,7 +18,7 @@ WORDS_SETTING = "spark.ratingsnap.keyFilterWords"
 
 
 def possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All ``rows`` whose keys occur in ``wanted``, and a few others. Nulls match, and the types must be equal."""
+    """All ``rows`` whose keys occur in ``wanted``, and a few others. Nulls match."""
     return _filtered(rows, wanted, keys, "semi")
 
 
@@ -28,11 +28,11 @@ def surely_unmatched(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
 
 
 def _filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
-        raise TypeError(f"the keys {list(keys)} differ in type, and so would hash differently")
+    # Equal numbers hash alike only if they have the same type.
+    typed = wanted.select(*(F.col(key.name).try_cast(key.dataType.simpleString()) for key in rows.select(*keys).schema))
     words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(WORDS)))
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"shiftrightunsigned({hashed}, 24) % {words}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
-    summary = aggregate(wanted, [f"{word} AS _word"], f"bit_or({bits}) AS _bits")
+    summary = aggregate(typed.toDF(*keys), [f"{word} AS _word"], f"bit_or({bits}) AS _bits")
     return rows.join(F.broadcast(summary), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), how)

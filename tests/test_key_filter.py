@@ -22,6 +22,7 @@ def test_rows_without_a_partner_stay_out_of_the_shuffle(spread_spark):
     assert rows_of(joined) == rows_of(wanted)
 
 
-def test_keys_of_different_types_are_refused(spark):
-    with pytest.raises(TypeError):
-        possibly_matching(frame(spark, "id BIGINT", []), frame(spark, "id INT", []), ["id"])
+def test_equal_keys_of_different_types_match(spark):
+    rows, wanted = frame(spark, "id INT", [(1,), (-2,), (3,)]), frame(spark, "id BIGINT", [(-2,), (2**40,)])
+    assert rows_of(possibly_matching(rows, wanted, ["id"])) == [(-2,)]
+    assert rows_of(possibly_matching(wanted, rows, ["id"])) == [(-2,)]
