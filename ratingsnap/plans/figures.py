@@ -29,7 +29,7 @@ _VISIBLE_ROWS = {"legacy": statements.visible_legacy_rows, "current": statements
 def newest_listed(plan: ReportPlan) -> DataFrame:
     """Each rating's first candidate (0 if it has none) and the fiscal year on its last loaded header."""
     year = "max(struct(loaded_at, version_id, fiscal_year)).fiscal_year AS fiscal_year"
-    dated = statements.statement_dates(plan.warehouse["statement_legacy"], year)
+    dated = statements.statement_dates(plan.narrowed["statement_legacy"], year)
     newest = f"max_by(struct(statement_id, fiscal_year), {statements.PRECEDENCE}) AS newest"
     first = aggregate(skew_join(plan.listed, dated, statements.STATEMENT), RATING_KEY, newest)
     return plan.ratings.join(first, list(RATING_KEY), "left").selectExpr(
@@ -39,7 +39,7 @@ def newest_listed(plan: ReportPlan) -> DataFrame:
 
 def candidate_figures(plan: ReportPlan, generation: str) -> DataFrame:
     """The figures of all available candidates, for the ratings of one generation."""
-    figures = statements.newest_versions(_VISIBLE_ROWS[generation](plan.listed, plan.warehouse))
+    figures = statements.newest_versions(_VISIBLE_ROWS[generation](plan.listed, plan.narrowed))
     reportable = plan.facts.filter(
         f"generation = '{generation}' AND legacy_codes IS NOT NULL AND obstacle IS NULL"
     ).selectExpr(*RATING_KEY, "own_codes.*", "own_review_date AS review_date")

@@ -122,15 +122,20 @@ class ReportPlan:
         """One row per rating and statement in its context."""
         return statements.listed_statements(self.ratings)
 
+    @cached_property
+    def narrowed(self) -> Warehouse:
+        """The warehouse with hardly any statements but the listed ones."""
+        return statements.narrowed_to(self.listed, self.warehouse)
+
     @cached_property
     def candidates(self) -> DataFrame:
         """The listed statements that exist, with the dates by which they rank."""
-        return statements.candidates(self.listed, self.warehouse)
+        return statements.candidates(self.listed, self.narrowed)
 
     @cached_property
     def figures(self) -> DataFrame:
         """The newest visible version of every listed statement, under each of its keys."""
-        return statements.newest_versions(statements.visible_versions(self.listed, self.warehouse))
+        return statements.newest_versions(statements.visible_versions(self.listed, self.narrowed))
 
     @cached_property
     def verdicts(self) -> DataFrame:

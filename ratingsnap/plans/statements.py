@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from ratingsnap.functions import context
 from ratingsnap.functions.literals import literal
 from ratingsnap.operators.joins import all_present, skew_join
+from ratingsnap.operators.key_filter import possibly_matching
 from ratingsnap.operators.reduce import aggregate, greatest_per_key, stack
 from ratingsnap.plans.scenarios import RATING_KEY
 from ratingsnap.sources.warehouse import Warehouse
@@ -40,12 +41,15 @@ def statement_dates(headers: DataFrame, *measures: str) -> DataFrame:
     return aggregate(known, STATEMENT, "max(statement_date_key) AS statement_date_key", *measures)
 
 
+def narrowed_to(listed: DataFrame, warehouse: Warehouse) -> Warehouse:
+    """The warehouse without most rows of unlisted statements, which a filter on the scans keeps from any shuffle."""
+    tables = "statement_legacy", "statement_current"
+    return warehouse.replacing(**{name: possibly_matching(warehouse.raw(name), listed, STATEMENT) for name in tables})
+
+
 def candidates(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The listed statements that exist, with their dates. The legacy headers decide, in both generations."""
-    headers = warehouse["statement_legacy"].selectExpr(*STATEMENT, "statement_date_key", "true AS is_header")
-    asked = stack(headers, listed.selectExpr(*STATEMENT, "false AS is_header"))
-    dates = statement_dates(asked, "any(is_header) AND NOT every(is_header) AS is_wanted")
-    return skew_join(listed, dates.filter("is_wanted").drop("is_wanted"), STATEMENT)
+    return skew_join(listed, statement_dates(warehouse["statement_legacy"]), STATEMENT)
 
 
 def with_rank(dated: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ import pytest
 
 from ratingsnap.catalog import all_queries
 from ratingsnap.operators.hot_keys import DEFAULT_HOT_ROWS, HOT_ROWS_SETTING
-from tests.support.tables import final_plan
+from tests.support.golden import golden_tables
+from tests.support.tables import final_plan, rows_of, shuffled_rows, write_warehouse
 
 SCANNED_TABLE = r"FileScan parquet .*?/(\w+)\.parquet"
+# Only the key filter, whose size has a bound, may be broadcast.
+UNBOUNDED_BROADCAST = r"BroadcastHashJoin(?!.*, \[_word#\d+L\], LeftSemi)"
 
 REPORT_SCANS = {
     "scenario_current": 2,
@@ -50,7 +53,8 @@ def plan_of(spread_spark, hostile_source):
 def test_nothing_is_computed_twice_or_in_one_place(plan_of, name):
     plan = plan_of(name)
     assert Counter(re.findall(SCANNED_TABLE, plan)) == SCANS[name]
-    assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Pandas|collect_", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas|collect_", plan)
+    assert not re.search(UNBOUNDED_BROADCAST, plan)
 
 
 def test_the_report_shuffles_sparingly(plan_of):
@@ -61,6 +65,15 @@ def test_the_report_shuffles_sparingly(plan_of):
     assert not re.search(r"Aggregate\(key=\[statement_key#\d+, version_id#\d+\]", plan)
 
 
+def test_unlisted_statements_are_not_shuffled(spread_spark, golden_source, tmp_path):
+    tables, report, found = golden_tables(), all_queries()["rating_snapshot"], []
+    for rows in (tables["statement_legacy"], tables["statement_current"]):
+        rows += [{**rows[0], "statement_id": 1000 + number} for number in range(20_000)]
+    source = write_warehouse(tmp_path, tables)
+    assert shuffled_rows(spread_spark, lambda: found.extend(rows_of(report(spread_spark, source)))) < 500
+    assert found == rows_of(report(spread_spark, golden_source))
+
+
 def test_percentiles_shuffle_no_amounts_by_year(spark, hostile_source):
     plan = final_plan(all_queries()["approx_amount_quantiles"](spark, hostile_source))
     assert "BroadcastHashJoin [coalesce(fiscal_year" in plan and "hashpartitioning(coalesce(fiscal_year" not in plan
