@@ -13,6 +13,7 @@ from ratingsnap.plans.report import build_report
 from ratingsnap.plans.scenarios import FINANCIAL_ONLY, Models
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources import report_files
+from ratingsnap.sources.dated_archive import DatedArchive, dated_folder
 from ratingsnap.sources.files import Folder
 from ratingsnap.sources.warehouse import Warehouse
 
@@ -38,14 +39,16 @@ def export_report(
 
     ``source`` is a folder of Parquet tables, or a function that opens any other warehouse. ``run_day``
     decides which review dates have lapsed and is today unless given. Any failure is marked and raised.
+    A date that an earlier, killed run left empty gets its report back first.
     """
     with _status_marker(Folder(spark, archive)):
+        DatedArchive(spark, archive).recover()
         day = parse_date(report_date) if isinstance(report_date, str) else report_date
         logger.info("building the report of %s", day)
         warehouse = source() if callable(source) else Warehouse.from_parquet(spark, source, check=True)
         report = build_report(warehouse, day, cutover=cutover, models=models)
         report_files.write_report(render_report(report, run_day or date.today()), REPORT_ORDER, archive, day)
-    folder = report_files.dated_folder(archive, day)
+    folder = dated_folder(archive, day)
     logger.info("delivered the report to %s", folder)
     return folder
 

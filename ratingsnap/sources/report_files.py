@@ -4,7 +4,6 @@ Files are UTF-8 without a byte order mark. Each starts with the header, records
 order of the file names is the order of the records.
 """
 
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.operators.ordered import along_blocks, total_before
 from ratingsnap.operators.reduce import aggregate, stack
+from ratingsnap.sources.dated_archive import DatedArchive, dated_folder
 from ratingsnap.sources.files import Folder
 
 # The columns of the delivered report, in order, and the characters between values and records.
@@ -33,16 +33,9 @@ RECORD_END = "\r\n"
 
 HEADER = SEPARATOR.join(FIELDS)
 
-# Drafts and replaced editions are kept beside the archive, in a folder of its name with this ending.
-EDITIONS_SUFFIX = "-editions"
 _RENAMES_AT_ONCE = 32
 
 
-def dated_folder(archive: str, report_date: date) -> str:
-    """Where the archive keeps the report of one date."""
-    return f"{archive}/{_folder_name(report_date)}"
-
-
 def csv_record(fields: Sequence[str] = FIELDS) -> str:
     """SQL for one record. Only values that hold a separator, a quote or a line break are quoted."""
     values = (
@@ -53,28 +46,12 @@ def csv_record(fields: Sequence[str] = FIELDS) -> str:
 
 
 def write_report(rendered: DataFrame, order_by: Sequence[str], archive: str, report_date: date) -> None:
-    """Write the :data:`FIELDS` as the report of one date, in place of an earlier one of that date.
-
-    The archive only ever holds one complete edition per date. A replaced one moves out of it, as a
-    record of what recipients may have seen, and moves back if the new one cannot take its place.
-    """
-    spark, edition = rendered.sparkSession, f"{report_date:%Y%m%d}-{uuid.uuid4().hex}"
-    name, draft, superseded = _folder_name(report_date), f"draft-{edition}", f"superseded-{edition}"
-    dates = Folder(spark, archive)
-    editions = Folder(spark, dates.uri + EDITIONS_SUFFIX)
-    writer = _file_lines(rendered, order_by).write.option("maxRecordsPerFile", 0)
-    writer.text(f"{editions.uri}/{draft}", compression="none", lineSep=RECORD_END)
-    _name_files(Folder(spark, f"{editions.uri}/{draft}"), report_date)
-
-    dates.make_subfolder(".")
-    if dates.holds(name):
-        dates.rename(name, superseded, into=editions)
-    try:
-        editions.rename(draft, name, into=dates)
-    except BaseException:
-        if editions.holds(superseded):
-            editions.rename(superseded, name, into=dates)
-        raise
+    """Write the :data:`FIELDS` as the report of one date, in place of an earlier one of that date."""
+    spark = rendered.sparkSession
+    with DatedArchive(spark, archive).new_edition(report_date) as draft:
+        writer = _file_lines(rendered, order_by).write.option("maxRecordsPerFile", 0)
+        writer.text(draft, compression="none", lineSep=RECORD_END)
+        _name_files(Folder(spark, draft), report_date)
 
 
 def read_archive(spark: SparkSession, archive: str, report_date: date | None = None) -> DataFrame:
@@ -124,10 +101,6 @@ def _name_files(files: Folder, report_date: date) -> None:
         list(pool.map(files.rename, parts, (f"{report_date:%Y%m%d}-{number:07d}.csv" for number in range(len(parts)))))
 
 
-def _folder_name(report_date: date) -> str:
-    return f"report_date={report_date:%Y%m%d}"
-
-
 def _file_lines(rendered: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """The records sorted into ranges, one per file, each with the header before its first record.
 

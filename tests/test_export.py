@@ -10,6 +10,7 @@ import pytest
 
 from ratingsnap.delivery.export import STATUS_FILE, export_report, parse_date
 from ratingsnap.sources import report_files
+from ratingsnap.sources.dated_archive import EDITIONS_SUFFIX, DatedArchive
 from ratingsnap.sources.report_files import FIELDS, HEADER
 from ratingsnap.sources.warehouse import WarehouseError
 from tests.support.golden import EXPECTED_LINES, golden_tables
@@ -43,11 +44,12 @@ def test_a_rerun_replaces_its_own_date_and_an_empty_report_has_a_header(spark, g
     assert statuses(tmp_path) == ["0|SUCCESS"] * 3
     assert report_files.read_archive(spark, str(tmp_path)).count() == len(EXPECTED_LINES) - 1
     assert sorted(path.name for path in tmp_path.rglob("*.csv")) == ["20161231-0000000.csv", "20240630-0000000.csv"]
-    kept = Path(f"{tmp_path}{report_files.EDITIONS_SUFFIX}").glob("superseded-20240630-*/*.csv")
+    kept = Path(f"{tmp_path}{EDITIONS_SUFFIX}").glob("superseded-20240630-*/*.csv")
     assert [path.read_bytes() for path in kept] == first_edition
 
 
-def test_a_failure_during_the_swap_leaves_the_earlier_report_in_place(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_failure_during_the_swap_leaves_the_earlier_report_in_place(spark, tmp_path, monkeypatch, killed):
     def write(value: str) -> None:
         rendered = frame(spark, ", ".join(f"{field} STRING" for field in FIELDS), [[value] * len(FIELDS)])
         report_files.write_report(rendered, ["entityid"], str(tmp_path / "archive"), DAY)
@@ -57,10 +59,18 @@ def test_a_failure_during_the_swap_leaves_the_earlier_report_in_place(spark, tmp
             raise OSError("made-up failure")
         rename(folder, name, new_name, into)
 
+    write("oldest")
     write("first")
-    monkeypatch.setattr(report_files.Folder, "rename", refuse_drafts)
-    with pytest.raises(OSError, match="made-up failure"):
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made-up failure"):
+        broken.setattr(report_files.Folder, "rename", refuse_drafts)
+        if killed:
+            broken.setattr(DatedArchive, "recover", lambda archive: None)
         write("second")
+    if killed:
+        # The next export restores the date, even if it is for another one and then fails.
+        assert files_of(tmp_path / "archive") == []
+        with pytest.raises(WarehouseError):
+            export_report(spark, "2016-12-31", str(tmp_path / "absent"), str(tmp_path / "archive"))
     assert rows_of(report_files.read_archive(spark, str(tmp_path / "archive")).select("cdi")) == [("first",)]
 
 
