@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratingsnap.functions.literals import literals
+from ratingsnap.operators.joins import matching
 from ratingsnap.sources.schemas import raw_schema
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.workspace import empty_frame
@@ -31,6 +33,13 @@ def is_pending(table: StoredTable, batch_id: int) -> bool:
     return table.progress(default=-1) < batch_id
 
 
+def touched_rows(table: StoredTable, partition: str, key: str) -> DataFrame:
+    """All rows with a ``key`` of the last write. The key decides the ``partition``, so Spark reads no other ones."""
+    written = table.read(last_write_only=True)
+    touched = written.selectExpr(f"collect_set({partition})").first()[0]
+    return matching(table.read().filter(f"{partition} IN ({literals(touched)})" if touched else "false"), written, key)
+
+
 def stored_once(table: StoredTable, build: Callable[[], DataFrame], purpose: str | None = None) -> DataFrame:
     """The rows of a table that is built on the first start and only read after a restart for the same purpose."""
     if not table.exists():

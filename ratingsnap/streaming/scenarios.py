@@ -13,7 +13,7 @@ from ratingsnap.settings import APPROVED_STATUS
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse, conform_types
 from ratingsnap.streaming.keyed_table import KeyedTable
-from ratingsnap.streaming.runner import StreamJob, is_pending
+from ratingsnap.streaming.runner import StreamJob, is_pending, touched_rows
 from ratingsnap.workspace import empty_frame
 
 LATE_AFTER_HOURS = 168
@@ -68,6 +68,9 @@ def daily_approvals(arrivals: DataFrame, output: str) -> StreamJob:
 
     The state holds one bit per approval, in words of 64 neighbouring ids. Setting a bit again changes
     nothing, repeats are combined before the shuffle, and a busy day is spread over its words.
+
+    The words' counts are stored by approval month, so a batch reads only the months that it touches. Counts never
+    fall, so each batch just appends its own, and the greatest of a word is its latest.
     """
     identified = arrivals.filter(all_present("approval_id", "approved_at"))
     approvals = identified.filter(f"approval_status = {literal(APPROVED_STATUS)} AND NOT is_deleted")
@@ -80,14 +83,17 @@ def daily_approvals(arrivals: DataFrame, output: str) -> StreamJob:
         f"CAST(bit_count(bit_or(IF({is_late}, {bit}, 0))) AS BIGINT) AS late_approvals",
     )
     spark, keys = arrivals.sparkSession, ["approval_day", "model_id"]
-    words = StoredTable(spark, f"{output}/words").create(per_word.schema)
+    month = "trunc(approval_day, 'month') AS approval_month"
+    words = StoredTable(spark, f"{output}/words").create(per_word.selectExpr("*", month).schema)
     counts = StoredTable(spark, f"{output}/counts").create(per_word.drop("word").schema)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        words.upsert(changed, [*keys, "word"], progress=batch_id)
-        of_changed_days = matching(words.read(), words.read(last_write_only=True), "approval_day")
-        sums = ("sum(approvals) AS approvals", "sum(late_approvals) AS late_approvals")
-        counts.upsert(aggregate(of_changed_days, keys, *sums), keys, progress=batch_id)
+        by_month = changed.selectExpr("*", month).hint("rebalance", "approval_month")
+        words.append(by_month, partition_by=["approval_month"], progress=batch_id)
+        of_changed_days = touched_rows(words, "approval_month", "approval_day")
+        latest = aggregate(of_changed_days, [*keys, "word"], "max(approvals) AS total", "max(late_approvals) AS late")
+        summed = aggregate(latest, keys, "sum(total) AS approvals", "sum(late) AS late_approvals")
+        counts.upsert(summed, keys, progress=batch_id)
 
     return StreamJob(per_word, apply_batch, counts, output)
 

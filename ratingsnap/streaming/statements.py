@@ -8,14 +8,16 @@ from ratingsnap.operators.joins import all_present, matching, skew_join
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.plans import report, statements
 from ratingsnap.settings import CUTOVER
+from ratingsnap.sources.files import Folder
 from ratingsnap.sources.stored_table import StoredTable
 from ratingsnap.sources.warehouse import Warehouse
 from ratingsnap.streaming.keyed_table import KeyedTable
-from ratingsnap.streaming.runner import StreamJob, is_pending, stored_once
+from ratingsnap.streaming.runner import StreamJob, is_pending, stored_once, touched_rows
 from ratingsnap.workspace import empty_frame
 
 # A longer pause between two loads starts a new burst. It must be at least a day; see _daily_spans.
 BURST_GAP_HOURS = 72
+BURST_SHARDS = 64
 
 
 def pair_amounts(headers: DataFrame, amounts: DataFrame, output: str) -> StreamJob:
@@ -77,15 +79,26 @@ def live_report(
     return StreamJob(arrivals, apply_batch, result, output)
 
 
-def load_bursts(headers: DataFrame, output: str) -> StreamJob:
-    """Keep each entity's bursts of statement loads, including open ones. A late row may join two bursts."""
+def load_bursts(headers: DataFrame, output: str, shards: int = BURST_SHARDS) -> StreamJob:
+    """Keep each entity's bursts of statement loads, including open ones. A late row may join two bursts.
+
+    Each batch appends the spans of its own loads to a table that is partitioned by a hash of the entity. It then reads
+    only the ``shards`` of its entities, to merge their spans anew. The first start fixes their number for good.
+    """
+    spark, folder = headers.sparkSession, Folder(headers.sparkSession, output)
+    if not folder.holds("_shards"):
+        folder.publish_text("_shards", f"{shards:d}")
+    shard = f"pmod(hash(entity_id), {folder.read_text('_shards')}) AS shard"
     loads = headers.filter(all_present("entity_id", "loaded_at")).select("entity_id", "loaded_at", "fiscal_year")
-    table = StoredTable(headers.sparkSession, f"{output}/bursts").create(_daily_spans(loads).schema)
+    spans = StoredTable(spark, f"{output}/spans")
+    table = StoredTable(spark, f"{output}/bursts").create(_daily_spans(loads).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if is_pending(spans, batch_id):
+            by_shard = _daily_spans(batch).selectExpr("*", shard).hint("rebalance", "shard")
+            spans.append(by_shard, partition_by=["shard"], progress=batch_id)
         if is_pending(table, batch_id):
-            known = matching(table.read(), batch, "entity_id")
-            table.upsert(_merged_spans(stack(known, _daily_spans(batch))), ["entity_id"], progress=batch_id)
+            table.upsert(_merged_spans(touched_rows(spans, "shard", "entity_id")), ["entity_id"], progress=batch_id)
 
     return StreamJob(loads, apply_batch, table, output)
 

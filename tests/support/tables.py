@@ -60,6 +60,15 @@ def final_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """The number of rows that all stages write to shuffles while ``work`` runs."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def read_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of rows that all stages read from files while ``work`` runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -72,4 +81,4 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     first = next_stage()
     work()
     stages = [stage for stage in range(first, next_stage()) if spark.sparkContext.statusTracker().getStageInfo(stage)]
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]

@@ -16,7 +16,7 @@ from ratingsnap.streaming import scenarios, statements
 from ratingsnap.streaming.runner import read_arrivals
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.golden import golden_tables
-from tests.support.tables import rows_of, shuffled_rows, write_table, write_warehouse
+from tests.support.tables import read_rows, rows_of, shuffled_rows, write_table, write_warehouse
 
 # Three days from here on include the start of daylight saving in the session's zone.
 START = datetime(2024, 3, 29, 3, 30)
@@ -168,3 +168,22 @@ def test_a_small_batch_shuffles_neither_the_history_nor_the_grades(spread_spark,
 
     assert shuffled_rows(spread_spark, lambda: stream.deliver(*history)) >= len(numbers)
     assert shuffled_rows(spread_spark, lambda: stream.deliver(*(rows[:3] for rows in history))) < 200
+
+
+def test_a_small_batch_of_loads_reads_only_the_shards_of_its_entities(spark, feed):
+    history = [header(entity_id=number) for number in range(30_000)]
+    bursts = feed(statements.load_bursts, "statement_legacy")
+    bursts.deliver(history)
+    bursts.make_job = partial(statements.load_bursts, shards=5)
+    assert read_rows(spark, lambda: bursts.deliver([header(70, entity_id=7), header(99, entity_id=8)])) < 1500
+    table = bursts.deliver([header(entity_id=None)])
+    assert rows_of(table.filter("entity_id IN (7, 8)").select("entity_id", "loads")) == [(7, 2), (8, 1), (8, 1)]
+    assert table.count() == len(history) + 1
+
+
+def test_a_small_batch_of_approvals_reads_only_its_months(spark, feed):
+    counts = feed(scenarios.daily_approvals, "scenario_current")
+    counts.deliver([scenario(64 * number, day=-(number % 1500)) for number in range(30_000)])
+    assert read_rows(spark, lambda: counts.deliver([scenario(1), scenario(2, day=-1000)])) < 1500
+    table = counts.deliver([scenario(3, is_deleted=True)])
+    assert rows_of(table.groupBy("approvals").count()) == [(20, 1498), (21, 2)]
