@@ -1 +1 @@
-SELECT * EXCLUDE (line_no) FROM rendered_report
+SELECT * EXCLUDE (line_no, entity_id, statement_key, sales, assets) FROM rendered_report

@@ -1,61 +1,32 @@
-"""Running in parallel with an old export: read its files and explain every line that differs.
+"""Running in parallel with an old export, and explaining every line in which it differs from the report.
 
-Old files have the same columns, but they quote a value only if it holds a separator, never escape
-quotes or line breaks, and print amounts by :func:`ratingsnap.functions.formats.amount_old_text`.
+Old files print amounts by :func:`ratingsnap.functions.formats.amount_old_text` and quote by other rules, so some lines
+differ although the facts do not. Other differences come from later loads, or from ties that were broken another way.
 """
 
-from datetime import date
+from datetime import date, datetime
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ratingsnap.delivery.render import render_report
-from ratingsnap.functions.formats import amount_old_text, amount_plain_text, amount_two_decimals, day_text
-from ratingsnap.functions.literals import literal
-from ratingsnap.functions.text import to_bigint
+from ratingsnap.functions.formats import amount_old_text, amount_plain_text, amount_two_decimals
+from ratingsnap.functions.literals import literals
 from ratingsnap.operators.ordered import along_order, total_before
 from ratingsnap.operators.reduce import aggregate, stack
-from ratingsnap.sources.report_files import FIELDS, HEADER, RECORD_END, csv_record
-
-# A field that opens with a quote runs to the next quote that a separator follows.
-_OLD_FIELD = r"""r'(?s)\G(?:".*?"|(?!")[^;]*);'"""
-
-
-def _differs(*fields: str) -> str:
-    return "(" + " OR ".join(f"old.{field} != new.{field}" for field in fields) + ")"
-
-
-_BY_AMOUNT_RULE = {
-    field: f"({_differs(field)} AND old.{field} = new.old_{field})" for field in ("salesrevenues", "totalassets")
-}
-_REVIEW_ON_OLD_RUN_DAY = f"IF(new.day > old.day, {day_text('new.day')}, '')"
-_BY_RUN_DAY = f"({_differs('nextreviewdate')} AND old.nextreviewdate = {_REVIEW_ON_OLD_RUN_DAY})"
-_BROKEN_IN_TWO = r"contains(concat_ws(';', new.cdi, new.afm, new.grade), '\r\n')"
-
-# Differences in how the same facts are printed.
-FORMAT_REASONS = {
-    "quoting": r"""old IS NOT NULL AND concat(new.cdi, new.afm, new.grade) RLIKE r'["\r\n]'""",
-    "line_break": _BROKEN_IN_TWO,
-    "amount_rule": " OR ".join(_BY_AMOUNT_RULE.values()),
-    "run_day": _BY_RUN_DAY,
-}
-
-# Differences in the facts, which come from later loads or from ties that the old export broke another way.
-CONTENT_REASONS = {
-    "unreadable_line": "entity_id IS NULL",
-    "only_old": "entity_id IS NOT NULL AND new IS NULL",
-    "only_new": f"old IS NULL AND NOT {_BROKEN_IN_TWO}",
-    "other_rating": _differs("approval_time", "ratingmodelname"),
-    "other_grade": _differs("grade"),
-    "other_identity": f"{_differs('cdi', 'afm')} AND NOT {_BROKEN_IN_TWO}",
-    "other_review_date": f"{_differs('nextreviewdate')} AND NOT {_BY_RUN_DAY}",
-    "other_figures": " OR ".join(
-        [
-            _differs("fiscalyear"),
-            f"({_differs('approveddate')} AND NOT {_differs('approval_time')})",
-            *(f"({_differs(field)} AND NOT {by_rule})" for field, by_rule in _BY_AMOUNT_RULE.items()),
-        ]
-    ),
-}
+from ratingsnap.plans.report import build_reports
+from ratingsnap.quality.old_history import typed_lines
+from ratingsnap.settings import CUTOVER
+from ratingsnap.sources.report_files import FIELDS, csv_record
+from ratingsnap.sources.warehouse import Warehouse
+from ratingsnap.workspace import materialize_as_table
+
+# The reasons that concern only how the same facts are printed.
+FORMAT_REASONS = ("quoting", "amount_rule")
+
+_AMOUNTS = {"salesrevenues": "sales", "totalassets": "assets"}
+# Old lines have an id, and the report lines of one entity go by their statement keys.
+_FILE_ORDER = ["record.line_id", "record.statement_key"]
 
 
 def amount_texts(statements: DataFrame) -> DataFrame:
@@ -70,85 +41,99 @@ def amount_texts(statements: DataFrame) -> DataFrame:
     )
 
 
-def read_old_export(spark: SparkSession, path: str, report_date: date, run_day: date) -> DataFrame:
-    """Each ``line`` of the files that the old program wrote for one ``report_date`` on its ``run_day``."""
-    return spark.read.text(path, lineSep=RECORD_END).selectExpr(
-        f"{literal(report_date)} AS report_date", f"{literal(run_day)} AS run_day", "value AS line"
-    )
-
-
-def split_lines(lines: DataFrame) -> DataFrame:
-    """The rows whose ``line`` is no header, with the report's fields; these are null unless it has ten closed ones."""
-    data = lines.filter(f"NOT line <=> '{HEADER}'")
-    parted = data.selectExpr("*", f"regexp_extract_all(line || ';', {_OLD_FIELD}, 0) AS parts")
-    whole = f"size(parts) = {len(FIELDS)} AND array_join(parts, '') = line || ';'"
-    bare = """IF(startswith(part, '"'), substr(part, 2, length(part) - 3), left(part, length(part) - 1))"""
-    values = parted.selectExpr(*lines.columns, f"IF({whole}, transform(parts, part -> {bare}), NULL) AS parts")
-    return values.selectExpr(*lines.columns, *(f"parts[{n}] AS {field}" for n, field in enumerate(FIELDS)))
+def reconcile(old_lines: DataFrame, warehouse: Warehouse, cutover: datetime = CUTOVER) -> DataFrame:
+    """Compare the lines of each ``report_date`` with that date's report, printed as on their last ``run_day``."""
+    run_days = dict(aggregate(old_lines, ["report_date"], "max(run_day)").collect())
+    reports = build_reports(warehouse, list(run_days) or [cutover.date()], cutover=cutover)
+    return differences(old_lines, reports if run_days else reports.limit(0), run_days)
 
 
-def reconcile(old_lines: DataFrame, reports: DataFrame, run_day: date) -> DataFrame:
-    """One row per differing line: ``old_line``, ``new_line``, the ``reasons``, and whether it ``needs_review``.
+def differences(old_lines: DataFrame, reports: DataFrame, run_days: dict[date, date]) -> DataFrame:
+    """One row per differing ``old_line``, ``new_line`` or pair of them, with its keys and ``reasons``.
 
-    ``old_lines`` has each ``line`` with its ``report_date`` and the old program's ``run_day``, and ``reports`` are
-    printed as on our ``run_day``. Equal lines of a date cancel out one for one. Those that remain for an entity are
-    paired off in order of their figures. A line needs review unless all its reasons are :data:`FORMAT_REASONS`.
+    Equal lines of a date cancel out one for one, earliest first. An old line that is left stands alone if it has a
+    fault or is ``repeated``. The rest pair off in file order within their entity, or are ``only_old`` or ``only_new``.
+    A pair names the groups of fields that differ, or else ``quoting``.
     """
-    old = _comparable(split_lines(old_lines), "salesrevenues", "totalassets", "run_day").selectExpr("*", "1 AS surplus")
-    new_lines = render_report(reports, run_day, "report_date", "sales", "assets", "review_date")
-    new = _comparable(
-        new_lines.selectExpr("*", f"{csv_record()} AS line"),
-        amount_old_text(amount_plain_text("sales")),
-        amount_old_text(amount_plain_text("assets")),
-        "review_date",
-    ).selectExpr("*", "-1 AS surplus")
-
-    reasons = {**FORMAT_REASONS, **CONTENT_REASONS}
-    listed = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in reasons.items())
-    any_content = " OR ".join(f"({condition}) IS TRUE" for condition in CONTENT_REASONS.values())
-    return _paired_leftovers(stack(old, new)).selectExpr(
+    left = materialize_as_table(_uncancelled(stack(_old_records(old_lines), _new_records(reports, run_days))))
+    alone = left.filter("alone IS NOT NULL").selectExpr("report_date", "entity_id", "record AS old", "alone")
+    return stack(_paired(left.filter("alone IS NULL")), alone).selectExpr(
         "report_date",
+        "old.line_id",
         "entity_id",
+        "new.statement_key",
         "old.line AS old_line",
         "new.line AS new_line",
-        f"coalesce(nullif(concat_ws(',', {listed}), ''), 'unexplained') AS reasons",
-        f"{any_content} OR concat_ws('', {listed}) = '' AS needs_review",
+        f"""CASE WHEN new IS NULL THEN coalesce(alone, 'only_old') WHEN old IS NULL THEN 'only_new'
+                 ELSE coalesce(nullif({_differing_groups()}, ''), 'quoting') END AS reasons""",
     )
 
 
-def _comparable(lines: DataFrame, old_sales: str, old_assets: str, day: str) -> DataFrame:
-    """Pack each line into a ``record`` that sorts by its figures as an old export would print them.
+def with_review_flag(found: DataFrame) -> DataFrame:
+    """Add to :func:`differences` whether each ``needs_review``, as all do that are more than a matter of format."""
+    return found.selectExpr("*", f"reasons NOT IN ({literals(FORMAT_REASONS)}) AS needs_review")
 
-    Its ``day`` is the run day of an old line, and the review date of a new one.
-    """
-    record = (
-        "fiscalyear",
-        f"coalesce({old_sales}, '') AS old_salesrevenues",
-        f"coalesce({old_assets}, '') AS old_totalassets",
-        "line",
-        f"{day} AS day",
-        "coalesce(CAST(try_cast(approveddate AS TIMESTAMP_NTZ) AS STRING), approveddate) AS approval_time",
-        *(field for field in FIELDS if field != "fiscalyear"),
-    )
-    return lines.selectExpr("report_date", "line", f"struct({', '.join(record)}) AS record")
+
+def _old_records(lines: DataFrame) -> DataFrame:
+    entity = "IF(fault IS NULL, entity_id, NULL) AS entity_id"
+    return typed_lines(lines).selectExpr("true AS is_old", "report_date", entity, "line_id", "line", "fields", "fault")
 
 
-def _paired_leftovers(lines: DataFrame) -> DataFrame:
-    """Cancel equal lines, then put each entity's n-th remaining ``old`` record beside its n-th ``new`` one."""
-    balance = aggregate(
-        lines,
-        ["report_date", "line"],
-        "sum(surplus) AS surplus",
-        "IF(sum(surplus) > 0, max(IF(surplus > 0, record, NULL)), max(IF(surplus < 0, record, NULL))) AS record",
+def _new_records(reports: DataFrame, run_days: dict[date, date]) -> DataFrame:
+    run_day = f"map({literals(chain.from_iterable(run_days.items()))})[report_date]" if run_days else "NULL"
+    due = reports.selectExpr("* EXCEPT (review_date)", f"IF(review_date > {run_day}, review_date, NULL) AS review_date")
+    by_old_rule = (f"{amount_old_text(amount_plain_text(amount))} AS {field}" for field, amount in _AMOUNTS.items())
+    return render_report(due, date.min, "report_date", *_AMOUNTS.values()).selectExpr(
+        "false AS is_old",
+        "report_date",
+        "entity_id",
+        "statement_key",
+        f"{csv_record()} AS line",
+        f"struct({', '.join(FIELDS)}) AS fields",
+        f"struct({', '.join(by_old_rule)}) AS by_old_rule",
     )
-    leftovers = balance.filter("surplus != 0").selectExpr(
+
+
+def _uncancelled(lines: DataFrame) -> DataFrame:
+    """The n-th copies of a line that only one side has, each as a ``record``, with any reason to stand ``alone``."""
+    keyed = lines.selectExpr(
         "report_date",
-        "surplus > 0 AS is_old",
-        "coalesce(record.entityid, '') AS entity",
-        "record",
-        "explode(sequence(1, abs(surplus))) AS copy",
+        "coalesce(unhex(sha2(line, 256)), X'') AS digest",
+        "is_old",
+        "entity_id",
+        "fault",
+        "struct(line_id, statement_key, line, fields, by_old_rule) AS record",
     )
-    placed = along_order(leftovers, ["report_date", "entity", "is_old"], ["record", "copy"], place=total_before("1"))
+    copies = along_order(keyed, ["report_date", "digest", "is_old"], _FILE_ORDER, copy=total_before("1"))
+    measures = "count(*) AS sides", "max(struct(is_old, entity_id, fault, record)) AS only"
+    single = aggregate(copies, ["report_date", "digest", "copy"], *measures).filter("sides = 1")
+    alone = """CASE WHEN fault IS NOT NULL THEN fault WHEN is_old AND copy > 0 THEN 'repeated'
+                    WHEN entity_id IS NULL THEN 'only_old' END AS alone"""
+    return single.select("report_date", "copy", "only.*").selectExpr("* EXCEPT (copy, fault)", alone)
+
+
+def _paired(lines: DataFrame) -> DataFrame:
+    """Each entity's n-th ``old`` record beside its n-th ``new`` one."""
+    placed = along_order(lines, ["report_date", "entity_id", "is_old"], _FILE_ORDER, place=total_before("1"))
     sides = "max(IF(is_old, record, NULL)) AS old", "max(IF(is_old, NULL, record)) AS new"
-    pairs = aggregate(placed, ["report_date", "entity", "place"], *sides)
-    return pairs.selectExpr("report_date", f"{to_bigint('entity')} AS entity_id", "old", "new")
+    return aggregate(placed, ["report_date", "entity_id", "place"], *sides)
+
+
+def _differing_groups() -> str:
+    def differs(*fields: str) -> str:
+        return " OR ".join(f"old.fields.{field} != new.fields.{field}" for field in fields)
+
+    def amounts(by_rule: bool) -> str:
+        tests = (f"{differs(field)} AND (old.fields.{field} <=> new.by_old_rule.{field})" for field in _AMOUNTS)
+        return " OR ".join(f"{test} = {by_rule}" for test in tests)
+
+    groups = {
+        "identity": differs("cdi", "afm", "entityid"),
+        "rating": differs("grade", "ratingmodelname"),
+        "approval_time": differs("approveddate"),
+        "review_date": differs("nextreviewdate"),
+        "figures": f"{differs('fiscalyear')} OR {amounts(by_rule=False)}",
+        "amount_rule": amounts(by_rule=True),
+    }
+    named = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in groups.items())
+    return f"concat_ws(',', {named})"

@@ -1,11 +1,20 @@
-"""Loading the delivered lines of old exports into a typed history, and setting aside those that cannot be read."""
+"""Loading the delivered lines of old exports into a typed history, and setting aside those that cannot be read.
 
-from pyspark.sql import DataFrame
+Old files have the report's columns, but they quote a value only if it holds a separator, and escape nothing.
+"""
 
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ratingsnap.functions.literals import literal
+from ratingsnap.operators.ordered import along_blocks, total_before
 from ratingsnap.operators.reduce import stack
-from ratingsnap.quality.old_export import split_lines
+from ratingsnap.sources.report_files import FIELDS, HEADER, RECORD_END
 from ratingsnap.sources.stored_table import StoredTable
 
+# A field that opens with a quote runs to the next quote that a separator follows.
+_OLD_FIELD = r"""r'(?s)\G(?:".*?"|(?!")[^;]*);'"""
 _WHOLE = "-?[0-9]+"
 _AMOUNT = _WHOLE + "([.][0-9]{1,3})?"
 _YEAR = "(?!0000)[0-9]{4}"
@@ -26,8 +35,30 @@ _COLUMNS = {
 }
 
 
+def read_old_export(spark: SparkSession, path: str, report_date: date, run_day: date) -> DataFrame:
+    """Each ``line`` that the old program wrote for one ``report_date`` on its ``run_day``, numbered in file order."""
+    lines = spark.read.text(path, lineSep=RECORD_END).selectExpr(
+        "struct(_metadata.file_path, _metadata.file_block_start) AS piece",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+    )
+    return along_blocks(lines, [], "piece", ["place"], line_id=total_before("1")).selectExpr(
+        "line_id", f"{literal(report_date)} AS report_date", f"{literal(run_day)} AS run_day", "line"
+    )
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is no header, with the report's fields; these are null unless it has ten closed ones."""
+    data = lines.filter(f"NOT line <=> '{HEADER}'")
+    parted = data.selectExpr("*", f"regexp_extract_all(line || ';', {_OLD_FIELD}, 0) AS parts")
+    whole = f"size(parts) = {len(FIELDS)} AND array_join(parts, '') = line || ';'"
+    bare = """IF(startswith(part, '"'), substr(part, 2, length(part) - 3), left(part, length(part) - 1))"""
+    values = parted.selectExpr(*lines.columns, f"IF({whole}, transform(parts, part -> {bare}), NULL) AS parts")
+    return values.selectExpr(*lines.columns, *(f"parts[{n}] AS {field}" for n, field in enumerate(FIELDS)))
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its ``line_id``, ``report_date``, typed values and ``fault``.
+    """Every data line with its ``line_id``, ``report_date``, its ``fields`` as text, typed values and ``fault``.
 
     The fault is ``bad_shape`` unless the line has ten closed fields, and ``bad_value`` if a field breaks its form or
     does not fit its type. Nothing is trimmed or repaired, and an empty field is null.
@@ -38,6 +69,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "report_date",
         "line",
+        f"struct({', '.join(FIELDS)}) AS fields",
         *(f"{values[field]} AS {column}" for field, (column, _, _) in _COLUMNS.items()),
         f"CASE WHEN entityid IS NULL THEN 'bad_shape' WHEN {unreadable} THEN 'bad_value' END AS fault",
     )
@@ -46,7 +78,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 def import_lines(lines: DataFrame, history: StoredTable, quarantine: StoredTable) -> DataFrame:
     """Replace the report dates of ``lines`` in both tables, and return all that the two then hold."""
     typed, dates = typed_lines(lines), lines.select("report_date").distinct()
-    readable = typed.filter("fault IS NULL").drop("line", "fault")
+    readable = typed.filter("fault IS NULL").drop("line", "fields", "fault")
     faulty = typed.filter("fault IS NOT NULL").select("line_id", "report_date", "line", "fault")
     for table, rows in ((history, readable), (quarantine, faulty)):
         table.upsert(rows, ["report_date"], cleared=dates, partition_by=["report_date"])

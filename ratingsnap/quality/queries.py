@@ -1,10 +1,10 @@
 """The data-quality checks, read from a folder of Parquet tables."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsnap.plans.report import ReportPlan, build_reports
+from ratingsnap.plans.report import ReportPlan
 from ratingsnap.quality import hindsight, integrity, migration, old_export, old_history, provenance, validation
 from ratingsnap.settings import REPORT_DATE
 from ratingsnap.sources.schemas import OLD_EXPORT_COLUMNS
@@ -89,16 +89,9 @@ def amount_text_compat(spark: SparkSession, source: str) -> DataFrame:
     return old_export.amount_texts(Warehouse.from_parquet(spark, source)["statement_current"])
 
 
-def old_export_reconciliation(spark: SparkSession, source: str, run_day: date | None = None) -> DataFrame:
-    """Explain each line in which the old program's deliveries differ from the reports of their dates.
-
-    Our reports are printed as on ``run_day``, by default the day after the last of those dates.
-    """
-    lines = _old_lines(spark, source)
-    report_dates = lines.selectExpr("collect_set(report_date)").first()[0]
-    reports = build_reports(Warehouse.from_parquet(spark, source), report_dates or [REPORT_DATE])
-    run_day = run_day or max(report_dates, default=REPORT_DATE) + timedelta(days=1)
-    return old_export.reconcile(lines, reports if report_dates else reports.limit(0), run_day)
+def old_export_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Explain each line in which the old program's deliveries differ from the reports of their dates."""
+    return old_export.reconcile(_old_lines(spark, source), Warehouse.from_parquet(spark, source))
 
 
 def old_export_import(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

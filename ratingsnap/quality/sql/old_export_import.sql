@@ -1,12 +1,4 @@
--- Fields are taken off the front of each line one at a time; "rest" is null after an unclosed one.
-WITH RECURSIVE cut AS (
-    SELECT line_id, line || ';' AS rest, []::TEXT[] AS f FROM old_export
-    UNION ALL
-    SELECT line_id, substr(rest, stop + 1 + quoted), list_append(f, substr(rest, 1 + quoted, stop - 1 - quoted))
-    FROM (SELECT *, starts_with(rest, '"')::INT AS quoted,
-                 IF(quoted = 1, nullif(strpos(rest[2:], '";'), 0) + 1, strpos(rest, ';')) AS stop
-          FROM cut WHERE rest <> '')
-), typed AS (
+WITH typed AS (
     SELECT line_id, nullif(f[1], '') AS cdi, nullif(f[2], '') AS afm, nullif(f[3], '') AS grade,
            IF(regexp_full_match(f[4], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
               AND f[4] NOT LIKE '0000%', TRY_CAST(f[4] AS TIMESTAMP), NULL) AS approved_at,
@@ -18,7 +10,7 @@ WITH RECURSIVE cut AS (
            IF(regexp_full_match(f[9], '-?\d+(\.\d{1,3})?'), TRY_CAST(f[9] AS DECIMAL(21, 3)), NULL) AS assets,
            IF(regexp_full_match(f[10], '-?\d+'), TRY_CAST(f[10] AS BIGINT), NULL) AS entity_id,
            len(list_filter(f, lambda field: field <> '')) AS filled
-    FROM cut WHERE rest = '' AND len(f) = 10
+    FROM old_export_fields
 ), readable AS (
     SELECT * EXCLUDE (filled) FROM typed
     WHERE filled = list_count([cdi, afm, grade, approved_at::TEXT, review_date::TEXT, model_id, fiscal_year::TEXT,

@@ -3,10 +3,11 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from ratingsnap import StoredTable
+from ratingsnap import StoredTable, Warehouse
 from ratingsnap.quality import old_export, old_history
 from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources.report_files import HEADER
+from tests.support.golden import EXPECTED_LINES
 from tests.support.tables import frame, rows_of
 
 REPORT_ROW = {
@@ -32,24 +33,27 @@ CASES = {
     2: ([{"cdi": '"a;b"', "afm": '"c;d"'}], [{"cdi": "a;b", "afm": "c;d"}], []),
     3: ([{"cdi": 'a"b', "afm": '"c;"d"'}], [{"cdi": 'a"b', "afm": 'c;"d'}], [("quoting", False)]),
     4: ([{"afm": "a\nb"}], [{"afm": "a\nb"}], [("quoting", False)]),
-    5: ([{"cdi": "a\r\nb"}], [{"cdi": "a\r\nb"}], [("quoting,line_break", False)]),
+    5: ([{"cdi": "a\r\nb"}], [{"cdi": "a\r\nb"}], [("identity", True)]),
     6: ([{"salesrevenues": "123"}], [{"sales": Decimal(1234)}], [("amount_rule", False)]),
     7: ([{"totalassets": "-0.00"}], [{"assets": Decimal("-0.001")}], [("amount_rule", False)]),
-    8: ([{"nextreviewdate": "01-07-2024"}], [{}], [("run_day", False)]),
-    9: ([{"nextreviewdate": "02-07-2024"}], [{}], [("other_review_date", True)]),
-    10: ([{"grade": "5", "cdi": "D"}], [{}], [("other_grade,other_identity", True)]),
-    11: ([{"approveddate": "2023-02-01 00:00:00"}], [{}], [("other_rating", True)]),
-    12: ([{"salesrevenues": "1.51"}], [{}], [("other_figures", True)]),
-    13: ([NO_FIGURES], [{}], [("other_figures", True)]),
-    14: ([{}, {}, {}], [{}], [("only_old", True)] * 2),
+    8: ([{"nextreviewdate": "01-07-2024"}], [{}], [("review_date", True)]),
+    9: ([{"nextreviewdate": "02-07-2024"}], [{}], [("review_date", True)]),
+    10: ([{"grade": "5", "cdi": "D"}], [{}], [("identity,rating", True)]),
+    11: ([{"approveddate": "2023-02-01 00:00:00"}], [{}], [("approval_time", True)]),
+    12: ([{"salesrevenues": "1.51"}], [{}], [("figures", True)]),
+    13: ([NO_FIGURES], [{}], [("approval_time,figures", True)]),
+    14: ([{}, {}, {}], [{}], [("repeated", True)] * 2),
     15: ([], [{}], [("only_new", True)]),
     16: (
         [{"salesrevenues": "5.00"}, {"salesrevenues": "100"}],
-        [{"sales": Decimal(1000)}, {"sales": Decimal(50)}],
+        [{"sales": Decimal(1000), "statement_key": "t"}, {"sales": Decimal(50)}],
         [("amount_rule", False)] * 2,
     ),
-    17: ([{}], [{"review_date": date(2025, 3, 17)}], [("other_review_date", True)]),
-    18: ([{"nextreviewdate": "01-06-2024"}], [{"review_date": date(2024, 6, 1)}], [("other_review_date", True)]),
+    17: ([{}], [{"review_date": date(2025, 3, 17)}], [("review_date", True)]),
+    18: ([{"nextreviewdate": "01-06-2024"}], [{"review_date": date(2024, 6, 1)}], [("review_date", True)]),
+    19: ([{"ratingmodelname": '"FA_FIN"'}], [{}], [("quoting", False)]),
+    20: ([{"fiscalyear": "2022"}, {}, {"fiscalyear": "2022"}], [{}], [("only_old", True), ("repeated", True)]),
+    21: ([{"salesrevenues": "123"}], [{"sales": Decimal(1234), "assets": Decimal(0)}], [("figures,amount_rule", True)]),
 }
 
 
@@ -65,21 +69,21 @@ def test_each_difference_gets_its_reason(spread_spark, tmp_path):
     ]
     report = frame(spread_spark, ", ".join(["entity_id BIGINT", *REPORT_ROW]), rows)
 
-    old_lines = old_export.read_old_export(spread_spark, str(tmp_path), REPORT_DATE, run_day=REPORT_DATE)
-    found = rows_of(old_export.reconcile(old_lines, report, RUN_DAY).drop("report_date"))
-    assert found[0] == (None, "a", None, "unreadable_line", True)
+    old_lines = old_history.read_old_export(spread_spark, str(tmp_path), REPORT_DATE, RUN_DAY)
+    found = old_export.with_review_flag(old_export.differences(old_lines, report, {REPORT_DATE: RUN_DAY}))
+    unreadable, *rest = rows_of(found.select("entity_id", "line_id", "old_line", "reasons", "needs_review"))
+    assert unreadable == (None, 5, "a", "bad_shape", True)
     expected = [(entity, *finding) for entity in CASES for finding in CASES[entity][2]]
-    assert [(entity, reasons, needs_review) for entity, _, _, reasons, needs_review in found[1:]] == expected
+    assert [(entity, reasons, needs_review) for entity, _, _, reasons, needs_review in rest] == expected
 
 
-def test_a_later_old_run_explains_a_blank_review_date_within_its_own_report_date(spark):
-    line, due = ";".join([*OLD_LINE.values(), "1"]), date(2024, 7, 3)
-    days = [(date(2024, 5, 31), date(2024, 7, 2)), (REPORT_DATE, due)]
-    old_lines = frame(spark, "report_date DATE, run_day DATE, line STRING", [(*pair, line) for pair in days])
-    rows = [(1, *{**REPORT_ROW, "report_date DATE": day, "review_date DATE": due}.values()) for day, _ in days]
-    found = old_export.reconcile(old_lines, frame(spark, ", ".join(["entity_id BIGINT", *REPORT_ROW]), rows), RUN_DAY)
-    reasons = rows_of(found.select("report_date", "reasons"))
-    assert reasons == [(days[0][0], "other_review_date"), (REPORT_DATE, "run_day")]
+def test_each_date_is_printed_as_on_its_own_last_run_day(spark, golden_source):
+    # The review of entity 3 is due on 2 July, and these lines leave it blank.
+    line, may, due = EXPECTED_LINES[3].replace("02-07-2024", ""), date(2024, 5, 31), date(2024, 7, 2)
+    rows = [(1, may, RUN_DAY, line), (2, REPORT_DATE, RUN_DAY, line), (3, REPORT_DATE, due, HEADER)]
+    old_lines = frame(spark, "line_id BIGINT, report_date DATE, run_day DATE, line STRING", rows)
+    found = old_export.reconcile(old_lines, Warehouse.from_parquet(spark, golden_source)).filter("entity_id = 3")
+    assert rows_of(found) == [(may, 1, 3, "s31", line, EXPECTED_LINES[3], "review_date")]
 
 
 def test_an_import_types_good_lines_quarantines_the_rest_and_replaces_only_its_dates(spark, tmp_path):
