@@ -12,11 +12,10 @@ from string import Template
 from pyspark.sql import SparkSession
 
 from ratingsnap.catalog import all_queries
-from ratingsnap.delivery import audit, backfill, extract
+from ratingsnap.delivery import audit, backfill, evidence, extract
 from ratingsnap.delivery.export import export_report, parse_date
-from ratingsnap.plans.report import build_reports
 from ratingsnap.plans.scenarios import FINANCIAL_ONLY
-from ratingsnap.quality import old_export
+from ratingsnap.quality import old_export, old_history
 from ratingsnap.session import build_session
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources import jdbc
@@ -57,9 +56,15 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Explain every line in which an old export differs from the report."""
-    report = build_reports(_warehouse(spark, args, args.report_date), [args.report_date], cutover=args.cutover)
-    old_lines = old_export.read_old_export(spark, args.old_files, args.report_date, args.old_run_day)
-    old_export.reconcile(old_lines, report, args.run_day or date.today()).write.parquet(args.output)
+    old_lines = old_history.read_old_export(spark, args.old_files, args.report_date, args.old_run_day)
+    found = old_export.reconcile(old_lines, _warehouse(spark, args, args.report_date), args.cutover)
+    old_export.with_review_flag(found).write.parquet(args.output)
+
+
+def _evidence(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Freeze the warehouse rows that the report of one date rests on."""
+    warehouse = _warehouse(spark, args, args.report_date)
+    evidence.archive_evidence(spark, warehouse, args.report_date, args.output, args.cutover)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,24 +99,24 @@ def _parser() -> argparse.ArgumentParser:
     places.add_argument("--output", metavar="FOLDER", required=True)
     routing = argparse.ArgumentParser(add_help=False)
     routing.add_argument("--cutover", type=datetime.fromisoformat, default=CUTOVER, help="last legacy moment")
-    printing = argparse.ArgumentParser(add_help=False)
-    printing.add_argument("--run-day", type=parse_date, help="reviews due by then are left blank; default: today")
 
     def command(name: str, run, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(run=run)
         return added
 
-    export = command("export", _export, places, routing, printing)
+    export = command("export", _export, places, routing)
     # The job reads this date itself, so that an unreadable one is recorded in the status marker.
     export.add_argument("report_date")
+    export.add_argument("--run-day", type=parse_date, help="reviews due by then are left blank; default: today")
     export.add_argument("--all-models", action="store_true", help="also report entities rated without statements")
     command("audit", _audit, places, routing).add_argument("report_date", type=parse_date)
+    command("evidence", _evidence, places, routing).add_argument("report_date", type=parse_date)
     months = command("backfill", _backfill, places, routing)
     months.add_argument("first", type=parse_date)
     months.add_argument("last", type=parse_date)
     command("extract", _extract, places)
-    reconcile = command("reconcile", _reconcile, places, routing, printing)
+    reconcile = command("reconcile", _reconcile, places, routing)
     reconcile.add_argument("report_date", type=parse_date)
     reconcile.add_argument("old_files", help="an old CSV file, or a folder of them")
     reconcile.add_argument("--old-run-day", type=parse_date, required=True, help="the day on which they were written")

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsnap.delivery import audit, backfill, changes, extract
+from ratingsnap.delivery import audit, backfill, changes, evidence, extract
 from ratingsnap.delivery.export import export_report
 from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources import report_files
@@ -65,6 +65,14 @@ def dated_snapshot(
     return report_files.read_archive(spark, archive)
 
 
+def report_evidence_archive(
+    spark: SparkSession, source: str, output: str | None = None, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Freeze the rows that a date's report rests on, prove that they rebuild it, and count them by table and key."""
+    warehouse, archive = Warehouse.from_parquet(spark, source, check=True), output or new_folder(spark, "evidence")
+    return evidence.inventory(evidence.archive_evidence(spark, warehouse, report_date, archive))
+
+
 def entity_outcomes(
     spark: SparkSession, source: str, output: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
