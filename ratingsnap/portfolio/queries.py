@@ -9,7 +9,7 @@ from ratingsnap.history.approvals import levelled_approvals
 from ratingsnap.plans import figures, scenarios, statements
 from ratingsnap.plans.queries import END_OF_REPORT_DATE, rating_snapshot
 from ratingsnap.plans.report import ReportPlan, reported
-from ratingsnap.portfolio import estimates, exposure, financials, linkage, migration, oversight
+from ratingsnap.portfolio import estimates, exposure, financials, linkage, migration, oversight, rerating
 from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources.warehouse import Warehouse
 
@@ -71,6 +71,11 @@ def statement_staleness(spark: SparkSession, source: str, report_date: date = RE
     return oversight.staleness(figures.chosen_statements(plan))
 
 
+def rerating_triggers(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The ratings to review early, because their figures have been restated or followed by a later fiscal year."""
+    return rerating.triggers(ReportPlan.for_date(Warehouse.from_parquet(spark, source), report_date))
+
+
 def audit_sample(spark: SparkSession, source: str, report_date: date = REPORT_DATE, percent: int = 5) -> DataFrame:
     """A sample of the rated entities of every grade that an auditor can draw again from the report date."""
     ratings = scenarios.graded_ratings(Warehouse.from_parquet(spark, source), report_date)

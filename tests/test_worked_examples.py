@@ -1,5 +1,6 @@
 """Queries against rows that were worked out by hand, on tiny warehouses that are made up for these tests."""
 
+import hashlib
 import math
 from datetime import date, datetime
 from decimal import Decimal
@@ -170,6 +171,146 @@ def test_an_entity_observed_for_twenty_days_is_at_risk_of_the_first_downgrade_on
     assert run("downgrade_survival", HISTORY) == [(3, 10, 3, 1, pytest.approx(2 / 3)), (3, 30, 1, 1, 0.0)]
 
 
+def test_the_previous_level_skips_approvals_without_one(run):
+    found = run("approval_history", HISTORY, "entity_id", "approval_no", "grade_level", "previous_level")
+    assert found == [
+        *[(1, 1, 3, None), (1, 2, None, 3), (1, 3, 3, 3), (1, 4, 5, 3), (1, 5, 2, 5)],
+        *[(2, 1, 3, None), (2, 2, 5, 3), (3, 1, 3, None)],
+    ]
+
+
+def test_every_past_approval_gets_the_figures_of_its_own_context_whatever_its_identity(run, tables):
+    columns = "entity_id", "approved_at", "generation", "statement_rank", "statement_key", "sales"
+    assert [(entity, *rest) for entity, _, *rest in run("rating_financials_history", tables, *columns)] == [
+        *[(1, "current", 1, "s11", 1), (1, "current", 1, "s12", Decimal("1234.567")), (1, "current", 1, "s11", 1)],
+        *[(2, "legacy", 1, "s21", 200), (3, "current", 2, "s31", 300.5), (4, "current", None, None, None)],
+        *[(5, "current", None, None, None), (6, "current", 1, "s61", 8), (7, "current", None, None, None)],
+        *[(8, "current", 1, "s81b", 82), (9, "current", 1, "s91", 91), (11, "current", 1, "s111", 10)],
+        (12, "legacy", 1, "s121", 11),
+    ]
+
+
+def test_a_later_rating_regrades_one_entity_and_removes_another(run, tables):
+    copy_scenario(tables, "current", of=30, approval_id=11, approved_at=datetime(2024, 5, 1))
+    copy_scenario(tables, "current", of=20, approved_at=datetime(2024, 5, 1), context="###")
+    assert run("snapshot_changes", tables) == [
+        (1, "added", None, "4", None, Decimal("-99.999")),
+        (2, "removed", "B2", None, None, None),
+        (3, "regraded", "1", "4", 0, 0),
+        *((entity, "added", None, "", None, assets) for entity, assets in [(4, None), (8, 163), (9, 91), (11, None)]),
+    ]
+
+
+def test_a_reload_with_the_same_amounts_is_no_restatement(run, tables):
+    tables["statement_current"].append({**tables["statement_current"][0], "loaded_at": datetime(2024, 1, 1)})
+    assert run("statement_restatements", tables, "version_id", "previous_loaded_at", "sales_change") == [
+        (2, datetime(2024, 2, 1), Decimal("1232.567")),
+        (3, datetime(2024, 7, 1), Decimal("-1231.567")),
+    ]
+
+
+def test_a_restatement_and_a_later_year_trigger_a_review_but_one_taken_back_does_not(run, tables):
+    reported = next(row for row in tables["statement_current"] if row["statement_key"] == "s91")
+    for month, sales in ((8, Decimal(5)), (9, reported["sales"])):
+        tables["statement_current"].append({**reported, "loaded_at": datetime(2024, month, 1), "sales": sales})
+    assert run("rerating_triggers", tables) == [
+        (1, "s12", "current", 2023, True, Decimal("-1231.567"), Decimal("102.999"), None),
+        (3, "s31", "current", 2021, False, None, None, 2022),
+    ]
+
+
+def test_yearly_figures_are_the_last_restated_and_have_no_turnover_without_assets(run, tables):
+    columns = "entity_id", "fiscal_year", "sales", "prior_sales", "sales_growth", "turnover"
+    assert run("annual_financials", tables, *columns)[:5] == [
+        *[(1, 2022, 1, None, None, 1), (1, 2023, 3, 1, 2, 1), (2, 2022, 4, None, None, 1)],
+        *[(3, 2021, 300.5, None, None, None), (3, 2022, 6, 300.5, pytest.approx(-294.5 / 300.5), 1)],
+    ]
+
+
+def test_a_null_key_is_no_orphan_and_a_repeated_orphan_is_one_key(run, tables):
+    tables["statement_legacy"] += [{"statement_key": "s99", "entity_id": 99}] * 2
+    assert run("orphan_references", tables) == [
+        *[("amount_header", 15, 0, 0, 0), ("header_amount", 18, 2, 1, 1), ("rating_grade", 5, 0, 1, 1)],
+        *[("scenario_entity", 15, 0, 0, 0), ("scenario_rating", 15, 0, 10, 10), ("statement_entity", 18, 0, 2, 1)],
+    ]
+
+
+def test_exact_repeats_and_null_keys_are_no_conflict(run, tables):
+    grades = [(10, "k2"), (10, "k3"), (20, "k2"), (None, "k1"), (None, "k2")]
+    tables["entity_rating"] += [{"approval_id": approval, "grade_key": key} for approval, key in grades]
+    tables["statement_amount_legacy"].append({"statement_key": "s11", "version_id": 1})
+    found = run("duplicate_key_conflicts", tables)
+    assert found == [("entity_rating", "10", 3, 2), ("statement_amount_legacy", "s11/1", 2, 2)]
+
+
+def test_a_cleared_flag_makes_a_back_dated_rating_vanish_or_go_stale(run):
+    flags = ["t", "f", "f", "f", "f", "f", "t", None]
+    scenarios = [{**row, "is_latest_approved": flag} for row, flag in zip(HISTORY["scenario_current"], flags)]
+    assert run("backdated_rating_gaps", {**HISTORY, "scenario_current": scenarios}) == [
+        (1, "outdated", datetime(2022, 6, 1), "2", datetime(2021, 1, 1), "3"),
+        (3, "vanished", datetime(2022, 5, 12), "3", None, None),
+    ]
+
+
+def test_the_reported_version_may_be_newer_or_older_than_the_pinned_one(run, tables):
+    assert run("pinned_version_drift", tables, "statement_key", "reported_version", "pinned_version", "drift") == [
+        *[("s12", 2, 1, "newer"), ("s21", 1, 2, "older")],
+        *((key, 1, 1, "same") for key in ("s31", "s81a", "s81b", "s91")),
+    ]
+
+
+def test_an_approval_is_as_late_as_its_first_load(run):
+    loads = [(1, "01-10"), (2, "01-13"), (2, "06-01"), (3, "02-19")]
+    approved = {"approval_status": "2", "approved_at": datetime(2021, 1, 10, 23)}
+    rows = [{**approved, "entity_id": n, "loaded_at": datetime.fromisoformat(f"2021-{day}")} for n, day in loads]
+    assert run("load_lag_profile", {"scenario_current": rows}) == [(date(2021, 1, 1), 3, 1, 3, 40, 40)]
+
+
+def test_subtotals_count_an_entity_with_two_rows_once(run, tables):
+    found = {row[:3]: row[3:] for row in run("grade_distribution", tables)}
+    assert len(found) == 6 + 4 + 5 + 1
+    assert found["all", None, None] == (8, 3, Decimal("1908.067"), Decimal("73.001"))
+    assert found["grade", "", None] == (5, 3, 173, 173)
+    assert found["year", None, 2023] == (2, 0, Decimal("1316.567"), Decimal("-17.999"))
+    assert found["year", None, None] == found["grade_year", "", None] == (3, 3, None, None)
+
+
+def test_assets_of_zero_or_less_rank_within_a_grade_but_hold_no_share(run, tables):
+    assert run("largest_entities_by_grade", tables, "grade", "size_rank", "cdi", "assets") == [
+        *[("", 1, "C9", 91), ("", 2, "C8", 82)],
+        *[("1", 1, "C3", 0), ("4", 1, "C1v2", Decimal("-99.999"))],
+    ]
+    assert run("asset_concentration", tables) == [(8, 2, 82, 173, 1), (9, 1, 91, 91, pytest.approx(91 / 173))]
+
+
+def test_two_years_of_migration_multiply_the_yearly_chances(run):
+    # Of three years that began at level 5, one ended at level 2. No other level was ever left.
+    after_two = {row[1:3]: row[3] for row in run("migration_projection", HISTORY) if row[0] == 2 and row[3]}
+    assert after_two == pytest.approx({(level, level): 1 for level in range(1, 11)} | {(5, 5): 4 / 9, (5, 2): 5 / 9})
+
+
+def test_a_review_due_on_the_run_day_is_overdue(run, tables):
+    assert run("review_backlog", tables) == [
+        *[("", "not_due", 7, date(2025, 1, 15)), ("", "up_to_90", 1, date(2024, 5, 1))],
+        *[("1", "not_due", 1, date(2024, 7, 2)), ("4", "not_due", 1, date(2025, 1, 15))],
+        ("B2", "up_to_90", 1, date(2024, 7, 1)),
+    ]
+
+
+def test_an_undated_statement_has_no_age(run, tables):
+    found = run("statement_staleness", tables)
+    assert found == [("current", 1, 3, 1, 0, 32), ("current", 2, 1, 0, 1, 648), ("legacy", 1, 1, 0, 0, 283)]
+
+
+def test_an_auditor_draws_the_same_two_of_twenty_one_and_the_only_one_of_a_grade(run):
+    tables = rated(*((entity, "2021-01-01", "3" if entity else "4") for entity in range(22)))
+    for row in tables["scenario_current"]:
+        row["is_latest_approved"] = "t"
+    first, second, *_ = sorted(range(1, 22), key=lambda entity: hashlib.sha256(b"20240630:%d" % entity).digest())
+    found = run("audit_sample", tables, "grade", "draw_no", "entity_id", "grade_entities")
+    assert found == [("3", 1, first, 21), ("3", 2, second, 21), ("4", 1, 0, 1)]
+
+
 def test_a_unit_error_stands_out(run):
     # In powers of two the ratios are 0, 1, 2, 3 and 12: their median is 2 and the median distance from it is 1.
     year = {"version_id": 1, "fiscal_year": 2020, "statement_date_key": 20201231, "loaded_at": datetime(2021, 1, 1)}
