@@ -1,67 +1,150 @@
 """The known licence sentences, and the sequences of them that make up each licence.
 
 Templates are regular expressions over normalised sentences: lower case, words and numbers between single spaces, no
-word "version", and no ".0" at the end of a number. Licences go by their SPDX names where they have one.
+word "version", no ".0" at the end of a number, and "¬" before a granting verb that lies in the scope of a negation.
+Licences go by their SPDX names where they have one.
 """
 
 # What a licence allows, from the least to the most restrictive.
 CATEGORIES = "public_domain permissive weak_copyleft copyleft no_derivatives non_commercial reserved".split()
 
 RESERVED = "All-Rights-Reserved"
+NON_COMMERCIAL = "Non-Commercial"
+OR_LATER = "-or-later"
 
 _PUBLISHED = "(?: as published by the free software foundation)?(?: either)?"
-_GPL = "(?:gnu )?(?:general public license|gpl)(?: gpl)?" + _PUBLISHED
-_LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: lgpl)?" + _PUBLISHED
-_AGPL = "(?:gnu )?(?:affero general public license|agpl)(?: agpl)?" + _PUBLISHED
 _CC = "(?:cc by|creative commons (?:attribution|by))"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 
-# Each licence's category, and how a sentence that grants it spells its name.
+# The licences that come in versions: their category, how a sentence spells their name, and those versions.
+_FAMILIES = {
+    "Apache": ("permissive", "apache(?: software)?(?: license)?", "1.1 2.0"),
+    "Artistic": ("weak_copyleft", "artistic(?: license)?", "1.0 2.0"),
+    "CDDL": ("weak_copyleft", "common development and distribution license|cddl", "1.0 1.1"),
+    "EPL": ("weak_copyleft", "eclipse public license|epl", "1.0 2.0"),
+    "MPL": ("weak_copyleft", "mozilla public license|mpl", "1.0 1.1 2.0"),
+    "LGPL": (
+        "weak_copyleft",
+        f"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: lgpl)?{_PUBLISHED}",
+        "2.0 2.1 3.0",
+    ),
+    "GPL": ("copyleft", f"(?:gnu )?(?:general public license|gpl)(?: gpl)?{_PUBLISHED}", "1.0 2.0 3.0"),
+    "AGPL": ("copyleft", f"(?:gnu )?(?:affero general public license|agpl)(?: agpl)?{_PUBLISHED}", "3.0"),
+    "GFDL": ("copyleft", "gnu free documentation license|gfdl", "1.1 1.2 1.3"),
+    "EUPL": ("copyleft", "european union public license|eupl", "1.1 1.2"),
+    "ODbL": ("copyleft", "open database license|odbl", "1.0"),
+    **{
+        f"CC-{terms}": (category, f"{spelling}(?! (?:{_NC}|{_SA}|{_ND})\\b)(?: license)?", "2.0 2.5 3.0 4.0")
+        for terms, category, spelling in (
+            ("BY", "permissive", _CC),
+            ("BY-SA", "copyleft", f"{_CC} {_SA}"),
+            ("BY-ND", "no_derivatives", f"{_CC} {_ND}"),
+            ("BY-NC", "non_commercial", f"{_CC} {_NC}"),
+            ("BY-NC-SA", "non_commercial", f"{_CC} {_NC} {_SA}"),
+            ("BY-NC-ND", "non_commercial", f"{_CC} {_NC} {_ND}"),
+        )
+    },
+}
+
+
+def _versions(family: str, spelling: str, versions: str) -> dict[str, str]:
+    """The spelling of each version, and that of the family with none of them."""
+    numbers = {version: version.removesuffix(".0").replace(".", "[.]") for version in versions.split()}
+    numbered = {f"{family}-{version}": f"(?>{spelling}) {number}" for version, number in numbers.items()}
+    return {**numbered, family: f"(?>{spelling})(?! (?:{'|'.join(numbers.values())})(?![^ ]))"}
+
+
+# Each licence's category, and how a sentence spells its name.
 LICENSES = {
-    "CC0-1.0": ("public_domain", "cc0|creative commons zero"),
+    "CC0-1.0": ("public_domain", "(?:cc0|creative commons zero)(?: 1)?"),
     "Unlicense": ("public_domain", "unlicense"),
     "MIT": ("permissive", "mit"),
     "ISC": ("permissive", "isc"),
     "Zlib": ("permissive", "zlib"),
     "BSL-1.0": ("permissive", "boost software license|bsl 1"),
+    "BSD": ("permissive", "bsd(?! [0-9])"),
     "BSD-2-Clause": ("permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
     "BSD-3-Clause": ("permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),
     "BSD-4-Clause": ("permissive", "bsd 4 clause|(?:4 clause|original) bsd"),
-    "Apache-2.0": ("permissive", "apache (?:software )?(?:license )?2"),
-    "MPL-2.0": ("weak_copyleft", "(?:mozilla public license|mpl) 2"),
-    "EPL-2.0": ("weak_copyleft", "(?:eclipse public license|epl) 2"),
-    "LGPL-2.1": ("weak_copyleft", f"{_LGPL} 2[.]1"),
-    "LGPL-3.0": ("weak_copyleft", f"{_LGPL} 3"),
-    "GPL": ("copyleft", f"(?>{_GPL})(?! [0-9])"),
-    "GPL-2.0": ("copyleft", f"{_GPL} 2"),
-    "GPL-3.0": ("copyleft", f"{_GPL} 3"),
-    "AGPL-3.0": ("copyleft", f"{_AGPL} 3"),
     **{
-        f"CC-{terms}{suffix}": (category, f"{spelling}(?! (?:{_NC}|{_SA}|{_ND})\\b)(?: license)?+{version}")
-        for terms, category, spelling in (
-            ("BY", "permissive", _CC),
-            ("BY-SA", "copyleft", f"{_CC} {_SA}"),
-            ("BY-ND", "no_derivatives", f"{_CC} {_ND}"),
-            ("BY-NC", "non_commercial", f"{_CC} {_NC}"),
-            ("BY-NC-SA", "non_commercial", f"{_CC} {_NC} {_SA}"),
-            ("BY-NC-ND", "non_commercial", f"{_CC} {_NC} {_ND}"),
-        )
-        for suffix, version in (("-4.0", " 4"), ("-3.0", " 3"), ("", "(?! [34]\\b)"))
+        name: (category, numbered)
+        for family, (category, spelling, versions) in _FAMILIES.items()
+        for name, numbered in _versions(family, spelling, versions).items()
     },
 }
 
-_GRANT = (
-    "(?:(?<!not |never |longer )(?:licensed|released|distributed|available|provided|published|modify it) under"
-    "|subject to|governed by|spdx license identifier|^license)"
-    "(?: the terms(?: and conditions)? of)?(?: either)?(?: [a-z0-9. ]{1,60}? (?:or|and))?(?: the| an?)?"
+# These also name other things, so they need the word "license" or "licensed" beside them.
+_AMBIGUOUS = ("MIT", "ISC", "Zlib", "BSD", "Apache", "Artistic", "EPL", "MPL")
+
+_LICENSING = "licensed under|^license"
+_OFFERING = "(?:released|distributed|available|provided|published|modify (?:it|this document)) under"
+_BINDING = "subject to|governed by"
+_TERMS_OF = "(?: the terms(?: and conditions)? of)?+(?: either(?: of)?| both)?+"
+_ARTICLE = "(?: (?:the|an?)\\b)?+"
+_OTHER_NAME = "(?: [a-z0-9.]+){1,10}?"
+_ANY_NAME = "|".join(spelling for _, spelling in LICENSES.values())
+
+
+def _grant(name: str, spelling: str) -> str:
+    """A verb and then the name, perhaps after that of another licence; or the name and then "licensed"."""
+    named = f"{_TERMS_OF}(?:{_OTHER_NAME} (?:or|and))?{_ARTICLE} (?:{spelling})"
+    confirmed = f"(?:(?<=license)|(?=(?: (?:or|and){_OTHER_NAME})? licenses?\\b))" if name in _AMBIGUOUS else ""
+    adjective = f"(?:^|(?:is|are) (?:also |now )?)(?:{spelling}) licensed"
+    return f"(?:{_LICENSING}){named}|(?:{_OFFERING}|{_BINDING}){named}{confirmed}|{adjective}"
+
+
+# A negation reaches to the end of its clause, or to the next verb that has a tense of its own.
+_TENSED = "is|are|was|were|remains?|may|can|must|shall|will"
+_CONTRAST = "but|however|although|though|while|whereas|instead|now"
+_NEGATING = "not(?! only| otherwise| limited)|never|cannot|[a-z]+n t|no longer|neither|nor|formerly|previously"
+_NO_SUBJECT = "no|none|nothing|neither|nor"
+_NEGATED_SUBJECT = f"(?:{_NO_SUBJECT})(?: (?!(?:{_NO_SUBJECT}|{_TENSED}|{_CONTRAST}|and)\\b)[^ ]++)*+"
+_NEGATION = f"{_NEGATING}|{_NEGATED_SUBJECT} (?:{_TENSED})"
+_GRANTING = f"licensed|{_OFFERING}|{_BINDING}"
+_SCOPE = f"(?: (?!(?:{_GRANTING}|{_NEGATING}|{_TENSED}|{_CONTRAST})\\b)[^ ]++)*+"
+
+# Patterns and their replacements, which turn a sentence in lower case into a normalised one.
+NORMALISATIONS = (
+    ("licence", "license"),
+    ("©", " copyright "),
+    (r"(?<![0-9])\.|\.(?![0-9])", " "),
+    (r"[^\p{L}\p{N}.]+", " "),
+    (r"(?<=gpl)v?(?=[0-9])", " "),
+    (r"\b(?:version|ver|v) ?(?=[0-9])|(?<=[0-9])\.0\b", ""),
+    (f"(?<![^ ])((?:{_NEGATION}){_SCOPE}) (?=(?:{_GRANTING})\\b)", "$1 ¬"),
 )
 
-# The sentences that grant a licence by its name, and the telling clauses of the common licence texts.
+# Each family's text has one of these sentences close to its title.
+_OPENINGS = {
+    **dict.fromkeys(["GPL", "LGPL", "AGPL", "GFDL"], "gnu verbatim"),
+    **dict.fromkeys(["MPL", "CDDL"], "mozilla definitions"),
+    "EPL": "eclipse agreement",
+    "Apache": "apache terms",
+    "Artistic": "artistic intent",
+    "CC0": "no law firm",
+}
+_TITLED = {name: _OPENINGS[family] for name in LICENSES if (family := name.partition("-")[0]) in _OPENINGS}
+_AFTER_TITLE = "(?: universal)?(?:(?: [0-9]+)? [a-z]+ [12][0-9]{3}|$| (?=copyright|http)[a-z]+)"
+
+UNKNOWN_TERMS = "adds unknown terms"
+SPDX_TAG = "spdx license tag"
+
+_UNKNOWN_NAME = f"{_ARTICLE}(?! (?:{_ANY_NAME})\\b)(?: (?!(?:the|this|that|of|in|an?)\\b)[a-z0-9.]+){{1,5}}? license"
+
+# The sentences that grant a licence by its name, the titles, and the telling clauses of the common licence texts.
 SENTENCES = {
-    **{f"grants {name}": f"{_GRANT} (?:{spelling})" for name, (_, spelling) in LICENSES.items()},
+    **{f"grants {name}": _grant(name, spelling) for name, (_, spelling) in LICENSES.items()},
+    **{f"titled {name}": f"^(?:the )?(?:{LICENSES[name][1]}){_AFTER_TITLE}" for name in _TITLED},
+    "denies a grant": f"¬(?:licensed|(?:{_OFFERING}|{_BINDING}){_OTHER_NAME} license)",
+    UNKNOWN_TERMS: f"(?:{_LICENSING}|{_OFFERING}){_TERMS_OF}"
+    f"(?:{_UNKNOWN_NAME} and{_ARTICLE} (?:{_ANY_NAME})|{_ARTICLE} (?:{_ANY_NAME})(?: license)? and{_UNKNOWN_NAME})",
+    SPDX_TAG: SPDX_TAG,
     "any later version": "or (?:at your option )?(?:any )?later",
     "copyright": "copyright (?:c |copyright )?[12][0-9]{3}",
     "rights reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados",
+    "no reproduction": "no part of this (?:[a-z]+ ){1,3}may be reproduced",
+    "non-commercial": "non ?commercial (?:use|purposes) only|not (?:be used )?for commercial (?:use|purposes)"
+    "|commons clause",
     "mit permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit notice": "copyright notice and this permission notice (?:[a-z]+ ){0,4}shall be included in all copies",
     "isc permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with",
@@ -74,14 +157,21 @@ SENTENCES = {
     "bsd endorsement": "used to endorse or promote products derived from this software without specific prior written",
     "apache compliance": "you may not use this file except in compliance with the license",
     "apache copy": "you may obtain a copy of the license at https? www apache org licenses license 2",
+    "apache terms": "terms and conditions for use reproduction and distribution",
+    "artistic intent": "conditions under which a package may be copied|under which a given free software package",
+    "eclipse agreement": "the accompanying program is provided under the terms of this eclipse public license",
+    "mozilla definitions": "commercial use means distribution|contributor means each (?:individual|entity)",
+    "gnu verbatim": "everyone is permitted to copy and distribute verbatim copies",
+    "gnu copy": "you should have received a copy of the gnu|see the gnu (?:[a-z]+ )?general public license",
+    "no law firm": "creative commons corporation is not a law firm",
     "unencumbered": "this is free and unencumbered software released into the public domain",
     "no warranty": "(?:provided|distributed) (?:[a-z]+ ){0,8}as is|without any warranty",
     "no liability": "in no event (?:shall|will) (?:[a-z]+ ){1,10}liable",
-    "gnu copy": "you should have received a copy of the gnu|see the gnu (?:[a-z]+ )?general public license",
 }
 
-# Sentences that may stand between those of a rule.
-NEUTRAL = ("copyright", "no warranty", "no liability")
+# Sentences that may stand between those of a rule, and how many in a row.
+NEUTRAL = ("copyright", "no warranty", "no liability", "gnu verbatim")
+MAX_GAP = 2
 
 # Rules are tried in this order and use up the sentences they match, so a longer text goes before its shorter kin.
 RULES = (
@@ -93,11 +183,25 @@ RULES = (
     ("Zlib", ("zlib permission", "zlib origin")),
     ("Apache-2.0", ("apache compliance", "apache copy")),
     ("Unlicense", ("unencumbered",)),
-    *((f"{name}-or-later", (f"grants {name}", "any later version")) for name in LICENSES if "GPL-" in name),
+    *((name, (f"titled {name}", opening)) for name, opening in _TITLED.items()),
+    *(
+        (name + OR_LATER, (f"grants {name}", "any later version"))
+        for name, opening in _TITLED.items()
+        if opening == "gnu verbatim" and "-" in name
+    ),
     *((name, (f"grants {name}",)) for name in LICENSES),
+    (NON_COMMERCIAL, ("non-commercial",)),
     (RESERVED, ("rights reserved",)),
+    (RESERVED, ("no reproduction",)),
 )
 
+# The category of everything that a rule or a tag can name.
+CATEGORY_OF = {
+    **{name + suffix: category for name, (category, _) in LICENSES.items() for suffix in ("", OR_LATER)},
+    NON_COMMERCIAL: "non_commercial",
+    RESERVED: "reserved",
+}
+
 # Every known sentence holds one of these in lower case. No other sentence, and no text without one, is looked at.
-LEGAL_WORDS = """licen copyright © under subject governed permission redistribut warranty liable advertising
-    misrepresented unencumbered reserv réserv vorbehalten""".split()
+LEGAL_WORDS = """licen copyright © under subject governed permi distribut warranty liable advertising misrepresented
+    unencumbered reserv réserv vorbehalten reproduc commercial commons contributor cc0""".split()

@@ -1,10 +1,13 @@
 """Recognising licences sentence by sentence, after German, Manabe and Inoue (2010).
 
 A text's legal sentences are normalised and mapped to the identifiers of known sentences. Ordered rules then turn
-sequences of identifiers into licences. All of it is one projection: the scan needs no shuffle and no Python.
+sequences of identifiers into licences. An SPDX tag names its licences itself, and says whether all or one of them
+applies. All of it is one projection: the scan needs no shuffle and no Python.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -15,39 +18,44 @@ from ratingsnap.llm.documents import TEXT, let
 UNKNOWN = "unknown"
 
 # A sentence ends at a stop that closes no abbreviation, or at a line that holds nothing but comment marks.
-_SENTENCE_END = r"(?<=[.!?])(?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s+|\n[ \t\r#*/;-]*+\n"
+SENTENCE_END = r"(?<=[.!?])(?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s+|\n[ \t\r#*/;=-]*+\n"
 
-_NORMALISATIONS = (
-    ("licence", "license"),
-    ("©", " copyright "),
-    (r"(?<![0-9])\.|\.(?![0-9])", " "),
-    (r"[^\p{L}\p{N}.]+", " "),
-    (r"(?<=gpl)v?(?=[0-9])", " "),
-    (r"\b(?:version|ver|v) ?(?=[0-9])|(?<=[0-9])\.0\b", ""),
-)
+_TERM = r"[a-z0-9]++(?:[.:-][a-z0-9]++)*+\+?"
+_OPERATOR = r"(?:and|or|with)\b"
+_OPERAND = rf"[( \t]*+{_TERM}[) \t]*+"
+# A tag in lower case, with its expression as the group.
+SPDX_TAG = rf"spdx-license-identifier:({_OPERAND}(?:{_OPERATOR}{_OPERAND})*+(?:{_OPERATOR})?)"
+
+# Terms that nobody has read could forbid anything, so they rank above every category.
+_RANKED = [*catalog.CATEGORIES, UNKNOWN]
+_UNKNOWN_RANK = _RANKED.index(UNKNOWN)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, its ``licenses`` sorted by name, their ``category`` and ``sentences``.
 
-    ``sentences`` are the identifiers that the rules saw. ``category`` is that of the most restrictive licence; it is
-    ``unknown`` where a sentence speaks of a licence and no rule matches, and otherwise ``none``. "All rights reserved"
-    counts only where nothing is granted. Texts of any length are read whole, and null and empty ones have no licence.
-    Rows with null or repeated ids are read like any other. Other columns are ignored; no rows give no rows.
+    ``sentences`` are the identifiers that the rules saw. ``category`` is that of the most restrictive licence, except
+    that a tag's ``OR`` leaves the choice of the least restrictive. It is ``unknown`` where unknown terms apply as well,
+    or where a sentence speaks of a licence and no rule matches, and otherwise ``none``. A negated grant names no
+    licence, and "all rights reserved" counts only where nothing is granted.
+
+    Texts of any length are read whole, and null and empty ones have no licence. Rows with null or repeated ids are read
+    like any other. Other columns are ignored; no rows give no rows.
     """
     # A generator computes each of these once per row, however often later columns use it.
-    identified = docs.selectExpr("doc_id", f"explode(array({_sentence_identifiers()})) AS sentences")
+    identified = docs.selectExpr("doc_id", f"inline(array({_sentences_and_tags()}))")
     found = f"IF(size(sentences) = 0, array(), {_rule_matches()})"
     matched = identified.selectExpr("*", f"explode(array({found})) AS found")
-    licenses = f"IF(size(found) > 1, array_remove(found, '{catalog.RESERVED}'), found) AS licenses"
-    licensed = matched.selectExpr("doc_id", licenses, "sentences")
-    return licensed.selectExpr("doc_id", "licenses", f"{_category()} AS category", "sentences")
+    tagged = f"array_compact(transform(flatten(tags), token -> {_license_of('token')}))"
+    granted = f"IF(size(found) > 1 OR size(tags) > 0, array_remove(found, '{catalog.RESERVED}'), found) AS granted"
+    return matched.selectExpr("*", granted).selectExpr(
+        "doc_id", f"sort_array(array_union(granted, {tagged})) AS licenses", f"{_category()} AS category", "sentences"
+    )
 
 
-def _sentence_identifiers() -> str:
-    normalised = "sentence"
-    for pattern, replacement in _NORMALISATIONS:
-        normalised = f"regexp_replace({normalised}, {literal(pattern)}, {literal(replacement)})"
+def _sentences_and_tags() -> str:
+    """SQL for the identifiers of a text's ``sentences``, and for the tokens of each of its ``tags``."""
+    normalised = reduce(lambda text, step: f"regexp_replace({text}, {literals(step)})", catalog.NORMALISATIONS, "part")
     # Headings and list items often lack a stop, so one sentence may hold several known ones.
     places = ", ".join(
         f"struct(regexp_instr(words, {literal(f'(?<![^ ])(?:{template})(?![^ ])')}) AS place, {literal(name)} AS name)"
@@ -55,9 +63,17 @@ def _sentence_identifiers() -> str:
     )
     known = f"sort_array(filter(array({places}), match -> match.place > 0)).name"
     named = let("known", known, f"IF(size(known) = 0 AND contains(words, 'license'), array('{UNKNOWN}'), known)")
-    legal = f"filter(split(lowered, {literal(_SENTENCE_END)}), sentence -> {_is_legal('sentence')})"
-    identifiers = f"flatten(transform({legal}, sentence -> {let('words', f'trim({normalised})', named)}))"
-    return let("lowered", f"lower({TEXT})", f"IF({_is_legal('lowered')}, {identifiers}, array())")
+    untagged = rf"regexp_replace(lowered, {literal(SPDX_TAG)}, '\n\n{catalog.SPDX_TAG}\n\n')"
+    legal = f"filter(split({untagged}, {literal(SENTENCE_END)}), part -> {_is_legal('part')})"
+    identifiers = f"flatten(transform({legal}, part -> {let('words', f'trim({normalised})', named)}))"
+
+    # An exception only ever allows more than its licence does.
+    plain = r"regexp_replace(tag, r'\bwith +[a-z0-9.-]*(?:exception|note)[a-z0-9.-]*', '')"
+    tokens = f"regexp_extract_all({plain}, {literal(f'[()]|{_TERM}')}, 0)"
+    tags = f"transform(regexp_extract_all(lowered, {literal(SPDX_TAG)}), tag -> {tokens})"
+    both = "struct({} AS sentences, {} AS tags)".format
+    found = f"IF({_is_legal('lowered')}, {both(identifiers, tags)}, {both('array()', 'array()')})"
+    return let("lowered", f"lower({TEXT})", found)
 
 
 def _is_legal(text: str) -> str:
@@ -66,20 +82,46 @@ def _is_legal(text: str) -> str:
 
 def _rule_matches() -> str:
     """SQL that writes the identifiers as ``<one><two>`` and lets each rule replace its sequence by ``[licence]``."""
-    sequence = "'<' || array_join(sentences, '><') || '>'"
-    for name, sentences in catalog.RULES:
-        sequence = f"regexp_replace({sequence}, {literal(_rule_pattern(sentences))}, '[{name}]')"
-    return rf"sort_array(array_distinct(regexp_extract_all({sequence}, r'\[(.+?)\]')))"
+    rules = ", ".join(f"array({literals([_rule_pattern(steps), f'[{name}]'])})" for name, steps in catalog.RULES)
+    written = "'<' || array_join(sentences, '><') || '>'"
+    sequence = f"aggregate(array({rules}), {written}, (rest, rule) -> regexp_replace(rest, rule[0], rule[1]))"
+    return rf"array_distinct(regexp_extract_all({sequence}, r'\[(.+?)\]'))"
 
 
 def _rule_pattern(sentences: Sequence[str]) -> str:
-    between = f"(?:<(?:{'|'.join([UNKNOWN, *catalog.NEUTRAL])})>){{0,2}}"
+    between = f"(?:<(?:{'|'.join([UNKNOWN, *catalog.NEUTRAL])})>){{0,{catalog.MAX_GAP}}}?"
     return between.join(rf"<\Q{sentence}\E>" for sentence in sentences)
 
 
+def _license_of(token: str) -> str:
+    """SQL for the licence that a term of a tag names, or null."""
+    names = literals(chain.from_iterable((name.lower(), name) for name in catalog.CATEGORY_OF))
+    return f"map({names})[replace(replace({token}, '-only'), '+', '{catalog.OR_LATER}')]"
+
+
+def _rank_of(name: str) -> str:
+    ranks = literals(chain.from_iterable((name, _RANKED.index(kind)) for name, kind in catalog.CATEGORY_OF.items()))
+    return f"coalesce(map({ranks})[{name}], {_UNKNOWN_RANK})"
+
+
+def _tag_rank() -> str:
+    """SQL for the rank of a ``tag``, which is unknown if it is cut short or its brackets do not pair.
+
+    Each open bracket has two numbers on a stack: the strictest term since the last ``OR``, and the best choice before.
+    """
+    opened, value, outer = f"array(0, {_UNKNOWN_RANK})", "least(held[0], held[1])", "slice(held, {}, size(held))".format
+    step = f"""CASE
+        WHEN token = '(' THEN {opened} || held
+        WHEN token = ')' THEN IF(size(held) > 2, array(greatest({value}, held[2])) || {outer(4)}, NULL)
+        WHEN token = 'or' THEN array(0, {value}) || {outer(3)}
+        WHEN token IN ('and', 'with') THEN held
+        ELSE array(greatest(held[0], {_rank_of(_license_of("token"))})) || {outer(2)} END"""
+    whole = "size(held) = 2 AND element_at(tag, -1) NOT IN ('and', 'or', 'with')"
+    return f"aggregate(tag, {opened}, (held, token) -> {step}, held -> IF({whole}, {value}, {_UNKNOWN_RANK}))"
+
+
 def _category() -> str:
-    of_license = {name: category for name, (category, _) in catalog.LICENSES.items()} | {catalog.RESERVED: "reserved"}
-    ranks = ", ".join(literals([name, catalog.CATEGORIES.index(category)]) for name, category in of_license.items())
-    strictest = f"array_max(transform(licenses, name -> map({ranks})[replace(name, '-or-later')]))"
+    ranks = f"transform(granted, name -> {_rank_of('name')}) || transform(tags, tag -> {_tag_rank()})"
+    strictest = f"IF(array_contains(sentences, '{catalog.UNKNOWN_TERMS}'), {_UNKNOWN_RANK}, array_max({ranks}))"
     unmatched = f"size(array_except(sentences, array({literals([*catalog.NEUTRAL, 'any later version'])}))) > 0"
-    return f"coalesce(get(array({literals(catalog.CATEGORIES)}), {strictest}), IF({unmatched}, '{UNKNOWN}', 'none'))"
+    return f"coalesce(get(array({literals(_RANKED)}), {strictest}), IF({unmatched}, '{UNKNOWN}', 'none'))"

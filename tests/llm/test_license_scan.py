@@ -1,9 +1,12 @@
 import random
 import textwrap
 
+import regex
+
 from ratingsnap.llm import license_catalog
-from ratingsnap.llm.license_scan import find_licenses
+from ratingsnap.llm.license_scan import SENTENCE_END, find_licenses
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
+from tests.support.compare import run_sql, sorted_rows
 
 # The clauses of the BSD licences; the copyright holder is made up.
 HEAD = "Copyright (c) 2020 Nobody, Inc. All rights reserved."
@@ -27,6 +30,19 @@ MIT_TEXT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.\n\n"
     "The above copyright notice and this permission notice shall be included in all copies."
 )
+GNU_TITLE = (
+    "    GNU {} LICENSE\n    Version {}\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n Everyone is permitted "
+    "to copy and distribute verbatim copies\n of this license document, but changing it is not allowed."
+)
+MOZILLA_TITLE = (
+    "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n---------------\n\n1. Definitions.\n\n"
+    '1.0.1. "Commercial Use" means distribution or otherwise making the Covered Code available. All Rights Reserved.'
+)
+ARTISTIC_TITLE = (
+    'The "Artistic License"\n\nPreamble\n\n'
+    "The intent of this document is to state the conditions under which a Package may be copied."
+)
+TAG = "SPDX-License-Identifier:"
 
 
 def comment(*sentences: str) -> str:
@@ -53,6 +69,39 @@ CASES = [
     (HEAD, ["All-Rights-Reserved"], "reserved"),
     ("© 2020. Tous droits réservés.", ["All-Rights-Reserved"], "reserved"),
     ("This is not licensed under the MIT License.", [], "unknown"),
+    ("This file isn't licensed under the MIT License.", [], "unknown"),
+    ("It is not currently licensed under the MIT License.", [], "unknown"),
+    ("No part of this work may be copied or distributed under the MIT License.", [], "unknown"),
+    ("Nothing here is MIT licensed.", [], "unknown"),
+    ("Formerly released under the MIT License, now licensed under the GPLv2.", ["GPL-2.0"], "copyleft"),
+    ("It is not sold, but distributed under the ISC License.", ["ISC"], "permissive"),
+    ("The tool does not phone home and is licensed under MIT.", ["MIT"], "permissive"),
+    ("No part of this book may be reproduced in any form.", ["All-Rights-Reserved"], "reserved"),
+    ("Students are subject to MIT rules on parking. The site is available under Apache 2.4.", [], "none"),
+    ("The offer is not available under any circumstances.", [], "none"),
+    ("This project is MIT licensed.", ["MIT"], "permissive"),
+    ("Available under the MIT or GPL licenses.", ["GPL", "MIT"], "copyleft"),
+    ("Licensed under the AGPL.", ["AGPL"], "copyleft"),
+    ("Licensed under the MIT License and the Made-Up Source License.", ["MIT"], "unknown"),
+    ("Licensed under the MIT License and described in the LICENSE file.", ["MIT"], "permissive"),
+    ("Licensed under the MIT License. For non-commercial use only.", ["MIT", "Non-Commercial"], "non_commercial"),
+    (GNU_TITLE.format("LESSER GENERAL PUBLIC", "3, 29 June 2007"), ["LGPL-3.0"], "weak_copyleft"),
+    (GNU_TITLE.format("LIBRARY GENERAL PUBLIC", "2, June 1991"), ["LGPL-2.0"], "weak_copyleft"),
+    (GNU_TITLE.format("GENERAL PUBLIC", "1, February 1989"), ["GPL-1.0"], "copyleft"),
+    (GNU_TITLE.format("Free Documentation", "1.3, 3 November 2008"), ["GFDL-1.3"], "copyleft"),
+    (MOZILLA_TITLE, ["MPL-1.1"], "weak_copyleft"),
+    (ARTISTIC_TITLE, ["Artistic"], "weak_copyleft"),
+    ("Apache License 2.0\n\nThis essay weighs its merits.", [], "unknown"),
+    (f"{TAG} MIT AND SSPL-1.0", ["MIT"], "unknown"),
+    (f"/* {TAG} LicenseRef-Made-Up OR MIT */ All rights reserved.", ["MIT"], "permissive"),
+    (f"{TAG} MIT OR ISC AND GPL-2.0-only", ["GPL-2.0", "ISC", "MIT"], "permissive"),
+    (f"{TAG} (MIT OR ISC) AND (GPL-2.0+ OR (MPL-2.0))", ["GPL-2.0-or-later", "ISC", "MIT", "MPL-2.0"], "weak_copyleft"),
+    (f"{TAG} GPL-2.0 WITH Linux-syscall-note\n{TAG} MIT.", ["GPL-2.0", "MIT"], "copyleft"),
+    (f"{TAG} Apache-2.0 WITH Commons-Clause", ["Apache-2.0"], "unknown"),
+    (f"{TAG} (MIT", ["MIT"], "unknown"),
+    (f"{TAG} MIT) OR ISC", ["ISC", "MIT"], "unknown"),
+    (f"{TAG} MIT AND\n# SSPL-1.0", ["MIT"], "unknown"),
+    ("not " * 20_000 + "no " * 20_000 + "is never " + "ever " * 20_000 + "licensed under MIT", [], "unknown"),
     ("Licensed under the Made-Up Public License.", [], "unknown"),
     ("They studied at MIT, sooner or later under a tree. Das geht mit dir.", [], "none"),
     (prose(random.Random(0), 200_000) + "\nReleased under the ISC license. " * 500, ["ISC"], "permissive"),
@@ -68,6 +117,53 @@ def test_hand_labelled_notices_and_odd_rows(spark):
     assert first == ["copyright", "rights reserved", "bsd permission", "bsd source", "bsd binary"]
 
 
+TEMPLATES = {name: regex.compile(f"(?<![^ ])(?:{form})(?![^ ])") for name, form in license_catalog.SENTENCES.items()}
+
+
+def plain_sentences(text: str) -> list[str]:
+    """Try every template on every sentence, whether or not it looks legal."""
+    identifiers = []
+    for words in regex.split(SENTENCE_END, text.lower()):
+        for pattern, replacement in license_catalog.NORMALISATIONS:
+            words = regex.sub(pattern, replacement.replace("$", "\\"), words)
+        found = [(match.start(), name) for name, form in TEMPLATES.items() if (match := form.search(words.strip()))]
+        identifiers += [name for _, name in sorted(found)] or ["unknown"] * ("license" in words)
+    return identifiers
+
+
+def plain_licenses(identifiers: list[str]) -> list[str]:
+    """Walk each rule along the list, and strike out what it matches."""
+    left, found = list(identifiers), set()
+    for name, (first, *further) in license_catalog.RULES:
+        for start in range(len(left)):
+            waiting, gap, end = list(further), 0, start + 1
+            while left[start] == first and waiting and end < len(left) and gap <= license_catalog.MAX_GAP:
+                if left[end] == waiting[0]:
+                    waiting, gap = waiting[1:], 0
+                else:
+                    gap += 1 if left[end] in ("unknown", *license_catalog.NEUTRAL) else len(left) + 2
+                end += 1
+            if left[start] == first and not waiting:
+                left[start:end] = [None] * (end - start)
+                found.add(name)
+    return sorted(found - {license_catalog.RESERVED} or found)
+
+
+def test_a_plain_matcher_agrees_on_the_sample_and_on_shuffled_sentences(spark, sample_source):
+    chance = random.Random(1)
+    notices = [text for text, *_ in CASES if len(text) < 2000 and TAG not in text]
+    stock = [part for text in notices for part in regex.split(SENTENCE_END, text)]
+    texts = [text for (text,) in sorted_rows(run_sql(sample_source, "SELECT coalesce(text, '') FROM documents"))]
+    for _ in range(400):
+        parts = regex.split(SENTENCE_END, "\n\n".join(chance.choices(notices, k=3)))
+        for _ in range(chance.randint(0, 4)):
+            parts.insert(chance.randrange(len(parts)), chance.choice([chance.choice(stock), parts[-1], parts[0]]))
+        texts.append("\n\n".join(chance.choice([parts, chance.sample(parts, len(parts))])))
+    found = sorted(find_licenses(corpus(spark, list(enumerate(texts)))).collect())
+    for row, text in zip(found, texts, strict=True):
+        assert row.sentences == plain_sentences(text) and row.licenses == plain_licenses(row.sentences), text
+
+
 def test_every_licence_is_recognised_by_its_own_name(spark):
     names = list(license_catalog.LICENSES)
     rows = [(number, f"SPDX-License-Identifier: {name}") for number, name in enumerate(names)]
