@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers that pass their checks are the seeds. The words around
 them induce patterns such as ``reach me at _``. Patterns and the identifier-like strings that they surround form a
-bipartite graph, over which trust spreads in passes: a pattern is as confident as its instances are trusted, and a
-confident pattern vouches for its other instances. Those are personal identifiers in forms that no rule describes.
+bipartite graph, over which trust spreads until nothing changes. An instance is trusted by the share of all its contexts
+that show an accepted pattern, and a pattern is accepted once enough of its instances are at least half trusted. What
+stands in accepted contexts more often than not is a personal identifier, in a form that no rule describes.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,10 @@ from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.workspace import materialize_as_table
 
 MIN_CONFIDENCE = 0.8
-PASSES = 3
+# Shorter strings with a digit are mostly years, amounts and ordinals.
+MIN_IDENTIFIER_CHARS = 6
+
+_EVEN_TRUST = 0.5
 
 
 @dataclass(frozen=True)
@@ -50,26 +54,27 @@ SEED_FORMS = {
 # Anything that might identify somebody: a token with a digit or an @, and any groups of digits that continue it.
 LEARNED = "identifier"
 _CANDIDATE = Form(
-    r"(?<![\p{L}\p{N}_.@-])(?=[A-Za-z._(+-]{0,40}+[0-9@])[(+@]?\w++"
+    r"(?<![\p{L}\p{N}_.@-])[(+]?(?=[A-Za-z._-]*+[0-9@])@?\w++"
     r"(?:(?:[.@/:-]|(?<=[0-9])\)? ?\(?(?=[0-9]))\w++)*+",
     "true",
-    "length(value) BETWEEN 6 AND 64",
+    f"length(value) >= {MIN_IDENTIFIER_CHARS}",
 )
 _FORMS = {**SEED_FORMS, LEARNED: _CANDIDATE}
-_CONTEXT_CHARS = 48
+_WORD = r"\P{L}*+\p{L}++"
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, passes: int = PASSES) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans`` of ``(kind, start, end)``, by start and then by kind.
 
     The seeds of one kind are leftmost and do not overlap; a match that fails its check is dropped without a retry.
-    A discovered ``identifier`` is marked wherever it stands, and never overlaps a seed. Offsets count code points and
-    the end is exclusive. Texts of any length are searched whole, and null and empty ones have no spans. Rows with null
-    or repeated ids are searched like any other. Other columns are ignored; no rows give no rows.
+    A discovered ``identifier`` has six or more characters, is marked wherever it stands, and never overlaps a seed.
+    Offsets count code points and the end is exclusive. Texts, words and identifiers of any length are searched whole,
+    and null and empty texts have no spans. Rows with null or repeated ids are searched like any other, and copies add
+    no trust. Other columns are ignored; no rows give no rows.
     """
     mentions = find_mentions(docs)
-    _, trusted = bootstrap(mentions, min_confidence, passes)
-    found = skew_join(mentions, trusted, ["instance"], "semi")
+    _, trusted = bootstrap(mentions, min_confidence)
+    found = skew_join(mentions, trusted.filter(f"trust > {_EVEN_TRUST}"), ["instance"], "semi")
     ordered = f"sort_array(collect_list(struct(start, array_position(array({literals(_FORMS)}), kind), kind, end)))"
     spans = aggregate(found, ["doc"], f"transform({ordered}, span -> struct(span.kind, span.start, span.end)) AS spans")
     rows = skew_join(keyed_texts(docs).select("doc"), spans, ["doc"], "left")
@@ -93,46 +98,51 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return materialize_as_table(apart.selectExpr("doc", "kind", "start", "end", "is_seed", instance, _patterns()))
 
 
-def bootstrap(
-    mentions: DataFrame, min_confidence: float = MIN_CONFIDENCE, passes: int = PASSES
-) -> tuple[DataFrame, DataFrame]:
-    """The accepted ``(pattern, confidence)`` and the trusted ``(instance, trust)`` after so many passes.
+def bootstrap(mentions: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """The accepted ``(pattern, confidence)``, and the ``(instance, trust)`` above 0, once neither changes any more.
 
-    Seeds have trust 1. A pattern's confidence is the trust of its distinct instances over their number plus one, so
-    neither a few instances nor many copies of one make it confident. Any other instance is trusted as much as its
-    best accepted pattern, and may then make further patterns confident.
+    A context is a distinct list of ``patterns`` around an instance. Seeds have trust 1, and any other instance the
+    share of its contexts that hold an accepted pattern. A pattern's confidence is the number of its instances that are
+    at least half trusted, over the number of all plus one, so neither a few instances nor many copies of one make it
+    confident. Both only ever rise, so the passes end when one accepts no further pattern.
     """
-    if passes < 1:
-        raise ValueError("bootstrapping needs at least one pass")
-    edges = materialize_as_table(mentions.selectExpr("instance", "explode(patterns) AS pattern").distinct())
-    trusted = seeds = mentions.filter("is_seed").selectExpr("instance", "1D AS trust").distinct()
-    for _ in range(passes):
-        weighed = skew_join(edges, trusted, ["instance"], "left")
-        # Decimal sums do not depend on the order of their terms.
-        confidence = "double(sum(CAST(trust AS DECIMAL(7, 6)))) / (count(*) + 1) AS confidence"
-        accepted = aggregate(weighed, ["pattern"], confidence).filter(f"confidence >= {literal(min_confidence)}")
-        vouched = skew_join(edges, accepted, ["pattern"]).selectExpr("instance", "confidence AS trust")
-        trusted = materialize_as_table(aggregate(stack(seeds, vouched), ["instance"], "max(trust) AS trust"))
-    return accepted, trusted
+    contexts = mentions.select("instance", "patterns").distinct()
+    edges = contexts.selectExpr("instance", "xxhash64(patterns) AS context", "explode(patterns) AS pattern")
+    edges = materialize_as_table(edges)
+    trusted = seeds = materialize_as_table(mentions.filter("is_seed").selectExpr("instance", "1D AS trust").distinct())
+    confidence, known = f"count_if(trust >= {_EVEN_TRUST}) / (count(*) + 1) AS confidence", 0
+    while True:
+        votes = skew_join(edges.select("instance", "pattern").distinct(), trusted, ["instance"], "left")
+        scored = aggregate(votes, ["pattern"], confidence)
+        accepted = materialize_as_table(scored.filter(f"confidence >= {literal(min_confidence)}"))
+        if known == (known := accepted.count()):
+            return accepted, trusted
+        marked = skew_join(edges, accepted, ["pattern"], "left")
+        judged = aggregate(marked, ["instance", "context"], "count(confidence) > 0 AS is_accepted")
+        shares = aggregate(judged, ["instance"], "count_if(is_accepted) / count(*) AS trust").filter("trust > 0")
+        trusted = materialize_as_table(aggregate(stack(seeds, shares), ["instance"], "max(trust) AS trust"))
 
 
 def _matches(kind: str) -> str:
     """SQL for a form's matches in ``text``, each with its surroundings and the length ``skipped`` before it."""
     form = _FORMS[kind]
     match = f"""struct('{kind}' AS kind, number, value, length(gaps[number]) AS skipped,
-        right(gaps[number], {_CONTEXT_CHARS}) AS before, left(gaps[number + 1], {_CONTEXT_CHARS}) AS after)"""
+        reverse(regexp_extract(reverse(gaps[number]), r'^(?:{_WORD}){{1,2}}', 0)) AS before,
+        regexp_extract(gaps[number + 1], r'^{_WORD}', 0) AS after)"""
     described = let("gaps", f"split(text, {literal(form.pattern)})", f"transform(found, (value, number) -> {match})")
     found = f"IF({form.hint}, regexp_extract_all(text, {literal(form.pattern)}, 0), array())"
     return let("found", found, f"IF(size(found) = 0, array(), {described})")
 
 
 def _patterns() -> str:
-    """SQL for a mention's contexts: the word before it, the two words before it, and one word on either side."""
-    word, gap = r"\p{L}+", r"\P{L}{0,4}"
-
-    def context(side: str, pattern: str) -> str:
-        return rf"nullif(regexp_extract(regexp_replace(lower({side}), r'\s+', ' '), r'{pattern}', 0), '')"
+    """SQL for a mention's patterns: the two words before it, one word on either side, and a label such as ``id:``.
 
-    one, two = context("before", f"{word}{gap}$"), context("before", rf"{word}\P{{L}}{{1,4}}{word}{gap}$")
-    following = context("after", f"^{gap}{word}")
-    return f"array_compact(array({one} || '_', {two} || '_', {one} || '_' || {following})) AS patterns"
+    A single word that is no label, such as "at" or "of", stands before too many things to tell anything.
+    """
+    before, after = (rf"regexp_replace(lower({side}), r'\s+', ' ')" for side in ("before", "after"))
+    last = f"nullif(reverse(regexp_extract(reverse({before}), r'^{_WORD}', 0)), '')"
+    patterns = f"""array(
+        nullif({before}, last) || IF(last IS NULL, NULL, '_'),
+        last || '_' || nullif({after}, ''),
+        IF(last RLIKE '[:=#]', last || '_', NULL))"""
+    return f"array_compact({let('last', last, patterns)}) AS patterns"

@@ -3,6 +3,9 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from ratingsnap.llm.pii import LEARNED, bootstrap, find_mentions, find_personal_data
 from ratingsnap.llm.queries import span_report
@@ -51,9 +54,14 @@ def test_seeds_equal_those_of_the_plain_patterns(spread_spark):
 
 def test_very_long_runs_need_neither_stack_nor_quadratic_time(spark):
     size = 200_000
-    texts = ["1" * size, "1 " * size, "a" * size + " @", "a@b" + ".c" * size, "+1" + " " * size]
-    found = dict(find_personal_data(corpus(spark, list(enumerate(texts))), passes=1).collect())
-    assert found == {0: [], 1: [], 2: [], 3: [("email", 0, 3 + 2 * size)], 4: []}
+    texts = ["1" * size, "1 " * size, "a" * size + " @", "a@b" + ".c" * size, "+1" + " " * size, "a(+" * size + " 1"]
+    found = dict(find_personal_data(corpus(spark, list(enumerate(texts)))).collect())
+    assert found == {0: [], 1: [], 2: [], 3: [("email", 0, 3 + 2 * size)], 4: [], 5: []}
+
+
+def discovered(spark, texts: list[str], **options) -> list[str]:
+    rows = find_personal_data(corpus(spark, list(enumerate(texts))), **options).collect()
+    return sorted(texts[row.doc_id][start:end] for row in rows for kind, start, end in row.spans if kind == LEARNED)
 
 
 def test_confident_patterns_discover_identifiers_and_those_teach_further_patterns(spark):
@@ -64,17 +72,54 @@ def test_confident_patterns_discover_identifiers_and_those_teach_further_pattern
     # Neither a context that mostly holds other things nor many copies of one seed may earn confidence.
     clean = [f"See order A-{number:06d} below." for number in range(30)] + ["Copied from build-20240101 too."]
     texts += [*clean, "See order help@example.invalid below.", *["Copied from 10.0.0.1 too."] * 50]
-    docs = corpus(spark, list(enumerate(texts)))
-
-    def discovered(passes: int) -> list[str]:
-        rows = find_personal_data(docs, passes=passes).collect()
-        return sorted(texts[row.doc_id][start:end] for row in rows for kind, start, end in row.spans if kind == LEARNED)
 
-    direct = sorted([*handles, *handles, "user_0003", "(555) 010-4477"])
-    assert discovered(passes=1) == direct
-    assert discovered(passes=3) == sorted([*direct, "X9-77812"])
-    patterns = dict(bootstrap(find_mentions(docs))[0].collect())
-    assert patterns["me at _"] > patterns["my login: _"] >= 0.8 and "order _" not in patterns
+    assert discovered(spark, texts) == sorted([*handles, *handles, "user_0003", "(555) 010-4477", "X9-77812"])
+    patterns = dict(bootstrap(find_mentions(corpus(spark, list(enumerate(texts)))))[0].collect())
+    assert patterns["me at _"] > patterns["my login: _"] >= 0.8 and not {"see order _", "at _"} & set(patterns)
+
+
+def test_an_instance_is_judged_by_all_its_contexts_and_may_have_any_length(spark):
+    word, long_ones = "contact" * 20, ["k" * 120 + "7" * 80, "9" + "z" * 5000]
+    texts = [f"{word} at person{number}@example.invalid" for number in range(40)]
+    texts += [f"{word} at {value}" for value in [*long_ones, "10:30am"]]
+    texts += ["The train leaves at 10:30am", f"re{word} at gate-77b"]
+    assert discovered(spark, texts) == sorted(long_ones)
+
+
+def test_trust_spreads_along_a_chain_of_any_length(spark):
+    labels = ["mail", "login", "badge", "locker", "permit", "alias", "token"]
+    groups = [[f"p{n}@example.invalid" for n in range(9)], *([f"id{k}-00{n}" for n in range(8 - k)] for k in range(7))]
+    texts = [f"{label}: {value}" for k, label in enumerate(labels) for value in groups[k] + groups[k + 1]]
+    assert set(discovered(spark, texts, min_confidence=0.5)) == {value for group in groups[1:] for value in group}
+
+
+def plain_bootstrap(mentions: list[tuple], min_confidence: float) -> tuple[set[str], dict[int, float]]:
+    """Accept one pattern at a time, and work out all trust anew."""
+    seeds, contexts, instances = {row[0] for row in mentions if row[1]}, defaultdict(set), defaultdict(set)
+    for instance, _, patterns in mentions:
+        for pattern in patterns:
+            contexts[instance].add(tuple(patterns))
+            instances[pattern].add(instance)
+    accepted = set()
+    while True:
+        trust = {i: sum(not accepted.isdisjoint(c) for c in own) / len(own) for i, own in contexts.items()}
+        trust |= dict.fromkeys(seeds, 1)
+        confidences = {p: sum(trust[i] >= 0.5 for i in own) / (len(own) + 1) for p, own in instances.items()}
+        ready = {pattern for pattern, confidence in confidences.items() if confidence >= min_confidence} - accepted
+        if not ready:
+            return accepted, {instance: share for instance, share in trust.items() if share}
+        accepted.add(min(ready))
+
+
+def test_trust_equals_that_of_a_plain_iteration_on_a_random_graph(spread_spark):
+    chance = random.Random(17)
+    instances = [chance.randrange(500) for _ in range(1100)]
+    mentions = [(i, i < 130, [f"p{n}" for n in chance.sample(range(260), chance.randint(0, 2))]) for i in instances]
+    frame = spread_spark.createDataFrame(mentions * 2, "instance long, is_seed boolean, patterns array<string>")
+    accepted, trusted = (dict(rows.collect()) for rows in bootstrap(frame, 0.5))
+    patterns, trust = plain_bootstrap(mentions, 0.5)
+    assert set(accepted) == patterns and trusted == pytest.approx(trust)
+    assert 20 < len(patterns) < 200
 
 
 def test_no_rows_give_no_rows(spark):
