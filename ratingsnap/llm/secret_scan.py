@@ -1,7 +1,8 @@
 """Finding credentials with a trigram index.
 
 Each rule's pattern becomes a Boolean trigram query, the postings name its candidate documents, and only those are
-searched with the pattern. A rule that requires no trigram is searched for in every document.
+searched with the pattern. A rule that requires no trigram is searched for in every document, right where it is read.
+Only the candidates' texts are shuffled.
 """
 
 import re
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame
 from ratingsnap.llm.batches import flat_map_rows
 from ratingsnap.llm.documents import keyed_texts, with_findings
 from ratingsnap.llm.trigram_index import build_index, query_for, search
+from ratingsnap.operators.key_filter import possibly_matching, surely_unmatched
+from ratingsnap.operators.reduce import stack
+from ratingsnap.workspace import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -33,9 +37,13 @@ GENERIC_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key runs to its end line, past any headers, escapes and quotes. One that is cut off runs to its last line of data.
+_KEY_BODY = r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]+-----"
+_CUT_KEY_BODY = r"(?:(?:\s|\\[nr])++(?:[A-Za-z0-9+/=]{16,}+|(?:Proc-Type|DEK-Info): [\w,-]++))*+"
+
 # The published formats of widely used keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----(?:[\s\w+/=]+-----END [A-Z ]+-----)?"),
+    Rule("private_key", f"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_BODY}|{_CUT_KEY_BODY})"),
     Rule("github_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{50,})"),
     Rule("gitlab_token", r"\bglpat-[\w-]{20,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -45,7 +53,7 @@ FORMAT_RULES = (
     Rule("storage_key", r"AccountKey=[A-Za-z0-9+/]{40,}={0,2}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("authorization", r"(?i)authorization: *(?:bearer|basic) +[\w.+/=-]{16,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_password", r"://[^\s:/@]*+:[^\s/@]++@"),
 )
 
 RULES = (*GENERIC_RULES, *FORMAT_RULES)
@@ -55,7 +63,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     """One row per input row: ``doc_id`` and its ``spans`` of ``(kind, start, end)``, by start and then by rule.
 
     A rule's matches are leftmost and do not overlap; those of different rules may. Offsets count code points and the
-    end is exclusive. Texts of any length are searched whole, and null and empty ones have no spans. Rows with null or
+    end is exclusive. Texts and secrets may have any length, and null and empty texts have no spans. Rows with null or
     repeated ids are searched like any other. Other columns are ignored; no rows give no rows.
 
     ``index`` may be a stored full index of these documents. Otherwise one is built for the trigrams of the rules.
@@ -63,12 +71,15 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     if len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("every rule needs a kind of its own")
     queries = {rule.kind: query for rule in rules if (query := query_for(rule.pattern)).trigrams}
+    texts = keyed_texts(docs)
     if queries:
         if index is None:
             index = build_index(docs, {trigram for query in queries.values() for trigram in query.trigrams})
-        marked = with_findings(keyed_texts(docs), search(index, queries))
+        candidates = materialize_as_table(search(index, queries))
+        fetched = with_findings(possibly_matching(texts, candidates, ["doc"]), candidates)
+        marked = stack(fetched, surely_unmatched(texts, candidates, ["doc"]))
     else:
-        marked = keyed_texts(docs).selectExpr("*", "CAST(NULL AS array<string>) AS satisfies")
+        marked = texts.selectExpr("*", "CAST(NULL AS array<string>) AS satisfies")
     verify = partial(_verify, rules, [rule.kind for rule in rules if rule.kind not in queries])
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
     return flat_map_rows(marked.select("doc.doc_id", "text", "satisfies"), verify, schema)

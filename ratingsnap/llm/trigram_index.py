@@ -2,6 +2,9 @@
 
 The idea is that of Cox, "Regular Expression Matching with a Trigram Index" (2012): a text can match only if it holds
 certain trigrams. Here a trigram is three bytes of UTF-8 with A-Z lower-cased, taken as one number.
+
+Patterns are read with ``re._parser``, so that a query sees a pattern exactly as the search does. That module is private
+to CPython; it has this name since 3.11, and is tested here on 3.13.
 """
 
 import re

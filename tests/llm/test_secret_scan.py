@@ -11,6 +11,7 @@ from ratingsnap.llm.queries import span_report
 from ratingsnap.llm.secret_scan import FORMAT_RULES, RULES, Rule, find_secrets
 from ratingsnap.llm.trigram_index import build_index, query_for, search
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
+from tests.support.tables import shuffled_rows
 
 # Each generic kind as a plain pattern, with the group that must have a least length.
 PLAIN = {
@@ -65,6 +66,32 @@ def test_each_published_format_adds_its_span(spark):
     assert found == {number: [(rule.kind, 2, 2 + len(texts[rule.kind]))] for number, rule in enumerate(FORMAT_RULES)}
 
 
+def test_keys_and_passwords_are_spanned_whole(spark):
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MadeUp+/" * 8
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,MADEUP"
+    secrets = [
+        f"{begin}\n{headers}\n\n{line}\n{end}",
+        "\\n".join([begin, line, line, end]),
+        '" +\n  "'.join([begin, *[line] * 20_000, end]),
+        f"{begin}\n{headers}\n\n{line}\n{line}",
+        f"://{'nobody' * 30}:{'made-up' * 72}@",
+        "://:x@",
+    ]
+    rows = [(number, f'key "{secret}" and so on') for number, secret in enumerate(secrets)]
+    found = sorted(find_secrets(corpus(spark, rows)).collect())
+    assert [[text[span.start : span.end] for span in row.spans] for row, (_, text) in zip(found, rows)] == [
+        [secret] for secret in secrets
+    ]
+
+
+def test_only_the_candidates_are_shuffled(spread_spark, tmp_path):
+    rows = [(number, "password: made-up" if number < 10 else f"line {number:024d}") for number in range(20_000)]
+    corpus(spread_spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs, found = spread_spark.read.parquet(str(tmp_path / "docs")), []
+    assert shuffled_rows(spread_spark, lambda: found.extend(find_secrets(docs).collect())) < 100
+    assert [row.spans[0].kind for row in sorted(found)] == ["assign"] * 10 + ["hex"] * 19_990
+
+
 def test_only_the_rule_without_fixed_text_scans_everything():
     assert [rule.kind for rule in RULES if not query_for(rule.pattern).trigrams] == ["hex"]
 
