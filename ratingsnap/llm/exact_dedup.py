@@ -1,30 +1,38 @@
 """Exact deduplication against a persistent index of text digests.
 
 The index is a Parquet table bucketed and sorted by digest. A new lot is reduced to one row per digest, anti-joined to
-the index by a sort-merge join, and what is left is appended. Only the lot is shuffled, never the index or any text.
+the index by sort-merge joins, and what is left is appended as a partition of its own. Each partition has one file per
+bucket, so Spark can trust its order: the lot is shuffled and sorted once, and the index is only ever streamed past it.
 """
 
 import hashlib
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsnap.functions.literals import literal
-from ratingsnap.llm.batches import map_values
 from ratingsnap.llm.documents import TEXT
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate
 from ratingsnap.sources.files import Folder
 from ratingsnap.workspace import materialize_as_table
 
+# So many lots are merged each in its own order. Any later ones are sorted together, which keeps the plan small.
+MERGED_LOTS = 32
+
+_USE_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
 
 def text_digests(docs: DataFrame) -> DataFrame:
     """Store each row's ``doc_id``, the SHA-256 ``digest`` of its text with A-Z lower-cased, and a unique ``row_key``.
 
     A null text counts as empty, and texts of any length are hashed whole. Other columns are ignored.
     """
-    digest = map_values(F.expr(f"CAST({TEXT} AS BINARY)"), lambda text: hashlib.sha256(text.lower()).digest(), "binary")
-    digests = docs.select(F.col("doc_id").cast("long"), digest.alias("digest"))
+    translated = f"translate({TEXT}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    lowered = f"IF(length(text) = octet_length(text), lower(text), {translated})"
+    digests = docs.selectExpr("bigint(doc_id) AS doc_id", f"unhex(sha2({lowered}, 256)) AS digest")
     return materialize_as_table(digests.withColumn("row_key", F.monotonically_increasing_id()))
 
 
@@ -32,35 +40,45 @@ class DigestIndex:
     """The digests of all texts seen so far, each with the ``keep_id`` of the document that stays for it.
 
     It lives in ``path``, outlasts the session and takes one writer at a time. ``buckets`` counts only when the index
-    is created, and defaults to the session's shuffle partitions.
+    is created, and defaults to the session's shuffle partitions. Opening an index tells the session to use the stored
+    order of bucketed tables.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         folder = Folder(spark, path)
         if not folder.holds("_buckets"):
             folder.publish_text("_buckets", str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
-        self._spark = spark
+        self._spark, self._folder = spark, folder
         self._buckets = int(folder.read_text("_buckets"))
         self._table = f"digest_index_{hashlib.sha256(folder.uri.encode()).hexdigest()[:24]}"
+        spark.conf.set(_USE_STORED_ORDER, "true")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION {literal(folder.uri)}"
+            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT, lot INT) USING parquet "
+            f"PARTITIONED BY (lot) CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS "
+            f"LOCATION {literal(folder.uri)}"
         )
 
     def entries(self) -> DataFrame:
-        """The index as it is now: one ``digest`` and ``keep_id`` per text."""
-        self._spark.catalog.refreshTable(self._table)
+        """The index as it is now: one ``digest`` and ``keep_id`` per text, with the ``lot`` that brought it."""
+        self._spark.catalog.recoverPartitions(self._table)
         return self._spark.table(self._table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that these :func:`text_digests` would add: each new text with its largest ``doc_id``."""
         # Unless this is stored, Spark may join before it aggregates, and so send all copies of a text to one task.
         distinct = materialize_as_table(aggregate(digests, ["digest"], "max(doc_id) AS keep_id"))
-        return distinct.join(self.entries().hint("merge"), "digest", "left_anti")
+        return reduce(lambda rest, lot: rest.join(lot, "digest", "left_anti"), self._sorted_lots(), distinct)
 
     def add(self, digests: DataFrame) -> None:
         """Append the unseen texts, as one file per bucket. After a failure, adding the same lot again completes it."""
-        self.unseen(digests).repartition(self._buckets, "digest").write.insertInto(self._table)
+        numbered = self.unseen(digests).withColumn("lot", F.lit(1 + max(self._lots(), default=-1)))
+        numbered.repartition(self._buckets, "digest").write.insertInto(self._table)
+
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Add all entries to another index as a single lot, which is how to join many lots or change the buckets."""
+        copy = DigestIndex(self._spark, path, buckets or self._buckets)
+        copy.add(self.entries().selectExpr("digest", "keep_id AS doc_id"))
+        return copy
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """For each row of digests that were added: ``doc_id, keep_id, group_size, kept, text_sha256``.
@@ -69,7 +87,10 @@ class DigestIndex:
         A null id loses against any other, and of rows that tie on text and id exactly one is ``kept``.
         """
         groups = aggregate(digests, ["digest"], "count(*) AS group_size", "max(struct(doc_id, row_key)) AS best")
-        decided = groups.join(self.entries().hint("merge"), "digest")
+        decided = groups.withColumn("keep_id", F.lit(None).cast("long"))
+        for lot in self._sorted_lots():
+            found = decided.join(lot.toDF("digest", "stored_id"), "digest", "left")
+            decided = found.withColumn("keep_id", F.coalesce("keep_id", "stored_id")).drop("stored_id")
         return skew_join(digests, decided, ["digest"]).selectExpr(
             "doc_id",
             "keep_id",
@@ -83,3 +104,12 @@ class DigestIndex:
         digests = text_digests(docs)
         self.add(digests)
         return self.verdicts(digests)
+
+    def _lots(self) -> list[int]:
+        return sorted(int(name.removeprefix("lot=")) for name in self._folder.names() if name.startswith("lot="))
+
+    def _sorted_lots(self) -> list[DataFrame]:
+        """All entries, in parts that are each the other side of one sort-merge join."""
+        entries, lots = self.entries(), self._lots()
+        parts = [f"lot {'=' if place < MERGED_LOTS else '>='} {lot}" for place, lot in enumerate(lots)]
+        return [entries.filter(part).drop("lot").hint("merge") for part in parts[: MERGED_LOTS + 1]]

@@ -1,7 +1,9 @@
 import hashlib
 
+from ratingsnap.llm import exact_dedup
 from ratingsnap.llm.exact_dedup import DigestIndex, text_digests
 from tests.llm.corpus import ODD_ROWS, corpus, unordered
+from tests.support.tables import final_plan
 
 
 def verdicts(rows) -> list[tuple]:
@@ -59,5 +61,24 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     assert not [line for line in plan.splitlines() if "Exchange" in line and not line.lstrip().startswith(":")]
 
 
+def test_many_lots_are_merged_in_their_stored_order(spark, tmp_path, monkeypatch):
+    def lot(numbers: range):
+        return text_digests(corpus(spark, [(numbers.stop + number, f"text {number}") for number in numbers]))
+
+    index = DigestIndex(spark, str(tmp_path / "index"), buckets=3)
+    for start in (0, 50, 100):
+        index.add(lot(range(start, start + 80)))
+    digests, expected = lot(range(200)), list(range(380, 400))
+    plan = final_plan(index.unseen(digests))
+    assert (plan.count("SortMergeJoin"), plan.count("Sort ["), plan.count("Exchange")) == (3, 1, 1)
+    assert sorted(row.keep_id for row in index.unseen(digests).collect()) == expected
+
+    monkeypatch.setattr(exact_dedup, "MERGED_LOTS", 1)
+    for same, joins in ((index, 2), (index.copy_to(str(tmp_path / "copy"), buckets=5), 1)):
+        assert final_plan(same.unseen(digests)).count("SortMergeJoin") == joins
+        same.add(digests)
+        assert sorted(row.doc_id for row in same.verdicts(digests).collect() if row.kept) == expected
+
+
 def test_an_empty_lot_gives_no_rows(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).deduplicate(corpus(spark, [])).collect() == []
