@@ -5,6 +5,8 @@ document into shorter sequences. The common-prefix intervals of their suffix arr
 as all its occurrences agree. The earliest occurrence stays and the others go.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,34 +16,39 @@ from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.reduce import aggregate
 from ratingsnap.workspace import materialize_as_table
 
-MIN_LINES = 2
-# Shorter lines repeat by chance in unrelated texts, so they go only as part of a run or as boilerplate.
-LONG_LINE_CHARS = 20
-# A line that occurs this often is boilerplate, however short.
-BOILERPLATE_COPIES = 10
-
 _PADDING = r"' \t\r'"
 
 
-def deduplicate_lines(
-    docs: DataFrame,
-    min_lines: int = MIN_LINES,
-    long_line_chars: int = LONG_LINE_CHARS,
-    boilerplate_copies: int = BOILERPLATE_COPIES,
-) -> DataFrame:
+@dataclass(frozen=True)
+class RunRule:
+    """Which repeats count. By default every one does, down to a single line, whatever the size of the corpus.
+
+    Short lines also repeat by chance. To spare them, ask for runs of ``min_lines``. A single line then still counts if
+    it has ``long_line_chars`` or occurs ``boilerplate_copies`` times, where those are given.
+    """
+
+    min_lines: int = 1
+    long_line_chars: int | None = None
+    boilerplate_copies: int | None = None
+
+    def __post_init__(self):
+        if self.min_lines < 1:
+            raise ValueError("a run needs at least one line")
+
+
+def deduplicate_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_removed_lines`` and the ``removed_runs``.
 
-    A run of ``min_lines`` or more lines goes if it also starts at an earlier place, by ``doc_id`` and then by line,
-    in any document or its own. So does a single line of ``long_line_chars`` or more, and a shorter one that occurs
-    ``boilerplate_copies`` times or more in the corpus. The first occurrence of every line therefore stays. Lines
-    compare without surrounding spaces, tabs and CRs. Blank lines neither break a run nor count toward one, and go only
-    from inside one. A removed run is ``(start, end)``: lines from 0, end exclusive.
+    A run of lines goes if it also starts at an earlier place, by ``doc_id`` and then by line, in any document or its
+    own. The first occurrence of every line therefore stays. Lines compare without surrounding spaces, tabs and CRs.
+    Blank lines neither break a run nor count toward one, and go only from inside one. A removed run is
+    ``(start, end)``: lines from 0, end exclusive.
 
     Null and empty texts stay as they are, and long ones are searched whole. Null ids come last, and texts that tie on
     id are ordered by hash. Rows equal in id and text are one document and get equal results. Other columns are
     ignored; no rows give no rows.
     """
-    return _rewritten(docs.select("doc_id", "text"), min_lines, long_line_chars, boilerplate_copies).selectExpr(
+    return _rewritten(docs.select("doc_id", "text"), rule).selectExpr(
         "row.doc_id",
         "text",
         "aggregate(removed_runs, 0L, (lines, run) -> lines + run.end - run.start) AS n_removed_lines",
@@ -49,22 +56,14 @@ def deduplicate_lines(
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame,
-    min_lines: int = MIN_LINES,
-    long_line_chars: int = LONG_LINE_CHARS,
-    boilerplate_copies: int = BOILERPLATE_COPIES,
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """The rows with all their columns and the text of :func:`deduplicate_lines`, less those that lost every line."""
-    rewritten = _rewritten(docs, min_lines, long_line_chars, boilerplate_copies).filter("NOT emptied")
+    rewritten = _rewritten(docs, rule).filter("NOT emptied")
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _rewritten(docs: DataFrame, min_lines: int, long_line_chars: int, boilerplate_copies: int) -> DataFrame:
-    if min_lines < 1:
-        raise ValueError("a run needs at least one line")
-    lines = _repeated_lines(docs, min_lines, long_line_chars, boilerplate_copies)
-    runs = _merged(_later_copies(lines, min_lines))
+def _rewritten(docs: DataFrame, rule: RunRule) -> DataFrame:
+    runs = _merged(_later_copies(_repeated_lines(docs, rule), rule.min_lines))
 
     split = r"split(row.text, '\n')"
     filled = f"array_compact(transform({split}, (line, number) -> IF(btrim(line, {_PADDING}) = '', NULL, number)))"
@@ -80,26 +79,32 @@ def _rewritten(docs: DataFrame, min_lines: int, long_line_chars: int, boilerplat
     return located.selectExpr("*", f"IF(size(removed_runs) = 0, row.text, {let('lines', split, between)}) AS text")
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, long_line_chars: int, boilerplate_copies: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, rule: RunRule) -> DataFrame:
     """The sequences of lines that occur more than once. ``position`` counts a document's non-blank lines."""
     filled = rf"array_remove(transform(split(text, '\n'), line -> btrim(line, {_PADDING})), '')"
     symbol = "struct(xxhash64(line) AS high, xxhash64(1, line) AS low)"
-    described = f"transform({filled}, line -> struct({symbol} AS symbol, length(line) >= {long_line_chars} AS is_long))"
+    is_long = _reaches("length(line)", rule.long_line_chars)
+    described = f"transform({filled}, line -> struct({symbol} AS symbol, {is_long} AS is_long))"
     by_document = materialize_as_table(keyed_texts(docs).selectExpr("doc", f"{described} AS lines").distinct())
     exploded = by_document.selectExpr("doc", "size(lines) AS n_lines", "posexplode(lines) AS (position, line)")
     lines = exploded.selectExpr("* EXCEPT (line)", "line.*")
 
     frequent = aggregate(lines, ["symbol"], "count(*) AS copies").filter("copies > 1")
-    goes_alone = f"is_long OR copies >= {boilerplate_copies} AS goes_alone"
+    goes_alone = f"is_long OR {_reaches('copies', rule.boilerplate_copies)} AS goes_alone"
     repeated = skew_join(lines, frequent, ["symbol"]).selectExpr("* EXCEPT (is_long, copies)", goes_alone)
     cut = repeated.selectExpr("*", "position - row_number() OVER (PARTITION BY doc ORDER BY position) AS stretch")
     stretch = "OVER (PARTITION BY doc, stretch)"
     remaining = f"max(position) {stretch} - position + 1 AS remaining"
     measured = cut.selectExpr("*", f"count(*) {stretch} AS length", remaining)
-    ordered = measured.filter(f"length > 1 OR goes_alone OR {min_lines} = 1").sortWithinPartitions("doc", "position")
+    relevant = measured.filter(f"length > 1 OR goes_alone OR {rule.min_lines} = 1")
+    ordered = relevant.sortWithinPartitions("doc", "position")
     return materialize_as_table(ordered.drop("stretch").withColumn("place", F.monotonically_increasing_id()))
 
 
+def _reaches(value: str, threshold: int | None) -> str:
+    return "false" if threshold is None else f"{value} >= {threshold:d}"
+
+
 def _later_copies(lines: DataFrame, min_lines: int) -> DataFrame:
     """Every occurrence of a repeated run but the earliest, as ``doc``, ``start`` and ``end``."""
     suffixes = SuffixArray(lines.select("place", "remaining", "length", "symbol"))

@@ -4,10 +4,12 @@ from os.path import commonprefix
 
 import pytest
 
-from ratingsnap.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from ratingsnap.llm.line_dedup import RunRule, deduplicate_lines, drop_repeated_lines
 from ratingsnap.llm.suffix_array import SuffixArray
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 
+SPARING = RunRule(min_lines=2, long_line_chars=20, boilerplate_copies=10)
+
 
 def plain_dedup(rows: list[tuple], min_lines: int) -> list[tuple]:
     """Read the corpus in order and remember every window of lines."""
@@ -55,7 +57,8 @@ def test_the_texts_equal_those_of_remembering_every_window(spark, min_lines):
         documents.append([prose(chance, 4), *chance.choice(documents)[chance.randint(0, 1) : 7], chance.choice(stock)])
     chance.shuffle(documents)
     rows = list(enumerate(map("\n".join, documents)))
-    found = deduplicate_lines(corpus(spark, rows), min_lines).select("doc_id", "text", "n_removed_lines")
+    rule = RunRule(min_lines, long_line_chars=20, boilerplate_copies=10) if min_lines > 1 else RunRule()
+    found = deduplicate_lines(corpus(spark, rows), rule).select("doc_id", "text", "n_removed_lines")
     assert unordered(found.collect()) == unordered(plain_dedup(rows, min_lines))
 
 
@@ -63,7 +66,7 @@ def test_runs_are_maximal_and_odd_rows_stay(spark):
     passage = prose(random.Random(0), 300_000)
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\n\nc\nd\ny\na"), (3, "a\nb"), (4, "z\nz\nz\nz"), (5, passage)]
     docs = corpus(spark, [*rows, (6, f"own\n{passage}"), (None, "c\nd\nlast"), *ODD_ROWS])
-    changed = deduplicate_lines(docs).filter("n_removed_lines > 0").collect()
+    changed = deduplicate_lines(docs, SPARING).filter("n_removed_lines > 0").collect()
     assert unordered((row.doc_id, row.text, unordered(row.removed_runs)) for row in changed) == [
         (2, "x\ny\na", [(1, 5)]),
         (3, "", [(0, 2)]),
@@ -71,7 +74,7 @@ def test_runs_are_maximal_and_odd_rows_stay(spark):
         (6, "own", [(1, 2)]),
         (None, "last", [(0, 2)]),
     ]
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs, SPARING)
     assert kept.columns == docs.columns
     expected = [rows[0], (2, "x\ny\na"), (4, "z"), rows[4], (6, "own"), (None, "last"), *ODD_ROWS]
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(expected)
@@ -80,10 +83,17 @@ def test_runs_are_maximal_and_odd_rows_stay(spark):
 def test_a_short_lone_line_goes_once_it_is_frequent(spark):
     frequent = [(number, f"own {number}\nShare this") for number in range(10)]
     rare = [(number, f"own {number}\nYes.") for number in [*range(10, 19), 18]]
-    found = deduplicate_lines(corpus(spark, frequent + rare)).select("doc_id", "text")
+    found = deduplicate_lines(corpus(spark, frequent + rare), SPARING).select("doc_id", "text")
     shortened = [(number, f"own {number}") for number in range(1, 10)]
     assert unordered(found.collect()) == unordered([frequent[0], *shortened, *rare])
 
 
+@pytest.mark.parametrize("size", [2, 40])
+def test_by_default_a_repeat_goes_whatever_the_size_of_the_corpus(spark, size):
+    rows = [(number, f"own {number}\nYes.") for number in range(size)]
+    found = deduplicate_lines(corpus(spark, rows)).select("doc_id", "text")
+    assert sorted(found.collect()) == [rows[0], *((number, f"own {number}") for number in range(1, size))]
+
+
 def test_no_rows_give_no_rows(spark):
     assert deduplicate_lines(corpus(spark, [])).collect() == []

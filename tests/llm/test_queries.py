@@ -25,7 +25,7 @@ def test_exact_dedup_equals_its_sql(spark, sample_source):
 
 def test_line_dedup_equals_remembering_every_window(spark, sample_source, texts):
     found = queries.line_dedup(spark, sample_source).select("doc_id", "text", "n_removed_lines")
-    assert unordered(found.collect()) == unordered(test_line_dedup.plain_dedup(texts, min_lines=2))
+    assert unordered(found.collect()) == unordered(test_line_dedup.plain_dedup(texts, min_lines=1))
 
 
 @pytest.mark.parametrize(("query", "plain"), [(queries.secret_scan, test_secret_scan), (queries.pii_scan, test_pii)])
