@@ -9,8 +9,6 @@ not name pooled as ``OTHER``, which also stands for null. A small table is raked
 broadcast; a large one takes the same steps in Spark.
 """
 
-import zlib
-from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.functions.literals import literal, literals
+from ratingsnap.llm import topics
 from ratingsnap.llm.batches import map_values
 from ratingsnap.llm.documents import DOC, TEXT
 from ratingsnap.operators.joins import skew_join
@@ -29,19 +28,20 @@ from ratingsnap.workspace import materialize_as_table
 
 DIMENSIONS = ("source", "lang", "topic")
 OTHER = "*"
-TOPICS = 8
 
 # For each dimension, the relative weight of each level.
 Weights = Mapping[str, Mapping[str, float]]
 
-_KEY_TERM_BYTES = 7
-_MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
 _MAX_FACTOR = 1e12
 _DRIVER_CELLS = 50_000
 _LEVELS = [f"{name}_level" for name in DIMENSIONS]
 
 
+class RakingError(ArithmeticError):
+    """The rates were still changing after the recipe's ``max_sweeps``."""
+
+
 @dataclass(frozen=True)
 class Recipe:
     """What the mixture should be.
@@ -50,8 +50,8 @@ class Recipe:
     present shares to the power ``smoothing``; what a level is too small to give, the others make up. The mixture
     holds ``token_share`` times the corpus's tokens, and no document more than ``max_epochs`` times.
 
-    ``topic`` and ``tokens`` name columns. Without them, a token is a word, and documents share a topic when their most
-    frequent long words hash alike.
+    ``topic`` and ``tokens`` name columns. Without them, a token is a word, and at most ``n_topics`` topics are fitted
+    on a sample of at most ``topic_sample`` documents. Raking that has not settled after ``max_sweeps`` fails.
     """
 
     targets: Weights | None = None
@@ -61,6 +61,9 @@ class Recipe:
     topic: str | None = None
     tokens: str | None = None
     seed: int = 0
+    n_topics: int = topics.TOPICS
+    topic_sample: int = topics.SAMPLE_DOCUMENTS
+    max_sweeps: int = 100_000
 
     def __post_init__(self):
         if self.token_share <= 0 or self.max_epochs < 1:
@@ -90,17 +93,22 @@ def plan_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     texts are counted whole; null and empty ones have no tokens and are drawn at their levels' rate. Other columns are
     ignored; no rows give no rows.
     """
-    return _drawn(docs, recipe).select("doc.doc_id", *DIMENSIONS, "n_tokens", "rate", "copies")
+    profiled = materialize_as_table(_profiled(docs, recipe).drop("row"))
+    return _drawn(profiled, recipe).select("doc.doc_id", *DIMENSIONS, "n_tokens", "rate", "copies")
 
 
 def sample_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows, with all their columns, each as often as :func:`plan_mixture` draws it."""
-    return _drawn(docs, recipe).selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
+    """The rows, with all their columns, each as often as :func:`plan_mixture` draws it.
+
+    The texts are profiled once to be counted and again to be drawn, which spares shuffling them to a stored plan.
+    """
+    drawn = _drawn(_profiled(docs, recipe), recipe)
+    return drawn.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
 
 
 def calibrate(docs: DataFrame, recipe: Recipe = Recipe()) -> Calibration:
     """Count all tokens, rake them and collect every level's figures. An absent level's weight goes to the others."""
-    cells = _cells(docs, recipe)
+    cells = _cells(_profiled(docs, recipe), recipe)
     if cells.count() <= _DRIVER_CELLS:
         return rake(_collected(cells), recipe.targets or {}, recipe)
     raked, figures = _raked_in_spark(cells, recipe), {"factors": {}, "wanted": {}, "expected": {}}
@@ -133,7 +141,7 @@ def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe)
     def expected(name: str) -> np.ndarray:
         return np.bincount(level_of[name], tokens * rates())
 
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(recipe.max_sweeps):
         before = rates()
         for name in DIMENSIONS:
             drawn = expected(name)
@@ -141,6 +149,8 @@ def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe)
             factors[name] = np.minimum(factors[name] * correction, _MAX_FACTOR)
         if np.allclose(before, rates(), rtol=0, atol=_TOLERANCE):
             break
+    else:
+        raise RakingError(f"the rates have not settled after {recipe.max_sweeps} sweeps")
 
     def by_level(values: Mapping[str, np.ndarray]) -> Weights:
         return {name: dict(zip(levels[name], values[name].tolist())) for name in DIMENSIONS}
@@ -148,17 +158,20 @@ def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe)
     return Calibration(by_level(factors), by_level(wanted), by_level({name: expected(name) for name in DIMENSIONS}))
 
 
-def _drawn(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    levelled = _profiled(docs, recipe).selectExpr("*", *_levels(recipe))
-    rated = skew_join(levelled, _rates(_cells(docs, recipe), recipe), _LEVELS, "left", nulls_match=True)
+def _drawn(profiled: DataFrame, recipe: Recipe) -> DataFrame:
+    levelled = profiled.selectExpr("*", *_levels(recipe))
+    rated = skew_join(levelled, _rates(_cells(profiled, recipe), recipe), _LEVELS, "left", nulls_match=True)
     chance = f"shiftrightunsigned(xxhash64(doc, {recipe.seed}L), 11) / pow(2, 53)"
     return rated.selectExpr("*", f"int(ceil(rate - {chance})) AS copies")
 
 
 def _profiled(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    derived = map_values(F.expr(f"CAST({TEXT} AS BINARY)"), _words_and_topic, "struct<words: bigint, topic: string>")
-    topic = F.col(recipe.topic) if recipe.topic else derived["topic"]
-    tokens = F.col(recipe.tokens) if recipe.tokens else derived["words"]
+    words = map_values(F.expr(f"binary({TEXT})"), lambda text: len(text.split()), "bigint")
+    tokens = F.col(recipe.tokens) if recipe.tokens else words
+    if recipe.topic:
+        topic = F.col(recipe.topic)
+    else:
+        topic = topics.fit(docs, recipe.n_topics, recipe.topic_sample, recipe.seed).topic()
     return docs.select(
         *map(F.expr, ["struct(*) AS row", f"{DOC} AS doc", "string(source) AS source", "string(lang) AS lang"]),
         topic.cast("string").alias("topic"),
@@ -166,12 +179,6 @@ def _profiled(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _words_and_topic(text: bytes) -> tuple[int, str]:
-    words = text.lower().split()
-    counts = Counter(word for word in words if len(word) >= _KEY_TERM_BYTES)
-    return len(words), f"topic{zlib.crc32(max(counts, key=counts.get, default=b'')) % TOPICS}"
-
-
 def _levels(recipe: Recipe) -> list[str]:
     levels = {name: name for name in DIMENSIONS}
     for name, weights in (recipe.targets or {}).items():
@@ -179,8 +186,8 @@ def _levels(recipe: Recipe) -> list[str]:
     return [f"coalesce({level}, {literal(OTHER)}) AS {name}_level" for name, level in levels.items()]
 
 
-def _cells(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    return materialize_as_table(aggregate(_profiled(docs, recipe), _levels(recipe), "sum(n_tokens) AS tokens"))
+def _cells(profiled: DataFrame, recipe: Recipe) -> DataFrame:
+    return materialize_as_table(aggregate(profiled, _levels(recipe), "sum(n_tokens) AS tokens"))
 
 
 def _collected(cells: DataFrame) -> dict[tuple[str, ...], int]:
@@ -246,7 +253,7 @@ def _raked_in_spark(cells: DataFrame, recipe: Recipe) -> DataFrame:
     for name in DIMENSIONS:
         raked = skew_join(raked, _targets_in_spark(cells, name, budget, recipe), [f"{name}_level"])
     raked = materialize_as_table(raked.withColumn("rate", rate))
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(recipe.max_sweeps):
         raked = raked.withColumn("before", F.col("rate"))
         for name, level in zip(DIMENSIONS, _LEVELS):
             summed = skew_join(raked, aggregate(raked, [level], "sum(tokens * rate) AS drawn"), [level])
@@ -254,5 +261,5 @@ def _raked_in_spark(cells: DataFrame, recipe: Recipe) -> DataFrame:
             scaled = summed.withColumn(f"{name}_factor", factor).withColumn("rate", rate)
             raked = materialize_as_table(scaled.drop("drawn"))
         if raked.filter(f"abs(rate - before) > {_TOLERANCE}D").isEmpty():
-            break
-    return raked
+            return raked
+    raise RakingError(f"the rates have not settled after {recipe.max_sweeps} sweeps")

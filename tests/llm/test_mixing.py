@@ -5,7 +5,7 @@ from math import prod
 import pytest
 
 from ratingsnap.llm import mixing
-from ratingsnap.llm.mixing import OTHER, Recipe, calibrate, plan_mixture, rake, sample_mixture
+from ratingsnap.llm.mixing import DIMENSIONS, OTHER, RakingError, Recipe, calibrate, plan_mixture, rake, sample_mixture
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 
 TARGETS = {"source": {"web": 2, "books": 1, OTHER: 1}, "lang": {"en": 3, "de": 2}, "topic": {"law": 1, "sport": 1}}
@@ -33,6 +33,26 @@ def test_rates_meet_every_marginal_and_the_sample_comes_close(docs):
     assert {row.copies for row in plan} == {0, 1}
 
 
+def test_rates_equal_those_of_raking_document_by_document(docs):
+    plan = plan_mixture(docs, Recipe(token_share=0.1)).collect()
+    rates, budget = [1.0] * len(plan), 0.1 * sum(row.n_tokens for row in plan)
+    for name in DIMENSIONS * 40:
+        present, drawn = Counter(), Counter()
+        for row, rate in zip(plan, rates):
+            present[row[name]] += row.n_tokens
+            drawn[row[name]] += row.n_tokens * rate
+        scale = budget / sum(tokens**0.5 for tokens in present.values())
+        rates = [rate * scale * present[row[name]] ** 0.5 / drawn[row[name]] for row, rate in zip(plan, rates)]
+    assert [row.rate for row in plan] == pytest.approx(rates)
+
+
+@pytest.mark.parametrize("driver_cells", [0, 1000])
+def test_raking_that_has_not_settled_fails(docs, monkeypatch, driver_cells):
+    monkeypatch.setattr(mixing, "_DRIVER_CELLS", driver_cells)
+    with pytest.raises(RakingError):
+        plan_mixture(docs, Recipe(TARGETS, topic="subject", max_sweeps=2))
+
+
 def test_raking_keeps_the_odds_ratio_of_the_corpus():
     cells = {("a", "en", "t"): 400, ("a", "de", "t"): 100, ("b", "en", "t"): 100, ("b", "de", "t"): 100}
     targets = {"source": {"a": 1, "b": 1, "absent": 5}, "lang": {"en": 1, "de": 1}, "topic": {"t": 1}}
