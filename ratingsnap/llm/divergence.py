@@ -111,7 +111,7 @@ def audit_sources(
 
 
 def term_stripes(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, spill_counts: int = SPILL_COUNTS) -> DataFrame:
-    """One stripe per kept ``lang`` and ``term``: its ``documents``, the ``sources`` that use it and their ``counts``."""
+    """One stripe per kept ``lang`` and ``term``: its ``documents``, its ``sources`` and their ``counts``."""
     spilled = _labelled(docs).mapInArrow(partial(_folded, spill_counts), _STRIPE)
     in_order = spilled.repartition(*_KEY).withColumn("key", F.xxhash64(*_KEY)).sortWithinPartitions("key")
     return in_order.mapInArrow(partial(_merged, min_documents), _STRIPE)

@@ -45,7 +45,8 @@ _RESULT = "item_id bigint, rank int, doc_id bigint, score bigint"
 LEXICAL_SEARCH_SQL = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS row, *
-    FROM (SELECT true AS is_doc, doc_id AS id, text FROM documents UNION ALL SELECT false, item_id, text FROM benchmark)),
+    FROM (SELECT true AS is_doc, doc_id AS id, text FROM documents
+          UNION ALL SELECT false, item_id, text FROM benchmark)),
 uses AS MATERIALIZED (
     SELECT row, is_doc, id, unnest(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -160,7 +161,8 @@ class Ranker:
 
     def _summed(self, gains_of: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
         """Weighted sums per query, where ``gains_of`` has a row of ``width`` documents for each of some terms."""
-        sums, asking, step = np.zeros((len(self.lot.item_ids), width), np.int64), self.lot.asking, _CELLS_AT_ONCE // width
+        sums = np.zeros((len(self.lot.item_ids), width), np.int64)
+        asking, step = self.lot.asking, _CELLS_AT_ONCE // width
         for start in range(0, len(asking.terms), step):
             terms, places = np.unique(asking.terms[start : start + step], return_inverse=True)
             queries, firsts = np.unique(asking.rows[start : start + step], return_index=True)

@@ -76,8 +76,8 @@ def with_verified_leaders(
     return with_component_leaders(fingerprinted, nodes, components)
 
 
-def compare_texts(pairs: DataFrame, texts: DataFrame, measure: Callable[[str, str], object], sql_type: str) -> DataFrame:
-    """Add to stored ``pairs`` of ``doc`` and ``other`` the ``result`` of measuring their texts; no others are shuffled."""
+def compare_texts(pairs: DataFrame, texts: DataFrame, measure: Callable, sql_type: str) -> DataFrame:
+    """Add to stored ``pairs`` of ``doc`` and ``other`` the ``result`` of measuring their texts; only those move."""
     wanted = pairs.selectExpr("explode(array(doc, other)) AS doc")
     fetched = materialize_as_table(possibly_matching(texts, wanted, ["doc"]).dropDuplicates(["doc"]))
     both = skew_join(skew_join(pairs, fetched, ["doc"]), fetched.toDF("other", "other_text"), ["other"])
@@ -86,7 +86,7 @@ def compare_texts(pairs: DataFrame, texts: DataFrame, measure: Callable[[str, st
 
 
 def _hub_offers(nodes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each ``node`` with its lowest promising hub as ``neighbour``, and one witness for every two hubs that it joins."""
+    """Each ``node`` with its lowest promising hub as ``neighbour``, and one witness for any two joined hubs."""
     placed = nodes.selectExpr("node", f"explode({rule.hub_cells}) AS cell")
     shared = aggregate(placed, ["cell"], "min(node) AS neighbour", "count(*) AS size").filter("size > 1")
     hubs = materialize_as_table(shared.drop("size"))

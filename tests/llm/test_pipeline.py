@@ -5,9 +5,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ratingsnap.llm.mixing import plan_mixture
 from ratingsnap.llm.queries import default_tokenizer
 from ratingsnap.workspace import materialize_as_table
-from tests.llm.corpus import ODD_ROWS, corpus, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, corpus, prose, unordered
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +51,57 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, plante
     assert {row.doc_id: row for row in corpus_pipeline.run(spark, folder).collect()} == encoded
 
 
-@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
-def test_every_stage_bears_odd_input(spark, planted, rows):
-    docs = corpus(spark, rows, source=[None] * len(rows), lang=[None] * len(rows), n_chars=[None] * len(rows))
-    for _, stage in corpus_pipeline.STAGES:
-        kept = [row.doc_id for row in stage(spark, docs, planted[0]).collect()]
-        assert len(kept) <= len(rows) and set(kept) <= {doc_id for doc_id, _ in rows}
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_no_rows_give_no_rows(spark, planted, name):
+    assert dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, [], n_chars=[]), planted[0]).collect() == []
+
+
+LONG_TEXT = "\n".join(prose(random.Random(number), 70) for number in range(2500))
+ROWS = [*ODD_ROWS, (1, LONG_TEXT), (2, f"{LONG_TEXT}\nOne more line.")]
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    return corpus(spark, ROWS, **dict.fromkeys(["source", "lang", "n_chars"], [None] * len(ROWS)))
+
+
+def surviving(stage, docs, folder: str) -> list[tuple]:
+    """The ids and texts that a stage keeps, once its other columns are seen to be untouched."""
+    kept, others = stage(docs.sparkSession, docs, folder), ["source", "lang", *CLASHING]
+    rows = kept.select("doc_id", "text", *others).collect()
+    assert kept.columns == docs.columns and all(row[2:] == (None, None, *CLASHING) for row in rows)
+    return unordered(row[:2] for row in rows)
+
+
+def test_the_quality_stage_keeps_just_the_odd_rows_that_are_like_the_good_ones(spark, odd_docs, tmp_path):
+    chance = random.Random(12)
+    good = ["\n".join(prose(chance, 70) for _ in range(lines)) for lines in [3, 10, 30, 100, 300, 3000] * 4]
+    bad = [text for _, text in ODD_ROWS] * 3
+    corpus(spark, list(enumerate(good + bad))).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.range(len(good + bad)).selectExpr("id AS doc_id", f"int(id < {len(good)}) AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert surviving(corpus_pipeline.filter_quality, odd_docs, str(tmp_path)) == ROWS[-2:]
+
+
+def test_the_line_stage_changes_only_the_long_copy(odd_docs):
+    expected = [*ROWS[:-1], (2, "One more line.")]
+    assert surviving(corpus_pipeline.deduplicate_lines, odd_docs, "") == unordered(expected)
+
+
+def test_the_near_duplicate_stage_keeps_one_blank_one_repeat_and_one_long_text(odd_docs):
+    expected = {*ROWS[:-1]} - {(9002, ""), (9003, " \n\t\n"), (None, None)}
+    assert surviving(corpus_pipeline.deduplicate_documents, odd_docs, "") == unordered(expected)
+
+
+def test_the_mixing_stage_keeps_the_odd_rows_that_the_plan_draws(odd_docs):
+    drawn = [(row.doc_id, row.n_tokens) for row in plan_mixture(odd_docs).collect() if row.copies]
+    kept = surviving(corpus_pipeline.mix_sources, odd_docs, "")
+    assert drawn and unordered((doc_id, len((text or "").split())) for doc_id, text in kept) == unordered(drawn)
+    assert set(kept) <= set(ROWS)
+
+
+def test_the_encoding_stage_encodes_every_odd_row(spark, odd_docs):
+    library, found = Tokenizer.from_file(default_tokenizer()), corpus_pipeline.encode_texts(spark, odd_docs, "")
+    encoded = [(row.doc_id, np.frombuffer(row.token_ids, "<u4").tolist()) for row in found.collect()]
+    expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in ROWS]
+    assert unordered(encoded) == unordered(expected)
