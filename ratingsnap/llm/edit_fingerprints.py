@@ -6,7 +6,7 @@ link if their whole walks are alike, or if their anchored walks are and their ex
 """
 
 from functools import partial, reduce
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ MAX_EDIT_SHARE = 0.1
 
 _WALKED_AT_ONCE = 48 << 20
 _ANCHORED_AT_ONCE = 4 << 20
+_ANCHORED_BANDS = ANCHORS // 4
 _ANCHORS_TYPE = "struct<bands: array<bigint>, places: array<bigint>, n_chars: bigint>"
 # A band tells apart so many zones of a text. Each anchor has its own borders, so a small shift crosses few of them.
 _ZONES = 8
@@ -79,23 +80,25 @@ def link_rule(
     """
     if band_bits not in (16, 32, 48):
         raise ValueError("a band holds 16, 32 or 48 bits")
-    choices = list(combinations(range(0, 64, 16), band_bits // 16))
-    bands = ", ".join(_band(f"walk * {len(choices)}L + {number}", shifts) for number, shifts in enumerate(choices))
-    anchored = "transform(fingerprint.bands, (bits, band) -> xxhash64(band, bits))"
+    choices = enumerate(product(combinations(range(0, 64, 16), band_bits // 16), range(WALKS)))
+    whole = [_band(number, f"fingerprint.walks[{walk}]", shifts) for number, (shifts, walk) in choices]
+    anchored = [f"xxhash64({band}, fingerprint.bands[{band}])" for band in range(_ANCHORED_BANDS)]
     return LinkRule(
-        cells=f"flatten(transform(fingerprint.walks, (bits, walk) -> array({bands}))) || {anchored}",
-        hub_cells=anchored,
+        cells=f"array({', '.join(anchored + whole)})",
+        hub_cells=f"array({', '.join(anchored + whole[:WALKS])})",
         screen=partial(_promises, min_likeness, band_bits // 16, max_edit_share),
         confirm=lambda one, other: within_edits(one, other, _edit_limit(max_edit_share, one, other)),
     )
 
 
 def link_fingerprints(fingerprinted: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
-    """Add to stored rows of ``doc``, ``fingerprint`` and ``anchors`` the ``leader``, the smallest ``doc`` in reach."""
-    described = fingerprinted.selectExpr("doc", "struct(doc.content, fingerprint AS walks, anchors.*) AS fingerprint")
-    led = with_verified_leaders(described, texts, rule).filter("doc != leader").select("doc", "leader").distinct()
-    joined = skew_join(fingerprinted, materialize_as_table(led), ["doc"], "left")
-    return joined.selectExpr("* EXCEPT (leader)", "coalesce(leader, doc) AS leader")
+    """Stored rows of ``doc`` and ``fingerprint``, with ``n_chars`` and ``leader`` in place of their ``anchors``.
+
+    The leader is the smallest ``doc`` that links lead to.
+    """
+    described = fingerprinted.withColumn("fingerprint", F.expr("struct(doc.content, fingerprint AS walks, anchors.*)"))
+    led = with_verified_leaders(described.drop("anchors"), texts, rule)
+    return led.withColumns({"n_chars": F.col("fingerprint.n_chars"), "fingerprint": F.col("fingerprint.walks")})
 
 
 def near_copies(
@@ -111,7 +114,8 @@ def near_copies(
     texts = keyed_texts(docs)
     walked = fingerprint("text", seed).alias("fingerprint"), anchors("text", seed).alias("anchors")
     fingerprinted = materialize_as_table(texts.select("doc", *walked))
-    linked = link_fingerprints(fingerprinted, texts, link_rule(min_likeness, max_edit_share=max_edit_share))
+    rule = link_rule(min_likeness, max_edit_share=max_edit_share)
+    linked = materialize_as_table(link_fingerprints(fingerprinted, texts, rule))
     pairs = materialize_as_table(linked.filter("doc != leader").selectExpr("doc", "leader AS other").distinct())
 
     def edits(one: str, other: str) -> int | None:
@@ -145,9 +149,10 @@ def _banded_anchors(texts: list[str], seed: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["bands", "places", "n_chars"])
 
 
-def _band(number: str, shifts: tuple[int, ...]) -> str:
+def _band(number: int, bits: str, shifts: tuple[int, ...]) -> str:
     """SQL for a band's number followed by its quarters of a walk's ``bits``."""
-    return reduce(lambda band, shift: f"shiftleft({band}, 16) | shiftright(bits, {shift}) & 65535", shifts, number)
+    quarters = (f"shiftright({bits}, {shift}) & 65535" for shift in shifts)
+    return reduce(lambda band, quarter: f"shiftleft({band}, 16) | {quarter}", quarters, f"{number}L")
 
 
 def _edit_limit(max_edit_share: float, one: str, other: str) -> int:

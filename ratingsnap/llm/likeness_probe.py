@@ -46,7 +46,7 @@ def probe_likeness(docs: DataFrame) -> DataFrame:
     linked = link_fingerprints(fingerprinted, keyed_texts(docs), link_rule())
     return linked.join(following, "next_doc").selectExpr(
         "doc.doc_id",
-        "anchors.n_chars",
+        "n_chars",
         "lower(hex(edited_digest)) AS edited_sha256",
         f"{as_hex('fingerprint')} AS fingerprint",
         f"{as_hex('edited_fingerprint')} AS edited_fingerprint",

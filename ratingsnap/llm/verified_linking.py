@@ -6,8 +6,8 @@ Verifying is dear, and a group of n near copies needs just n - 1 of its n² link
    which connects nearly all of a group.
 2. Cells that now lie within one component are done. In the open ones, only nodes of different components are compared,
    by fingerprint, in tiles of fixed size. A component meets an outsider once, however many cells they share.
-3. The best few offers between every two components are verified. Only components whose offers all fail go on to more,
-   and at last to all. No link is lost, so the result is that of verifying every suggested pair.
+3. Each outsider's best two offers are verified, and the components contract again. An outsider that had more goes on
+   to further ones that still lead elsewhere, and at last to all. The result is that of verifying every suggested pair.
 
 Texts never enter a tile. They are fetched for the offers to be verified, and meet two at a time.
 """
@@ -21,15 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.llm.batches import map_values, slices
+from ratingsnap.llm.documents import DOC_TYPE
 from ratingsnap.llm.linking import TILE_SIDE, distinct_nodes, with_component_leaders
 from ratingsnap.operators.graph import connected_components
-from ratingsnap.operators.joins import matching, skew_join
+from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.key_filter import possibly_matching
 from ratingsnap.operators.reduce import aggregate, stack
 from ratingsnap.workspace import materialize_as_table
 
-# How many offers between two components each pass verifies; None stands for all.
-QUOTAS = (8, 512, None)
+# How many of a node's offers each pass verifies; None stands for all.
+QUOTAS = (2, 32, None)
 
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -60,19 +61,20 @@ def with_verified_leaders(
     ``texts`` has each ``doc`` with its ``text``. Only equal texts may have equal fingerprints.
     """
     nodes = distinct_nodes(fingerprinted)
-    components = connected_components(_confirmed(materialize_as_table(_hub_offers(nodes, rule)), nodes, texts, rule))
-    unsettled = _labelled(nodes, components)
+    described = nodes.selectExpr("node", "first_doc AS doc", "fingerprint")
+    components = connected_components(_confirmed(materialize_as_table(_hub_offers(described, rule)), texts, rule))
+    blocks = _blocks(materialize_as_table(_labelled(described.drop("doc"), components)), rule.cells)
+    seated = materialize_as_table(skew_join(_dealt(blocks, tile_side), described, ["node"]))
     for quota in QUOTAS:
-        offers = materialize_as_table(_offers_across(unsettled, nodes, rule, quota, tile_side))
-        if offers.isEmpty():
+        offers = materialize_as_table(_offers_across(seated, rule.screen, quota))
+        offered, deepest = offers.selectExpr("count(*)", "max(rank)").first()
+        if offered and not (links := materialize_as_table(_confirmed(offers, texts, rule))).isEmpty():
+            components = _merged(components, connected_components(links))
+        if not offered or deepest != quota:
             break
-        links = materialize_as_table(_confirmed(offers, nodes, texts, rule))
-        if not links.isEmpty():
-            components = connected_components(stack(components.toDF("node", "neighbour"), links))
-        cut_short = offers.filter(f"rank = {quota or 0}").select("node", "neighbour")
-        if cut_short.isEmpty() or (apart := _still_apart(cut_short, components)).isEmpty():
-            break
-        unsettled = materialize_as_table(matching(_labelled(nodes, components), apart, "component"))
+        cut_short = offers.filter(f"rank = {quota}").selectExpr("stray AS node", "true AS goes_on")
+        asking = skew_join(seated.drop("component"), cut_short, ["node"], "left").filter("goes_on OR NOT is_left")
+        seated = _labelled(asking.drop("goes_on"), components)
     return with_component_leaders(fingerprinted, nodes, components)
 
 
@@ -86,19 +88,19 @@ def compare_texts(pairs: DataFrame, texts: DataFrame, measure: Callable, sql_typ
 
 
 def _hub_offers(nodes: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each ``node`` with its lowest promising hub as ``neighbour``, and one witness for any two joined hubs."""
+    """Each ``node`` with its lowest promising hub as ``neighbour``, and one witness for any two hubs that nodes join."""
     placed = nodes.selectExpr("node", f"explode({rule.hub_cells}) AS cell")
     shared = aggregate(placed, ["cell"], "min(node) AS neighbour", "count(*) AS size").filter("size > 1")
     hubs = materialize_as_table(shared.drop("size"))
     met = skew_join(possibly_matching(placed, hubs, ["cell"]), hubs, ["cell"], where="node != neighbour")
-    fingerprints = nodes.select("node", "fingerprint")
-    pairs = met.select("node", "neighbour").distinct().join(fingerprints, "node")
-    both = skew_join(pairs, fingerprints.toDF("neighbour", "other"), ["neighbour"])
-    screened = both.select("node", "neighbour", _promise(rule.screen, "fingerprint", "other").alias("promise"))
-    by_node = aggregate(screened, ["node"], "collect_list(IF(promise > 0, struct(neighbour, promise), NULL)) AS hubs")
-    offers = by_node.selectExpr("node", "array_min(hubs.neighbour) AS lowest", "inline(hubs)")
-    joining = ["IF(neighbour = lowest, node, lowest) AS joined", "neighbour"]
-    return aggregate(offers, joining, "max(struct(promise, node)) AS best").select("neighbour", "best.*")
+    pairs = skew_join(met.select("node", "neighbour").distinct(), nodes, ["node"])
+    both = skew_join(pairs, nodes.toDF("neighbour", "other", "facing"), ["neighbour"])
+    screened = both.withColumn("promise", _promise(rule.screen, "fingerprint", "facing"))
+    promising = "collect_list(IF(promise > 0, struct(neighbour, promise, doc, other), NULL)) AS hubs"
+    by_node = aggregate(screened, ["node"], promising)
+    offers = by_node.selectExpr("node", "array_min(hubs.neighbour) AS own", "inline(hubs)")
+    joining = ["IF(neighbour = own, node, own) AS joined", "neighbour"]
+    return aggregate(offers, joining, "max(struct(promise, node, doc, other)) AS best").select("neighbour", "best.*")
 
 
 def _promise(screen: Screen, one: str, other: str) -> Column:
@@ -109,41 +111,38 @@ def _promise(screen: Screen, one: str, other: str) -> Column:
     return F.arrow_udf(apply, "double")(one, other)
 
 
-def _confirmed(offers: DataFrame, nodes: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
-    """The stored offers that are links, as ``node`` and ``neighbour``."""
-    named = skew_join(offers.filter("promise < 1"), nodes.selectExpr("node", "first_doc AS doc"), ["node"])
-    pairs = skew_join(named, nodes.selectExpr("node AS neighbour", "first_doc AS other"), ["neighbour"])
-    compared = compare_texts(materialize_as_table(pairs), texts, rule.confirm, "boolean")
+def _confirmed(offers: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
+    """The ``node`` and ``neighbour`` of the stored offers whose ``doc`` and ``other`` do link."""
+    compared = compare_texts(offers.filter("promise < 1"), texts, rule.confirm, "boolean")
     return stack(offers.filter("promise = 1"), compared.filter("result").drop("result")).select("node", "neighbour")
 
 
-def _labelled(rows: DataFrame, components: DataFrame, node: str = "node", label: str = "component") -> DataFrame:
-    joined = skew_join(rows, components.toDF(node, label), [node], "left")
-    return joined.withColumn(label, F.coalesce(label, node))
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = skew_join(rows, components, ["node"], "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``component`` at either end of the pairs that are not connected."""
-    ends = _labelled(_labelled(pairs, components), components, "neighbour", "facing").filter("component != facing")
-    return materialize_as_table(ends.selectExpr("explode(array(component, facing)) AS component"))
+def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:
+    """The components once their labels, as nodes, have formed the components ``merges``."""
+    moved = _labelled(components.toDF("member", "node"), merges).selectExpr("member AS node", "component")
+    return materialize_as_table(stack(moved, merges).distinct())
 
 
-def _offers_across(unsettled: DataFrame, nodes: DataFrame, rule: LinkRule, quota: int | None, side: int) -> DataFrame:
-    """Between every two components, the ``quota`` most promising pairs that share a cell, with their ``rank``."""
-    members = skew_join(_dealt(_blocks(unsettled, rule.cells), side), nodes.select("node", "fingerprint"), ["node"])
-    member = "struct(node, component, fingerprint)"
+def _offers_across(seated: DataFrame, screen: Screen, quota: int | None) -> DataFrame:
+    """The ``quota`` best offers of each left node, the ``stray``. ``node`` and ``neighbour`` are their components."""
+    member = "struct(node, component, doc, fingerprint)"
     sides = f"collect_list(IF(is_left, {member}, NULL)) AS left", f"collect_list(IF(is_left, NULL, {member})) AS right"
-    tiles = aggregate(members, ["block", "among_strays", "tile"], *sides).select("among_strays", "left", "right")
+    tiles = aggregate(seated, ["block", "among_strays", "tile"], *sides).select("among_strays", "left", "right")
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, _PAIRS_AT_ONCE, _pair_count) if len(part)):
-            yield _best_pairs(part, rule.screen, quota)
+        for part in (part for batch in batches for part in slices(batch, _PAIRS_AT_ONCE, _pair_count)):
+            if _pair_count(part):
+                yield _best_pairs(part, screen, quota)
 
-    offers = tiles.mapInArrow(offer, "low bigint, high bigint, node bigint, neighbour bigint, promise double")
-    if quota is None:
-        return offers.selectExpr("node", "neighbour", "promise", "1 AS rank").distinct()
-    rank = "dense_rank() OVER (PARTITION BY low, high ORDER BY promise DESC, node, neighbour) AS rank"
-    return offers.selectExpr("*", rank).filter(f"rank <= {quota}").distinct().drop("low", "high")
+    ends = f"node bigint, neighbour bigint, doc {DOC_TYPE}, other {DOC_TYPE}"
+    offers = tiles.mapInArrow(offer, f"stray bigint, partner bigint, promise double, {ends}")
+    rank = "dense_rank() OVER (PARTITION BY stray ORDER BY promise DESC, partner)" if quota else "0"
+    return offers.selectExpr("*", f"{rank} AS rank").filter(f"rank <= {quota or 0}").distinct()
 
 
 def _blocks(labelled: DataFrame, cells: str) -> DataFrame:
@@ -164,7 +163,7 @@ def _blocks(labelled: DataFrame, cells: str) -> DataFrame:
         IF(meets_strays, named_struct('block', cell, 'among_strays', true, 'is_left', false), NULL)))"""
     laid_out = skew_join(present, layouts.filter("components > 1"), ["cell"])
     marked = laid_out.selectExpr("*", "component != largest AND components > 2 AS meets_strays")
-    return materialize_as_table(marked.selectExpr("node", "component", f"inline({seats})").distinct())
+    return marked.selectExpr("node", "component", f"inline({seats})").distinct()
 
 
 def _dealt(blocks: DataFrame, side: int) -> DataFrame:
@@ -185,7 +184,7 @@ def _pair_count(tiles: pa.RecordBatch) -> int:
 
 
 def _best_pairs(tiles: pa.RecordBatch, screen: Screen, quota: int | None) -> pa.RecordBatch:
-    """Screen the tiles' facing nodes of different components, and keep the best pairs of every two components."""
+    """Screen the tiles' facing nodes of different components, and keep the best pairs of each left one."""
     lefts, rights = _side_sizes(tiles)
     members = pa.concat_arrays([tiles["left"].flatten(), tiles["right"].flatten()])
     numbers, labels = members.field("node").to_numpy(), members.field("component").to_numpy()
@@ -195,12 +194,11 @@ def _best_pairs(tiles: pa.RecordBatch, screen: Screen, quota: int | None) -> pa.
     right += (np.cumsum(rights) - rights)[tile] + lefts.sum()
 
     mirrored = tiles["among_strays"].to_numpy(zero_copy_only=False)[tile] & (numbers[left] < numbers[right])
-    ends = np.array([left, right])[:, (labels[left] != labels[right]) & ~mirrored]
-    promises = screen(members.field("fingerprint"), *ends)
-    ends, promises = ends[:, promises > 0], promises[promises > 0]
-    columns = *np.sort(labels[ends], axis=0), -promises, *np.sort(numbers[ends], axis=0)
-    ranked = np.unique(np.rec.fromarrays(columns, names="low, high, promise, node, neighbour"))
-    between = ranked[["low", "high"]]
-    best = ranked[np.arange(len(ranked)) - between.searchsorted(between) < (quota or len(ranked))]
-    named = {name: best[name].copy() for name in ("low", "high", "node", "neighbour")}
-    return pa.record_batch({**named, "promise": -best["promise"]})
+    left, right = np.array([left, right])[:, (labels[left] != labels[right]) & ~mirrored]
+    promises = screen(members.field("fingerprint"), left, right)
+    promising = np.flatnonzero(promises)
+    ranked = promising[np.lexsort((numbers[right[promising]], -promises[promising], left[promising]))]
+    best = ranked[np.arange(len(ranked)) - left[ranked].searchsorted(left[ranked]) < (quota or len(ranked))]
+    left, right, docs = left[best], right[best], members.field("doc")
+    ends = {"node": labels[left], "neighbour": labels[right], "doc": docs.take(left), "other": docs.take(right)}
+    return pa.record_batch({"stray": numbers[left], "partner": numbers[right], "promise": promises[best], **ends})
