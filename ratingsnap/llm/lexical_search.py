@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ratingsnap.llm.batches import slices
+from ratingsnap.llm.documents import TEXT
 from ratingsnap.llm.signatures import Block, build_signatures, encoded_texts
 from ratingsnap.llm.terms import BATCH_BYTES, LETTERS_AND_DIGITS, TermCounts, count_terms, term_hashes
 from ratingsnap.operators.joins import skew_join
@@ -41,7 +42,7 @@ _DOCUMENTS_AT_ONCE = 256
 _CELLS_AT_ONCE = 1 << 20
 _RESULT = "item_id bigint, rank int, doc_id bigint, score bigint"
 
-# What :func:`search` returns by default for the tables ``documents`` and ``benchmark``, in DuckDB's SQL.
+# What :func:`search` returns by default for ``documents`` and a ``benchmark`` with unique ids, in DuckDB's SQL.
 LEXICAL_SEARCH_SQL = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS row, *
@@ -76,8 +77,8 @@ def search(
     it tf times earns that weight times 10⁹ tf div (1000 tf + 8 (10 + 90 n N div L)), once per term of the item.
 
     Equal scores rank by ``doc_id``, null ids last. Texts of any length count whole; null and empty ones have no terms,
-    and neither find nor are found. Every row of ``docs`` is a document, repeated ones too, while rows of ``items`` with
-    one id, or none, make one query. Other columns are ignored; no rows on either side give no rows.
+    and neither find nor are found. Every row of ``docs`` is a document, repeated ones too, and every distinct pair of id
+    and text in ``items`` is a query. Other columns are ignored; no rows on either side give no rows.
 
     ``index`` may be the stored :func:`build_signatures` of these documents. ``lot_bytes`` never changes the result.
     """
@@ -188,11 +189,11 @@ def _limit_table(block: Block, hashes: np.ndarray, limits: np.ndarray, terms: np
 
 def _lots(items: DataFrame, lot_bytes: int) -> Iterator[QueryLot]:
     """The queries, one lot at a time. Each counts some bytes besides its text, so that empty ones are bounded too."""
-    joined = aggregate(items, ["bigint(item_id) AS item_id"], "binary(concat_ws(' ', collect_set(text))) AS text")
-    queries = materialize_as_table(joined)
+    encoded = items.selectExpr("bigint(item_id) AS item_id", f"binary({TEXT}) AS text")
+    queries = materialize_as_table(encoded.distinct())
     count = queries.selectExpr(f"ceil(sum(length(text) + 64) / {lot_bytes:d})").first()[0] or 0
     for number in range(count):
-        if rows := queries.filter(f"pmod(xxhash64(item_id), {count}) = {number}").collect():
+        if rows := queries.filter(f"pmod(xxhash64(item_id, text), {count}) = {number}").collect():
             yield QueryLot.of(rows)
 
 

@@ -1,7 +1,7 @@
 import math
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -21,11 +21,9 @@ def plain_search(docs: list[tuple], items: list[tuple], top: int = 10) -> list[t
     """Score every document for every item."""
     counted = [(doc_id, Counter(terms_of(text))) for doc_id, text in docs if terms_of(text)]
     holders = Counter(term for _, counts in counted for term in counts)
-    size, total, asked, found = len(counted), sum(counts.total() for _, counts in counted), defaultdict(set), []
-    for item_id, text in items:
-        asked[item_id].update(terms_of(text))
-    for item_id, terms in asked.items():
-        scored = []
+    size, total, found = len(counted), sum(counts.total() for _, counts in counted), []
+    for item_id, text in set(items):
+        terms, scored = set(terms_of(text)), []
         for doc_id, counts in counted:
             m, score = 10 + 90 * counts.total() * size // total, 0
             for term in terms & counts.keys():
@@ -49,7 +47,7 @@ def library() -> tuple[list[tuple], list[tuple]]:
     docs = [*enumerate(texts), *((1000 - n, "The same page, 7 times over") for n in range(200)), *ODD_ROWS]
     items = [(n, " ".join(texts[7 * n].split()[-25:])) for n in range(20)]
     odd = [(50, None), (51, "?!"), (52, "unheard"), (53, "SAME page 7"), (None, "TWICE id"), (54, "ÉTÉ"), (54, "😀 an")]
-    return docs, [*items, *odd, (55, prose(chance, 30_000))]
+    return docs, [*items, items[0], *odd, (55, prose(chance, 30_000))]
 
 
 @pytest.mark.parametrize("bits_per_entry", [1, 10])
