@@ -6,6 +6,7 @@ pivot. A pair whose rows of the table differ by more in some coordinate is disca
 The table also says which rows meet at all. Its first pivot is zero, and each of the next 32 sets two bits of its
 own. The distance to such a pivot, less the distance to zero, changes only when one of its two bits does. So if these
 pivots are split into ``k + 3`` groups, a linked pair agrees in three whole groups, and every choice of three is a cell.
+Asking more groups to agree makes more cells with longer keys, which keeps chance meetings rare in a very large corpus.
 """
 
 from functools import partial
@@ -26,12 +27,13 @@ from ratingsnap.workspace import materialize_as_table
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+# At two bits, 3 gives 10 cells with keys of about 27 bits, and 6 gives 28 cells with about 36. Results are the same.
+AGREEING_GROUPS = 3
 
 _CELL_PIVOTS = [0b11 << shift for shift in range(0, 64, 2)]
 _SCATTERED_PIVOTS = [xxhash.xxh64_intdigest(b"pivot", seed) for seed in range(15)]
 PIVOTS = [0, *_CELL_PIVOTS, *_SCATTERED_PIVOTS]
 
-_AGREEING_GROUPS = 3
 _SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -53,7 +55,11 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_side: int = TILE_SIDE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    tile_side: int = TILE_SIDE,
+    agreeing_groups: int = AGREEING_GROUPS,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its ``fingerprint`` in hex and ``component_id``, the smallest id it reaches.
 
@@ -61,19 +67,23 @@ def near_duplicate_groups(
     whole; null and empty ones have the fingerprint zero and link like any other. Repeated rows get equal results.
     ``component_id`` is null only if all ids of the group are. Other columns are ignored; no rows give no rows.
     """
-    return _grouped(docs, shingle_words, max_distance, tile_side).selectExpr(
+    return link_fingerprints(_fingerprinted(docs, shingle_words), max_distance, tile_side, agreeing_groups).selectExpr(
         "doc.doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "leader.doc_id AS component_id"
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    agreeing_groups: int = AGREEING_GROUPS,
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
     It is the one with the smallest id. Ties go by a hash of the text and then by the other columns.
     """
-    leaders = _grouped(docs, shingle_words, max_distance, TILE_SIDE).filter("doc = leader").select("doc").distinct()
+    grouped = link_fingerprints(_fingerprinted(docs, shingle_words), max_distance, agreeing_groups=agreeing_groups)
+    leaders = grouped.filter("doc = leader").select("doc").distinct()
     # With the very type of the stored keys, the join can reuse the window's shuffle of the texts.
     keyed = keyed_rows(docs).withColumn("doc", F.col("doc").cast(DOC_TYPE))
     rows = keyed.withColumn("rest", F.to_json(F.col("row").dropFields("text")))
@@ -81,20 +91,21 @@ def drop_near_duplicates(
     return once.join(leaders, "doc").select("row.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_side: int) -> DataFrame:
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     fingerprint = map_values(F.col("text").cast("binary"), partial(simhash, shingle_words=shingle_words), "bigint")
-    fingerprinted = materialize_as_table(keyed_texts(docs).select("doc", fingerprint.alias("fingerprint")))
-    return link_fingerprints(fingerprinted, max_distance, tile_side)
+    return materialize_as_table(keyed_texts(docs).select("doc", fingerprint.alias("fingerprint")))
 
 
-def link_fingerprints(fingerprinted: DataFrame, max_distance: int, tile_side: int = TILE_SIDE) -> DataFrame:
+def link_fingerprints(
+    fingerprinted: DataFrame, max_distance: int, tile_side: int = TILE_SIDE, agreeing_groups: int = AGREEING_GROUPS
+) -> DataFrame:
     """Add to rows of ``doc`` and a 64-bit ``fingerprint`` the ``leader``, the smallest ``doc`` that each reaches."""
-    if not 0 <= max_distance <= len(_CELL_PIVOTS) - _AGREEING_GROUPS:
-        raise ValueError(f"cannot search at a distance of {max_distance} bits")
+    if agreeing_groups < 1 or not 0 <= max_distance <= len(_CELL_PIVOTS) - agreeing_groups:
+        raise ValueError(f"cannot search at a distance of {max_distance} bits with {agreeing_groups} agreeing groups")
     test = partial(_within_distance, max_distance)
-    return with_leaders(fingerprinted, _with_pivot_distances, _cells(max_distance), test, tile_side)
+    return with_leaders(fingerprinted, _with_pivot_distances, _cells(max_distance, agreeing_groups), test, tile_side)
 
 
 def _with_pivot_distances(fingerprints: DataFrame) -> DataFrame:
@@ -103,11 +114,11 @@ def _with_pivot_distances(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.selectExpr("*", f"{distances} AS distances")
 
 
-def _cells(max_distance: int) -> str:
-    count = max_distance + _AGREEING_GROUPS
+def _cells(max_distance: int, agreeing_groups: int) -> str:
+    count = max_distance + agreeing_groups
     coordinates = f"transform(sequence(first, {len(_CELL_PIVOTS)}, {count}), pivot -> distances[pivot] - distances[0])"
     groups = f"transform(sequence(1, {count}), first -> xxhash64(first, {coordinates}))"
-    choices = combinations((f"groups[{group}]" for group in range(count)), _AGREEING_GROUPS)
+    choices = combinations((f"groups[{group}]" for group in range(count)), agreeing_groups)
     cells = ", ".join(f"xxhash64({', '.join(chosen)})" for chosen in choices)
     return let("groups", groups, f"array({cells})")
 

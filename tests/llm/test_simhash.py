@@ -30,8 +30,8 @@ def test_a_fingerprint_follows_the_majority_of_its_shingles(text):
     assert simhash(text.encode()) % 2**64 == plain_simhash(text)
 
 
-@pytest.mark.parametrize(("max_distance", "tile_side"), [(2, 256), (2, 4), (4, 16)])
-def test_the_pivot_search_equals_comparing_all_pairs(spread_spark, max_distance, tile_side):
+@pytest.mark.parametrize(("max_distance", "tile_side", "groups"), [(2, 256, 3), (2, 4, 3), (4, 16, 3), (2, 256, 6)])
+def test_the_pivot_search_equals_comparing_all_pairs(spread_spark, max_distance, tile_side, groups):
     chance = random.Random(max_distance)
     prints = [chance.getrandbits(64) for _ in range(5)] + [0, 2**64 - 1]
     while len(prints) < 500:
@@ -39,7 +39,7 @@ def test_the_pivot_search_equals_comparing_all_pairs(spread_spark, max_distance,
         prints.append(chance.choice(prints) ^ sum(1 << bit for bit in flipped))
     signed = [(doc, value - (value >> 63 << 64)) for doc, value in enumerate(prints)]
     rows = spread_spark.createDataFrame(signed, "doc long, fingerprint long")
-    found = link_fingerprints(rows, max_distance, tile_side).select("doc", "leader").collect()
+    found = link_fingerprints(rows, max_distance, tile_side, groups).select("doc", "leader").collect()
     expected = components(prints, lambda one, other: (one ^ other).bit_count() <= max_distance)
     assert unordered(found) == unordered(enumerate(expected))
 
@@ -57,7 +57,8 @@ def test_the_work_on_a_large_group_of_near_copies_grows_with_its_size_and_not_it
 
 
 def test_groups_of_texts_with_odd_rows_equal_brute_force(spark):
-    rows = sorted(near_copies() + ODD_ROWS, key=lambda row: (row[0] is None, row[0] or 0))
+    long_text = 5000, prose(random.Random(2), 150_000)
+    rows = sorted([*near_copies(), long_text, *ODD_ROWS], key=lambda row: (row[0] is None, row[0] or 0))
     prints = [plain_simhash(text) for _, text in rows]
     first = components(prints, lambda one, other: (one ^ other).bit_count() <= 2)
     expected = [(row[0], f"{value:016x}", rows[leader][0]) for row, value, leader in zip(rows, prints, first)]
