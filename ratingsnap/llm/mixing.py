@@ -35,6 +35,7 @@ Weights = Mapping[str, Mapping[str, float]]
 _TOLERANCE = 1e-9
 _MAX_FACTOR = 1e12
 _DRIVER_CELLS = 50_000
+_DRIVER_LEVELS = 100_000
 _LEVELS = [f"{name}_level" for name in DIMENSIONS]
 
 
@@ -107,14 +108,19 @@ def sample_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def calibrate(docs: DataFrame, recipe: Recipe = Recipe()) -> Calibration:
-    """Count all tokens, rake them and collect every level's figures. An absent level's weight goes to the others."""
+    """Count all tokens, rake them and collect every level's figures. An absent level's weight goes to the others.
+
+    This is for inspection, and refuses more levels than one can inspect. :func:`plan_mixture` takes any number.
+    """
     cells = _cells(_profiled(docs, recipe), recipe)
     if cells.count() <= _DRIVER_CELLS:
         return rake(_collected(cells), recipe.targets or {}, recipe)
     raked, figures = _raked_in_spark(cells, recipe), {"factors": {}, "wanted": {}, "expected": {}}
     for name in DIMENSIONS:
         measures = f"max({name}_factor) AS factors", f"max({name}_wanted) AS wanted", "sum(tokens * rate) AS expected"
-        levels = aggregate(raked, [f"{name}_level AS level"], *measures).collect()
+        levels = aggregate(raked, [f"{name}_level AS level"], *measures).limit(_DRIVER_LEVELS + 1).collect()
+        if len(levels) > _DRIVER_LEVELS:
+            raise ValueError(f"{name} has too many levels to collect; aggregate the result of plan_mixture instead")
         for figure, by_name in figures.items():
             by_name[name] = {row.level: row[figure] for row in levels}
     return Calibration(**figures)

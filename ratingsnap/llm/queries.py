@@ -27,6 +27,31 @@ FROM (SELECT doc_id, sha256(translate(coalesce(text, ''), '{ascii_uppercase}', '
       FROM documents)
 WINDOW same AS (PARTITION BY text_sha256)"""
 
+# What :func:`line_dedup` returns, in DuckDB's SQL. A blank line goes if the filled ones on both sides do.
+LINE_DEDUP_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, line, number, trim(line, e' \t\r') AS bare
+    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) - 1 AS number
+          FROM (SELECT doc_id, string_split(text, e'\n') AS parts FROM documents))),
+copies AS (
+    SELECT *, IF(bare = '', NULL, row_number() OVER (PARTITION BY bare ORDER BY doc_id, number) > 1) AS later
+    FROM lines),
+judged AS (
+    SELECT *, (last_value(later IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY number)
+               AND last_value(later IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY number DESC)) IS TRUE AS goes
+    FROM copies),
+runs AS (
+    SELECT doc_id, min(number) AS start, count(*) AS size
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY doc_id ORDER BY number) AS run FROM judged WHERE goes)
+    GROUP BY doc_id, run)
+SELECT doc_id, coalesce(rest, left(text, 0)) AS text, coalesce(size, 0)::BIGINT AS n_removed_lines,
+       coalesce(listed, '') AS removed_runs
+FROM documents
+LEFT JOIN (SELECT doc_id, string_agg(line, e'\n' ORDER BY number) AS rest FROM judged WHERE NOT goes GROUP BY doc_id)
+    USING (doc_id)
+LEFT JOIN (SELECT doc_id, sum(size) AS size, string_agg(start || ':' || start + size, ',' ORDER BY start) AS listed
+           FROM runs GROUP BY doc_id) USING (doc_id)"""
+
 
 def default_tokenizer() -> str:
     """The path of the word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""

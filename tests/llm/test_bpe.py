@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ratingsnap.llm import bpe
+from ratingsnap.llm.queries import default_tokenizer
 from ratingsnap.llm.tokenizer import WordTokenizer
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 
@@ -61,6 +62,12 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spread_spark, tokenize
     assert unordered(bpe.decode(encoded, tokenizer_file).collect()) == unordered((row[0], row[3]) for row in expected)
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, b""), (1, b"")]])
+def test_null_and_empty_ids_decode_to_empty_texts(spark, rows):
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids binary").selectExpr("*", "'clash' AS decoded")
+    assert unordered(bpe.decode(encoded, default_tokenizer()).collect()) == unordered((row[0], "") for row in rows)
+
+
 def test_a_tokenizer_that_cannot_be_cut_between_words_is_refused(spark, tmp_path):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

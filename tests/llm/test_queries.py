@@ -23,9 +23,10 @@ def test_exact_dedup_equals_its_sql(spark, sample_source):
     assert_same_table(queries.exact_dedup(spark, sample_source).toArrow(), expected)
 
 
-def test_line_dedup_equals_remembering_every_window(spark, sample_source, texts):
-    found = queries.line_dedup(spark, sample_source).select("doc_id", "text", "n_removed_lines")
-    assert unordered(found.collect()) == unordered(test_line_dedup.plain_dedup(texts, min_lines=1))
+def test_line_dedup_equals_its_sql_and_remembering_every_window(spark, sample_source, texts):
+    found = queries.line_dedup(spark, sample_source).toArrow()
+    assert sorted_rows(found.drop(["removed_runs"])) == test_line_dedup.plain_dedup(texts, min_lines=1)
+    assert_same_table(found, run_sql(sample_source, queries.LINE_DEDUP_SQL))
 
 
 @pytest.mark.parametrize(("query", "plain"), [(queries.secret_scan, test_secret_scan), (queries.pii_scan, test_pii)])
