@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the sample tables, against plain versions and held-out labels."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -44,6 +45,17 @@ def test_token_digests_equal_those_of_the_library(spark, sample_source, texts):
     assert unordered(queries.bpe_round_trip(spark, sample_source).collect()) == unordered(expected)
 
 
+def test_the_mixture_meets_its_targets_for_fitted_topics_too(spark, sample_source):
+    plan = queries.source_mixing(spark, sample_source).collect()
+    for name in ("source", "lang", "topic"):
+        present, drawn = Counter(), Counter()
+        for row in plan:
+            present[row[name]] += row.n_tokens
+            drawn[row[name]] += row.n_tokens * row.rate
+        scale = present.total() / 2 / sum(tokens**0.5 for tokens in present.values())
+        assert dict(drawn) == pytest.approx({level: scale * tokens**0.5 for level, tokens in present.items()})
+
+
 def test_held_out_labels_are_predicted(spark, sample_source):
     labels = dict(sorted_rows(run_sql(sample_source, "SELECT doc_id, quality FROM labels")))
     judged = [row for row in queries.quality_scores(spark, sample_source).collect() if row.held_out]
