@@ -77,8 +77,8 @@ def search(
     it tf times earns that weight times 10⁹ tf div (1000 tf + 8 (10 + 90 n N div L)), once per term of the item.
 
     Equal scores rank by ``doc_id``, null ids last. Texts of any length count whole; null and empty ones have no terms,
-    and neither find nor are found. Every row of ``docs`` is a document, repeated ones too, and every distinct pair of id
-    and text in ``items`` is a query. Other columns are ignored; no rows on either side give no rows.
+    and neither find nor are found. Every row of ``docs`` is a document, repeated ones too, and every distinct pair of
+    id and text in ``items`` is a query. Other columns are ignored; no rows on either side give no rows.
 
     ``index`` may be the stored :func:`build_signatures` of these documents. ``lot_bytes`` never changes the result.
     """
