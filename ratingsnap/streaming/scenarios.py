@@ -83,7 +83,7 @@ def daily_approvals(arrivals: DataFrame, output: str) -> StreamJob:
         f"CAST(bit_count(bit_or(IF({is_late}, {bit}, 0))) AS BIGINT) AS late_approvals",
     )
     spark, keys = arrivals.sparkSession, ["approval_day", "model_id"]
-    month = "trunc(approval_day, 'month') AS approval_month"
+    month = "100 * year(approval_day) + month(approval_day) AS approval_month"
     words = StoredTable(spark, f"{output}/words").create(per_word.selectExpr("*", month).schema)
     counts = StoredTable(spark, f"{output}/counts").create(per_word.drop("word").schema)
 
