@@ -1,19 +1,28 @@
 """The known licence sentences, and the sequences of them that make up each licence.
 
 Templates are regular expressions over normalised sentences: lower case, words and numbers between single spaces, no
-word "version", no ".0" at the end of a number, and "¬" before a granting verb that lies in the scope of a negation.
-Licences go by their SPDX names where they have one.
+word "version", no ".0" at the end of a number, and "¬" before a granting verb that is negated, supposed, promised
+or asked about. Licences go by their SPDX names where they have one.
 """
 
 # What a licence allows, from the least to the most restrictive.
-CATEGORIES = "public_domain permissive weak_copyleft copyleft no_derivatives non_commercial reserved".split()
+CATEGORIES = "public_domain permissive weak_copyleft copyleft no_derivatives non_commercial reserved restricted".split()
 
 RESERVED = "All-Rights-Reserved"
-NON_COMMERCIAL = "Non-Commercial"
 OR_LATER = "-or-later"
 
+# Terms that one sentence states without naming a licence: their category, and that sentence.
+_STATED_TERMS = {
+    "Public-Domain": ("public_domain", "dedication"),
+    "Non-Commercial": ("non_commercial", "non-commercial"),
+    "Limited-Purpose": ("restricted", "limited purpose"),
+    "No-Model-Training": ("restricted", "no training"),
+    "No-Redistribution": ("restricted", "no redistribution"),
+}
+
 _PUBLISHED = "(?: as published by the free software foundation)?(?: either)?"
-_CC = "(?:cc by|creative commons (?:attribution|by))"
+_CC_SITE = "creativecommons org"
+_CC = f"(?:cc by|creative commons (?:attribution|by)|{_CC_SITE} licenses by)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
 
 # The licences that come in versions: their category, how a sentence spells their name, and those versions.
@@ -56,7 +65,7 @@ def _versions(family: str, spelling: str, versions: str) -> dict[str, str]:
 
 # Each licence's category, and how a sentence spells its name.
 LICENSES = {
-    "CC0-1.0": ("public_domain", "(?:cc0|creative commons zero)(?: 1)?"),
+    "CC0-1.0": ("public_domain", f"(?:cc0|creative commons zero|{_CC_SITE} publicdomain zero)(?: 1)?"),
     "Unlicense": ("public_domain", "unlicense"),
     "MIT": ("permissive", "mit"),
     "ISC": ("permissive", "isc"),
@@ -76,9 +85,11 @@ LICENSES = {
 # These also name other things, so they need the word "license" or "licensed" beside them.
 _AMBIGUOUS = ("MIT", "ISC", "Zlib", "BSD", "Apache", "Artistic", "EPL", "MPL")
 
-_LICENSING = "licensed under|^license"
+_LICENSED = "(?:licensed|licenses this file to you) under"
+_LICENSING = f"{_LICENSED}|^license"
 _OFFERING = "(?:released|distributed|available|provided|published|modify (?:it|this document)) under"
 _BINDING = "subject to|governed by"
+_DEDICATING = "(?:dedicated to|released into|placed in(?:to)?) the public domain"
 _TERMS_OF = "(?: the terms(?: and conditions)? of)?+(?: either(?: of)?| both)?+"
 _ARTICLE = "(?: (?:the|an?)\\b)?+"
 _OTHER_NAME = "(?: [a-z0-9.]+){1,10}?"
@@ -86,11 +97,12 @@ _ANY_NAME = "|".join(spelling for _, spelling in LICENSES.values())
 
 
 def _grant(name: str, spelling: str) -> str:
-    """A verb and then the name, perhaps after that of another licence; or the name and then "licensed"."""
+    """A verb and then the name, perhaps after that of another licence; the name and then "licensed"; or a link."""
     named = f"{_TERMS_OF}(?:{_OTHER_NAME} (?:or|and))?{_ARTICLE} (?:{spelling})"
-    confirmed = f"(?:(?<=license)|(?=(?: (?:or|and){_OTHER_NAME})? licenses?\\b))" if name in _AMBIGUOUS else ""
+    confirmed = f"(?:(?<=license)|(?=(?: style| (?:or|and){_OTHER_NAME})? licenses?\\b))" if name in _AMBIGUOUS else ""
     adjective = f"(?:^|(?:is|are) (?:also |now )?)(?:{spelling}) licensed"
-    return f"(?:{_LICENSING}){named}|(?:{_OFFERING}|{_BINDING}){named}{confirmed}|{adjective}"
+    link = f"|^(?:[^¬]* )?(?={_CC_SITE})(?:{spelling})" if _CC_SITE in spelling else ""
+    return f"(?:{_LICENSING}){named}|(?:{_OFFERING}|{_BINDING}){named}{confirmed}|{adjective}{link}"
 
 
 # A negation reaches to the end of its clause, or to the next verb that has a tense of its own.
@@ -100,9 +112,15 @@ _NEGATING = "not(?! only| otherwise| limited)|never|cannot|[a-z]+n t|no longer|n
 _NO_SUBJECT = "no|none|nothing|neither|nor"
 _NEGATED_SUBJECT = f"(?:{_NO_SUBJECT})(?: (?!(?:{_NO_SUBJECT}|{_TENSED}|{_CONTRAST}|and)\\b)[^ ]++)*+"
 _NEGATION = f"{_NEGATING}|{_NEGATED_SUBJECT} (?:{_TENSED})"
-_GRANTING = f"licensed|{_OFFERING}|{_BINDING}"
+_GRANTING = f"licensed|{_OFFERING}|{_BINDING}|{_DEDICATING}"
 _SCOPE = f"(?: (?!(?:{_GRANTING}|{_NEGATING}|{_TENSED}|{_CONTRAST})\\b)[^ ]++)*+"
 
+# A condition, a question and a promise grant nothing either.
+_CONDITION = f"(?:if|whether)(?: (?!(?:{_TENSED}|not?|otherwise)\\b)[^ ]++){{1,3}} (?:{_TENSED})"
+_QUESTION = f"^ ?(?:why )?(?:{_TENSED}|could|would|should) (?:this|that|these|it|the|your)\\b"
+_PROMISE = "(?:will|would|might|could|should|going to)(?: [a-z]+)? be(?: made)?"
+_UNREAL = f"(?:{_NEGATION}|{_CONDITION}|{_QUESTION}){_SCOPE}|{_PROMISE}"
+
 # Patterns and their replacements, which turn a sentence in lower case into a normalised one.
 NORMALISATIONS = (
     ("licence", "license"),
@@ -111,7 +129,7 @@ NORMALISATIONS = (
     (r"[^\p{L}\p{N}.]+", " "),
     (r"(?<=gpl)v?(?=[0-9])", " "),
     (r"\b(?:version|ver|v) ?(?=[0-9])|(?<=[0-9])\.0\b", ""),
-    (f"(?<![^ ])((?:{_NEGATION}){_SCOPE}) (?=(?:{_GRANTING})\\b)", "$1 ¬"),
+    (f"(?<![^ ])({_UNREAL}) (?=(?:{_GRANTING})\\b)", "$1 ¬"),
 )
 
 # Each family's text has one of these sentences close to its title.
@@ -129,7 +147,14 @@ _AFTER_TITLE = "(?: universal)?(?:(?: [0-9]+)? [a-z]+ [12][0-9]{3}|$| (?=copyrig
 UNKNOWN_TERMS = "adds unknown terms"
 SPDX_TAG = "spdx license tag"
 
-_UNKNOWN_NAME = f"{_ARTICLE}(?! (?:{_ANY_NAME})\\b)(?: (?!(?:the|this|that|of|in|an?)\\b)[a-z0-9.]+){{1,5}}? license"
+# With these words, a text points to a licence that it names elsewhere.
+_POINTING = "the|this|that|of|in|an?|same|following|secondary"
+_UNKNOWN_NAME = f"{_ARTICLE}(?: (?!(?:{_POINTING}|license|{_ANY_NAME})\\b)[a-z0-9.]+){{1,5}}? license"
+
+_FORBIDDEN = "(?: [a-z]+){0,8}? (?:is|are) (?:strictly |expressly )?(?:prohibited|forbidden|not (?:permitted|allowed))"
+_NOT_TO_USE = "(?:(?:may|must|shall|do) not|cannot) (?:be used|use(?: [a-z]+){1,4}?)"
+_MODELS = "(?:ai|artificial intelligence|machine learning|models?|llms?)"
+_TRAINING = f"(?:(?:to train|for (?:the )?training)(?: [a-z]+){{0,4}}? {_MODELS}|for(?: {_MODELS})+ training)"
 
 # The sentences that grant a licence by its name, the titles, and the telling clauses of the common licence texts.
 SENTENCES = {
@@ -137,14 +162,20 @@ SENTENCES = {
     **{f"titled {name}": f"^(?:the )?(?:{LICENSES[name][1]}){_AFTER_TITLE}" for name in _TITLED},
     "denies a grant": f"¬(?:licensed|(?:{_OFFERING}|{_BINDING}){_OTHER_NAME} license)",
     UNKNOWN_TERMS: f"(?:{_LICENSING}|{_OFFERING}){_TERMS_OF}"
-    f"(?:{_UNKNOWN_NAME} and{_ARTICLE} (?:{_ANY_NAME})|{_ARTICLE} (?:{_ANY_NAME})(?: license)? and{_UNKNOWN_NAME})",
+    f"(?:{_UNKNOWN_NAME} and{_ARTICLE} (?:{_ANY_NAME})|{_ARTICLE} (?:{_ANY_NAME})(?: license)? and{_UNKNOWN_NAME})"
+    f"|(?:{_LICENSED}|{_OFFERING}){_TERMS_OF}{_UNKNOWN_NAME}(?!(?: [0-9.]+)? or\\b)",
     SPDX_TAG: SPDX_TAG,
     "any later version": "or (?:at your option )?(?:any )?later",
     "copyright": "copyright (?:c |copyright )?[12][0-9]{3}",
     "rights reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados",
     "no reproduction": "no part of this (?:[a-z]+ ){1,3}may be reproduced",
     "non-commercial": "non ?commercial (?:use|purposes) only|not (?:be used )?for commercial (?:use|purposes)"
-    "|commons clause",
+    f"|commons clause|(?<!non )commercial use{_FORBIDDEN}|{_NOT_TO_USE} (?:commercially|for commercial)",
+    "limited purpose": "for (?:research|academic|educational|evaluation|internal|personal) (?:use|purposes) only",
+    "no training": f"{_NOT_TO_USE} {_TRAINING}|{_TRAINING}{_FORBIDDEN}",
+    "no redistribution": f"(?:(?:re)?distribution|copying|reproduction){_FORBIDDEN}"
+    "|(?:may|must|do) not (?:be redistributed|redistribute)|proprietary and confidential|confidential and proprietary",
+    "dedication": f"(?:is|are|been) (?:hereby )?{_DEDICATING}",
     "mit permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit notice": "copyright notice and this permission notice (?:[a-z]+ ){0,4}shall be included in all copies",
     "isc permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with",
@@ -190,7 +221,7 @@ RULES = (
         if opening == "gnu verbatim" and "-" in name
     ),
     *((name, (f"grants {name}",)) for name in LICENSES),
-    (NON_COMMERCIAL, ("non-commercial",)),
+    *((name, (sentence,)) for name, (_, sentence) in _STATED_TERMS.items()),
     (RESERVED, ("rights reserved",)),
     (RESERVED, ("no reproduction",)),
 )
@@ -198,10 +229,11 @@ RULES = (
 # The category of everything that a rule or a tag can name.
 CATEGORY_OF = {
     **{name + suffix: category for name, (category, _) in LICENSES.items() for suffix in ("", OR_LATER)},
-    NON_COMMERCIAL: "non_commercial",
+    **{name: category for name, (category, _) in _STATED_TERMS.items()},
     RESERVED: "reserved",
 }
 
 # Every known sentence holds one of these in lower case. No other sentence, and no text without one, is looked at.
 LEGAL_WORDS = """licen copyright © under subject governed permi distribut warranty liable advertising misrepresented
-    unencumbered reserv réserv vorbehalten reproduc commercial commons contributor cc0""".split()
+    unencumbered reserv réserv vorbehalten reproduc commercial commons contributor cc0 only train copying confidential
+    domain""".split()

@@ -36,8 +36,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     ``sentences`` are the identifiers that the rules saw. ``category`` is that of the most restrictive licence, except
     that a tag's ``OR`` leaves the choice of the least restrictive. It is ``unknown`` where unknown terms apply as well,
-    or where a sentence speaks of a licence and no rule matches, and otherwise ``none``. A negated grant names no
-    licence, and "all rights reserved" counts only where nothing is granted.
+    or where a sentence speaks of a licence and no rule matches, and otherwise ``none``. A grant that is negated,
+    supposed, promised or asked about names no licence. "All rights reserved" counts only where no other terms are
+    stated, but an express ban on copying, on training models or on all purposes but one makes any text ``restricted``.
 
     Texts of any length are read whole, and null and empty ones have no licence. Rows with null or repeated ids are read
     like any other. Other columns are ignored; no rows give no rows.

@@ -43,6 +43,8 @@ ARTISTIC_TITLE = (
     "The intent of this document is to state the conditions under which a Package may be copied."
 )
 TAG = "SPDX-License-Identifier:"
+MIT_GRANT = "The examples are licensed under the MIT License."
+CC_SITE = "https://creativecommons.org"
 
 
 def comment(*sentences: str) -> str:
@@ -85,6 +87,30 @@ CASES = [
     ("Licensed under the MIT License and the Made-Up Source License.", ["MIT"], "unknown"),
     ("Licensed under the MIT License and described in the LICENSE file.", ["MIT"], "permissive"),
     ("Licensed under the MIT License. For non-commercial use only.", ["MIT", "Non-Commercial"], "non_commercial"),
+    (f"This file is licensed under the Made-Up Source License 2.0. {MIT_GRANT}", ["MIT"], "unknown"),
+    ("Licensed under the Made-Up License 1.1 or the MIT License.", ["MIT"], "permissive"),
+    (f"{MIT_GRANT} Patches are distributed under the same license.", ["MIT"], "permissive"),
+    (f"{MIT_GRANT} They are not licensed under the Made-Up License.", ["MIT"], "permissive"),
+    ("Is this licensed under the MIT License?", [], "unknown"),
+    ("If this were licensed under the MIT License we could use it.", [], "unknown"),
+    ("We hope it will soon be released under the MIT License.", [], "unknown"),
+    ("If not stated otherwise, text is licensed under the MIT License.", ["MIT"], "permissive"),
+    ("A photo by Nobody Jr. is licensed under CC BY 2.0.", ["CC-BY-2.0"], "permissive"),
+    (f"{MIT_GRANT} Commercial use is not permitted.", ["MIT", "Non-Commercial"], "non_commercial"),
+    (f"{MIT_GRANT} Commercial use and redistribution are permitted.", ["MIT"], "permissive"),
+    (f"{MIT_GRANT} For research purposes only.", ["Limited-Purpose", "MIT"], "restricted"),
+    (f"{MIT_GRANT} Redistribution of the rest is prohibited.", ["MIT", "No-Redistribution"], "restricted"),
+    (f"{MIT_GRANT} They may not be used to train large language models.", ["MIT", "No-Model-Training"], "restricted"),
+    ("Any use of this site for AI training is expressly forbidden.", ["No-Model-Training"], "restricted"),
+    (comment(HEAD, "Copying this file, via any medium, is strictly prohibited."), ["No-Redistribution"], "restricted"),
+    ("The hall may not be used to train dogs. Smoking is prohibited. Members only.", [], "none"),
+    ("This work is hereby dedicated to the public domain.", ["Public-Domain"], "public_domain"),
+    ("No part of this work is dedicated to the public domain.", [], "none"),
+    (f"See {CC_SITE}/licenses/by-nc-sa/4.0/ for details.", ["CC-BY-NC-SA-4.0"], "non_commercial"),
+    (f"<{CC_SITE}/publicdomain/zero/1.0/>", ["CC0-1.0"], "public_domain"),
+    (f"It is not licensed under CC BY ({CC_SITE}/licenses/by/4.0/).", [], "unknown"),
+    ("Use of this source code is governed by a BSD-style license.", ["BSD"], "permissive"),
+    ("The holder licenses this file to you under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     (GNU_TITLE.format("LESSER GENERAL PUBLIC", "3, 29 June 2007"), ["LGPL-3.0"], "weak_copyleft"),
     (GNU_TITLE.format("LIBRARY GENERAL PUBLIC", "2, June 1991"), ["LGPL-2.0"], "weak_copyleft"),
     (GNU_TITLE.format("GENERAL PUBLIC", "1, February 1989"), ["GPL-1.0"], "copyleft"),
