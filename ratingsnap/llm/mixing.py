@@ -6,7 +6,7 @@ factors, joined to it from the table of combinations.
 
 Every level has its own target and factor, however small it is. Only where targets are given are the levels that they do
 not name pooled as ``OTHER``, which also stands for null. A small table is raked on the driver and its rates are
-broadcast; a large one takes the same steps in Spark.
+broadcast; a large one takes the same steps in Spark, and its crowded combinations are salted for the join.
 """
 
 from collections.abc import Callable, Mapping
@@ -36,6 +36,7 @@ _TOLERANCE = 1e-9
 _MAX_FACTOR = 1e12
 _DRIVER_CELLS = 50_000
 _DRIVER_LEVELS = 100_000
+_JOIN_SHARES = 100_000
 _LEVELS = [f"{name}_level" for name in DIMENSIONS]
 
 
@@ -165,12 +166,28 @@ def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe)
 
 
 def _drawn(profiled: DataFrame, recipe: Recipe) -> DataFrame:
-    levelled = profiled.selectExpr("*", *_levels(recipe))
-    rated = skew_join(levelled, _rates(_cells(profiled, recipe), recipe), _LEVELS, "left", nulls_match=True)
+    levelled, cells = profiled.selectExpr("*", *_levels(recipe)), _cells(profiled, recipe)
+    if cells.count() <= _DRIVER_CELLS:
+        rated = levelled.join(F.broadcast(_raked_on_driver(cells, recipe)), _LEVELS, "left")
+    else:
+        rated = _salted_join(levelled, _raked_in_spark(cells, recipe))
     chance = f"shiftrightunsigned(xxhash64(doc, {recipe.seed}L), 11) / pow(2, 53)"
     return rated.selectExpr("*", f"int(ceil(rate - {chance})) AS copies")
 
 
+def _salted_join(levelled: DataFrame, raked: DataFrame) -> DataFrame:
+    """Give each row its cell's ``rate``, by keys that hold about one in ``_JOIN_SHARES`` of the rows at most.
+
+    Fewer than ``_JOIN_SHARES`` cells can exceed such a share, so their numbers of salts are broadcast.
+    """
+    share = raked.selectExpr(f"sum(documents) DIV {_JOIN_SHARES} + 1").first()[0]
+    rates = raked.selectExpr(*_LEVELS, "rate", f"ceil(documents / {share}) AS salts")
+    marked = levelled.join(F.broadcast(rates.filter("salts > 1").drop("rate")), _LEVELS, "left")
+    salted = marked.selectExpr("* EXCEPT (salts)", "pmod(xxhash64(doc), coalesce(salts, 1)) AS salt")
+    per_salt = rates.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+    return skew_join(salted, per_salt, [*_LEVELS, "salt"], "left", nulls_match=True)
+
+
 def _profiled(docs: DataFrame, recipe: Recipe) -> DataFrame:
     words = map_values(F.expr(f"binary({TEXT})"), lambda text: len(text.split()), "bigint")
     tokens = F.col(recipe.tokens) if recipe.tokens else words
@@ -193,23 +210,22 @@ def _levels(recipe: Recipe) -> list[str]:
 
 
 def _cells(profiled: DataFrame, recipe: Recipe) -> DataFrame:
-    return materialize_as_table(aggregate(profiled, _levels(recipe), "sum(n_tokens) AS tokens"))
+    sizes = "sum(n_tokens) AS tokens", "count(*) AS documents"
+    return materialize_as_table(aggregate(profiled, _levels(recipe), *sizes))
 
 
 def _collected(cells: DataFrame) -> dict[tuple[str, ...], int]:
-    return {tuple(levels): tokens for *levels, tokens in sorted(cells.collect())}
+    return {tuple(levels): tokens for *levels, tokens in sorted(cells.select(*_LEVELS, "tokens").collect())}
 
 
-def _rates(cells: DataFrame, recipe: Recipe) -> DataFrame:
+def _raked_on_driver(cells: DataFrame, recipe: Recipe) -> DataFrame:
     """Every cell's levels and ``rate``."""
-    if cells.count() > _DRIVER_CELLS:
-        return _raked_in_spark(cells, recipe).select(*_LEVELS, "rate")
     counts = _collected(cells)
     factors = rake(counts, recipe.targets or {}, recipe).factors
     products = (prod(factors[name][level] for name, level in zip(DIMENSIONS, cell)) for cell in counts)
     rows = [(*cell, min(float(recipe.max_epochs), product)) for cell, product in zip(counts, products)]
     schema = ", ".join([*(f"{level} string" for level in _LEVELS), "rate double"])
-    return F.broadcast(cells.sparkSession.createDataFrame(rows, schema).coalesce(1))
+    return cells.sparkSession.createDataFrame(rows, schema).coalesce(1)
 
 
 def _tokens_per_weight(budget: float, split: Callable[[float], tuple[float, float]], make_up: bool) -> float:

@@ -110,6 +110,18 @@ def test_raking_in_spark_equals_raking_on_the_driver(docs, monkeypatch):
         assert by_name == {name: pytest.approx(levels) for name, levels in getattr(on_driver, figure).items()}
 
 
+def test_a_crowded_cell_is_spread_over_all_tasks_without_adaptive_execution(spread_spark, monkeypatch):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(number, f"text {number}") for number in range(4000)]
+    docs = corpus(spread_spark, rows, source=["web" if number % 10 else f"site{number}" for number, _ in rows])
+    recipe = Recipe(topic="topic")
+    on_driver = sample_mixture(docs, recipe).collect()
+    monkeypatch.setattr(mixing, "_DRIVER_CELLS", 0)
+    drawn = sample_mixture(docs, recipe).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert unordered(row[:-1] for row in drawn) == unordered(on_driver)
+    assert max(Counter(row.task for row in drawn).values()) < len(drawn) / 3
+
+
 def test_odd_rows_are_all_planned_and_repeated_rows_draw_alike(spark):
     rows = [*ODD_ROWS, (1, "word " * 500_000)]
     plan = plan_mixture(corpus(spark, rows, source=[None] * len(rows), lang=[None] * len(rows))).collect()
