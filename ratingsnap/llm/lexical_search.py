@@ -5,6 +5,9 @@ highest bounds are scored first, and the last of their best scores is a bar that
 document whose bound reaches the bar is then scored from its text; all others are provably out. Only those texts are
 shuffled, and a task passes on no more than its own best rows for each query.
 
+Queries meet the signatures in lots of bounded size. The texts are read three times for all lots together: to count the
+terms that are asked for, and to fetch each of the two sets of documents that are scored.
+
 All arithmetic after the term weights is in whole numbers, so bounds, scores and ties are the same on any cluster.
 """
 
@@ -12,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from math import floor, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ratingsnap.llm.batches import slices
 from ratingsnap.llm.documents import TEXT
@@ -27,10 +31,10 @@ from ratingsnap.llm.terms import BATCH_BYTES, LETTERS_AND_DIGITS, TermCounts, co
 from ratingsnap.operators.joins import skew_join
 from ratingsnap.operators.key_filter import possibly_matching
 from ratingsnap.operators.reduce import aggregate
-from ratingsnap.workspace import materialize_as_table, new_folder
+from ratingsnap.workspace import empty_frame, materialize_as_table, new_folder
 
 TOP = 10
-# Queries go to the tasks in lots of about so many bytes; each lot takes its own passes over the corpus.
+# Queries go to the tasks in lots of about so many bytes; each lot takes two passes over the signatures.
 LOT_BYTES = 1 << 18
 
 # BM25's k1 in tenths and its b in hundredths.
@@ -87,20 +91,41 @@ def search(
     spark, texts = docs.sparkSession, encoded_texts(docs)
     index = materialize_as_table(build_signatures(docs)) if index is None else index
     documents, terms = index.selectExpr("explode(lengths) AS length").selectExpr("count(*)", "sum(length)").first()
-    folder, results = new_folder(spark, "search"), []
-    for number, lot in enumerate(_lots(items, lot_bytes) if documents else ()):
-        ranker = Ranker(lot, _weights(texts, lot, documents), documents, terms)
-        best = _best(_fetched(texts, candidates(texts, index, ranker, top)), ranker.scored_texts, lot, top)
-        results.append(f"{folder}/lot-{number}")
-        best.select("item_id", "rank", "doc_id", "score").write.parquet(results[-1])
-    return spark.read.schema(_RESULT).parquet(*results)
-
-
-def candidates(texts: DataFrame, index: DataFrame, ranker: Ranker, top: int) -> DataFrame:
-    """The ``doc_id`` of every document that the signatures cannot exclude from the ``top`` of some query."""
-    trials = _best(index, ranker.bounded_blocks, ranker.lot, _TRIALS * top)
+    queries, lots = _in_lots(items, lot_bytes)
+    if not (documents and lots):
+        return empty_frame(spark, StructType.fromDDL(_RESULT))
+    frequencies = _frequencies(texts, queries)
+
+    @lru_cache(maxsize=1)
+    def ranker_of(own: str) -> Ranker | None:
+        if not (rows := queries.filter(own).drop("lot").collect()):
+            return None
+        lot = QueryLot.of(rows)
+        return Ranker(lot, _weights(lot, frequencies.filter(own), documents), documents, terms)
+
+    def each_lot(job: Callable[[Ranker, str], DataFrame]) -> DataFrame:
+        """Store by ``lot`` what ``job`` makes of a lot's ranker and of the condition that selects its rows."""
+        folder = new_folder(spark, "search")
+        for own in (f"lot={number}" for number in range(lots)):
+            if ranker := ranker_of(own):
+                job(ranker, own).write.parquet(f"{folder}/{own}")
+        return spark.read.parquet(folder)
+
+    tried = _fetched(texts, each_lot(lambda ranker, _: trials(index, ranker, top)))
+    left = _fetched(texts, each_lot(lambda ranker, own: candidates(tried.filter(own), index, ranker, top)))
+    best = each_lot(lambda ranker, own: _best(left.filter(own), ranker.scored_texts, ranker.lot, top))
+    return best.select("item_id", "rank", "doc_id", "score")
+
+
+def trials(index: DataFrame, ranker: Ranker, top: int) -> DataFrame:
+    """The ``doc_id`` of the documents with each query's highest bounds."""
+    return _best(index, ranker.bounded_blocks, ranker.lot, _TRIALS * top).select("doc_id")
+
+
+def candidates(tried: DataFrame, index: DataFrame, ranker: Ranker, top: int) -> DataFrame:
+    """The ``doc_id`` of every document whose bound for some query reaches the ``top`` of the ``tried`` texts."""
     bars = np.ones(len(ranker.lot.item_ids), np.int64)
-    for row in _best(_fetched(texts, trials), ranker.scored_texts, ranker.lot, top).filter(f"rank = {top}").collect():
+    for row in _best(tried, ranker.scored_texts, ranker.lot, top).filter(f"rank = {top}").collect():
         bars[row.query] = row.score
 
     def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,36 +212,51 @@ def _limit_table(block: Block, hashes: np.ndarray, limits: np.ndarray, terms: np
     return np.take_along_axis(limits, block.tiers_reached(hashes[terms]), axis=0)
 
 
-def _lots(items: DataFrame, lot_bytes: int) -> Iterator[QueryLot]:
-    """The queries, one lot at a time. Each counts some bytes besides its text, so that empty ones are bounded too."""
+def _in_lots(items: DataFrame, lot_bytes: int) -> tuple[DataFrame, int]:
+    """The queries by ``lot``, and the number of lots. Each counts some bytes more, so empty ones are bounded too."""
     encoded = items.selectExpr("bigint(item_id) AS item_id", f"binary({TEXT}) AS text")
     queries = materialize_as_table(encoded.distinct())
-    count = queries.selectExpr(f"ceil(sum(length(text) + 64) / {lot_bytes:d})").first()[0] or 0
-    for number in range(count):
-        if rows := queries.filter(f"pmod(xxhash64(item_id, text), {count}) = {number}").collect():
-            yield QueryLot.of(rows)
+    lots = queries.selectExpr(f"ceil(sum(length(text) + 64) / {lot_bytes:d})").first()[0] or 0
+    return _stored_by_lot(queries.selectExpr("*", f"int(pmod(xxhash64(item_id, text), {lots or 1})) AS lot")), lots
+
+
+def _frequencies(texts: DataFrame, queries: DataFrame) -> DataFrame:
+    """By ``lot``, the ``holders`` of each ``term`` asked for. Signatures would overstate them, so texts are counted."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in _counted(batches):
+            yield pa.record_batch({"lot": part["lot"].take(found.rows), "term": found.vocabulary.take(found.terms)})
 
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _counted(batches):
+            yield pa.record_batch({"term": found.vocabulary, "holders": np.bincount(found.terms)})
 
-def _weights(texts: DataFrame, lot: QueryLot, documents: int) -> np.ndarray:
-    """The weights of the lot's terms. Signatures would overstate their frequencies, so all texts are counted."""
+    asked = materialize_as_table(queries.mapInArrow(ask, "lot int, term binary").distinct())
+    held = possibly_matching(texts.select("text").mapInArrow(hold, "term binary, holders bigint"), asked, ["term"])
+    return _stored_by_lot(skew_join(asked, aggregate(held, ["term"], "sum(holders) AS holders"), ["term"]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(len(lot.asking.vocabulary), np.int64)
-        for part in (part for batch in batches for part in slices(batch["text"], BATCH_BYTES)):
-            holders += np.bincount(lot.counts_in(part).terms, minlength=len(holders))
-        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    weights = np.zeros(len(lot.asking.vocabulary), np.int64)
-    counted = texts.select("text").mapInArrow(count, "term bigint, holders bigint")
-    for term, holders in aggregate(counted, ["term"], "sum(holders)").collect():
-        weights[term] = floor(1000 * log((2 * documents + 2) / (2 * holders + 1)))
-    return weights
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TermCounts]]:
+    for part in (part for batch in batches for part in slices(batch, BATCH_BYTES)):
+        yield part, count_terms(part["text"], LETTERS_AND_DIGITS)
+
+
+def _weights(lot: QueryLot, frequencies: DataFrame, documents: int) -> np.ndarray:
+    holders = dict(frequencies.select("term", "holders").collect())
+    odds = ((2 * documents + 2) / (2 * holders.get(term, 0) + 1) for term in lot.asking.vocabulary.to_pylist())
+    return np.array([floor(1000 * log(value)) for value in odds], np.int64)
 
 
 def _fetched(texts: DataFrame, named: DataFrame) -> DataFrame:
-    """All rows that bear one of the named ids."""
-    wanted = materialize_as_table(named.select("doc_id").distinct())
-    return skew_join(possibly_matching(texts, wanted, ["doc_id"]), wanted, ["doc_id"], "semi", nulls_match=True)
+    """By ``lot``, all rows that bear one of the ids that it names."""
+    wanted = materialize_as_table(named.distinct())
+    return _stored_by_lot(skew_join(possibly_matching(texts, wanted, ["doc_id"]), wanted, ["doc_id"], nulls_match=True))
+
+
+def _stored_by_lot(rows: DataFrame) -> DataFrame:
+    path = new_folder(rows.sparkSession, "search")
+    rows.write.partitionBy("lot").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _best(rows: DataFrame, scored: Callable[[Iterator], Iterator], lot: QueryLot, top: int) -> DataFrame:

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from ratingsnap.llm import lexical_search, queries
-from ratingsnap.llm.lexical_search import QueryLot, Ranker, candidates, search
+from ratingsnap.llm.lexical_search import QueryLot, Ranker, candidates, search, trials
 from ratingsnap.llm.signatures import build_signatures, encoded_texts
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 from tests.support.compare import assert_same_table, run_sql
+from tests.support.tables import read_rows
 
 
 def terms_of(text: str | None) -> list[bytes]:
@@ -66,6 +67,14 @@ def test_lots_of_queries_change_nothing(spark, library):
     assert unordered(found.collect()) == plain_search(docs, items, top=3)
 
 
+def test_all_lots_share_their_passes_over_the_texts(spark, tmp_path):
+    spark.range(20_000).selectExpr("id AS doc_id", "'page' || id AS text").write.parquet(str(tmp_path / "docs"))
+    docs, items, found = spark.read.parquet(str(tmp_path / "docs")), [(n, f"page{n}") for n in range(12)], []
+    read = read_rows(spark, lambda: found.extend(search(docs, as_items(spark, items), lot_bytes=300).collect()))
+    assert sorted(row[:3] for row in found) == [(n, 1, n) for n in range(12)]
+    assert read < 5 * 20_000
+
+
 def test_bounds_are_never_below_scores_and_exclude_most_documents(spark):
     chance = random.Random(6)
     texts = [prose(chance, chance.randint(20, 600)) for _ in range(2000)]
@@ -82,7 +91,8 @@ def test_bounds_are_never_below_scores_and_exclude_most_documents(spark):
     index, encoded = build_signatures(docs), encoded_texts(docs)
     bounds = by_document(ranker.bounded_blocks(index.toArrow().to_batches()))
     assert (bounds >= by_document(ranker.scored_texts(encoded.toArrow().to_batches()))).all()
-    assert 10 <= candidates(encoded, index, ranker, top=10).count() < len(texts) / 10
+    tried = encoded.join(trials(index, ranker, top=10), "doc_id", "semi")
+    assert 10 <= candidates(tried, index, ranker, top=10).count() < len(texts) / 10
 
 
 @pytest.mark.parametrize(
