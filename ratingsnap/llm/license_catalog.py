@@ -235,5 +235,5 @@ CATEGORY_OF = {
 
 # Every known sentence holds one of these in lower case. No other sentence, and no text without one, is looked at.
 LEGAL_WORDS = """licen copyright © under subject governed permi distribut warranty liable advertising misrepresented
-    unencumbered reserv réserv vorbehalten reproduc commercial commons contributor cc0 only train copying confidential
-    domain""".split()
+    unencumbered reserv réserv vorbehalten reproduc commercial commons contributor cc0 train copying confidential
+    domain research academic educational evaluation internal personal""".split()
