@@ -53,7 +53,8 @@ class Recipe:
     holds ``token_share`` times the corpus's tokens, and no document more than ``max_epochs`` times.
 
     ``topic`` and ``tokens`` name columns. Without them, a token is a word, and at most ``n_topics`` topics are fitted
-    on a sample of at most ``topic_sample`` documents. Raking that has not settled after ``max_sweeps`` fails.
+    on all documents, unless a ``topic_sample`` of so many is asked for. Raking that has not settled after
+    ``max_sweeps`` fails.
     """
 
     targets: Weights | None = None
@@ -64,7 +65,7 @@ class Recipe:
     tokens: str | None = None
     seed: int = 0
     n_topics: int = topics.TOPICS
-    topic_sample: int = topics.SAMPLE_DOCUMENTS
+    topic_sample: int | None = None
     max_sweeps: int = 100_000
 
     def __post_init__(self):

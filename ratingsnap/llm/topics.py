@@ -1,126 +1,254 @@
-"""Topics for a corpus that has none: MLlib's k-means over the hashed terms of a bounded sample.
+"""Topics for a corpus that has none: k-means over the hashed terms of all its documents.
 
 Left to themselves, clusters of terms would mostly tell languages apart, and targets for such topics would contradict
 those for the languages. So a document is described by how far its shares of terms depart from those of its language,
 each in units of its chance variation, as in correspondence analysis. And it goes to the centre that it is most
 unusually close to for a document of its language.
+
+The texts are read once, into a table of sparse counts, and every step of the fit is a grouped sum over that table.
+MLlib's k-means would cache the departures instead, which are dense and several times as large as a typical text.
 """
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratingsnap.llm.batches import slices
 from ratingsnap.llm.documents import TEXT
 from ratingsnap.llm.sampling import distinct_sample
 from ratingsnap.llm.terms import LETTERS, count_terms, term_hashes
-from ratingsnap.workspace import materialize, materialize_as_table
+from ratingsnap.operators.reduce import aggregate
+from ratingsnap.workspace import materialize_as_table
 
 TOPICS = 8
-# The bound on the training sample, in distinct documents.
-SAMPLE_DOCUMENTS = 2000
 
 _DIMENSIONS = 1024
-_ROWS_AT_ONCE = 512
+_EVEN_SHARES = np.full(_DIMENSIONS, 1 / _DIMENSIONS)
+_TEXTS_AT_ONCE = 512
+_ROWS_AT_ONCE = 256
+_TASK_ROWS = 50_000
 _LEAST_SPREAD = 1e-3
 _INPUTS = {"lang": "string(lang)", "text": f"binary({TEXT})"}
+_ENTRY = np.dtype([("dimension", "<u2"), ("count", "<u4")])
+
+# K-means stops as MLlib's does by default.
+_MAX_STEPS = 20
+_TOLERANCE = 1e-4
+
+# Sums are taken in whole numbers, so that no order of rows changes them. These are the units that make up 1,
+# and the weight at which a task hands a sum on, before it can outgrow 64 bits.
+_UNITS = 2.0**20
+_SHARE_UNITS = 2.0**30
+_HEAVIEST_SUM = 2**61
 
-# For each language, the means of some values and their standard deviations.
-Norms = Mapping[str | None, tuple[np.ndarray, np.ndarray]]
+ByLanguage = Mapping[str | None, np.ndarray]
+# For each of some documents: its group and, in whole numbers, its weight and its vector times that weight.
+Weighted = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The languages' ``shares`` of hashed terms, the topics' unit ``centres`` and the usual ``closeness`` to them."""
+    """The languages' ``shares`` of hashed terms, the topics' unit ``centres`` and the usual ``closeness`` to them.
+
+    A language's closeness has two rows: the means and the standard deviations.
+    """
 
-    shares: Norms
+    shares: ByLanguage
     centres: np.ndarray
-    closeness: Norms
+    closeness: ByLanguage
 
     def topic(self) -> Column:
         """The topic of each row's whole ``text``, given its ``lang``. Ties go to the first; a null text is empty."""
 
-        def name(rows: pa.RecordBatch) -> list[str]:
-            means, spreads = _norms_of(rows, self.closeness, np.zeros(len(self.centres)))
-            unusual = (_closeness(rows, self.shares, self.centres) - means) / (spreads + _LEAST_SPREAD)
-            return [f"topic{number}" for number in unusual.round(9).argmax(axis=1)]
+        def name(langs: pa.Array, texts: pa.Array) -> pa.Array:
+            (names, numbers), unknown = _numbered(langs), np.zeros((2, len(self.centres)))
+            means, spreads = np.array([self.closeness.get(lang, unknown) for lang in names])[numbers].swapaxes(0, 1)
+            closeness = _closeness(langs, _counts(texts), self.shares, self.centres)
+            unusual = (closeness - means) / (spreads + _LEAST_SPREAD)
+            return pa.array([f"topic{number}" for number in unusual.round(9).argmax(axis=1)])
 
         return _column(name, "string")
 
 
-def fit(docs: DataFrame, topics: int = TOPICS, sample_documents: int = SAMPLE_DOCUMENTS, seed: int = 0) -> TopicModel:
-    """Learn at most so many ``topics`` from the ``lang`` and ``text`` of at most ``sample_documents``.
+def fit(docs: DataFrame, topics: int = TOPICS, sample_documents: int | None = None, seed: int = 0) -> TopicModel:
+    """Learn at most so many ``topics`` from the ``lang`` and whole ``text`` of every document.
 
-    Copies count once, and neither ids nor row order matter. No rows give a single topic.
+    Copies count once, and neither ids nor row order matter. No rows give a single topic. For a quick trial,
+    ``sample_documents`` restricts the fit to at most that many documents.
     """
     inputs = docs.selectExpr(*(f"{value} AS {name}" for name, value in _INPUTS.items()))
-    stored = materialize_as_table(distinct_sample(inputs, sample_documents, seed=seed))
-    # In one sorted partition, sums and random choices come out the same in every run.
-    sample = stored.coalesce(1).sortWithinPartitions("draw")
-
-    def described(by: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        values = _column(lambda rows: list(by(rows)), "array<double>").alias("values")
-        return sample.select("lang", F.length("text").alias("size"), values)
-
-    # A text counts by the variety of its terms, so that one word repeated endlessly does not pass for its language.
-    variety = "coalesce(try_divide(1, aggregate(values, 0D, (sum, share) -> sum + share * share)), 1)"
-    shares = _norms(described(_shares), weight=f"pow({variety}, 2)")
-    departures = materialize(described(lambda rows: _departures(rows, shares)))
-    count = min(topics, departures.select(F.xxhash64("values")).distinct().count())
-    if count < 2:
+    if sample_documents is not None:
+        inputs = distinct_sample(inputs, sample_documents, seed=seed)
+    counts = _column(lambda _, texts: _counts(texts), "binary").alias("counts")
+    size, draw = F.expr("length(text) AS size"), F.expr(f"xxhash64(lang, text, {seed:d}L) AS draw")
+    counted = materialize_as_table(inputs.select("lang", size, draw, counts).distinct())
+    # A step is so light that starting a task for every small file would cost more than the sums.
+    counted = counted.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, counted.count() // _TASK_ROWS))
+    shares = _usual_shares(counted)
+    if not shares or topics < 2:
         return TopicModel(shares, np.zeros((1, _DIMENSIONS)), {})
-    clustering = KMeans(k=count, seed=seed).fit(departures.select(array_to_vector("values").alias("features")))
-    centres = _unit(np.array(clustering.clusterCenters()))
-    closeness = _norms(described(lambda rows: _closeness(rows, shares, centres)), weight="size + 1D")
-    return TopicModel(shares, centres, closeness)
-
-
-def _norms(described: DataFrame, weight: str) -> Norms:
-    summary = Summarizer.metrics("mean", "std").summary(array_to_vector("values"), F.expr(weight))
-    by_language = described.groupBy("lang").agg(summary).collect()
-    return {lang: (norm.mean.toArray(), norm.std.toArray()) for lang, norm in by_language}
-
-
-def _norms_of(rows: pa.RecordBatch, norms: Norms, default: np.ndarray) -> np.ndarray:
-    """The means and the deviations, each by row. A language that the sample lacks has the default for both."""
-    return np.array([norms.get(lang, (default, default)) for lang in rows["lang"].to_pylist()]).swapaxes(0, 1)
-
-
-def _column(function: Callable[[pa.RecordBatch], list], result_type: str) -> Column:
+    centres = _scaled(_k_means(counted, shares, topics), 1.0)
+    return TopicModel(shares, centres, _usual_closeness(counted, shares, centres))
+
+
+def _usual_shares(counted: DataFrame) -> ByLanguage:
+    """A text counts by the variety of its terms, so that one word repeated endlessly does not pass for its language."""
+
+    def describe(rows: pa.RecordBatch) -> Weighted:
+        (texts, dimensions, found), own = _shares(rows["counts"]), np.zeros((len(rows), _DIMENSIONS))
+        own[texts, dimensions] = found
+        sameness = np.einsum("dk,dk->d", own, own)
+        weights = np.rint(_SHARE_UNITS / np.where(sameness > 0, sameness, 1) ** 2)
+        return rows["lang"], weights, np.rint(own * weights[:, None]).astype(np.int64)
+
+    langs, _, means = _means(counted, describe, pa.string(), _DIMENSIONS)
+    return dict(zip(langs, means))
+
+
+def _usual_closeness(counted: DataFrame, shares: ByLanguage, centres: np.ndarray) -> ByLanguage:
+    """A text counts by its size."""
+
+    def describe(rows: pa.RecordBatch) -> Weighted:
+        closeness = _closeness(rows["lang"], rows["counts"], shares, centres)
+        weights = (rows["size"].to_numpy() + 1.0) * _UNITS
+        return rows["lang"], weights, np.rint(np.hstack([closeness, closeness**2]) * weights[:, None]).astype(np.int64)
+
+    langs, _, moments = _means(counted, describe, pa.string(), 2 * len(centres))
+    means, squares = np.hsplit(moments, 2)
+    return dict(zip(langs, np.stack([means, np.sqrt(np.maximum(squares - means**2, 0))], axis=1)))
+
+
+def _k_means(counted: DataFrame, shares: ByLanguage, topics: int) -> np.ndarray:
+    """Lloyd's steps. For a good start, the corpus is first split into too many clusters, and the closest are joined."""
+
+    def moved(centres: np.ndarray, parts: int = 1, deal: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes and means of the documents nearest to each centre, after dealing them into so many ``parts``."""
+        offsets = (centres**2).sum(axis=1) / 2
+
+        def describe(rows: pa.RecordBatch) -> Weighted:
+            points = _departures(rows["lang"], rows["counts"], shares)
+            nearest, part = (points @ centres.T - offsets).argmax(axis=1), (rows["draw"].to_numpy() >> 8 * deal) % parts
+            return pa.array(nearest * parts + part), np.ones(len(rows)), points
+
+        _, sizes, means = _means(counted, describe, pa.int64(), _DIMENSIONS)
+        return sizes, np.rint(means)
+
+    centres = np.zeros((1, _DIMENSIONS))
+    for deal, parts in enumerate([2 * topics, 2, 2]):
+        _, centres = moved(centres, parts, deal)
+    centres = _joined(*moved(centres), topics)
+    for _ in range(_MAX_STEPS):
+        before, (_, centres) = centres, moved(centres)
+        if len(centres) == len(before) and np.linalg.norm(centres - before, axis=1).max() <= _TOLERANCE * _UNITS:
+            break
+    return centres
+
+
+def _joined(sizes: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` centres, by joining the two clusters that add the least variance, again and again."""
+    while len(centres) > count:
+        products = centres @ centres.T
+        distances = products.diagonal() + products.diagonal()[:, None] - 2 * products
+        costs = distances / (1 / sizes + 1 / sizes[:, None])
+        np.fill_diagonal(costs, np.inf)
+        pair = list(divmod(costs.argmin(), len(centres)))
+        middle = np.rint(np.average(centres[pair], axis=0, weights=sizes[pair]))
+        centres = np.vstack([np.delete(centres, pair, axis=0), middle])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+    return centres
+
+
+def _means(
+    counted: DataFrame, describe: Callable[[pa.RecordBatch], Weighted], group_type: pa.DataType, width: int
+) -> tuple[list, np.ndarray, np.ndarray]:
+    """The groups of all documents in ascending order, with each one's total weight and weighted mean vector."""
+    partial_type = pa.schema({"name": group_type, "sums": pa.list_(pa.int64())})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros(1 + width, np.int64))
+        for rows in (rows for batch in batches for rows in slices(batch, _ROWS_AT_ONCE, len)):
+            groups, weights, vectors = describe(rows)
+            names, numbers = _numbered(groups)
+            for number, name in enumerate(names):
+                members = np.flatnonzero(numbers == number)
+                sums[name][0] += weights[members].sum(dtype=np.int64)
+                sums[name][1:] += vectors[members].sum(axis=0).astype(np.int64)
+                if sums[name][0] > _HEAVIEST_SUM:
+                    yield pa.record_batch([[name], [sums.pop(name)]], schema=partial_type)
+        yield pa.record_batch([list(sums), list(sums.values())], schema=partial_type)
+
+    partial = counted.mapInArrow(add_up, from_arrow_schema(partial_type))
+    entries = partial.selectExpr("name", "posexplode(sums) AS (place, part)").filter("part != 0")
+    total = f"CAST(sum(shiftright(part, 32)) AS DECIMAL(20)) * {2**32} + sum(part & {2**32 - 1})"
+    summed = aggregate(entries, ["name", "place"], f"double({total}) AS total")
+    found = summed.toArrow().sort_by("name")
+    names, numbers = _numbered(found["name"].combine_chunks())
+    totals = np.zeros((len(names), 1 + width))
+    totals[numbers, found["place"].to_numpy()] = found["total"].to_numpy()
+    return names, totals[:, 0], totals[:, 1:] / totals[:, :1]
+
+
+def _numbered(values: pa.Array) -> tuple[list, np.ndarray]:
+    """The distinct values, null among them, and each row's place in that list."""
+    encoded = values.dictionary_encode(null_encoding="encode")
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+
+
+def _column(function: Callable[[pa.Array, pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``function`` makes of ``lang`` and ``text``, some rows at a time."""
 
     def apply(langs: pa.Array, texts: pa.Array) -> pa.Array:
-        few = slices(pa.record_batch({"lang": langs, "text": texts}), _ROWS_AT_ONCE, len)
-        return pa.concat_arrays([pa.array(function(part)) for rows in few for part in slices(rows)])
+        few = slices(pa.record_batch({"lang": langs, "text": texts}), _TEXTS_AT_ONCE, len)
+        return pa.concat_arrays([function(*part.columns) for rows in few for part in slices(rows)])
 
     return F.arrow_udf(apply, result_type)(*map(F.expr, _INPUTS.values()))
 
 
-def _shares(rows: pa.RecordBatch) -> np.ndarray:
-    found, shares = count_terms(rows["text"], LETTERS), np.zeros((len(rows), _DIMENSIONS))
+def _counts(texts: pa.Array) -> pa.Array:
+    """Each text's counts of hashed terms, packed as one ``_ENTRY`` for every dimension that occurs."""
+    found = count_terms(texts, LETTERS)
     cells = found.rows * _DIMENSIONS + term_hashes(found.vocabulary).view(np.int64)[found.terms] % _DIMENSIONS
-    np.add.at(shares.ravel(), cells, found.counts / found.lengths[found.rows])
-    return shares
-
-
-def _departures(rows: pa.RecordBatch, shares: Norms) -> np.ndarray:
-    """The direction in which each text departs from its language. One without terms departs in none."""
-    own, (usual, _) = _shares(rows), _norms_of(rows, shares, np.full(_DIMENSIONS, 1 / _DIMENSIONS))
-    return _unit((own - usual) / np.sqrt(usual + 1 / _DIMENSIONS) * own.any(axis=1, keepdims=True))
-
-
-def _closeness(rows: pa.RecordBatch, shares: Norms, centres: np.ndarray) -> np.ndarray:
-    return np.einsum("dk,tk->dt", _departures(rows, shares), centres)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Scaled to length 1, or to 0 where nothing but rounding error is left."""
-    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
-    return vectors / np.where(lengths > 1e-6, lengths, np.inf)
+    counts = np.bincount(cells, found.counts)
+    filled = np.flatnonzero(counts > 0)
+    entries = np.empty(len(filled), _ENTRY)
+    entries["dimension"], entries["count"] = filled % _DIMENSIONS, counts[filled]
+    offsets = (filled.searchsorted(np.arange(len(texts) + 1) * _DIMENSIONS) * _ENTRY.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, (offsets, entries.tobytes()))])
+
+
+def _shares(counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all entries of packed counts: the row, the dimension, and its share of that row's terms."""
+    packed = counts.to_numpy(zero_copy_only=False)
+    entries = np.frombuffer(b"".join(packed), _ENTRY)
+    rows = np.repeat(np.arange(len(packed)), [len(value) // _ENTRY.itemsize for value in packed])
+    found = entries["count"].astype(float)
+    return rows, entries["dimension"].astype(int), found / np.bincount(rows, found)[rows]
+
+
+def _departures(langs: pa.Array, counts: pa.Array, shares: ByLanguage) -> np.ndarray:
+    """The direction, in whole ``_UNITS``, in which each text departs from its language. One without terms has none."""
+    (names, numbers), (rows, dimensions, own) = _numbered(langs), _shares(counts)
+    usual = np.array([shares.get(name, _EVEN_SHARES) for name in names])
+    scales = 1 / np.sqrt(usual + 1 / _DIMENSIONS)
+    departures, places = (-usual * scales)[numbers], (numbers * _DIMENSIONS).take(rows) + dimensions
+    departures.ravel()[rows * _DIMENSIONS + dimensions] = (own - usual.take(places)) * scales.take(places)
+    departures[pc.binary_length(counts).to_numpy() == 0] = 0
+    return np.rint(_scaled(departures, _UNITS), out=departures)
+
+
+def _closeness(langs: pa.Array, counts: pa.Array, shares: ByLanguage, centres: np.ndarray) -> np.ndarray:
+    return _departures(langs, counts, shares) @ np.rint(centres * _UNITS).T / _UNITS**2
+
+
+def _scaled(vectors: np.ndarray, length: float) -> np.ndarray:
+    """Scaled in place to that length, or to 0 where nothing but rounding error is left."""
+    lengths = np.sqrt(np.einsum("dk,dk->d", vectors, vectors))
+    vectors *= length / np.where(lengths > 1e-6, lengths, np.inf)[:, None]
+    return vectors

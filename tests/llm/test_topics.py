@@ -1,7 +1,9 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+import xxhash
 
 from ratingsnap.llm import topics
 from tests.llm.corpus import ODD_ROWS, corpus, unordered
@@ -35,6 +37,37 @@ def test_the_model_ignores_order_ids_and_copies(planted):
     assert (first.centres == second.centres).all() and len(first.centres) == topics.TOPICS
 
 
+def test_every_figure_of_the_model_is_that_of_all_documents_in_any_order(spark):
+    # Made-up documents on four subjects, of which one is rare. Each of the first forty has a language of its own.
+    chance, count = random.Random(17), 5000
+    langs = np.array([f"rare{number}" if number < 40 else chance.choice(["en", "de"]) for number in range(count)])
+    subjects = np.array(chance.choices(SUBJECTS, [30, 30, 30, 1], k=count))
+    words = [[stem + "x" * chance.randrange(12) for stem in ["the", subject] * 40] for subject in subjects]
+    docs = corpus(spark, list(enumerate(map(" ".join, words))), lang=langs.tolist())
+    model = topics.fit(docs, topics=len(SUBJECTS))
+    assert set(model.shares) == set(model.closeness) == set(langs)
+
+    hashed = [[xxhash.xxh3_64_intdigest(word.encode()) % 1024 for word in text] for text in words]
+    own = np.array([np.bincount(text, minlength=1024) / len(text) for text in hashed])
+    variety, sizes = 1 / (own**2).sum(axis=1), np.array([len(" ".join(text)) + 1 for text in words])
+    usual = {lang: np.average(own[langs == lang], 0, variety[langs == lang] ** 2) for lang in set(langs)}
+    assert all(model.shares[lang] == pytest.approx(shares, abs=1e-9) for lang, shares in usual.items())
+
+    departures = np.array([(row - usual[lang]) / np.sqrt(usual[lang] + 1 / 1024) for row, lang in zip(own, langs)])
+    departures /= np.maximum(np.linalg.norm(departures, axis=1, keepdims=True), 1e-6)
+    for subject in SUBJECTS:
+        centre = departures[subjects == subject].sum(axis=0)
+        assert np.abs(model.centres - centre / np.linalg.norm(centre)).max(axis=1).min() < 1e-5
+    for lang in ("en", "de"):
+        closeness, weights = departures[langs == lang] @ model.centres.T, sizes[langs == lang]
+        means = np.average(closeness, 0, weights)
+        spreads = np.sqrt(np.average((closeness - means) ** 2, 0, weights))
+        assert model.closeness[lang] == pytest.approx(np.array([means, spreads]), abs=1e-5)
+
+    shuffled = topics.fit(docs.union(docs.limit(400)).repartition(7), topics=len(SUBJECTS))
+    assert (shuffled.centres == model.centres).all()
+
+
 @pytest.mark.parametrize("teaching", [[], ODD_ROWS[:3], ODD_ROWS])
 def test_every_odd_row_gets_a_topic(spark, teaching):
     docs = corpus(spark, ODD_ROWS, lang=[None, "unseen", "lang"] * 3)
