@@ -31,12 +31,21 @@ def profile(source: Warehouse, extract: Warehouse) -> DataFrame:
 
 
 def _column_counts(rows: DataFrame, table: str) -> DataFrame:
-    counts = {
-        column: f"count(*) AS row_count, count(*) - count({column}) AS null_count, "
-        f"count(DISTINCT {column}) AS distinct_count"
-        for column in TYPED_COLUMNS[table]
-    }
-    return _row_per_column(rows, table, counts)
+    """Each column is read and grouped on its own, so a task holds only a share of one column's values.
+
+    Several distinct counts in one aggregate would make it hold the values of all columns, each as wide as a row.
+    """
+
+    def counts(column: str) -> DataFrame:
+        return aggregate(rows, [f"{column} AS value"], "count(*) AS copies").selectExpr(
+            f"'{table}' AS table_name",
+            f"'{column}' AS column_name",
+            "sum(copies) AS row_count",
+            "sum(IF(value IS NULL, copies, 0)) AS null_count",
+            "count(value) AS distinct_count",
+        )
+
+    return stack(*map(counts, TYPED_COLUMNS[table]))
 
 
 def _unreadable_counts(rows: DataFrame, table: str) -> DataFrame:

@@ -74,6 +74,20 @@ def test_unlisted_statements_are_not_shuffled(spread_spark, golden_source, tmp_p
     assert found == rows_of(report(spread_spark, golden_source))
 
 
+def test_the_extract_is_profiled_one_column_at_a_time(spark, tmp_path):
+    ids = ["7", " 7 ", "8", "seven", None, None]
+    source = write_warehouse(tmp_path, {"entity_current": [{"entity_id": text, "cdi": text} for text in ids]})
+    profile = all_queries()["warehouse_extract"](spark, source)
+    plan = final_plan(profile)
+    value_keys = re.findall(r"Aggregate\(keys?=\[(?!table_name#)(.*?)\]", plan)
+    assert "Expand" not in plan and max(keys.count("#") for keys in value_keys) == 1
+    counts = {row[:2]: row[2:] for row in rows_of(profile)}
+    assert counts["entity_current", "entity_id"] == (6, 3, 2, 1)
+    assert counts["entity_current", "cdi"] == (6, 2, 4, 0)
+    assert counts["entity_current", "afm"] == (6, 6, 0, 0)
+    assert counts["entity_legacy", "cdi"] == (0, 0, 0, 0)
+
+
 def test_percentiles_shuffle_no_amounts_by_year(spark, hostile_source):
     plan = final_plan(all_queries()["approx_amount_quantiles"](spark, hostile_source))
     assert "BroadcastHashJoin [coalesce(fiscal_year" in plan and "hashpartitioning(coalesce(fiscal_year" not in plan
