@@ -49,9 +49,9 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half the tokens, with flattened shares of source, language and topic.
 
-    A null source or language is a level of its own, a null text has no tokens, and long ones count whole. The draw is a
-    hash of id and text, so rows that tie on both stay or go together. Other columns pass through, even one called
-    ``topic``, and no rows give no rows.
+    The topics are fitted on all of ``docs``. A null source or language is a level of its own, a null text has no
+    tokens, and long ones count whole. The draw is a hash of id and text, so rows that tie on both stay or go together.
+    Other columns pass through, even one called ``topic``, and no rows give no rows.
     """
     return sample_mixture(docs)
 

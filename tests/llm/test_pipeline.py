@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ratingsnap.llm import topics
 from ratingsnap.llm.mixing import plan_mixture
 from ratingsnap.llm.queries import default_tokenizer
 from ratingsnap.workspace import materialize_as_table
@@ -100,6 +101,21 @@ def test_the_mixing_stage_keeps_the_odd_rows_that_the_plan_draws(odd_docs):
     assert set(kept) <= set(ROWS)
 
 
+def test_the_mixing_stage_learns_its_topics_from_every_document(spark, monkeypatch):
+    fit, models = topics.fit, []
+
+    def recorded_fit(*arguments):
+        models.append(fit(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(topics, "fit", recorded_fit)
+    # Made-up documents of one term each, so a term's usual share is the share of the documents that hold it.
+    rows = [(number, f"{'law' if number < 1013 else 'sport'} {number}") for number in range(5003)]
+    assert corpus_pipeline.mix_sources(spark, corpus(spark, rows), "").count() == pytest.approx(2500, rel=0.05)
+    (shares,) = (model.shares["lang"] for model in models)
+    assert sorted(shares[shares > 0]) == pytest.approx([1013 / 5003, 3990 / 5003], abs=1e-9)
+
+
 def test_the_encoding_stage_encodes_every_odd_row(spark, odd_docs):
     library, found = Tokenizer.from_file(default_tokenizer()), corpus_pipeline.encode_texts(spark, odd_docs, "")
     encoded = [(row.doc_id, np.frombuffer(row.token_ids, "<u4").tolist()) for row in found.collect()]
