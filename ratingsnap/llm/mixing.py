@@ -15,7 +15,7 @@ from functools import partial
 from math import prod
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingsnap.functions.literals import literal, literals
@@ -96,8 +96,9 @@ def plan_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     texts are counted whole; null and empty ones have no tokens and are drawn at their levels' rate. Other columns are
     ignored; no rows give no rows.
     """
-    profiled = materialize_as_table(_profiled(docs, recipe).drop("row"))
-    return _drawn(profiled, recipe).select("doc.doc_id", *DIMENSIONS, "n_tokens", "rate", "copies")
+    profiled = materialize_as_table(_profiled(docs, recipe)[0])
+    drawn = _drawn(profiled, _cells(profiled, recipe), recipe)
+    return drawn.select("doc.doc_id", *DIMENSIONS, "n_tokens", "rate", "copies")
 
 
 def sample_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -105,7 +106,8 @@ def sample_mixture(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     The texts are profiled once to be counted and again to be drawn, which spares shuffling them to a stored plan.
     """
-    drawn = _drawn(_profiled(docs, recipe), recipe)
+    profiled, topic = _profiled(docs, recipe)
+    drawn = _drawn(_described(docs, recipe, topic=topic, row=F.expr("struct(*)")), _cells(profiled, recipe), recipe)
     return drawn.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
 
 
@@ -114,7 +116,7 @@ def calibrate(docs: DataFrame, recipe: Recipe = Recipe()) -> Calibration:
 
     This is for inspection, and refuses more levels than one can inspect. :func:`plan_mixture` takes any number.
     """
-    cells = _cells(_profiled(docs, recipe), recipe)
+    cells = _cells(_profiled(docs, recipe)[0], recipe)
     if cells.count() <= _DRIVER_CELLS:
         return rake(_collected(cells), recipe.targets or {}, recipe)
     raked, figures = _raked_in_spark(cells, recipe), {"factors": {}, "wanted": {}, "expected": {}}
@@ -166,8 +168,8 @@ def rake(cells: Mapping[tuple[str, ...], int], targets: Weights, recipe: Recipe)
     return Calibration(by_level(factors), by_level(wanted), by_level({name: expected(name) for name in DIMENSIONS}))
 
 
-def _drawn(profiled: DataFrame, recipe: Recipe) -> DataFrame:
-    levelled, cells = profiled.selectExpr("*", *_levels(recipe)), _cells(profiled, recipe)
+def _drawn(profiled: DataFrame, cells: DataFrame, recipe: Recipe) -> DataFrame:
+    levelled = profiled.selectExpr("*", *_levels(recipe))
     if cells.count() <= _DRIVER_CELLS:
         rated = levelled.join(F.broadcast(_raked_on_driver(cells, recipe)), _LEVELS, "left")
     else:
@@ -189,17 +191,29 @@ def _salted_join(levelled: DataFrame, raked: DataFrame) -> DataFrame:
     return skew_join(salted, per_salt, [*_LEVELS, "salt"], "left", nulls_match=True)
 
 
-def _profiled(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    words = map_values(F.expr(f"binary({TEXT})"), lambda text: len(text.split()), "bigint")
-    tokens = F.col(recipe.tokens) if recipe.tokens else words
+def _profiled(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, Column]:
+    """Each row's ``doc``, dimensions and ``n_tokens``, and the column that tells the same topic from ``docs`` itself.
+
+    Cutting texts into terms is the dearest step, so a fit on all documents shares its counts with their assignment.
+    """
     if recipe.topic:
-        topic = F.col(recipe.topic)
-    else:
+        topic = F.col(recipe.topic).cast("string")
+    elif recipe.topic_sample is not None:
         topic = topics.fit(docs, recipe.n_topics, recipe.topic_sample, recipe.seed).topic()
+    else:
+        counted = materialize_as_table(_described(docs, recipe, terms=topics.counted_terms(recipe.seed)))
+        model = topics.fit(counted, recipe.n_topics, None, recipe.seed, "terms")
+        return counted.withColumn("topic", model.topic("terms")).drop("terms"), model.topic()
+    return _described(docs, recipe, topic=topic), topic
+
+
+def _described(docs: DataFrame, recipe: Recipe, **further: Column) -> DataFrame:
+    words = map_values(F.expr(f"binary({TEXT})"), lambda text: len(text.split()), "bigint")
+    tokens = F.col(recipe.tokens) if recipe.tokens else words
     return docs.select(
-        *map(F.expr, ["struct(*) AS row", f"{DOC} AS doc", "string(source) AS source", "string(lang) AS lang"]),
-        topic.cast("string").alias("topic"),
+        *map(F.expr, [f"{DOC} AS doc", "string(source) AS source", "string(lang) AS lang"]),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
+        *(column.alias(name) for name, column in further.items()),
     )
 
 

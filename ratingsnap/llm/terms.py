@@ -36,6 +36,13 @@ class TermCounts:
 
 def count_terms(texts: pa.Array, term_alphabet: bytes) -> TermCounts:
     """The longest runs of an :func:`alphabet` in UTF-8 ``texts``, which are binary and not null."""
+    vocabulary, terms, lengths = split_terms(texts, term_alphabet)
+    pairs, counts = np.unique(np.repeat(np.arange(len(texts)), lengths) << 32 | terms, return_counts=True)
+    return TermCounts(vocabulary, pairs >> 32, pairs & 0xFFFFFFFF, counts, lengths)
+
+
+def split_terms(texts: pa.Array, term_alphabet: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What :func:`count_terms` counts: the vocabulary, each occurrence's place in it, and how many each text has."""
     values = texts.to_pylist()
     joined = b"\0".join([b"", *values, b""]).translate(term_alphabet)
     inside = np.frombuffer(joined, np.uint8) != 0
@@ -47,11 +54,9 @@ def count_terms(texts: pa.Array, term_alphabet: bytes) -> TermCounts:
 
     text_ends = np.cumsum([len(value) + 1 for value in values], dtype=np.int64)
     lengths = np.diff(starts.searchsorted(text_ends), prepend=0)
-    rows = np.repeat(np.arange(len(values)), lengths)
-    pairs, counts = np.unique(rows << 32 | encoded.indices.to_numpy(), return_counts=True)
-    return TermCounts(encoded.dictionary.cast(pa.binary()), pairs >> 32, pairs & 0xFFFFFFFF, counts, lengths)
+    return encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), lengths
 
 
 def term_hashes(terms: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each term."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, terms.to_pylist()), np.uint64, len(terms))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, terms.to_numpy(zero_copy_only=False)), np.uint64, len(terms))

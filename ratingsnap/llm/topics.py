@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ratingsnap.llm.batches import slices
 from ratingsnap.llm.documents import TEXT
 from ratingsnap.llm.sampling import distinct_sample
-from ratingsnap.llm.terms import LETTERS, count_terms, term_hashes
+from ratingsnap.llm.terms import LETTERS, split_terms, term_hashes
 from ratingsnap.operators.reduce import aggregate
 from ratingsnap.workspace import materialize_as_table
 
@@ -35,7 +35,8 @@ _TEXTS_AT_ONCE = 512
 _ROWS_AT_ONCE = 256
 _TASK_ROWS = 50_000
 _LEAST_SPREAD = 1e-3
-_INPUTS = {"lang": "string(lang)", "text": f"binary({TEXT})"}
+_LANG = "string(lang)"
+_BYTES = f"binary({TEXT})"
 _ENTRY = np.dtype([("dimension", "<u2"), ("count", "<u4")])
 
 # K-means stops as MLlib's does by default.
@@ -64,31 +65,45 @@ class TopicModel:
     centres: np.ndarray
     closeness: ByLanguage
 
-    def topic(self) -> Column:
-        """The topic of each row's whole ``text``, given its ``lang``. Ties go to the first; a null text is empty."""
+    def topic(self, terms: str | None = None) -> Column:
+        """The topic of each row's whole ``text``, given its ``lang``. Ties go to the first; a null text is empty.
 
-        def name(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        If ``terms`` names a column of :func:`counted_terms`, that is read in place of the text.
+        """
+
+        def name(langs: pa.Array, counts: pa.Array) -> pa.Array:
             (names, numbers), unknown = _numbered(langs), np.zeros((2, len(self.centres)))
             means, spreads = np.array([self.closeness.get(lang, unknown) for lang in names])[numbers].swapaxes(0, 1)
-            closeness = _closeness(langs, _counts(texts), self.shares, self.centres)
+            closeness = _closeness(langs, counts, self.shares, self.centres)
             unusual = (closeness - means) / (spreads + _LEAST_SPREAD)
             return pa.array([f"topic{number}" for number in unusual.round(9).argmax(axis=1)])
 
-        return _column(name, "string")
+        if terms:
+            return _column(name, "string", _LANG, f"{terms}.counts")
+        return _column(lambda langs, texts: name(langs, _counts(texts)), "string", _LANG, _BYTES)
+
+
+def counted_terms(seed: int = 0) -> Column:
+    """All that a fit with this ``seed`` and its model need of a row's ``text``. Stored, it spares a second reading."""
+    size, draw = F.expr(f"length({_BYTES}) AS size"), F.expr(f"xxhash64({_LANG}, {_BYTES}, {seed:d}L) AS draw")
+    return F.struct(size, draw, _column(_counts, "binary", _BYTES).alias("counts"))
 
 
-def fit(docs: DataFrame, topics: int = TOPICS, sample_documents: int | None = None, seed: int = 0) -> TopicModel:
+def fit(
+    docs: DataFrame, topics: int = TOPICS, sample_documents: int | None = None, seed: int = 0, terms: str | None = None
+) -> TopicModel:
     """Learn at most so many ``topics`` from the ``lang`` and whole ``text`` of every document.
 
     Copies count once, and neither ids nor row order matter. No rows give a single topic. For a quick trial,
-    ``sample_documents`` restricts the fit to at most that many documents.
+    ``sample_documents`` restricts the fit to at most that many documents. Otherwise ``terms`` may name a column of
+    :func:`counted_terms`, which is read in place of the text.
     """
-    inputs = docs.selectExpr(*(f"{value} AS {name}" for name, value in _INPUTS.items()))
     if sample_documents is not None:
-        inputs = distinct_sample(inputs, sample_documents, seed=seed)
-    counts = _column(lambda _, texts: _counts(texts), "binary").alias("counts")
-    size, draw = F.expr("length(text) AS size"), F.expr(f"xxhash64(lang, text, {seed:d}L) AS draw")
-    counted = materialize_as_table(inputs.select("lang", size, draw, counts).distinct())
+        if terms:
+            raise ValueError("a sample is drawn from texts, not from their counted terms")
+        docs = distinct_sample(docs.selectExpr(f"{_LANG} AS lang", f"{_BYTES} AS text"), sample_documents, seed=seed)
+    described = docs.select(F.expr(f"{_LANG} AS lang"), (F.col(terms) if terms else counted_terms(seed)).alias("terms"))
+    counted = materialize_as_table(described.select("lang", "terms.*").distinct())
     # A step is so light that starting a task for every small file would cost more than the sums.
     counted = counted.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, counted.count() // _TASK_ROWS))
     shares = _usual_shares(counted)
@@ -201,21 +216,21 @@ def _numbered(values: pa.Array) -> tuple[list, np.ndarray]:
     return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
 
 
-def _column(function: Callable[[pa.Array, pa.Array], pa.Array], result_type: str) -> Column:
-    """The column that ``function`` makes of ``lang`` and ``text``, some rows at a time."""
+def _column(function: Callable[..., pa.Array], result_type: str, *inputs: str) -> Column:
+    """The column that ``function`` makes of the SQL expressions ``inputs``, some rows at a time."""
 
-    def apply(langs: pa.Array, texts: pa.Array) -> pa.Array:
-        few = slices(pa.record_batch({"lang": langs, "text": texts}), _TEXTS_AT_ONCE, len)
+    def apply(*columns: pa.Array) -> pa.Array:
+        few = slices(pa.record_batch(dict(zip(inputs, columns))), _TEXTS_AT_ONCE, len)
         return pa.concat_arrays([function(*part.columns) for rows in few for part in slices(rows)])
 
-    return F.arrow_udf(apply, result_type)(*map(F.expr, _INPUTS.values()))
+    return F.arrow_udf(apply, result_type)(*map(F.expr, inputs))
 
 
 def _counts(texts: pa.Array) -> pa.Array:
     """Each text's counts of hashed terms, packed as one ``_ENTRY`` for every dimension that occurs."""
-    found = count_terms(texts, LETTERS)
-    cells = found.rows * _DIMENSIONS + term_hashes(found.vocabulary).view(np.int64)[found.terms] % _DIMENSIONS
-    counts = np.bincount(cells, found.counts)
+    vocabulary, terms, lengths = split_terms(texts, LETTERS)
+    dimensions = term_hashes(vocabulary).view(np.int64) % _DIMENSIONS
+    counts = np.bincount(np.repeat(np.arange(len(texts)) * _DIMENSIONS, lengths) + dimensions.take(terms))
     filled = np.flatnonzero(counts > 0)
     entries = np.empty(len(filled), _ENTRY)
     entries["dimension"], entries["count"] = filled % _DIMENSIONS, counts[filled]

@@ -6,6 +6,7 @@ import pytest
 
 from ratingsnap.llm import mixing
 from ratingsnap.llm.mixing import DIMENSIONS, OTHER, RakingError, Recipe, calibrate, plan_mixture, rake, sample_mixture
+from ratingsnap.llm.topics import fit
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 
 TARGETS = {"source": {"web": 2, "books": 1, OTHER: 1}, "lang": {"en": 3, "de": 2}, "topic": {"law": 1, "sport": 1}}
@@ -84,6 +85,21 @@ def test_default_targets_flatten_the_shares(docs):
     assert len({row.topic for row in plan}) == 8
 
 
+def test_a_plan_reads_each_text_once_and_gives_it_the_topic_of_its_text(spark):
+    chance, read = random.Random(6), spark.sparkContext.accumulator(0)
+    rows = [*ODD_ROWS, *((number, prose(chance, 40)) for number in range(200))]
+    docs = corpus(spark, rows, lang=chance.choices(["en", "de", None], k=len(rows)))
+
+    def watched(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    plan = plan_mixture(docs.mapInArrow(watched, docs.schema), Recipe(seed=3)).select("doc_id", "topic").collect()
+    assert unordered(plan) == unordered(docs.select("doc_id", fit(docs, seed=3).topic()).collect())
+    assert read.value == len(rows)
+
+
 def long_tail(spark, hot_words: int, small_words: list[int]):
     rows = list(enumerate("word " * words for words in [hot_words, *small_words]))
     return corpus(spark, rows, source=[f"source{number}" for number, _ in rows])
