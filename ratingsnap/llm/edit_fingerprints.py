@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingsnap.llm.batches import slices
+from ratingsnap.llm.batches import slices, small_batches
 from ratingsnap.llm.documents import keyed_texts
 from ratingsnap.llm.edit_distance import count_edits, within_edits
 from ratingsnap.llm.verified_linking import LinkRule, compare_texts, with_verified_leaders
@@ -29,6 +29,7 @@ MAX_EDIT_SHARE = 0.1
 
 _WALKED_AT_ONCE = 48 << 20
 _ANCHORED_AT_ONCE = 4 << 20
+_ALIGNED_AT_ONCE = 2048
 _ANCHORED_BANDS = ANCHORS // 4
 _ANCHORS_TYPE = "struct<bands: array<bigint>, places: array<bigint>, n_chars: bigint>"
 # A band tells apart so many zones of a text. Each anchor has its own borders, so a small shift crosses few of them.
@@ -97,7 +98,8 @@ def link_fingerprints(fingerprinted: DataFrame, texts: DataFrame, rule: LinkRule
     The leader is the smallest ``doc`` that links lead to.
     """
     described = fingerprinted.withColumn("fingerprint", F.expr("struct(doc.content, fingerprint AS walks, anchors.*)"))
-    led = with_verified_leaders(described.drop("anchors"), texts, rule)
+    with small_batches(texts.sparkSession):
+        led = with_verified_leaders(described.drop("anchors"), texts, rule)
     return led.withColumns({"n_chars": F.col("fingerprint.n_chars"), "fingerprint": F.col("fingerprint.walks")})
 
 
@@ -113,7 +115,8 @@ def near_copies(
     """
     texts = keyed_texts(docs)
     walked = fingerprint("text", seed).alias("fingerprint"), anchors("text", seed).alias("anchors")
-    fingerprinted = materialize_as_table(texts.select("doc", *walked))
+    with small_batches(docs.sparkSession):
+        fingerprinted = materialize_as_table(texts.select("doc", *walked))
     rule = link_rule(min_likeness, max_edit_share=max_edit_share)
     linked = materialize_as_table(link_fingerprints(fingerprinted, texts, rule))
     pairs = materialize_as_table(linked.filter("doc != leader").selectExpr("doc", "leader AS other").distinct())
@@ -168,8 +171,10 @@ def _promises(
     equal_quarters = np.bitwise_count((differing.view("<u2") == 0).view("<u4"))
     banded = (equal_quarters >= quarters).any(axis=1) | (bands[left] == bands[right]).any(axis=1)
     alike = 1 - 2 * np.bitwise_count(differing).sum(axis=1) / BITS >= min_likeness
-    promises, doubtful = (banded & alike).astype(float), banded & ~alike
-    promises[doubtful] = _anchor_promises(max_edit_share, described, left[doubtful], right[doubtful])
+    promises, doubtful = (banded & alike).astype(float), np.flatnonzero(banded & ~alike)
+    for start in range(0, len(doubtful), _ALIGNED_AT_ONCE):
+        some = doubtful[start : start + _ALIGNED_AT_ONCE]
+        promises[some] = _anchor_promises(max_edit_share, described, left[some], right[some])
     return promises
 
 
@@ -179,9 +184,9 @@ def _anchor_promises(max_edit_share: float, described: pa.Array, left: np.ndarra
     Aligning two anchors takes at least as many edits as the lengths before them and those after them differ.
     """
     bits, lengths = _as_table(described, "bands", "u1")[:, ::2], described.field("n_chars").to_numpy()[:, None]
-    starts = _as_table(described, "places", "u1") * lengths / PLACES
+    starts, facing = (_as_table(described, "places", "u1")[side] * lengths[side] / PLACES for side in (left, right))
     longer, surplus = np.maximum(lengths[left], lengths[right]), lengths[left] - lengths[right]
-    shifts, agreeing = starts[left] - starts[right], bits[left] == bits[right]
+    shifts, agreeing = starts - facing, bits[left] == bits[right]
     in_reach = np.abs(shifts) + np.abs(surplus - shifts) <= (max_edit_share + 2 / PLACES) * longer
     in_place, displaced = (agreeing & in_reach).sum(axis=1), (agreeing & ~in_reach).sum(axis=1)
     like_length = (np.abs(surplus) <= max_edit_share * longer).ravel()

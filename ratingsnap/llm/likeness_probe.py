@@ -11,7 +11,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingsnap.llm.batches import flat_map_rows, map_values, pack, unpack
+from ratingsnap.llm.batches import flat_map_rows, map_pairs, map_values, pack, small_batches, unpack
 from ratingsnap.llm.documents import DOC_TYPE, keyed_texts
 from ratingsnap.llm.edit_fingerprints import anchors, as_hex, fingerprint, likeness, link_fingerprints, link_rule
 from ratingsnap.workspace import materialize
@@ -39,7 +39,8 @@ def probe_likeness(docs: DataFrame) -> DataFrame:
         fingerprint("edited_text").alias("edited_fingerprint"),
         anchors("text").alias("anchors"),
     )
-    fingerprinted = materialize(computed)
+    with small_batches(docs.sparkSession):
+        fingerprinted = materialize(computed)
     # Nothing can need the shuffled texts after the checkpoint, and they are by far the largest thing on disk.
     computed.rdd.cleanShuffleDependencies(blocking=True)
     following = fingerprinted.selectExpr("doc AS next_doc", "fingerprint AS next_fingerprint").distinct()
@@ -77,7 +78,7 @@ def with_edited_texts(docs: DataFrame) -> DataFrame:
         "doc",
         F.col("next.doc").alias("next_doc"),
         map_values("packed", unpack, "string").alias("text"),
-        map_values(F.array("packed", "next.packed"), _edit, "string").alias("edited_text"),
+        map_pairs("packed", "next.packed", _edit, "string").alias("edited_text"),
     )
 
 
@@ -89,7 +90,7 @@ def _block_starts(docs: DataFrame) -> list[int]:
     return sorted({row.id for row in chosen.collect()})
 
 
-def _edit(packed: list[bytes]) -> str:
-    text, following = map(unpack, packed)
+def _edit(packed: bytes, next_packed: bytes) -> str:
+    text, following = unpack(packed), unpack(next_packed)
     quarter = len(text) // 4
     return text[: len(text) - quarter] + following[:quarter]

@@ -16,6 +16,7 @@ copies as in short ones, and their places tell a copy from the same passages in
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from hashlib import shake_128
+from io import BytesIO
 
 import numpy as np
 
@@ -60,10 +61,8 @@ def sampling_schedule(seed: int) -> Iterator[tuple[int, int, np.ndarray]]:
 
 def fingerprints(texts: Iterable[str], seed: int = 0) -> np.ndarray:
     """One row of numbers per text. All walks advance together, longest texts first, so finished ones drop off."""
-    encoded = [symbols_of(text) for text in texts]
-    sizes = np.array([len(symbols) for symbols in encoded], np.int64)
+    data, sizes = _joined_symbols(texts)
     order = np.argsort(-sizes)
-    data = np.concatenate([*encoded, symbols_of("")])
     places = np.repeat((np.cumsum(sizes) - sizes)[order], WALKS)
     coins, bits, step = walk_coins(seed), np.zeros((BITS, len(order)), np.uint8), 0
     for due, bit, values in sampling_schedule(seed):
@@ -103,6 +102,13 @@ def anchored_walks(texts: Sequence[str], seed: int = 0) -> tuple[np.ndarray, np.
     return bits, places
 
 
+def _joined_symbols(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' symbols in one buffer, which is the only copy held of them, and each text's number of symbols."""
+    joined = BytesIO()
+    sizes = np.fromiter((joined.write(symbols_of(text)) for text in texts), np.int64)
+    return np.frombuffer(joined.getbuffer(), np.uint8), sizes
+
+
 def _anchors(symbols: np.ndarray, probes: np.ndarray) -> np.ndarray:
     """A stretch starts at every character, and each probe takes the first of those whose hash comes next after it.
 

@@ -1,13 +1,15 @@
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 from itertools import takewhile
 
 import numpy as np
+import pyarrow as pa
 
 from ratingsnap.llm import edit_fingerprints as edit
 from ratingsnap.llm.documents import keyed_texts
-from ratingsnap.llm.walks import BITS, WALKS, fingerprints, sampling_schedule, symbols_of, walk_coins
+from ratingsnap.llm.walks import ANCHORS, BITS, WALKS, fingerprints, sampling_schedule, symbols_of, walk_coins
 from ratingsnap.workspace import materialize_as_table
 from tests.llm.corpus import ODD_ROWS, components, corpus, prose, unordered
 
@@ -69,6 +71,21 @@ def test_likeness_falls_with_edit_distance_and_sees_the_whole_text():
     assert mean_likeness(texts[::-1]) < 0.25
 
 
+def test_screening_a_full_tile_of_doubtful_pairs_takes_little_memory():
+    walks = np.random.default_rng(0).integers(-(2**63), 2**63, (256, WALKS)).tolist()
+    anchored = {"bands": [1] * (ANCHORS // 4), "places": [0] * (ANCHORS // 8)}
+    described = pa.array([{"walks": own, "n_chars": 1000 << row % 2, **anchored} for row, own in enumerate(walks)])
+    left, right = np.divmod(np.arange(256 * 256), 256)
+    tracemalloc.start()
+    try:
+        promises = edit.link_rule().screen(described, left, right)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (promises == np.where(left == right, 1, (left % 2 == right % 2) * ANCHORS / (ANCHORS + 1))).all()
+    assert peak < 32 << 20
+
+
 def test_banding_finds_the_classes_of_comparing_all_pairs(spread_spark):
     chance = random.Random(10)
     originals = [prose(chance, chance.randint(200, 900)) for _ in range(40)]

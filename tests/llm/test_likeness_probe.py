@@ -1,13 +1,15 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from ratingsnap.llm.batches import map_values
+from ratingsnap.llm import edit_fingerprints
+from ratingsnap.llm.batches import BATCH_BYTES_SETTING, map_values, small_batches
 from ratingsnap.llm.edit_fingerprints import fingerprint
 from ratingsnap.llm.likeness_probe import probe_likeness, with_edited_texts
 from ratingsnap.llm.queries import document_fingerprints
-from ratingsnap.llm.walks import fingerprints
+from ratingsnap.llm.walks import WALKS, fingerprints
 from tests.llm.corpus import ODD_ROWS, corpus, prose, unordered
 from tests.llm.test_edit_fingerprints import likeness
 from tests.support.tables import final_plan
@@ -39,6 +41,27 @@ def test_editing_and_fingerprinting_share_one_python_worker(spark):
     assert final_plan(rows.select(*used)).count("ArrowEvalPython") == 1
 
 
+def test_a_worker_holds_a_bounded_part_of_a_large_partition_at_a_time(spread_spark, monkeypatch):
+    def characters_held(texts, seed):
+        sizes = [len(text) for text in texts]
+        return np.full((len(sizes), WALKS), sum(sizes))
+
+    monkeypatch.setattr(edit_fingerprints, "fingerprints", characters_held)
+    spread_spark.conf.set("spark.sql.shuffle.partitions", "1")
+    chance = random.Random(5)
+    rows = [(number, chance.randbytes(32_000).hex()) for number in range(600)]
+    held = [int(row.fingerprint[:16], 16) for row in probe_likeness(corpus(spread_spark, rows)).collect()]
+    assert len(held) == len(rows) and max(held) < 18_000_000
+    assert spread_spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
+def test_a_batch_size_that_the_session_sets_is_left_alone(spread_spark):
+    spread_spark.conf.set(BATCH_BYTES_SETTING, "2m")
+    with small_batches(spread_spark):
+        assert spread_spark.conf.get(BATCH_BYTES_SETTING) == "2m"
+    assert spread_spark.conf.get(BATCH_BYTES_SETTING) == "2m"
+
+
 def test_null_and_repeated_ids_form_one_ring(spark):
     ring = with_edited_texts(corpus(spark, ODD_ROWS)).collect()
     assert len(ring) == len(ODD_ROWS)
