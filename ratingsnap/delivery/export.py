dated_snapshot: let all exports share one pass over the warehouse

Symptom: Four exports into one archive built the whole report four times, although one date came twice and most ratings count on several dates.
Evidence: On 0.09 GB the query read 22,769,863 rows in 43 scans and 143 stages and wrote 596 MB of shuffle; the same amounts, entities and grades were shuffled for every date.
Fix: Exports can share a ReportBatch, which chooses ratings once per distinct date and builds and stores all their lines in one pass; each run still checks the tables, renders, writes and marks its own edition.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1579 -> 1140 s, shuffle 6.17 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 294 -> 285 MB; at 6 GB of input CPU 5304 -> 2521 s, shuffle 37.02 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 23.22 -> 11.59 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1550 -> 914 s, shuffle 5.34 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.81 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from ratingsnap.delivery.render import REPORT_ORDER, render_report
-from ratingsnap.plans.report import build_report
+from ratingsnap.plans.report import ReportBatch, build_report
 from ratingsnap.plans.scenarios import FINANCIAL_ONLY, Models
 from ratingsnap.settings import CUTOVER
 from ratingsnap.sources import report_files
@@ -34,19 +34,21 @@ def export_report(
     run_day: date | None = None,
     cutover: datetime = CUTOVER,
     models: Models = FINANCIAL_ONLY,
+    batch: ReportBatch | None = None,
 ) -> str:
     """Write one date's report into the archive and return its folder. A rerun replaces that date only.
 
     ``source`` is a folder of Parquet tables, or a function that opens any other warehouse. ``run_day``
     decides which review dates have lapsed and is today unless given. Any failure is marked and raised.
-    A date that an earlier, killed run left empty gets its report back first.
+    A date that an earlier, killed run left empty gets its report back first. Exports of one source
+    that are given the same ``batch`` of dates share one pass over it.
     """
     with _status_marker(Folder(spark, archive)):
         DatedArchive(spark, archive).recover()
         day = parse_date(report_date) if isinstance(report_date, str) else report_date
         logger.info("building the report of %s", day)
         warehouse = source() if callable(source) else Warehouse.from_parquet(spark, source, check=True)
-        report = build_report(warehouse, day, cutover=cutover, models=models)
+        report = build_report(warehouse, day, cutover=cutover, models=models, batch=batch)
         report_files.write_report(render_report(report, run_day or date.today()), REPORT_ORDER, archive, day)
     folder = dated_folder(archive, day)
     logger.info("delivered the report to %s", folder)

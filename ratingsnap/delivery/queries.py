@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingsnap.delivery import audit, backfill, changes, evidence, extract
 from ratingsnap.delivery.export import export_report
+from ratingsnap.plans.report import ReportBatch
 from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources import report_files
 from ratingsnap.sources.stored_table import StoredTable
@@ -60,8 +61,9 @@ def dated_snapshot(
 ) -> DataFrame:
     """Run the export for several pairs of report date and run day, and return all that the archive then holds."""
     archive = output or new_folder(spark, "reports")
+    batch = ReportBatch(report_date for report_date, _ in runs if isinstance(report_date, date))
     for report_date, run_day in runs:
-        export_report(spark, report_date, source, archive, run_day=run_day)
+        export_report(spark, report_date, source, archive, run_day=run_day, batch=batch)
     return report_files.read_archive(spark, archive)
 
 

@@ -12,8 +12,8 @@ below their shuffle, so Spark computes them once without caching.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 
@@ -26,6 +26,7 @@ from ratingsnap.plans import identity, scenarios, statements
 from ratingsnap.plans.scenarios import FINANCIAL_ONLY, RATING_KEY, Models
 from ratingsnap.settings import CUTOVER, FINANCIAL_MODEL
 from ratingsnap.sources.warehouse import Warehouse
+from ratingsnap.workspace import materialize_as_table
 
 REPORT_COLUMNS = (
     "entity_id",
@@ -51,13 +52,21 @@ _OUTCOME = f"""CASE
 
 
 def build_report(
-    warehouse: Warehouse, report_date: date, *, cutover: datetime = CUTOVER, models: Models = FINANCIAL_ONLY
+    warehouse: Warehouse,
+    report_date: date,
+    *,
+    cutover: datetime = CUTOVER,
+    models: Models = FINANCIAL_ONLY,
+    batch: ReportBatch | None = None,
 ) -> DataFrame:
     """The typed report for one date, with :data:`REPORT_COLUMNS`.
 
     ``kind`` is ``with_financials`` (one row per key under which the statement is stored),
     ``placeholder`` (no listed statement was available) or ``other_model`` (rated without statements).
+    A date that belongs to the ``batch`` shares its pass over the warehouse with the other dates there.
     """
+    if batch is not None and report_date in batch.report_dates:
+        return reported(batch.lines(warehouse, report_date, cutover, models))
     return reported(ReportPlan.for_date(warehouse, report_date, cutover, models).lines)
 
 
@@ -148,6 +157,32 @@ class ReportPlan:
         return report_lines(self.ratings, self.verdicts, self.figures)
 
 
+class ReportBatch:
+    """Dates whose reports all come from one state of one warehouse, and so can share a pass over it.
+
+    Only the choice of ratings depends on the date. The first report that is asked for works out the lines of
+    every rating that any of the dates chooses, and stores them in ``spark.checkpoint.dir`` for the others.
+    """
+
+    def __init__(self, report_dates: Iterable[date]):
+        self.report_dates = sorted(set(report_dates))
+        self._stored: dict[tuple, DataFrame] = {}
+
+    def lines(self, warehouse: Warehouse, report_date: date, cutover: datetime, models: Models) -> DataFrame:
+        """The lines that appear in the report of one of the dates."""
+        rules = cutover, None if models is None else frozenset(models)
+        if rules not in self._stored:
+            self._stored[rules] = self._store_lines(warehouse, cutover, models)
+        return self._stored[rules].filter(f"array_contains(report_dates, {literal(report_date)})")
+
+    def _store_lines(self, warehouse: Warehouse, cutover: datetime, models: Models) -> DataFrame:
+        plans = {day: ReportPlan.for_date(warehouse, day, cutover, models) for day in self.report_dates}
+        chosen = stack(*(plan.ratings.selectExpr("*", f"{literal(day)} AS day") for day, plan in plans.items()))
+        first = plans[self.report_dates[0]]
+        ratings = materialize_as_table(aggregate(chosen, first.ratings.columns, "collect_list(day) AS report_dates"))
+        return materialize_as_table(reported(replace(first, ratings=ratings).lines, "report_dates"))
+
+
 def decide(facts: DataFrame, candidates: DataFrame, figures: DataFrame) -> DataFrame:
     """Add each rating's number of ``candidates``, its ``outcome`` and the ``chosen`` statement.
 

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratingsnap.delivery.export import STATUS_FILE, export_report, parse_date
+from ratingsnap.delivery.queries import dated_snapshot
 from ratingsnap.sources import report_files
 from ratingsnap.sources.dated_archive import EDITIONS_SUFFIX, DatedArchive
 from ratingsnap.sources.report_files import FIELDS, HEADER
 from ratingsnap.sources.warehouse import WarehouseError
 from tests.support.golden import EXPECTED_LINES, golden_tables
-from tests.support.tables import frame, rows_of, write_table, write_warehouse
+from tests.support.tables import frame, read_rows, rows_of, write_table, write_warehouse
 
 DAY = date(2024, 6, 30)
 
@@ -48,6 +49,19 @@ def test_a_rerun_replaces_its_own_date_and_an_empty_report_has_a_header(spark, g
     assert [path.read_bytes() for path in kept] == first_edition
 
 
+def test_several_runs_read_the_statements_once_and_each_deliver_an_edition(spread_spark, tmp_path):
+    tables, archive, unlisted = golden_tables(), tmp_path / "archive", 20_000
+    statements = tables["statement_current"]
+    statements += [{**statements[0], "statement_id": 1000 + number} for number in range(unlisted)]
+    source = write_warehouse(tmp_path / "warehouse", tables)
+
+    assert read_rows(spread_spark, lambda: dated_snapshot(spread_spark, source, str(archive))) < 2 * unlisted
+    assert statuses(archive) == ["0|SUCCESS"] * 4
+    assert rows_of(report_files.read_records(spread_spark, str(archive), DAY)) == list(enumerate(EXPECTED_LINES))
+    assert files_of(archive, "20161231") == [f"{HEADER}\r\n".encode()]
+    assert len(list(Path(f"{archive}{EDITIONS_SUFFIX}").glob("superseded-20231231-*"))) == 1
+
+
 @pytest.mark.parametrize("killed", [False, True])
 def test_a_failure_during_the_swap_leaves_the_earlier_report_in_place(spark, tmp_path, monkeypatch, killed):
     def write(value: str) -> None:

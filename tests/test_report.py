@@ -7,7 +7,7 @@ from ratingsnap import Warehouse, build_report, build_reports
 from ratingsnap.definitions import definition
 from ratingsnap.delivery.render import REPORT_ORDER, render_report
 from ratingsnap.history.queries import statement_version_retention
-from ratingsnap.plans.report import entity_outcomes
+from ratingsnap.plans.report import ReportBatch, entity_outcomes
 from ratingsnap.settings import REPORT_DATE, RUN_DAY
 from ratingsnap.sources.report_files import csv_record
 from tests.support.compare import assert_same_table, run_sql
@@ -60,6 +60,21 @@ def test_several_dates_in_one_pass_equal_single_reports_under_another_cutover(sp
     assert_same_table(reports.toArrow(), run_sql(hostile_source, " UNION ALL ".join(singles)))
 
 
+def test_a_batch_changes_no_report_despite_nulls_ties_and_repeated_rows(spark, hostile_source):
+    days, cutover = [date(2022, 12, 31), date(2019, 3, 10), date(1900, 1, 1)], datetime(2020, 7, 1)
+    warehouse, batch = Warehouse.from_parquet(spark, hostile_source), ReportBatch([*days, days[0]])
+    for day in (*days, REPORT_DATE):
+        stated = definition("rating_snapshot", report_date=f"DATE '{day}'", cutover=f"TIMESTAMP '{cutover}'")
+        report = build_report(warehouse, day, cutover=cutover, batch=batch)
+        assert_same_table(report.toArrow(), run_sql(hostile_source, stated))
+
+
+def test_a_batch_keeps_the_reports_of_different_models_apart(spark, golden_source):
+    warehouse, batch = Warehouse.from_parquet(spark, golden_source), ReportBatch([REPORT_DATE])
+    assert printed(build_report(warehouse, REPORT_DATE, batch=batch)) == EXPECTED_LINES[1:]
+    assert printed(build_report(warehouse, REPORT_DATE, models=["OTHER"], batch=batch)) == [OTHER_MODEL_LINE]
+
+
 def test_neither_row_order_nor_repeats_nor_partitioning_matter(spread_spark, hostile_source, tmp_path):
     rng, tables = random.Random(5), hostile_tables(seed=1)
     jumbled = {table: rng.sample(rows * 2, 2 * len(rows)) for table, rows in tables.items()}
