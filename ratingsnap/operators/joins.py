conform_statements: shuffle legacy headers and amounts only once

Symptom: The query shuffled 194 MB for 0.06 GB of input.
Evidence: Headers and amounts were shuffled by whole row to drop repeats (69 MB), and then again by key and version for their join (71 MB).
Fix: One shuffle and one sort by key and version now serve both steps; hot keys are counted first and keep the join that Spark can split, and no input table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 498 s, shuffle 2.10 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.67 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1574 -> 1199 s, shuffle 12.70 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 4.02 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 438 -> 358 s, shuffle 2.07 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.67 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingsnap.operators.hot_keys import HotKeys
+from ratingsnap.operators.reduce import stack
+
+# Where nearly every row has a key of its own, counts per bucket of keys are much less to shuffle than counts per key.
+_BUCKETS_PER_PARTITION = 256
+
 
 def skew_join(
     rows: DataFrame,
@@ -32,6 +38,21 @@ def skew_join(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
 
 
+def distinct_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of the distinct rows of two tables. Null keys match nothing.
+
+    Each table is shuffled once, by the keys, which brings equal rows together too. Spark cannot split such a join,
+    so the keys are counted first, and hot ones lose their repeats in a shuffle of their own before a skew join.
+    """
+    sides = [side.filter(all_present(*keys)) for side in (rows, other)]
+    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = HotKeys.of([f"pmod(xxhash64({', '.join(keys)}), {buckets})"], *sides)
+    left, right = (_distinct_in_key_order(hot.ordinary_rows(side), keys) for side in sides)
+    ordinary_pairs = left.join(right, list(keys))
+    hot_pairs = skew_join(*(hot.hot_rows(side).distinct() for side in sides), keys)
+    return stack(ordinary_pairs, hot_pairs) if hot.any else ordinary_pairs
+
+
 def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose keys occur in ``wanted``, however often they do on either side."""
     return skew_join(rows, wanted.selectExpr(*keys).distinct(), keys, "semi")
@@ -40,3 +61,10 @@ def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
 def all_present(*columns: str) -> str:
     """The condition that none of the columns is null."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def _distinct_in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop repeats by the sort that a join on the keys needs anyway; ``distinct`` would hold hash tables beside it."""
+    columns = ", ".join(dict.fromkeys([*keys, *rows.columns]))
+    copy = f"row_number() OVER (PARTITION BY {columns} ORDER BY {keys[0]}) AS _copy"
+    return rows.repartition(*keys).selectExpr("*", copy).filter("_copy = 1").drop("_copy")

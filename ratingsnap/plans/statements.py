@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ratingsnap.functions import context
 from ratingsnap.functions.literals import literal
-from ratingsnap.operators.joins import all_present, skew_join
+from ratingsnap.operators.joins import all_present, distinct_join, skew_join
 from ratingsnap.operators.key_filter import possibly_matching
 from ratingsnap.operators.reduce import aggregate, greatest_per_key, stack
 from ratingsnap.plans.scenarios import RATING_KEY
@@ -75,8 +75,8 @@ def versions(warehouse: Warehouse) -> DataFrame:
 
 def all_variants(warehouse: Warehouse) -> DataFrame:
     """Every distinct statement row of both generations, including all conflicting legacy amounts."""
-    headers, amounts = warehouse["statement_legacy"].distinct(), warehouse["statement_amount_legacy"].distinct()
-    return _union_generations(skew_join(headers, amounts, STATEMENT_VERSION), warehouse["statement_current"].distinct())
+    legacy = distinct_join(warehouse["statement_legacy"], warehouse["statement_amount_legacy"], STATEMENT_VERSION)
+    return _union_generations(legacy, warehouse["statement_current"].distinct())
 
 
 def known_at(statements: DataFrame, moment: datetime) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from ratingsnap.catalog import all_queries
+from ratingsnap.definitions import definition
 from ratingsnap.operators.hot_keys import DEFAULT_HOT_ROWS, HOT_ROWS_SETTING
+from tests.support.compare import assert_same_table, run_sql
 from tests.support.golden import golden_tables
 from tests.support.tables import final_plan, rows_of, shuffled_rows, write_warehouse
 
@@ -74,6 +77,27 @@ def test_unlisted_statements_are_not_shuffled(spread_spark, golden_source, tmp_p
     assert found == rows_of(report(spread_spark, golden_source))
 
 
+def test_conforming_statements_shuffles_each_table_once(plan_of):
+    plan = plan_of("conform_statements")
+    assert plan.count("Exchange") == 3 and plan.count("Sort [") == 2 and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("hot_rows", [0, 30, DEFAULT_HOT_ROWS])
+def test_conformed_statements_come_once_and_a_hot_version_is_spread(spread_spark, tmp_path, hot_rows):
+    keys = [{"statement_key": key, "version_id": number} for key in ("a", "A", "", None) for number in (0, 1, None)]
+    headers = [{**key, "fiscal_year": year} for key in keys for year in (None, 2020, None)]
+    headers += [{**keys[0], "entity_id": number % 50} for number in range(100)]
+    amounts = [{**key, "sales": sales} for key in keys[::2] for sales in (None, Decimal(1), None, Decimal(1))]
+    tables = {"statement_legacy": headers, "statement_amount_legacy": amounts, "statement_current": amounts}
+    source = write_warehouse(tmp_path, tables)
+
+    spread_spark.conf.set(HOT_ROWS_SETTING, hot_rows)
+    conformed = all_queries()["conform_statements"](spread_spark, source)
+    by_whole_header = r"Exchange hashpartitioning\((?!.*sales#).*loaded_at#"
+    assert bool(re.search(by_whole_header, final_plan(conformed))) == (hot_rows < len(headers))
+    assert_same_table(conformed.toArrow(), run_sql(source, definition("conform_statements")))
+
+
 def test_the_extract_is_profiled_one_column_at_a_time(spark, tmp_path):
     ids = ["7", " 7 ", "8", "seven", None, None]
     source = write_warehouse(tmp_path, {"entity_current": [{"entity_id": text, "cdi": text} for text in ids]})
