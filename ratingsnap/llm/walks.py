@@ -34,6 +34,9 @@ _COIN_PERIOD = 4093
 # For so few walks, as over one very long text, a plain loop takes the same steps faster than NumPy does.
 _FEW_WALKS = 32
 _ANCHOR_CHARS = 12
+# So few stretches are sorted faster than they are sifted.
+_FEW_STRETCHES = 16 * ANCHORS
+_MAX_BUCKET_BITS = 16
 _STEPS_PER_BIT = 5
 _ANCHORED_STEPS = 8 * _STEPS_PER_BIT
 
@@ -64,10 +67,11 @@ def fingerprints(texts: Iterable[str], seed: int = 0) -> np.ndarray:
     data, sizes = _joined_symbols(texts)
     order = np.argsort(-sizes)
     places = np.repeat((np.cumsum(sizes) - sizes)[order], WALKS)
-    coins, bits, step = walk_coins(seed), np.zeros((BITS, len(order)), np.uint8), 0
+    own_coins = np.tile(1 << np.arange(WALKS, dtype=np.uint8), len(order))
+    coins, bits, step = [row.tobytes() for row in walk_coins(seed)], np.zeros((BITS, len(order)), np.uint8), 0
     for due, bit, values in sampling_schedule(seed):
         if due > step:
-            places, step = _advanced(data, places, coins, range(step, due)), due
+            places, step = _advanced(data, places, coins, own_coins[: len(places)], range(step, due)), due
         if not len(places):
             break
         emitted = data.take(places[bit // 64 :: WALKS])
@@ -114,26 +118,52 @@ def _anchors(symbols: np.ndarray, probes: np.ndarray) -> np.ndarray:
 
     Two texts thus take the same stretch about as often as a stretch of either is common to both.
     """
+    hashes = _stretch_hashes(symbols, probes)
+    starts = _contenders(hashes, probes)
+    ordered = np.sort(hashes[starts] >> 32 << 32 | starts.view(np.uint64))
+    return (ordered.take(ordered.searchsorted(probes >> 32 << 32), mode="wrap") & 0xFFFFFFFF).astype(np.int64)
+
+
+def _stretch_hashes(symbols: np.ndarray, probes: np.ndarray) -> np.ndarray:
     padded = symbols.tobytes() + bytes(_ANCHOR_CHARS - 1)
     eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1) * probes[0]
     eights ^= eights >> 32
-    hashes = eights[: len(symbols)] * probes[1] + eights[_ANCHOR_CHARS - 8 :] * probes[2]
-    ordered = np.sort(hashes >> 32 << 32 | np.arange(len(symbols), dtype=np.uint64))
-    return (ordered.take(ordered.searchsorted(probes >> 32 << 32), mode="wrap") & 0xFFFFFFFF).astype(np.int64)
+    return eights[: len(symbols)] * probes[1] + eights[_ANCHOR_CHARS - 8 :] * probes[2]
+
 
+def _contenders(hashes: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Where the hashes stand that could come next after a probe. These few are all that needs sorting.
 
-def _advanced(data: np.ndarray, places: np.ndarray, coins: np.ndarray, steps: range) -> np.ndarray:
+    Hashes fall into buckets by their leading bits. The first filled bucket from a probe's own on holds its successor,
+    unless all hashes there lie before the probe; then the second does.
+    """
+    if len(hashes) <= _FEW_STRETCHES:
+        return np.arange(len(hashes))
+    width = min(len(hashes).bit_length(), _MAX_BUCKET_BITS)
+    buckets = (hashes >> 64 - width).view(np.int64)
+    is_filled, is_near = np.zeros((2, 1 << width), bool)
+    is_filled[buckets] = True
+    (filled,) = is_filled.nonzero()
+    first = filled.searchsorted((probes >> 64 - width).view(np.int64))
+    is_near[filled.take([first, first + 1], mode="wrap")] = True
+    return is_near.take(buckets).nonzero()[0]
+
+
+def _advanced(
+    data: np.ndarray, places: np.ndarray, coins: Sequence[bytes], own_coins: np.ndarray, steps: range
+) -> np.ndarray:
     """The places of all walks after these steps, up to the last walk that has not finished."""
-    own_coins = np.tile(1 << np.arange(WALKS, dtype=np.uint8), len(places) // WALKS + 1)[: len(places)]
+    rows = [coins[step % _COIN_PERIOD] for step in steps]
     if len(places) > _FEW_WALKS:
-        for step in steps:
-            places += (coins[step % _COIN_PERIOD].take(data.take(places)) & own_coins) != 0
+        for row in rows:
+            # Unlike NumPy's take, translate looks bytes up without first widening each to a 64-bit index.
+            tossed = np.frombuffer(bytearray(data.take(places)).translate(row), np.uint8)
+            places += (tossed & own_coins).astype(bool)
     else:
-        symbols, table = data.data, coins.ravel().data
-        rows = [step % _COIN_PERIOD * _SYMBOLS for step in steps]
+        symbols = data.data
         for walk, (place, own_coin) in enumerate(zip(places.tolist(), own_coins.tolist())):
             for row in rows:
-                if table[row + symbols[place]] & own_coin:
+                if row[symbols[place]] & own_coin:
                     place += 1
             places[walk] = place
     walking = len(places)

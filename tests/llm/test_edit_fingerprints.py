@@ -9,7 +9,16 @@ import pyarrow as pa
 
 from ratingsnap.llm import edit_fingerprints as edit
 from ratingsnap.llm.documents import keyed_texts
-from ratingsnap.llm.walks import ANCHORS, BITS, WALKS, fingerprints, sampling_schedule, symbols_of, walk_coins
+from ratingsnap.llm.walks import (
+    ANCHORS,
+    BITS,
+    WALKS,
+    anchored_walks,
+    fingerprints,
+    sampling_schedule,
+    symbols_of,
+    walk_coins,
+)
 from ratingsnap.workspace import materialize_as_table
 from tests.llm.corpus import ODD_ROWS, components, corpus, prose, unordered
 
@@ -57,6 +66,28 @@ def test_fingerprints_equal_those_of_walking_each_text_alone(spark):
     assert unordered(found.selectExpr("text", edit.as_hex("bits")).collect()) == unordered(expected)
 
 
+def test_many_walks_stay_exact_beyond_the_period_of_the_coins():
+    chance = random.Random(4)
+    texts = ["", "x", "x", "😀é" * 3000, "a" * 5000, *(prose(chance, 1000) for _ in range(6))]
+    assert [row.astype(">i8").tobytes().hex() for row in fingerprints(texts)] == list(map(plain_fingerprint, texts))
+
+
+def test_anchors_equal_those_of_sorting_every_stretch_but_few_are_sorted(monkeypatch):
+    chance, sorted_sizes = random.Random(6), []
+    lengths = [1, 2, *range(1000, 4000, 25), 4095, 4096, 70_000]
+    texts = ["", "\0", "a" * 500, "😀é" * 200, *(prose(chance, length)[:length] for length in lengths)]
+
+    def counting_sort(values, sort=np.sort):
+        sorted_sizes.append(len(values))
+        return sort(values)
+
+    monkeypatch.setattr(np, "sort", counting_sort)
+    found = anchored_walks(texts)
+    assert max(sorted_sizes) < 2000
+    monkeypatch.setattr("ratingsnap.llm.walks._contenders", lambda hashes, probes: np.arange(len(hashes)))
+    assert np.array_equal(found, anchored_walks(texts))
+
+
 def test_likeness_falls_with_edit_distance_and_sees_the_whole_text():
     chance = random.Random(9)
     texts = [prose(chance, 400) for _ in range(30)]
