@@ -87,9 +87,19 @@ def compare_texts(pairs: DataFrame, texts: DataFrame, measure: Callable, sql_typ
     return both.select(*pairs.columns, result.alias("result"))
 
 
+def _placed(nodes: DataFrame, cells: str, *keep: str) -> DataFrame:
+    """One row per node and ``cell``, with the columns to ``keep``.
+
+    The array is a column first, or else its code would share a method with the loop over the cells and make that too
+    long for the JVM to compile. The same goes for the filter on its size that Spark adds before a plain ``explode``.
+    """
+    listed = nodes.selectExpr(*keep, f"{cells} AS cells")
+    return listed.selectExpr(*keep, "explode_outer(cells) AS cell").filter("cell IS NOT NULL")
+
+
 def _hub_offers(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     """Each ``node`` with its lowest promising hub as ``neighbour``, and one witness for any two joined hubs."""
-    placed = nodes.selectExpr("node", f"explode({rule.hub_cells}) AS cell")
+    placed = _placed(nodes, rule.hub_cells, "node")
     shared = aggregate(placed, ["cell"], "min(node) AS neighbour", "count(*) AS size").filter("size > 1")
     hubs = materialize_as_table(shared.drop("size"))
     met = skew_join(possibly_matching(placed, hubs, ["cell"]), hubs, ["cell"], where="node != neighbour")
@@ -151,7 +161,7 @@ def _blocks(labelled: DataFrame, cells: str) -> DataFrame:
     The largest component of an open cell has one block, in which it faces the strays of all such cells. The strays of
     a cell, if they are of several components, face each other in a block of their own.
     """
-    placed = labelled.selectExpr("node", "component", f"explode({cells}) AS cell")
+    placed = _placed(labelled, cells, "node", "component")
     spread = aggregate(placed, ["cell"], "min(component) != max(component) AS is_open")
     open_cells = materialize_as_table(spread.filter("is_open").select("cell"))
     present = materialize_as_table(possibly_matching(placed, open_cells, ["cell"]))
