@@ -19,7 +19,7 @@ from ratingsnap.llm.edit_distance import count_edits, within_edits
 from ratingsnap.llm.verified_linking import LinkRule, compare_texts, with_verified_leaders
 from ratingsnap.llm.walks import ANCHORS, BITS, PLACES, WALKS, anchored_walks, fingerprints
 from ratingsnap.operators.joins import skew_join
-from ratingsnap.workspace import materialize_as_table
+from ratingsnap.workspace import materialize_as_table, short_lived_shuffles
 
 BAND_BITS = 32
 # Unrelated texts stay far below this. A copy with a few edits is above it.
@@ -98,7 +98,7 @@ def link_fingerprints(fingerprinted: DataFrame, texts: DataFrame, rule: LinkRule
     The leader is the smallest ``doc`` that links lead to.
     """
     described = fingerprinted.withColumn("fingerprint", F.expr("struct(doc.content, fingerprint AS walks, anchors.*)"))
-    with small_batches(texts.sparkSession):
+    with small_batches(texts.sparkSession), short_lived_shuffles(texts.sparkSession):
         led = with_verified_leaders(described.drop("anchors"), texts, rule)
     return led.withColumns({"n_chars": F.col("fingerprint.n_chars"), "fingerprint": F.col("fingerprint.walks")})
 

@@ -3,6 +3,7 @@ import random
 import tracemalloc
 from dataclasses import replace
 from itertools import takewhile
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from ratingsnap.llm.walks import (
     symbols_of,
     walk_coins,
 )
-from ratingsnap.workspace import materialize_as_table
+from ratingsnap.workspace import SHUFFLE_CLEANUP_SETTING, materialize_as_table
 from tests.llm.corpus import ODD_ROWS, components, corpus, prose, unordered
 
 
@@ -117,6 +118,20 @@ def test_screening_a_full_tile_of_doubtful_pairs_takes_little_memory():
     assert peak < 32 << 20
 
 
+def test_linking_leaves_hardly_any_shuffle_files_behind(spread_spark):
+    def shuffles_on_disk() -> set[str]:
+        folders = spread_spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path.name.split("_")[1] for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    texts = keyed_texts(corpus(spread_spark, ODD_ROWS))
+    walked = edit.fingerprint("text").alias("fingerprint"), edit.anchors("text").alias("anchors")
+    fingerprinted, earlier = materialize_as_table(texts.select("doc", *walked)), shuffles_on_disk()
+    linked = edit.link_fingerprints(fingerprinted, texts, edit.link_rule())
+    # Files are removed in the background, so those of the last step may still be there.
+    assert len(shuffles_on_disk() - earlier) <= 2
+    assert linked.count() == len(ODD_ROWS) and spread_spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
 def test_banding_finds_the_classes_of_comparing_all_pairs(spread_spark):
     chance = random.Random(10)
     originals = [prose(chance, chance.randint(200, 900)) for _ in range(40)]
